@@ -1,0 +1,13 @@
+"""The one way in which model fitting brings rows out of the cluster."""
+
+from pyspark.sql import DataFrame, Row
+
+MAX_PARAMETERS = 1_000_000
+
+
+def collect_parameters(table: DataFrame, most: int = MAX_PARAMETERS) -> list[Row]:
+    """Collect a table with one row per model parameter. Fails rather than cut a larger one short."""
+    rows = table.limit(most + 1).collect()
+    if len(rows) > most:
+        raise ValueError(f"a model over {table.columns} would have more than {most} parameters")
+    return rows

@@ -1,0 +1,42 @@
+"""Intermediate tables in the cluster's shared checkpoint folder."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach and that outlives each of them."""
+    context = spark.sparkContext
+    named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if named:
+        return named.rstrip("/")
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that no other run uses."""
+    return f"{shared_folder(spark)}/wardlens/{purpose}-{uuid.uuid4().hex}"
+
+
+def staged(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, as a Parquet table in the shared folder, and return that table.
+
+    This cuts the lineage and survives the loss of executors. Unlike a cache or an RDD checkpoint
+    it also gives later steps column pruning and the table's true size.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "stage")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def stored_bytes(table: DataFrame) -> int:
+    """The size on disk of a staged or stored table, taken from its file listing."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
