@@ -16,7 +16,7 @@ _BAD_DATES = [
 _POOLS = {
     "name": [
         *("ann_lee", "ANN__LEE", " Ann Lee ", "mARY-jANE o'nEIL", "Unknown Patient", "_", ""),
-        *("éva łuk", "éva łuk", f"Bo Ray - {_NOTE}", None),
+        *("éva łuk", "e\u0301va\u00a0łuk", f"Bo Ray - {_NOTE}", None),
     ],
     "age": [-1, 0, 9, 10, 40, 41, 67, 135, None],
     "gender": ["Female", "Male", "F", " ", None],
@@ -25,7 +25,7 @@ _POOLS = {
     "doctor": ["Duty Doctor", "Cy Oak", None],
     "hospital": [
         *["Ambrumhollow General Hospital"] * 4,
-        *("Arvarwick Clinic", 'St. "Old", Mill', "Hôpital", "\U0001f3e5", "Ａ", "", None),
+        *("Arvarwick Clinic", 'St. "Old", Mill', "Hôpital", "\U0001f3e5", "\uff21", "", None),
     ],
     "insurance_provider": ["Mutual", "Mutual", "Évr, Ltd.", None],
     "billing_amount": [

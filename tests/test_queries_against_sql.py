@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import assert_matches_sql, settings
+from tests.support import assert_matches_sql, message, record, settings, write_dataset
 from wardlens.catalog import all_queries, statement_of
 
 QUERIES = {name: query for name, query in all_queries().items() if statement_of(query)}
@@ -65,3 +65,28 @@ def test_under_other_session_settings(spark, odd_dir, name):
     }
     with settings(spark, unusual):
         check(spark, name, odd_dir)
+
+
+@pytest.fixture(scope="module", params=["no rows", "only nulls"])
+def blank_dir(request, tmp_path_factory):
+    nulls = dict.fromkeys(record())
+    tables = {
+        "admissions": [nulls] * 2,
+        "admissions_extract": [nulls],
+        "admission_feed": [message(1, **nulls)],
+        "export_lines": [{"file_id": 1, "line_no": 1, "line_text": ""}],
+        "saved_filters": [
+            {"filter_id": 1, "dashboard": "facility"},
+            {"filter_id": 2, "dashboard": "outcome"},
+        ],
+    }
+    tables = tables if request.param == "only nulls" else {}
+    return write_dataset(tmp_path_factory.mktemp("blank"), **tables)
+
+
+@pytest.mark.parametrize("name", all_queries())
+def test_on_tables_without_values(spark, blank_dir, name):
+    if name in QUERIES:
+        check(spark, name, blank_dir)
+    else:
+        assert all_queries()[name](spark, blank_dir).count() <= 3

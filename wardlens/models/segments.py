@@ -19,6 +19,8 @@ CELL_WIDTH = 0.25
 SETTLED_WITHIN = 0.05
 MAX_PASSES = 200
 
+Point = list[float]
+
 
 def find_segments(rows: DataFrame, count: int = 6, seed: int = 0) -> DataFrame:
     """The centres of ``count`` segments, or of all distinct points if fewer, with their sizes.
@@ -40,25 +42,27 @@ def find_segments(rows: DataFrame, count: int = 6, seed: int = 0) -> DataFrame:
     raise ArithmeticError(f"the segments did not settle in {MAX_PASSES} passes")
 
 
-def _rough_centres(points: DataFrame, scale: list[float], count: int, seed: int) -> list[list[float]]:
+def _rough_centres(points: DataFrame, scale: Point, count: int, seed: int) -> list[Point]:
     cell = [F.rint(F.col(name) * factor / CELL_WIDTH) for name, factor in zip(AXES, scale)]
     means = [F.avg(name).alias(name) for name in AXES]
     cells = staged(points.groupBy(*cell).agg(F.count("*").alias("n"), *means).select("n", *AXES))
+    some = [list(row) for row in cells.select(*AXES).head(count + 1)]
+    if len(some) <= count or count == 1:
+        return sorted(some)[:count]
     position = F.array(*(F.col(name) * factor for name, factor in zip(AXES, scale)))
-    model = KMeans(k=count, seed=seed, weightCol="n", tol=SETTLED_WITHIN / 3, maxIter=50).fit(
-        cells.withColumn("features", array_to_vector(position))
+    # A seeding step per centre finds enough candidates even if one far outlier takes up each step.
+    search = KMeans(k=count, initSteps=count, seed=seed, weightCol="n", tol=0.01, maxIter=100)
+    model = search.fit(cells.withColumn("features", array_to_vector(position)))
+    return sorted(
+        [float(z / by) if by else constant for z, by, constant in zip(centre, scale, some[0])]
+        for centre in model.clusterCenters()
     )
-    any_point = points.first()
-    return [
-        [float(z / factor) if factor else fixed for z, factor, fixed in zip(centre, scale, any_point)]
-        for centre in sorted(map(tuple, model.clusterCenters()))
-    ]
 
 
-def _assign(points: DataFrame, centres: list[list[float]], scale: list[float]) -> DataFrame:
+def _assign(points: DataFrame, centres: list[Point], scale: Point) -> DataFrame:
     """Per centre with rows nearest to it: their number, their mean, and the farthest of them."""
 
-    def squared_distance(centre: list[float]) -> str:
+    def squared_distance(centre: Point) -> str:
         gaps = (f"({name} - {at!r}D) * {by!r}D" for name, at, by in zip(AXES, centre, scale))
         return " + ".join(f"pow({gap}, 2)" for gap in gaps)
 
@@ -77,8 +81,8 @@ def _assign(points: DataFrame, centres: list[list[float]], scale: list[float]) -
 
 
 def _improve(
-    segments: list[Row], centres: list[list[float]], scale: list[float], count: int
-) -> list[list[float]] | None:
+    segments: list[Row], centres: list[Point], scale: Point, count: int
+) -> list[Point] | None:
     """Move centres to their means, drop unused ones, add a missing one; None if nothing is to do."""
     means = [segment.mean for segment in segments]
     widest = max(segments, key=lambda segment: segment.spread)

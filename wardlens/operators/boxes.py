@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import column
 from wardlens.functions.numbers import finite
 from wardlens.operators.distributions import Frequencies
 from wardlens.operators.grouping import having_values
@@ -61,7 +60,7 @@ def amount_fences(
 
 def outside(rows: DataFrame, stored_fences: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The rows whose value lies strictly outside their group's fences, with those fences."""
-    return look_up(rows, stored_fences, keys).where(~_within_fences(column(name)))
+    return look_up(rows, stored_fences, keys).where(~_within_fences(finite(name)))
 
 
 def box_outliers(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.numbers import finite, hundredths
+from wardlens.operators.grouping import with_blank_row
 from wardlens.operators.joins import look_up
 from wardlens.operators.sequences import Sequences
 from wardlens.sources.scratch import staged
@@ -26,7 +27,8 @@ def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
         *(part for a, b in pairs for part in (F.lit(a), F.lit(b), finite(a), finite(b))),
     )
     cells = staged(
-        rows.select(points.alias(*_PAIR, "a", "b"))
+        with_blank_row(rows, "_weight")
+        .select(points.alias(*_PAIR, "a", "b"))
         .groupBy(*_PAIR, "a", "b")
         .agg(F.expr("count_if(a IS NOT NULL AND b IS NOT NULL)").alias("weight"))
     )

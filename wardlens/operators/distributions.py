@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import stack
 from wardlens.functions.numbers import finite, hundredths
+from wardlens.operators.grouping import with_blank_row
 from wardlens.operators.joins import look_up
 from wardlens.operators.sequences import Sequences
 from wardlens.schema import numeric_columns
@@ -38,8 +39,9 @@ class Frequencies:
     def of(cls, rows: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> "Frequencies":
         """Count the values of the named columns. Null and non-finite ones count under null."""
         values = stack({name: finite(name) for name in names}, "column_name", "value")
-        counts = rows.select(*keys, values).groupBy(*keys, "column_name", "value")
-        return cls(staged(counts.agg(F.count("*").alias("weight"))), (*keys, "column_name"))
+        rows = rows.withColumn("_weight", F.lit(1)) if keys else with_blank_row(rows, "_weight")
+        counts = rows.select(*keys, values, "_weight").groupBy(*keys, "column_name", "value")
+        return cls(staged(counts.agg(F.sum("_weight").alias("weight"))), (*keys, "column_name"))
 
     def only(self, names: Sequence[str]) -> "Frequencies":
         """The counts of some of the columns."""

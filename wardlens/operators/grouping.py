@@ -21,6 +21,12 @@ def having_values(rows: DataFrame, *names: str) -> DataFrame:
     return rows.where(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true")
 
 
+def with_blank_row(rows: DataFrame, weight: str) -> DataFrame:
+    """The rows with weight 1, and a row of nulls with weight 0, so that no rows still give counts."""
+    blank = rows.sparkSession.sql(f"SELECT 0 AS {quoted(weight)}")
+    return rows.withColumn(weight, F.lit(1)).unionByName(blank, allowMissingColumns=True)
+
+
 def group_mean(
     rows: DataFrame,
     keys: Sequence[str],

@@ -11,7 +11,7 @@ from wardlens.plans.cleaning_sql import (
     SURVIVORS,
     half_up,
 )
-from wardlens.plans.profile_sql import BOXES, DENSITIES, HISTOGRAMS, MISSING, STATISTICS
+from wardlens.plans.profile_sql import BOXES, DENSITIES, HISTOGRAMS, missing, statistics
 
 
 def _chosen(name: str, values: str) -> str:
@@ -88,8 +88,8 @@ OUTCOME_DASHBOARD = _panels(
     "filter_id, panel, key1 AS label, metric, value",
     _per("condition", "medical_condition", f"{_SHARE}, {_FARING}, {_RISKS}"),
     _per("gender", "gender", _STAY),
-    _panel("missing", MISSING, "column_name"),
-    _panel("describe", STATISTICS, "column_name"),
+    _panel("missing", missing("filter_id"), "column_name"),
+    _panel("describe", statistics("filter_id"), "column_name"),
 )
 
 OUTCOME_PANELS = _panels(
@@ -98,15 +98,19 @@ OUTCOME_PANELS = _panels(
     _per("condition_shares", "medical_condition", _SHARE),
     _per("condition_outcomes", "medical_condition", f"{_FARING}, {_RISKS}"),
     _per("stay_by_gender", "gender", _STAY),
-    _panel("missing", MISSING, "column_name"),
-    _panel("statistics", STATISTICS, "column_name"),
+    _panel("missing", missing(), "column_name"),
+    _panel("statistics", statistics(), "column_name"),
     _panel("histograms", HISTOGRAMS, "column_name", "bin"),
     _panel("densities", DENSITIES, "column_name", "i"),
     _panel("stay_steps", _STEPS, "medical_condition", "date_of_admission"),
     _BOXES,
 )
 
-COHORT_HISTOGRAMS = f"WITH clean AS ({_SAVED_OUTCOME}) SELECT * FROM ({HISTOGRAMS})"
+OUTCOME_CHARTS = {
+    name: f"WITH clean AS ({_SAVED_OUTCOME}) SELECT * FROM ({chart})"
+    for name, chart in {"histograms": HISTOGRAMS, "densities": DENSITIES, "stay_boxes": BOXES}.items()
+}
+COHORT_HISTOGRAMS = OUTCOME_CHARTS["histograms"]
 
 FACET_VALUES = f"""
 WITH facility AS ({CLEAN_DISPLAY}), outcome AS ({CLEAN_FULL})
@@ -123,4 +127,4 @@ SELECT grouping(medical_condition) = 1 AS all_conditions,
        count(*) FILTER (test_results = 'Normal') AS n_normal, count(length_of_stay) AS n_stays,
        sum(length_of_stay)::BIGINT AS total_stay, count(billing_amount) AS n_bills,
        sum({CENTS}) / 100 AS total_billing
-FROM ({CLEAN_DISPLAY}) GROUP BY CUBE (medical_condition, readmission, survived)"""
+FROM ({CLEAN_DISPLAY}) GROUP BY CUBE (medical_condition, readmission, survived) HAVING n > 0"""

@@ -7,7 +7,7 @@ SELECT CASE grouping(hospital, doctor) WHEN 0 THEN 'doctor' WHEN 1 THEN 'hospita
            AS grain,
        hospital, doctor, count(*) AS n, avg(length_of_stay) AS avg_stay,
        median(length_of_stay::DOUBLE) AS median_stay, {MEAN_BILL} AS avg_billing, {RATES}
-FROM ({CLEAN_DISPLAY}) GROUP BY ROLLUP (hospital, doctor)"""
+FROM ({CLEAN_DISPLAY}) GROUP BY ROLLUP (hospital, doctor) HAVING n > 0"""
 
 HOSPITAL_READMISSION_RANKING = f"""
 WITH cells AS (

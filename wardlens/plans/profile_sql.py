@@ -15,6 +15,27 @@ def _values(names: Sequence[str]) -> str:
     )
 
 
+def missing(cohort: str = "0") -> str:
+    """The nulls of each column, per cohort or by default over all rows."""
+    return f"""
+    SELECT filter_id, column_name, n - filled AS n_missing
+    FROM (UNPIVOT (SELECT {cohort} AS filter_id, count(*) AS n, count(COLUMNS(* EXCLUDE (filter_id)))
+                   FROM clean GROUP BY ALL)
+          ON COLUMNS(* EXCLUDE (filter_id, n)) INTO NAME column_name VALUE filled)"""
+
+
+def statistics(cohort: str = "0") -> str:
+    """The statistics of each numeric column, per cohort or by default over all rows."""
+    return " UNION ALL ".join(
+        f"""
+        SELECT {cohort} AS filter_id, '{name}' AS column_name, count(v) AS n, avg(v) AS mean,
+               stddev_samp(v) AS std, min(v) AS min, quantile_cont(v, 0.25) AS p25,
+               quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+        FROM (SELECT filter_id, {name}::DOUBLE AS v FROM clean) GROUP BY ALL"""
+        for name in NUMERIC_COLUMNS
+    )
+
+
 SUMMARY = f"""
 SELECT count(*) AS "count", {half_up("sum(age) / count(age)")} AS mean_age,
        {half_up("sum(length_of_stay) / count(length_of_stay)")} AS mean_length_of_stay,
@@ -23,18 +44,6 @@ SELECT count(*) AS "count", {half_up("sum(age) / count(age)")} AS mean_age,
        {half_up("stddev_samp(billing_amount)")} AS stddev_billing_amount
 FROM clean"""
 
-MISSING = """
-SELECT filter_id, column_name, n - filled AS n_missing
-FROM (UNPIVOT (SELECT filter_id, count(*) AS n, count(COLUMNS(* EXCLUDE (filter_id)))
-               FROM clean GROUP BY filter_id)
-      ON COLUMNS(* EXCLUDE (filter_id, n)) INTO NAME column_name VALUE filled)"""
-
-STATISTICS = f"""
-SELECT filter_id, column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
-       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
-       max(v) AS max
-FROM ({_values(NUMERIC_COLUMNS)}) GROUP BY ALL"""
-
 HISTOGRAMS = f"""
 WITH cents AS (
     SELECT filter_id, column_name, round(v * 100)::BIGINT AS c
@@ -90,8 +99,8 @@ def _of_whole_export(statement: str) -> str:
 
 
 SUMMARY_STATS = f"{_WHOLE_EXPORT} {SUMMARY}"
-NULL_COUNTS = _of_whole_export(MISSING)
-DESCRIBE_NUMERIC = _of_whole_export(STATISTICS)
+NULL_COUNTS = _of_whole_export(missing())
+DESCRIBE_NUMERIC = _of_whole_export(statistics())
 HISTOGRAM = _of_whole_export(HISTOGRAMS)
 KDE_CURVE = _of_whole_export(DENSITIES)
 STAY_BOX_STATS = _of_whole_export(BOXES)
@@ -115,5 +124,7 @@ ranked AS (
 SELECT column_a, column_b, count(a) AS n,
        CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(a, b) END AS pearson,
        CASE WHEN min(a) < max(a) AND min(b) < max(b) THEN corr(rank_a, rank_b) END AS spearman
-FROM (SELECT DISTINCT column_a, column_b FROM points) LEFT JOIN ranked USING (column_a, column_b)
+FROM (VALUES ('age', 'billing_amount'), ('age', 'length_of_stay'),
+             ('billing_amount', 'length_of_stay')) AS pairs (column_a, column_b)
+LEFT JOIN ranked USING (column_a, column_b)
 GROUP BY ALL"""

@@ -2,7 +2,7 @@
 
 from wardlens.plans.cleaning_sql import CLEAN_BASIC, CLEAN_RECENT, CLEAN_SIGNED
 from wardlens.plans.grouped_tables_sql import stacked
-from wardlens.plans.profile_sql import MISSING, SUMMARY
+from wardlens.plans.profile_sql import SUMMARY, missing
 
 
 def _report(clean: str, *by_condition: str) -> str:
@@ -10,7 +10,7 @@ def _report(clean: str, *by_condition: str) -> str:
     return f"""
     WITH clean AS (SELECT *, 0 AS filter_id FROM ({clean}))
     {stacked(*always, "billing_by_insurer", *by_condition)}
-    UNION ALL SELECT 'missing', column_name, NULL, n_missing FROM ({MISSING})
+    UNION ALL SELECT 'missing', column_name, NULL, n_missing FROM ({missing()})
     UNION ALL SELECT 'summary', split_part(figure, '_', 1),
                      nullif(regexp_extract(figure, '_(.*)', 1), ''), value
     FROM (SELECT COLUMNS(*)::DOUBLE FROM ({SUMMARY}))

@@ -71,9 +71,9 @@ class Snapshot:
 class Commit(Snapshot):
     """The next snapshot while it is being written. Only its writer sees the changes."""
 
-    def create(self, table: str, schema: StructType) -> None:
-        """Start a table without rows."""
-        self._define(table, schema, [])
+    def create(self, table: str, schema: StructType, folders: Sequence[str] = ()) -> None:
+        """Start a table without rows, or over folders that Spark's streaming file sink fills."""
+        self._define(table, schema, list(folders))
 
     def replace(self, table: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table, and return the written copy."""
@@ -161,11 +161,11 @@ class Store:
         with self.commit() as commit:
             return commit.replace(table, rows, partition_by)
 
-    def create_if_absent(self, table: str, schema: StructType) -> None:
+    def create_if_absent(self, table: str, schema: StructType, folders: Sequence[str] = ()) -> None:
         """Make a table readable before it has any rows."""
         if table not in self.snapshot():
             with self.commit() as commit:
-                commit.create(table, schema)
+                commit.create(table, schema, folders)
 
     def _latest_version(self) -> int:
         """Commits are numbered without gaps, so a few probes find the last of any number."""

@@ -54,9 +54,9 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str] = ("message_id",)) ->
 
 def append_to(store: Store, table: str, stream: DataFrame, every: str | None) -> LiveTable:
     """Append each row exactly once to a Parquet folder, through Spark's own file sink."""
-    folder = f"{store.folder}/{table}"
-    query = _start(stream.writeStream.format("parquet").option("path", folder), store, table, every)
-    return LiveTable(query, lambda: store.spark.read.schema(stream.schema).parquet(folder))
+    store.create_if_absent(table, stream.schema, folders=[table])
+    writer = stream.writeStream.format("parquet").option("path", f"{store.folder}/{table}")
+    return LiveTable(_start(writer, store, table, every), lambda: store.read(table))
 
 
 def upsert_to(
