@@ -7,6 +7,7 @@ from tests import odd_dataset
 from tests.support import settings
 from wardlens.operators.joins import BROADCAST_BYTES_SETTING
 from wardlens.operators.skew import ROWS_PER_TASK_SETTING
+from wardlens.session import SESSION_SETTINGS
 from wardlens.sources.scratch import CHECKPOINT_SETTING
 
 
@@ -16,7 +17,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        .config("spark.ui.enabled", "false")
+        .config(map=SESSION_SETTINGS)
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.log.level", "ERROR")
         .getOrCreate()

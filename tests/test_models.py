@@ -205,7 +205,7 @@ def test_stay_effects_settle_for_hospitals_that_share_few_conditions(spark):
 
 
 def test_too_many_parameters_are_refused_rather_than_cut_short(spark):
-    assert len(collect_parameters(spark.range(3), most=3)) == 3
+    assert collect_parameters(spark.range(3), most=3).tolist() == [[0, 1, 2]]
     with pytest.raises(ValueError, match="more than 3 parameters"):
         collect_parameters(spark.range(4), most=3)
 

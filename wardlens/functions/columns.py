@@ -46,5 +46,6 @@ def nulls_last(names: Iterable[str]) -> Column:
 
 def stack(values: Mapping[str, Column], label: str, value: str) -> Column:
     """A generator of one (label, value) row per entry, for turning columns into rows."""
-    entries = (F.struct(F.lit(name).alias(label), of.alias(value)) for name, of in values.items())
+    label, value = F.lit(label), F.lit(value)
+    entries = (F.named_struct(label, F.lit(name), value, of) for name, of in values.items())
     return F.inline(F.array(*entries))

@@ -25,7 +25,7 @@ SUCCESS = Predictor(
         "treatment_for_condition": category(CONDITION, "treatment"),
     },
     is_probability=True,
-    prior_rows=5,
+    ridge=5,
 )
 
 

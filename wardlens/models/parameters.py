@@ -1,13 +1,49 @@
-"""The one way in which model fitting brings rows out of the cluster."""
+"""Model parameters, the only thing that fitting takes out of the cluster or sends into it."""
 
-from pyspark.sql import DataFrame, Row
+import json
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 MAX_PARAMETERS = 1_000_000
+MAX_STEPS = 2000
+
 
+def collect_parameters(table: DataFrame, most: int = MAX_PARAMETERS) -> np.ndarray:
+    """The columns of a numeric table with a row per parameter, sorted by the first of them.
 
-def collect_parameters(table: DataFrame, most: int = MAX_PARAMETERS) -> list[Row]:
-    """Collect a table with one row per model parameter. Fails rather than cut a larger one short."""
-    rows = table.limit(most + 1).collect()
-    if len(rows) > most:
+    Fails rather than cut a larger table short.
+    """
+    rows = table.limit(most + 1).toArrow()
+    if rows.num_rows > most:
         raise ValueError(f"a model over {table.columns} would have more than {most} parameters")
-    return rows
+    columns = np.array([column.to_numpy() for column in rows.columns], float)
+    return columns[:, np.argsort(columns[0], kind="stable")]
+
+
+def as_array(parameters: np.ndarray) -> Column:
+    """The parameters as one array literal, passed in a single call whatever their number."""
+    return F.from_json(F.lit(json.dumps(parameters.tolist())), "array<double>")
+
+
+def conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    target: np.ndarray,
+    diagonal: np.ndarray,
+    tolerance: float,
+) -> np.ndarray:
+    """Solve a positive definite system, given as a product, until the residual is that small."""
+    solution, residual = np.zeros_like(target), target
+    direction = residual / diagonal
+    progress = residual @ direction
+    for _ in range(MAX_STEPS):
+        if np.linalg.norm(residual) <= tolerance:
+            return solution
+        product = multiply(direction)
+        step = progress / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        progress, earlier = residual @ (residual / diagonal), progress
+        direction = residual / diagonal + progress / earlier * direction
+    raise ArithmeticError(f"the solution did not settle in {MAX_STEPS} steps")

@@ -1,9 +1,9 @@
-"""Linear models over hashed features, saved as MLlib pipelines."""
+"""Linear models of a case, as MLlib pipelines, with an optional effect per hospital."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
@@ -11,12 +11,12 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.cleaning import DISPLAY, clean
+from wardlens.operators.joins import look_up
 from wardlens.schema import STAY
 from wardlens.sources.scratch import staged
 
-# Hashing needs no list of values, so any number of hospitals fits and unseen values do no harm.
-FEATURE_SLOTS = 1 << 15
+# Hashing needs no list of values, and one that was never seen adds nothing to a prediction.
+FEATURE_SLOTS = 1 << 14
 ITERATIONS = 25
 
 
@@ -33,59 +33,84 @@ def category(*names: str) -> Feature:
     return Feature(" || '|' || ".join(f"lower(trim({name}))" for name in names), names)
 
 
-# Numbers are centred and scaled to about 1, so that a missing one counts as typical.
-AGE = Feature("if(age BETWEEN 0 AND 120, (age - 55) / 40, NULL)", ("age",))
-LOG_STAY = Feature(f"if({STAY} >= 0, (log1p({STAY}) - 2) / 2, NULL)", (STAY,))
+# Numbers come in a few steps, so that alike cases merge. They are centred and scaled to about 1,
+# so that a missing one counts as typical.
+AGE = Feature("if(age BETWEEN 0 AND 120, (age DIV 10 - 5) / 4, NULL)", ("age",))
+LOG_STAY = Feature(f"if({STAY} >= 0, (rint(3 * log1p({STAY})) - 6) / 6, NULL)", (STAY,))
 
 
 @dataclass(frozen=True)
 class Predictor:
     """What a model learns from which features.
 
-    ``label`` is null for rows that it must not learn from. ``prior_rows`` is the strength of the
-    pull towards no effect: a category needs about that many rows to show half of its own.
+    ``label`` is null for rows that it must not learn from. ``ridge`` pulls every effect towards 0,
+    and is worth that many rows of evidence for an amount, or about six times as many for a chance.
     """
 
     label: Feature
     features: Mapping[str, Feature]
     is_probability: bool
-    prior_rows: float
+    ridge: float
 
     @property
     def inputs(self) -> list[str]:
-        """The clean columns that training reads."""
+        """The clean columns that the label and the features read."""
         used = (self.label, *self.features.values())
         return list(dict.fromkeys(name for feature in used for name in feature.inputs))
 
-    def training_rows(self, raw: DataFrame) -> DataFrame:
-        """A staged table of an export's admissions that have a ``label``."""
-        return staged(self.labelled(clean(raw, DISPLAY, self.inputs)))
-
     def labelled(self, rows: DataFrame) -> DataFrame:
         """The clean rows that have a ``label``, with it."""
         return rows.selectExpr("*", f"double({self.label.sql}) AS label").where("label IS NOT NULL")
 
     def fit(self, labelled: DataFrame) -> PipelineModel:
-        """Fit the model. The result holds the feature expressions, so it scores clean rows."""
+        """Fit the model. The result holds the feature expressions, so it scores clean rows.
+
+        Rows with equal features are merged into weighted cases, which leaves the optimum as it is.
+        The admissions are thus read once, however many passes the optimiser makes.
+        """
         names = [f"feature_{name}" for name in self.features]
-        terms = ", ".join(f"{f.sql} AS {name}" for name, f in zip(names, self.features.values()))
-        # Two faint featureless rows keep the fit defined without rows, or with a single label.
-        anchors = labelled.sparkSession.range(0, 2, 1, 1).selectExpr("id AS label", "1e-3 AS weight")
-        rows = labelled.withColumn("weight", F.lit(1.0)).unionByName(anchors, True)
-        learner = LogisticRegression if self.is_probability else LinearRegression
-        stages = [
-            SQLTransformer(statement=f"SELECT *, {terms} FROM __THIS__"),
-            FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=names, outputCol="features"),
-            learner(
-                weightCol="weight",
-                regParam=self.prior_rows / (labelled.count() + 1),
-                standardization=False,
-                maxIter=ITERATIONS,
-            ),
-        ]
-        return Pipeline(stages=stages).fit(rows)
-
-    def predict(self, model: PipelineModel, rows: DataFrame) -> DataFrame:
+        terms = [f"{feature.sql} AS {name}" for name, feature in zip(names, self.features.values())]
+        alike = [*names, "label"] if self.is_probability else names
+        cases = staged(
+            labelled.selectExpr(*terms, "label")
+            .groupBy(*alike)
+            .agg(F.avg("label").alias("target"), F.count("*").alias("weight"))
+        )
+        (n_rows,) = cases.selectExpr("ifnull(sum(weight), 1)").first()
+        # Two faint featureless cases keep the fit defined without rows, or with a single label.
+        anchors = cases.sparkSession.range(0, 2, 1, 1).selectExpr("id AS target", "1e-3 AS weight")
+        hasher = FeatureHasher(numFeatures=FEATURE_SLOTS, inputCols=names, outputCol="features")
+        learner = (LogisticRegression if self.is_probability else LinearRegression)(
+            labelCol="target",
+            weightCol="weight",
+            regParam=self.ridge / n_rows,
+            standardization=False,
+            maxIter=ITERATIONS,
+        )
+        fitted = learner.fit(hasher.transform(cases.unionByName(anchors, allowMissingColumns=True)))
+        expressions = SQLTransformer(statement=f"SELECT *, {', '.join(terms)} FROM __THIS__")
+        return PipelineModel([expressions, hasher, fitted])
+
+    def hospital_effects(self, model: PipelineModel, labelled: DataFrame) -> DataFrame:
+        """Each hospital's ``effect``: its shrunken mean residual, on the model's linear scale.
+
+        Hospitals grow with the data, so they get a table rather than coefficients.
+        """
+        evidence = "sum(predicted * (1 - predicted))" if self.is_probability else "count(*)"
+        effect = F.expr(f"sum(label - predicted) / ({evidence} + {self.ridge}) AS effect")
+        scored = self.predict(model, labelled.where("hospital IS NOT NULL"))
+        return scored.groupBy("hospital").agg(effect)
+
+    def predict(
+        self, model: PipelineModel, rows: DataFrame, stored_effects: DataFrame | None = None
+    ) -> DataFrame:
         """Add ``predicted`` to clean rows: a probability, or the label's expected value."""
-        value = vector_to_array("probability")[1] if self.is_probability else F.col("prediction")
-        return model.transform(rows).select(*rows.columns, value.alias("predicted"))
+        scored = model.transform(rows)
+        value = vector_to_array("rawPrediction")[1] if self.is_probability else F.col("prediction")
+        scored = scored.select(*rows.columns, value.alias("predicted"))
+        if stored_effects is not None:
+            scored = look_up(scored, stored_effects, ["hospital"], "left")
+            scored = scored.withColumn("predicted", F.expr("predicted + ifnull(effect, 0)"))
+        if self.is_probability:
+            scored = scored.withColumn("predicted", F.expr("1 / (1 + exp(-predicted))"))
+        return scored.drop("effect")

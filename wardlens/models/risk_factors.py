@@ -2,63 +2,126 @@
 
 import math
 
-import pyarrow as pa
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import stack
 from wardlens.functions.measures import DIED
-from wardlens.models.parameters import collect_parameters
+from wardlens.models.parameters import as_array, collect_parameters, conjugate_gradients
 from wardlens.operators.cleaning import BASIC, clean
+from wardlens.operators.joins import look_up
+from wardlens.operators.sequences import Sequences
 from wardlens.schema import CONDITION
 from wardlens.sources import dataset
 from wardlens.sources.scratch import staged
 
 FACTORS = (CONDITION, "admission_type", "gender")
 
-_RESULT = "factor string, factor_value string, n bigint, odds_ratio double"
+# Newton's method doubles the correct digits with each pass, so a last step this small is enough.
+LAST_STEP = 1e-4
+MAX_PASSES = 100
+
+# Coefficients are held in slots: the intercept, then age, then one per value of each factor.
+_FIXED_TERMS = "VALUES ('intercept', 0), ('age', 1) AS fixed (factor, slot)"
 
 
 def mortality_odds(rows: DataFrame, penalty: float = 0.0005) -> DataFrame:
     """Odds ratios from a logistic regression of death on age in decades and the ``FACTORS``.
 
     It minimises the mean log loss plus ``penalty`` times the squared coefficients, the intercept
-    aside. Equal rows are merged into weighted ones first, so the optimiser's passes cost the same
-    for any number of admissions. There is no result without both deaths and survivors.
+    aside. Equal rows are merged into counted cells first, so a pass costs the same for any number
+    of admissions. There is no result without both deaths and survivors.
     """
-    spark = rows.sparkSession
     cells = staged(
         rows.where("age IS NOT NULL AND survived IN ('Yes', 'No')")
-        .groupBy((F.col("age") / 10).alias("decades"), *FACTORS, DIED.flag().alias("label"))
-        .agg(F.count("*").alias("weight"))
+        .groupBy(F.expr("age / 10 AS decades"), *FACTORS)
+        .agg(F.count("*").alias("n"), DIED.total().alias("deaths"))
+    )
+    levels = staged(_levels(cells))
+    n, deaths = cells.selectExpr("ifnull(sum(n), 0)", "ifnull(sum(deaths), 0)").first()
+    coefficients = np.zeros(2 + levels.count())
+    if has_both := 0 < deaths < n:
+        coefficients[0] = math.log(deaths / (n - deaths))
+        coefficients = _newton(staged(_with_terms(cells, levels)), coefficients, 2 * penalty * n)
+    fixed = rows.sparkSession.sql(f"SELECT *, {n}L AS n FROM {_FIXED_TERMS}")
+    odds_ratio = F.exp(F.get(as_array(coefficients), "slot")).alias("odds_ratio")
+    terms = levels.unionByName(fixed, allowMissingColumns=True).where(F.lit(has_both))
+    return terms.select("factor", "factor_value", "n", odds_ratio)
+
+
+def _levels(cells: DataFrame) -> DataFrame:
+    """Every non-null value of every factor, with its rows and its slot."""
+    values = cells.select(stack({name: F.col(name) for name in FACTORS}, "factor", "factor_value"), "n")
+    level = ["factor", "factor_value"]
+    counts = values.where("factor_value IS NOT NULL").groupBy(*level).agg(F.sum("n").alias("n"))
+    numbered = Sequences.of(counts, [], level).with_position("position").rows
+    return numbered.selectExpr(*level, "n", "int(position + 1) AS slot")
+
+
+def _with_terms(cells: DataFrame, levels: DataFrame) -> DataFrame:
+    """Give each cell the ``slots`` of the coefficients that apply to it."""
+    for name in FACTORS:
+        slots = levels.where(f"factor = '{name}'").selectExpr(f"factor_value {name}", f"slot _{name}")
+        cells = look_up(cells, slots, [name], "left")
+    slots = f"array_compact(array(0, 1, {', '.join(f'_{name}' for name in FACTORS)})) AS slots"
+    return cells.selectExpr("decades", "n", "deaths", slots)
+
+
+def _newton(cells: DataFrame, start: np.ndarray, ridge: float) -> np.ndarray:
+    """Minimise the penalised loss, halving any step that overshoots.
+
+    Rare values make the problem too ill-conditioned for MLlib's L-BFGS, which needs hundreds of
+    passes for the digits that this reaches in about six.
+    """
+    ridges = np.r_[0, np.full(len(start) - 1, ridge)]
+    point, step, least = start, np.zeros_like(start), math.inf
+    for _ in range(MAX_PASSES):
+        trial = point + step
+        i, j, curvature, slope, loss = _derivatives(cells, trial)
+        i, j = i.astype(int), j.astype(int)
+        own = i == j
+        objective = loss[own][0] + ridges @ trial**2 / 2
+        if objective > least * (1 + 1e-12):
+            step = step / 2
+            continue
+        gradient = slope[own] + ridges * trial
+        point, least = trial, objective
+        step = _solve_sparse(i, j, curvature + own * ridges[i], -gradient)
+        if np.abs(step).max() < LAST_STEP:
+            return point + step
+    raise ArithmeticError(f"the coefficients did not settle in {MAX_PASSES} passes")
+
+
+def _derivatives(cells: DataFrame, coefficients: np.ndarray) -> np.ndarray:
+    """Per two slots that occur together: the curvature, the first's slope, and their rows' loss."""
+    logit = "aggregate(slots, 0D, (sum, slot) -> sum + weights[slot] * if(slot = 1, decades, 1))"
+    fitted = cells.withColumn("weights", as_array(coefficients)).selectExpr("*", f"{logit} AS z")
+    sums = (
+        fitted.selectExpr(
+            "decades",
+            "slots",
+            "n / (2 + 2 * cosh(z)) AS variance",
+            "n / (1 + exp(-z)) - deaths AS excess",
+            "n * (greatest(z, 0) + log1p(exp(-abs(z)))) - deaths * z AS loss",
+        )
+        .selectExpr("*", "explode(slots) AS i")
+        .selectExpr("*", "if(i = 1, decades, 1) AS x", "explode(slots) AS j")
+        .groupBy("i", "j")
+        .agg(
+            F.expr("sum(variance * x * if(j = 1, decades, 1)) AS curvature"),
+            F.expr("sum(excess * x) AS slope"),
+            F.expr("sum(loss) AS loss"),
+        )
+    )
+    return collect_parameters(sums)
+
+
+def _solve_sparse(i: np.ndarray, j: np.ndarray, entries: np.ndarray, target: np.ndarray) -> np.ndarray:
+    tolerance = 1e-9 * np.linalg.norm(target)
+    return conjugate_gradients(
+        lambda v: np.bincount(i, entries * v[j]), target, entries[i == j], tolerance
     )
-    n, deaths = cells.selectExpr("sum(weight)", "sum(weight * label)").first()
-    if not deaths or deaths == n:
-        return spark.createDataFrame([], _RESULT)
-
-    values = stack({name: F.col(name) for name in FACTORS}, "factor", "value")
-    counts = cells.select(values, "weight").where("value IS NOT NULL").groupBy("factor", "value")
-    levels = sorted(map(tuple, collect_parameters(counts.sum("weight"))))
-    model = LogisticRegression(
-        weightCol="weight", regParam=2 * penalty, standardization=False, tol=1e-12, maxIter=1000
-    ).fit(_with_features(cells, [f"{factor}={value}" for factor, value, _ in levels]))
-
-    terms = [("intercept", None, n), ("age", None, n), *levels]
-    ratios = [math.exp(weight) for weight in (model.intercept, *model.coefficients.toArray())]
-    table = pa.table([*map(list, zip(*terms)), ratios], ["factor", "factor_value", "n", "odds_ratio"])
-    return spark.createDataFrame(table, _RESULT)
-
-
-def _with_features(cells: DataFrame, indicators: list[str]) -> DataFrame:
-    inputs = ["decades"]
-    if indicators:
-        terms = F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in FACTORS)))
-        encoder = CountVectorizerModel.from_vocabulary(indicators, "terms", "indicators")
-        cells = encoder.transform(cells.withColumn("terms", terms))
-        inputs.append("indicators")
-    return VectorAssembler(inputCols=inputs, outputCol="features").transform(cells)
 
 
 def mortality_risk_factors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,11 +11,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.models.predictor import AGE, LOG_STAY, Feature, Predictor, category
-from wardlens.operators.cleaning import DISPLAY, clean_values, since, source_columns
+from wardlens.operators.cleaning import DISPLAY, clean, clean_values, since, source_columns
 from wardlens.operators.joins import look_up
 from wardlens.schema import ADMITTED, BILL, CONDITION, INSURER, STAY
 from wardlens.session import side_by_side
 from wardlens.sources import dataset
+from wardlens.sources.scratch import staged
 from wardlens.sources.store import Store
 
 FIRST_SCORED_DAY = date(2025, 1, 1)
@@ -26,7 +27,6 @@ _CASE = {
     "condition": category(CONDITION),
     "admission_type": category("admission_type"),
     "treatment": category("treatment"),
-    "hospital": category("hospital"),
 }
 
 READMISSION = Predictor(
@@ -38,7 +38,7 @@ READMISSION = Predictor(
         "survived": category("survived"),
     },
     is_probability=True,
-    prior_rows=10,
+    ridge=10,
 )
 
 # Stays and bills are skewed. Learning their logarithm aims at the median, which is the prediction
@@ -47,13 +47,13 @@ LENGTH_OF_STAY = Predictor(
     label=Feature(f"if({STAY} >= 0, log1p({STAY}), NULL)", (STAY,)),
     features=_CASE,
     is_probability=False,
-    prior_rows=5,
+    ridge=5,
 )
 COST = Predictor(
     label=Feature(f"if({BILL} > 0, ln({BILL}), NULL)", (BILL,)),
     features={**_CASE, "stay": LOG_STAY, "insurer": category(INSURER)},
     is_probability=False,
-    prior_rows=3,
+    ridge=3,
 )
 
 
@@ -116,7 +116,7 @@ def evaluate_stay(scores: DataFrame, store: Store) -> DataFrame:
 
 def train_cost(raw: DataFrame, store: Store) -> None:
     """Learn what a stay normally costs."""
-    _train(COST, raw, store)
+    _train(COST, raw, store, baseline_of=BILL)
 
 
 def score_bills(messages: DataFrame, store: Store, ratio: float = ANOMALY_RATIO) -> DataFrame:
@@ -128,21 +128,26 @@ def score_bills(messages: DataFrame, store: Store, ratio: float = ANOMALY_RATIO)
     )
 
 
-def _train(predictor: Predictor, raw: DataFrame, store: Store, baseline_of: str | None = None) -> None:
-    """Save the ``model``, and the per-condition means of the ``baseline`` that it has to beat."""
-    rows = predictor.training_rows(raw)
+def _train(predictor: Predictor, raw: DataFrame, store: Store, baseline_of: str) -> None:
+    """Save the ``model``, its ``hospital_effects`` and the ``baseline`` that it has to beat."""
+    rows = staged(predictor.labelled(clean(raw, DISPLAY, ["hospital", *predictor.inputs])))
+    model = predictor.fit(rows)
+    effects = predictor.hospital_effects(model, rows)
+    baseline = rows.groupBy(CONDITION).agg(F.sum(baseline_of).alias("total"), F.count("*").alias("n"))
     with store.commit() as commit:
-        jobs = {"model": lambda: predictor.fit(rows).save(commit.new_artifact("model"))}
-        if baseline_of:
-            sums = F.sum(baseline_of).alias("total"), F.count("*").alias("n")
-            jobs["baseline"] = lambda: commit.replace("baseline", rows.groupBy(CONDITION).agg(*sums))
+        jobs = {
+            "model": lambda: model.save(commit.new_artifact("model")),
+            "effects": lambda: commit.replace("hospital_effects", effects),
+            "baseline": lambda: commit.replace("baseline", baseline),
+        }
         side_by_side(store.spark, jobs)
 
 
 def _score(predictor: Predictor, messages: DataFrame, store: Store) -> DataFrame:
-    once = messages.select("message_id", *source_columns(predictor.inputs)).distinct()
-    model = PipelineModel.load(store.snapshot().artifact("model"))
-    return predictor.predict(model, clean_values(once, DISPLAY))
+    saved = store.snapshot()
+    model, effects = PipelineModel.load(saved.artifact("model")), saved.read("hospital_effects")
+    once = messages.select("message_id", "hospital", *source_columns(predictor.inputs)).distinct()
+    return predictor.predict(model, clean_values(once, DISPLAY), effects)
 
 
 def _beside_baseline(scores: DataFrame, prediction: str, store: Store) -> DataFrame:

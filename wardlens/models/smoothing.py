@@ -15,6 +15,7 @@ from wardlens.sources.scratch import staged
 
 PRIOR_RANGE = (0.01, 10_000.0)
 
+_GOLDEN_SECTION = (3 - math.sqrt(5)) / 2
 _log_gamma = np.vectorize(math.lgamma, otypes=[float])
 
 
@@ -59,13 +60,17 @@ def fit_beta_prior(counts: DataFrame) -> tuple[float, float]:
 
 
 def _maximise(objective: Callable[[float], float]) -> float:
-    """Search a logarithmic grid over the whole range, then ever finer ones around the best point."""
-    grid = np.geomspace(*PRIOR_RANGE, 25)
-    while True:
-        best = int(np.argmax([objective(point) for point in grid]))
-        if grid[-1] / grid[0] < 1 + 1e-6:
-            return float(grid[best])
-        grid = np.geomspace(grid[max(best - 1, 0)], grid[min(best + 1, len(grid) - 1)], 7)
+    """Scan the whole range on a logarithmic grid, then close in by golden sections."""
+    grid = np.geomspace(*PRIOR_RANGE, 13).tolist()
+    height, at = max((objective(point), i) for i, point in enumerate(grid))
+    low, best, high = grid[max(at - 1, 0)], grid[at], grid[min(at + 1, len(grid) - 1)]
+    while high / low > 1 + 1e-6:
+        wider_end = high if high / best > best / low else low
+        probe = best * (wider_end / best) ** _GOLDEN_SECTION
+        if (probed := objective(probe)) > height:
+            best, height, probe = probe, probed, best
+        low, high = (low, probe) if probe > best else (probe, high)
+    return best
 
 
 def smoothed_readmission_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,10 @@
 """A hospital's own effect on stays, apart from the conditions it treats."""
 
-import json
-from collections.abc import Callable
-
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.models.parameters import collect_parameters
+from wardlens.models.parameters import as_array, collect_parameters, conjugate_gradients
 from wardlens.operators.cleaning import BASIC, clean
 from wardlens.operators.grouping import having_values
 from wardlens.operators.joins import look_up
@@ -18,7 +15,6 @@ from wardlens.sources.scratch import staged
 
 # Iteration ends once no condition's effect can be off by more than this many days.
 TOLERANCE = 1e-7
-MAX_ITERATIONS = 500
 
 
 def adjusted_stays(rows: DataFrame, penalty: float = 10) -> DataFrame:
@@ -37,8 +33,7 @@ def adjusted_stays(rows: DataFrame, penalty: float = 10) -> DataFrame:
     sums = F.sum("n").alias("n"), F.sum("days").alias("days")
     per_condition = cells.groupBy(CONDITION).agg(*sums)
     conditions = staged(Sequences.of(per_condition, [], [CONDITION]).with_position("slot").rows)
-    totals = np.array(sorted(collect_parameters(conditions.select("slot", "n", "days"))), float)
-    _, counts, days = totals.reshape(-1, 3).T
+    _, counts, days = collect_parameters(conditions.select("slot", "n", "days"))
     mean = float(days.sum() / max(counts.sum(), 1))
 
     hospitals = staged(
@@ -51,10 +46,9 @@ def adjusted_stays(rows: DataFrame, penalty: float = 10) -> DataFrame:
     def spread_over_conditions(per_hospital: Column) -> np.ndarray:
         parts = hospitals.select(per_hospital.alias("effect"), "mix")
         parts = parts.select("effect", F.inline("mix")).groupBy("slot")
-        sums_by_slot = sorted(parts.agg(F.expr("sum(n * effect)")).collect())
-        return np.array([total for _, total in sums_by_slot])
+        return collect_parameters(parts.agg(F.expr("sum(n * effect)")))[1]
 
-    effects = _conjugate_gradients(
+    effects = conjugate_gradients(
         lambda v: (counts + penalty) * v - spread_over_conditions(_case_mix(v) / damping),
         target=days - counts * mean - spread_over_conditions(excess / damping),
         diagonal=counts + penalty,
@@ -68,31 +62,10 @@ def adjusted_stays(rows: DataFrame, penalty: float = 10) -> DataFrame:
 
 def _case_mix(effects: np.ndarray) -> Column:
     """The sum of the condition effects over a hospital's admissions."""
-    by_slot = F.from_json(F.lit(json.dumps(effects.tolist())), "array<double>")
+    by_slot = as_array(effects)
     return F.aggregate("mix", F.lit(0.0), lambda total, cell: total + cell.n * by_slot[cell.slot])
 
 
-def _conjugate_gradients(
-    multiply: Callable[[np.ndarray], np.ndarray],
-    target: np.ndarray,
-    diagonal: np.ndarray,
-    tolerance: float,
-) -> np.ndarray:
-    """Solve a positive definite system, given as a product, with a diagonal preconditioner."""
-    solution, residual = np.zeros_like(target), target
-    direction = residual / diagonal
-    progress = residual @ direction
-    for _ in range(MAX_ITERATIONS):
-        if np.linalg.norm(residual) <= tolerance:
-            return solution
-        product = multiply(direction)
-        step = progress / (direction @ product)
-        solution, residual = solution + step * direction, residual - step * product
-        progress, earlier = residual @ (residual / diagonal), progress
-        direction = residual / diagonal + progress / earlier * direction
-    raise ArithmeticError(f"the condition effects did not settle in {MAX_ITERATIONS} steps")
-
-
 def hospital_stay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hospitals' stays made comparable by taking out the conditions they treat."""
     raw = dataset.admissions(spark, data_dir)

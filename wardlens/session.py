@@ -9,12 +9,18 @@ from pyspark.sql import SparkSession
 
 CONCURRENT_JOBS = 6
 
+SESSION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording the Python line of every column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 Result = TypeVar("Result")
 
 
 def build_session(app_name: str = "wardlens") -> SparkSession:
     """A session for the command line. Master and resources come from ``spark-submit``."""
-    return SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def side_by_side(
