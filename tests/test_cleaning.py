@@ -93,7 +93,8 @@ def test_fingerprints_tell_apart_exactly_what_values_do(spark):
 
 
 def test_first_and_latest_rows_per_key(spark):
-    rows = spark.createDataFrame([(None, None, "a"), (None, 2, "b"), (None, 1, "c")], "k int, v int, x string")
+    versions = [(None, None, "a"), (None, 2, "b"), (None, 1, "c")]
+    rows = spark.createDataFrame(versions, "k int, v int, x string")
     assert tuples(first_per_key(rows, ["k"])) == [(None, 1, "c")]
     assert tuples(first_per_key(rows, ["k"], order_by=["x"])) == [(None, None, "a")]
     assert tuples(latest_per_key(rows, ["k"], ["v"])) == [(None, 2, "b")]

@@ -46,19 +46,21 @@ def test_an_export_survives_the_trip_through_csv(spark, odd_dir, tmp_path):
 
 def test_unknown_columns_are_text_unless_inferred(spark, inbox):
     (inbox / "a.csv").write_text(f"ICU days,{HEADER}\n3,{csv_line(age='61 yrs')}\n")
-    plain, inferred = (read_admissions(spark, inbox, infer_schema=on).first() for on in (False, True))
+    plain = read_admissions(spark, inbox).first()
+    inferred = read_admissions(spark, inbox, infer_schema=True).first()
     assert (plain.ICU_days, plain.age, inferred.ICU_days, inferred.age) == ("3", None, 3, None)
 
 
 def test_missing_columns_are_named(spark, inbox):
-    (inbox / "a.csv").write_text(HEADER.replace("Blood Type", "Blood").replace("Doctor", "Dr") + "\n")
+    (inbox / "a.csv").write_text(HEADER.replace("Blood Type", "Blood").replace("Doctor", "Dr"))
     with pytest.raises(SchemaError, match="blood_type, doctor"):
         read_admissions(spark, inbox / "a.csv")
 
 
 def test_each_file_is_read_by_its_own_header(spark, inbox):
     deliver(inbox, "export 1.csv", 12)
-    (inbox / "2024-export-2 copy.csv").write_bytes('\ufeffAGE,Name\r\n\r\n7,"A ""B"", C"\r\n'.encode())
+    windows_text = 'AGE,Name\r\n\r\n7,"A ""B"", C"\r\n'.encode("utf-8-sig")
+    (inbox / "2024-export-2 copy.csv").write_bytes(windows_text)
     (inbox / "late.csv.gz").write_bytes(gzip.compress(b"Hospital\n South \n"))
     blank = dict.fromkeys(record())
     expected = [(1, record()), (2, blank | {"age": 7, "name": 'A "B", C'})]

@@ -64,13 +64,15 @@ def test_billing_boxes_follow_exactly_from_their_quartiles(spark, data_dir, exac
         for quartile, share in ((box.q1, 0.25), (box.median, 0.5), (box.q3, 0.75)):
             assert_near_rank(quartile, observed, share)
         q1, q3 = round(box.q1 * 100), round(box.q3 * 100)
-        inside = observed[(observed * 100).round().between(2.5 * q1 - 1.5 * q3, 2.5 * q3 - 1.5 * q1)]
+        cents = (observed * 100).round()
+        inside = observed[cents.between(q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1))]
         assert (box.n, box.n_outliers) == (len(observed), len(observed) - len(inside))
         assert (box.whisker_lo, box.whisker_hi) == (inside.min(), inside.max())
 
 
 def test_billing_densities_are_within_a_thousandth_of_their_peak(spark, data_dir, exact):
-    curves = dict(list(estimates.approx_billing_density(spark, data_dir).toPandas().groupby(INSURER)))
+    points = estimates.approx_billing_density(spark, data_dir).toPandas()
+    curves = dict(list(points.groupby(INSURER)))
     bills = {name: v.dropna().to_numpy() for name, v in exact.groupby(INSURER)[BILL]}
     assert set(curves) == {name for name, observed in bills.items() if len(set(observed)) > 1}
     for name, curve in curves.items():
@@ -87,7 +89,8 @@ def test_patient_estimates_are_close(spark, data_dir):
     patients = """
         SELECT hospital, count(*), count(DISTINCT
             (trim(regexp_replace(lower(name), '[_ ]+', ' ', 'g'), ' '), gender, blood_type))
-        FROM admissions WHERE name IS NOT NULL AND hospital IS NOT NULL GROUP BY ROLLUP (hospital)"""
+        FROM admissions WHERE name IS NOT NULL AND hospital IS NOT NULL
+        GROUP BY ROLLUP (hospital)"""
     estimated = tuples(estimates.approx_distinct_patients(spark, data_dir))
     counted = tuples(run_sql(patients, data_dir))
     assert [row[:2] for row in estimated] == [row[:2] for row in counted]
@@ -116,7 +119,7 @@ def test_frequent_values_miss_nothing_and_list_nothing_rare(spark, large_dir, od
 
 
 def test_frequent_values_survive_a_sketch_that_overflows(spark):
-    rows = spark.range(0, 400_000, 1, 16).selectExpr("if(id % 1000 = 0, -1, id) AS v", "NULL AS gap")
+    rows = spark.range(0, 400_000, 1, 16).selectExpr("if(id % 1000 = 0, -1, id) v", "NULL gap")
     ((name, value, count, total),) = frequent_values(rows, ["v", "gap"]).collect()
     assert (name, value, total) == ("v", "-1", 400_000) and abs(count - 400) <= 50
 
@@ -128,7 +131,8 @@ def test_sample_holds_clean_rows_in_the_right_numbers(spark, data_dir, exact):
     whole = exact.fillna({CONDITION: "-"}).groupby(CONDITION)
     assert drawn.size().to_dict() == whole.size().clip(upper=50).to_dict()
     assert drawn.weight.sum().to_dict() == pytest.approx(whole.size().to_dict())
-    errors = (drawn.age.mean() - whole.age.mean()).abs() / whole.age.std() * drawn.age.count() ** 0.5
+    standard_errors = whole.age.std() / drawn.age.count() ** 0.5
+    errors = (drawn.age.mean() - whole.age.mean()).abs() / standard_errors
     assert errors.max() < 5
 
 

@@ -62,8 +62,8 @@ def test_no_edges_give_no_components(spark):
 @pytest.mark.parametrize("source", ["small_dir", "odd_dir"])
 def test_links_are_those_found_by_comparing_all_pairs(spark, request, source):
     data_dir = request.getfixturevalue(source)
-    keys = [tuple(map(repr, row)) for row in tuples(run_sql(f"SELECT {KEY} FROM admissions", data_dir))]
-    keys = sorted(set(keys))
+    raw_keys = tuples(run_sql(f"SELECT {KEY} FROM admissions", data_dir))
+    keys = sorted({tuple(map(repr, row)) for row in raw_keys})
     codes = pd.DataFrame(keys).apply(lambda values: values.factorize()[0]).to_numpy()
     neighbours = {
         key: {keys[j] for j in ((codes != code).sum(axis=1) == 1).nonzero()[0]}

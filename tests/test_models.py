@@ -13,6 +13,7 @@ from wardlens import BASIC, Store, clean
 from wardlens.models import calibration, forecast, risk_factors, scoring, segments, smoothing
 from wardlens.models.parameters import collect_parameters
 from wardlens.models.stay_effects import adjusted_stays, hospital_stay_effects
+from wardlens.operators.cleaning import since
 from wardlens.plans.cleaning_sql import CLEAN_BASIC, CLEAN_DISPLAY
 from wardlens.schema import ADMITTED, BILL, CONDITION, STAY
 from wardlens.sources import dataset
@@ -30,6 +31,10 @@ def table(statement, data_dir):
     return run_sql(statement, data_dir).to_pandas()
 
 
+def new_messages(spark, data_dir):
+    return since(dataset.feed(spark, data_dir), cutoff=date(2025, 1, 1))
+
+
 def with_messages(scores, data_dir, keep=lambda messages: messages):
     messages, scores = keep(table(NEW_MESSAGES, data_dir)), scores.drop(CONDITION).toPandas()
     assert sorted(scores.message_id) == sorted(messages.message_id)
@@ -45,15 +50,16 @@ def roc_area(actual, risk):
     return (ranks.sum() - n * (n + 1) / 2) / (n * (actual == 0).sum())
 
 
-def test_readmission_risk_beats_the_condition_rates(spark, large_dir, tmp_path):
-    store = Store(spark, tmp_path)
-    scoring.train_readmission_risk(dataset.admissions(spark, large_dir), store)
-    scores = scoring.score_readmission_risk(scoring._new_admissions(spark, large_dir), store)
-    scored = with_messages(scores, large_dir)
+@pytest.mark.parametrize("size", ["medium_dir", "large_dir"])
+def test_readmission_risk_beats_the_condition_rates(spark, request, size, tmp_path):
+    data_dir, store = request.getfixturevalue(size), Store(spark, tmp_path)
+    scoring.train_readmission_risk(dataset.admissions(spark, data_dir), store)
+    scores = scoring.score_readmission_risk(new_messages(spark, data_dir), store)
+    scored = with_messages(scores, data_dir)
     assert scored.risk.between(0, 1).all()
     assert scored.actual.equals(scored.readmission.map({"Yes": 1.0, "No": 0.0}))
 
-    training = table(CLEAN_DISPLAY, large_dir).query("readmission in ('Yes', 'No')")
+    training = table(CLEAN_DISPLAY, data_dir).query("readmission in ('Yes', 'No')")
     known = scored.dropna(subset="actual")
     usual = per_condition(training, training.readmission == "Yes", known)
     baseline, model = (
@@ -69,7 +75,7 @@ def test_readmission_risk_beats_the_condition_rates(spark, large_dir, tmp_path):
 def test_stay_predictions_beat_the_condition_means(spark, request, size, tmp_path):
     data_dir, store = request.getfixturevalue(size), Store(spark, tmp_path)
     scoring.train_stay(dataset.admissions(spark, data_dir), store)
-    scores = scoring.score_stay(scoring._new_admissions(spark, data_dir), store)
+    scores = scoring.score_stay(new_messages(spark, data_dir), store)
     scored = with_messages(scores, data_dir)
     assert scored.predicted_stay.between(0, 1000).all() and scored.actual_stay.equals(scored[STAY])
 
@@ -157,7 +163,7 @@ def test_odds_ratios_are_those_of_newtons_method(spark, data_dir):
     rows = table(CLEAN_BASIC, data_dir).dropna(subset="age").query("survived in ('Yes', 'No')")
     terms = {("intercept", None): np.ones(len(rows)), ("age", None): rows.age / 10}
     for factor in risk_factors.FACTORS:
-        terms |= {(factor, value): rows[factor] == value for value in rows[factor].dropna().unique()}
+        terms |= {(factor, value): rows[factor] == value for value in set(rows[factor].dropna())}
     x, died = np.column_stack(list(terms.values())), (rows.survived == "No").to_numpy()
     ridge, weights = np.diag([0] + [0.001] * (len(terms) - 1)), np.zeros(len(terms))
     for _ in range(30):
@@ -165,7 +171,8 @@ def test_odds_ratios_are_those_of_newtons_method(spark, data_dir):
         curvature = (x.T * p * (1 - p)) @ x / len(x) + ridge
         weights -= np.linalg.solve(curvature, x.T @ (p - died) / len(x) + ridge @ weights)
 
-    fitted = {row[:2]: row for row in risk_factors.mortality_risk_factors(spark, data_dir).collect()}
+    odds = risk_factors.mortality_risk_factors(spark, data_dir)
+    fitted = {row[:2]: row for row in odds.collect()}
     assert set(fitted) == set(terms)
     assert [fitted[term].odds_ratio for term in terms] == pytest.approx(np.exp(weights), rel=1e-5)
     assert [fitted[term].n for term in terms] == [len(x), len(x), *x[:, 2:].sum(axis=0)]
@@ -191,7 +198,8 @@ def ridge_solution(rows):
 
 
 def test_stay_effects_are_the_ridge_solution(spark, data_dir):
-    expected = ridge_solution(table(CLEAN_BASIC, data_dir).dropna(subset=["hospital", CONDITION, STAY]))
+    rows = table(CLEAN_BASIC, data_dir).dropna(subset=["hospital", CONDITION, STAY])
+    expected = ridge_solution(rows)
     found = tuples(hospital_stay_effects(spark, data_dir))
     assert found == [pytest.approx(row, abs=1e-6) for row in expected]
 
@@ -217,7 +225,7 @@ def test_no_other_prior_is_more_likely(spark, data_dir):
     rows = tuples(rates)
     assert [row[:3] for row in rows] == tuples(run_sql(counts, data_dir))
     ((a, b),) = {row[3:5] for row in rows}
-    assert [row[5] for row in rows] == pytest.approx([(k + a) / (n + a + b) for _, n, k, *_ in rows])
+    assert all(rate == pytest.approx((k + a) / (n + a + b)) for _, n, k, _, _, rate in rows)
 
     def likelihood(a, b):
         def log_beta(x, y):
@@ -253,7 +261,7 @@ def test_segments_are_a_settled_clustering(spark, data_dir):
     ],
 )
 def test_few_distinct_points_each_get_a_segment(spark, bills, sizes):
-    rows = frame(spark, [record(billing_amount=bill, room_number=i) for i, bill in enumerate(bills)])
+    rows = frame(spark, [record(billing_amount=b, room_number=i) for i, b in enumerate(bills)])
     found = tuples(segments.find_segments(clean(rows, BASIC)))
     assert [row[0] for row in found] == list(range(len(sizes)))
     assert sorted(row[1] for row in found) == sizes
@@ -263,7 +271,8 @@ def test_forecast_beats_the_mean_of_the_last_year(spark, large_dir):
     first = date(2024, 12, 4)
     rows = table(CLEAN_DISPLAY, large_dir).dropna(subset=[ADMITTED, CONDITION])
     last_year = rows[rows[ADMITTED].between(first - timedelta(364), first, inclusive="left")]
-    means, counts = last_year.groupby(CONDITION).size() / 364, rows.value_counts([CONDITION, ADMITTED])
+    means = last_year.groupby(CONDITION).size() / 364
+    counts = rows.value_counts([CONDITION, ADMITTED])
     days = forecast.admissions_forecast(spark, large_dir).toPandas()
     keys = list(zip(days[CONDITION], days.forecast_date))
     assert sorted(keys) == [(name, first + timedelta(i)) for name in means.index for i in range(28)]

@@ -30,7 +30,7 @@ FEED_JOBS = {
     "admissions": (
         corrections.start_admissions,
         corrections.upsert_messages,
-        lambda store: corrections.ADMISSIONS.read(store.snapshot()),
+        lambda store: store.read("admissions"),
         corrections_sql.UPSERT_CORRECTIONS,
     ),
     "monthly": (

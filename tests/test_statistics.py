@@ -78,7 +78,8 @@ def test_the_sketched_median_is_observed_and_the_exact_one_interpolated(spark):
 
 
 def test_histograms_keep_empty_bins_and_widen_a_constant(spark):
-    skewed, constant = (distributions.histogram(numbers(spark, v), ["v"], 3) for v in (SKEWED, [5, 5]))
+    skewed = distributions.histogram(numbers(spark, SKEWED), ["v"], bins=3)
+    constant = distributions.histogram(numbers(spark, [5, 5]), ["v"], bins=3)
     assert tuples(skewed) == [("v", 0, 1, 11, 7), ("v", 1, 11, 21, 0), ("v", 2, 21, 31, 1)]
     assert_rows(constant.select("lo", "n"), [(4.5, 0), (4.5 + 1 / 3, 2), (4.5 + 2 / 3, 0)])
 

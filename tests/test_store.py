@@ -22,7 +22,8 @@ def store(spark, tmp_path):
 
 def upsert(store, rows):
     with store.commit() as commit:
-        return PRICES.upsert(commit, store.spark.createDataFrame(rows, "k int, version int, v string"))
+        batch = store.spark.createDataFrame(rows, "k int, version int, v string")
+        return PRICES.upsert(commit, batch)
 
 
 def test_a_rerun_replaces_the_table_and_leaves_earlier_readers_their_copy(spark, store):
@@ -59,7 +60,8 @@ def test_other_partitions_keep_their_files(spark, store):
     january, february = date(2025, 1, 1), date(2025, 2, 1)
     for rows in ([(january, 1), (february, 2), (None, 0)], [(february, 3)], []):
         with store.commit() as commit:
-            commit.replace_partitions("t", spark.createDataFrame(rows, "month date, n int"), "month")
+            months = spark.createDataFrame(rows, "month date, n int")
+            commit.replace_partitions("t", months, "month")
     assert tuples(store.read("t")) == [(january, 1), (february, 3), (None, 0)]
     assert sorted(folder[2:9] for folder in store.snapshot().folders("t")) == [
         "v000001",
@@ -73,7 +75,7 @@ def test_an_upsert_reports_what_took_hold_and_what_it_displaced(store):
     effect = upsert(store, [(None, 1, None), (2, 4, "stale"), (3, 1, "x"), (3, 2, "y")])
     assert tuples(effect) == [(3, 2, "y", 1), (None, 1, None, 1), (None, None, "base", -1)]
     assert upsert(store, [(3, 2, "y")]).isEmpty()
-    assert tuples(PRICES.read(store.snapshot())) == [(2, 5, "new"), (3, 2, "y"), (None, 1, None)]
+    assert tuples(store.read("prices")) == [(2, 5, "new"), (3, 2, "y"), (None, 1, None)]
 
 
 def test_small_batches_leave_the_base_alone_and_do_not_pile_up(store, monkeypatch):
@@ -84,11 +86,12 @@ def test_small_batches_leave_the_base_alone_and_do_not_pile_up(store, monkeypatc
         upsert(store, [(0, version, "hot"), (version, version, "once")])
         folders = store.snapshot().folders("prices")
         assert folders[0] == base and len(folders) <= 3
-    merged = tuples(PRICES.read(store.snapshot()))
+    merged = tuples(store.read("prices"))
     assert len(merged) == 20_000 and merged[:2] == [(0, 5, "hot"), (1, 1, "once")]
     with store.commit() as commit:
         PRICES.compact(commit)
-    assert tuples(store.read("prices")) == merged
+    (folder,) = store.snapshot().folders("prices")
+    assert tuples(store.spark.read.parquet(f"{store.folder}/{folder}")) == merged
 
 
 def test_staging_uses_the_folder_that_the_session_names(spark, tmp_path):

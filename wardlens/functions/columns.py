@@ -40,7 +40,7 @@ def fingerprint_text(names: Sequence[str]) -> Column:
 
 def nulls_last(names: Iterable[str]) -> Column:
     """A struct that holds the columns under their names and sorts by them, with nulls last."""
-    fields = (f"{quoted(name)} IS NULL AS _null_{i}, {quoted(name)}" for i, name in enumerate(names))
+    fields = (f"{name} IS NULL AS _null_{i}, {name}" for i, name in enumerate(map(quoted, names)))
     return F.expr(f"struct({', '.join(fields)})")
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # What staff enter when they don't know who the patient is.
-PLACEHOLDER_NAMES = ("", "unknown", "unknown patient", "unidentified", "n/a", "john doe", "jane doe")
+PLACEHOLDER_NAMES = ("unknown", "unknown patient", "unidentified", "n/a", "john doe", "jane doe")
 
 # Every marked Latin letter and its plain form, such as "é" and "e", taken from its Unicode name.
 _PLAIN_LETTERS = {
@@ -19,7 +19,8 @@ _PLAIN_LETTERS = {
 
 def display_name(name: Column, collapse: bool = True) -> Column:
     """Capitalised words, with a space for each run of underscores or for each single one."""
-    return F.initcap(F.regexp_replace(name, "_+" if collapse else "_", " "))
+    spaced = F.regexp_replace(name, "_+" if collapse else "_", " ")
+    return F.initcap(F.when(name.contains("_"), spaced).otherwise(name))
 
 
 def plain_name(name: Column) -> Column:
@@ -32,4 +33,4 @@ def comparable_name(name: Column) -> Column:
     spaced = F.regexp_replace(F.lower(name), r"[_\s\p{Z}]+", " ")
     bare = F.regexp_replace(spaced, r"\p{M}+| - .*", "")
     plain = F.trim(F.translate(bare, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())))
-    return F.when(~plain.isin(*PLACEHOLDER_NAMES), plain)
+    return F.when(~plain.isin("", *PLACEHOLDER_NAMES), plain)

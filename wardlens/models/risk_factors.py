@@ -52,7 +52,8 @@ def mortality_odds(rows: DataFrame, penalty: float = 0.0005) -> DataFrame:
 
 def _levels(cells: DataFrame) -> DataFrame:
     """Every non-null value of every factor, with its rows and its slot."""
-    values = cells.select(stack({name: F.col(name) for name in FACTORS}, "factor", "factor_value"), "n")
+    factors = {name: F.col(name) for name in FACTORS}
+    values = cells.select(stack(factors, "factor", "factor_value"), "n")
     level = ["factor", "factor_value"]
     counts = values.where("factor_value IS NOT NULL").groupBy(*level).agg(F.sum("n").alias("n"))
     numbered = Sequences.of(counts, [], level).with_position("position").rows
@@ -62,7 +63,8 @@ def _levels(cells: DataFrame) -> DataFrame:
 def _with_terms(cells: DataFrame, levels: DataFrame) -> DataFrame:
     """Give each cell the ``slots`` of the coefficients that apply to it."""
     for name in FACTORS:
-        slots = levels.where(f"factor = '{name}'").selectExpr(f"factor_value {name}", f"slot _{name}")
+        own = levels.where(F.col("factor") == name)
+        slots = own.selectExpr(f"factor_value AS {name}", f"slot AS _{name}")
         cells = look_up(cells, slots, [name], "left")
     slots = f"array_compact(array(0, 1, {', '.join(f'_{name}' for name in FACTORS)})) AS slots"
     return cells.selectExpr("decades", "n", "deaths", slots)
@@ -117,7 +119,9 @@ def _derivatives(cells: DataFrame, coefficients: np.ndarray) -> np.ndarray:
     return collect_parameters(sums)
 
 
-def _solve_sparse(i: np.ndarray, j: np.ndarray, entries: np.ndarray, target: np.ndarray) -> np.ndarray:
+def _solve_sparse(
+    i: np.ndarray, j: np.ndarray, entries: np.ndarray, target: np.ndarray
+) -> np.ndarray:
     tolerance = 1e-9 * np.linalg.norm(target)
     return conjugate_gradients(
         lambda v: np.bincount(i, entries * v[j]), target, entries[i == j], tolerance

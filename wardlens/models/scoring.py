@@ -89,7 +89,7 @@ def evaluate_readmission_risk(scores: DataFrame, store: Store) -> DataFrame:
         .groupBy("predictor")
         .agg(
             F.expr("sum(yes + no)").alias("n"),
-            F.expr("try_divide(sum(yes * outranked), double(sum(yes)) * sum(no))").alias("roc_area"),
+            F.expr("try_divide(sum(yes * outranked), double(sum(yes)) * sum(no)) AS roc_area"),
             F.expr("sum(squares) / sum(yes + no)").alias("mean_squared_error"),
         )
     )
@@ -133,7 +133,8 @@ def _train(predictor: Predictor, raw: DataFrame, store: Store, baseline_of: str)
     rows = staged(predictor.labelled(clean(raw, DISPLAY, ["hospital", *predictor.inputs])))
     model = predictor.fit(rows)
     effects = predictor.hospital_effects(model, rows)
-    baseline = rows.groupBy(CONDITION).agg(F.sum(baseline_of).alias("total"), F.count("*").alias("n"))
+    sums = F.sum(baseline_of).alias("total"), F.count("*").alias("n")
+    baseline = rows.groupBy(CONDITION).agg(*sums)
     with store.commit() as commit:
         jobs = {
             "model": lambda: model.save(commit.new_artifact("model")),
@@ -171,7 +172,8 @@ def readmission_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readmission risk of the feed's new admissions; the evaluation is stored beside it."""
     store = Store.scratch(spark, "readmission-model")
     train_readmission_risk(dataset.admissions(spark, data_dir), store)
-    scores = store.replace("scores", score_readmission_risk(_new_admissions(spark, data_dir), store))
+    messages = _new_admissions(spark, data_dir)
+    scores = store.replace("scores", score_readmission_risk(messages, store))
     store.replace("evaluation", evaluate_readmission_risk(scores, store))
     return scores.drop(CONDITION)
 

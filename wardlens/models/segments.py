@@ -70,7 +70,8 @@ def _assign(points: DataFrame, centres: list[Point], scale: Point) -> DataFrame:
         "*", f"array({', '.join(map(squared_distance, centres))}) AS distances"
     ).selectExpr("*", "array_min(distances) AS distance")
     varied = " OR ".join(f"min({name}) < max({name})" for name in AXES)
-    segments = nearest.groupBy(F.expr("int(array_position(distances, distance) - 1) AS segment")).agg(
+    first_nearest = F.expr("int(array_position(distances, distance) - 1) AS segment")
+    segments = nearest.groupBy(first_nearest).agg(
         F.count("*").alias("n"),
         F.array(*map(F.avg, AXES)).alias("mean"),
         F.expr(f"if({varied}, sum(distance), 0)").alias("spread"),
@@ -83,7 +84,7 @@ def _assign(points: DataFrame, centres: list[Point], scale: Point) -> DataFrame:
 def _improve(
     segments: list[Row], centres: list[Point], scale: Point, count: int
 ) -> list[Point] | None:
-    """Move centres to their means, drop unused ones, add a missing one; None if nothing is to do."""
+    """Move centres to their means, drop unused ones and add a missing one; None once settled."""
     means = [segment.mean for segment in segments]
     widest = max(segments, key=lambda segment: segment.spread)
     if len(means) < count and widest.spread > 0:

@@ -46,7 +46,7 @@ def facet_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def saved_cohorts(rows: DataFrame, filters: DataFrame, dashboard: str) -> DataFrame:
-    """Each row once for every saved filter of the dashboard that selects it, with its ``filter_id``.
+    """Each row once per saved filter of the dashboard that selects it, with that ``filter_id``.
 
     All filters are served by one scan and one equi-join. They are indexed by their choices for the
     first facet, and a row looks up its own value and the entry for "all values". The other facets

@@ -5,6 +5,7 @@ from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import FractionalType
 
 from wardlens.functions.numbers import finite, hundredths
 from wardlens.operators.grouping import with_blank_row
@@ -12,63 +13,66 @@ from wardlens.operators.joins import look_up
 from wardlens.operators.sequences import Sequences
 from wardlens.sources.scratch import staged
 
-_PAIR = ["column_a", "column_b"]
+# Each correlation, and the centred quantity that it is taken of.
+_CENTRED = {"pearson": "offset", "spearman": "rank"}
 
 
 def correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     """For each two of the columns, over the rows that have both: ``n``, ``pearson``, ``spearman``.
 
-    Ties share their mean rank. Ranks are worked out on distinct values and joined back, so the
-    rows themselves are never sorted. A correlation with a constant column is null.
+    Ties share their mean rank, and a correlation with a constant column is null.
+
+    Only distinct values are sorted. Those of the coarser column, ``x``, are ranked and looked up
+    by the rows. The rows are then summed per value of the finer one, ``y``, which is ranked last.
     """
     pairs = list(combinations(names, 2))
-    points = F.stack(
-        F.lit(len(pairs)),
-        *(part for a, b in pairs for part in (F.lit(a), F.lit(b), finite(a), finite(b))),
-    )
-    cells = staged(
-        with_blank_row(rows, "_weight")
-        .select(points.alias(*_PAIR, "a", "b"))
-        .groupBy(*_PAIR, "a", "b")
-        .agg(F.expr("count_if(a IS NOT NULL AND b IS NOT NULL)").alias("weight"))
-    )
-    centred = staged(_centred_values(cells))
-    for side in "ab":
-        of_side = centred.where(F.col("side") == side).selectExpr(
-            *_PAIR, f"value AS {side}", f"offset AS offset_{side}", f"rank AS rank_{side}"
-        )
-        cells = look_up(cells, of_side, [*_PAIR, side], "left")
-    return cells.groupBy(*_PAIR).agg(
-        F.sum("weight").alias("n"),
-        _cosine("offset").alias("pearson"),
-        _cosine("rank").alias("spearman"),
+    points = _points(rows, pairs)
+    weight = F.count("x").alias("weight")
+    by_x = staged(_centred(points.groupBy("pair", "x").agg(weight), "x").drop("weight"))
+    sums = [
+        F.expr(f"sum({term}) AS {name}_{label}")
+        for name in _CENTRED.values()
+        for label, term in (("sum", name), ("squares", f"{name} * {name}"))
+    ]
+    by_y = look_up(points, by_x, ["pair", "x"]).groupBy("pair", "y").agg(weight, *sums)
+    figures = (_cosine(name).alias(correlation) for correlation, name in _CENTRED.items())
+    first, second = (F.get(F.lit(list(side)), "pair") for side in zip(*pairs))
+    return (
+        _centred(by_y, "y")
+        .groupBy("pair")
+        .agg(F.sum("weight").alias("n"), *figures)
+        .select(first.alias("column_a"), second.alias("column_b"), "n", *_CENTRED)
     )
 
 
-def _centred_values(cells: DataFrame) -> DataFrame:
-    """Each distinct value's distance from the mean, and its rank's distance from the mean rank."""
-    margin = [*_PAIR, "side"]
-    counts = staged(
-        cells.where("weight > 0")
-        .selectExpr(*_PAIR, "weight", "stack(2, 'a', a, 'b', b) AS (side, value)")
-        .groupBy(*margin, "value")
-        .agg(F.sum("weight").alias("weight"))
-    )
+def _points(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
+    """Each row's ``x`` and ``y`` per numbered ``pair``; both are null unless both are known."""
+    names = list(dict.fromkeys(name for pair in pairs for name in pair))
+    is_fine = {name: isinstance(rows.schema[name].dataType, FractionalType) for name in names}
+    cells = []
+    for number, pair in enumerate(pairs):
+        x, y = (f"v{names.index(name)}" for name in sorted(pair, key=is_fine.get))
+        cells.append(f"{number}, nvl2({y}, {x}, NULL), nvl2({x}, {y}, NULL)")
+    values = (finite(name).alias(f"v{i}") for i, name in enumerate(names))
+    numbers = staged(with_blank_row(rows, "_weight").select(*values))
+    return numbers.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (pair, x, y)")
+
+
+def _centred(counts: DataFrame, name: str) -> DataFrame:
+    """Add each value's ``offset`` from the mean, and its ``rank`` relative to the mean rank."""
     weight = F.col("weight")
     ranked = (
-        Sequences.of(counts, margin, ["value"])
-        .with_totals(size=weight, total=weight * hundredths("value"))
+        Sequences.of(staged(counts), ["pair"], [name])
+        .with_totals(size=weight, total=weight * hundredths(name))
         .with_running_total("up_to", weight)
     )
     return ranked.rows.selectExpr(
-        *margin,
-        "value",
-        "value - total / (100 * size) AS offset",
-        "up_to - (weight + size) / 2 AS rank",
+        *counts.columns,
+        f"{name} - try_divide(total, 100 * size) AS offset",
+        f"nvl2({name}, up_to - (weight + size) / 2, NULL) AS rank",
     )
 
 
-def _cosine(prefix: str) -> Column:
-    a, b = f"{prefix}_a", f"{prefix}_b"
-    lengths = f"sqrt(sum(weight * {a} * {a}) * sum(weight * {b} * {b}))"
-    return F.expr(f"try_divide(sum(weight * {a} * {b}), {lengths})")
+def _cosine(name: str) -> Column:
+    lengths = f"sqrt(sum({name}_squares) * sum(weight * {name} * {name}))"
+    return F.expr(f"try_divide(sum({name}_sum * {name}), {lengths})")

@@ -22,7 +22,7 @@ def having_values(rows: DataFrame, *names: str) -> DataFrame:
 
 
 def with_blank_row(rows: DataFrame, weight: str) -> DataFrame:
-    """The rows with weight 1, and a row of nulls with weight 0, so that no rows still give counts."""
+    """The rows with weight 1, plus nulls with weight 0 that give an empty table a count of 0."""
     blank = rows.sparkSession.sql(f"SELECT 0 AS {quoted(weight)}")
     return rows.withColumn(weight, F.lit(1)).unionByName(blank, allowMissingColumns=True)
 
@@ -87,7 +87,7 @@ def value_counts(rows: DataFrame, name: str) -> DataFrame:
 
 
 def rank_shares(counts: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add ``position`` (by ``n`` descending, ties by value) and ``pct`` (to one place) to counts."""
+    """Add to counts their ``position``, by ``n`` descending and then value, and their ``pct``."""
     counts = staged(counts.withColumn("_rarity", -F.col("n")))
     ranked = Sequences.of(counts, within, ["_rarity", name]).with_totals(all_rows=F.col("n"))
     figures = {

@@ -19,7 +19,9 @@ def fits_broadcast(table: DataFrame) -> bool:
     return stored_bytes(table) <= int(limit)
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join on columns of the same names, null matching null, and keep the left copy of each."""
     aliases = {name: f"_right_{i}" for i, name in enumerate(keys)}
     condition = " AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items())
@@ -27,7 +29,9 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(renamed, F.expr(condition), how).drop(*aliases.values())
 
 
-def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def look_up(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join many rows to a staged or stored table of figures per key.
 
     The table is broadcast if its measured size allows. Otherwise the rows of heavy keys are

@@ -21,7 +21,7 @@ def stratified_sample(rows: DataFrame, keys: Sequence[str], size: int, seed: int
     """``size`` of each group's distinct rows, or all if fewer, with a ``weight`` that sums to them.
 
     The rows with the smallest seeded hash are drawn. As in Meng, "Scalable Simple Random Sampling
-    and Stratified Sampling" (2013), rows whose hash is too large to have a chance are dropped in the
+    and Stratified Sampling" (2013), rows whose hash is too large to have a chance stay in the
     scan, so only a few times ``size`` rows per group are ever sorted. The margin leaves a group
     short with a probability below 1e-21.
     """

@@ -6,12 +6,14 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import FINGERPRINT, fingerprint, quoted, row_hash
+from wardlens.functions.columns import fingerprint, quoted, row_hash
 from wardlens.operators.skew import heavy_groups
 from wardlens.sources.scratch import staged
 
 MAX_BLOCKS = 20_000
 
+_GROUP = ("_group_a", "_group_b")
+
 
 @dataclass(frozen=True)
 class Sequences:
@@ -78,7 +80,7 @@ class Sequences:
         inside = {name: F.sum(value).over(self._in_block()) for name, value in values.items()}
         if not self.is_cut:
             return self._add(inside)
-        group = Window.partitionBy(*FINGERPRINT)
+        group = Window.partitionBy(*_GROUP)
         carried = {f"_{name}": F.sum(F.sum(value)).over(group) for name, value in values.items()}
         return self._add({name: F.coalesce(f"_{name}", inside[name]) for name in values}, carried)
 
@@ -106,7 +108,7 @@ class Sequences:
 
     @staticmethod
     def _across_blocks() -> WindowSpec:
-        return Window.partitionBy(*FINGERPRINT).orderBy("_block")
+        return Window.partitionBy(*_GROUP).orderBy("_block")
 
     def _add(
         self, columns: Mapping[str, Column], carried: Mapping[str, Column] | None = None
@@ -114,12 +116,12 @@ class Sequences:
         """Add columns, which may use figures ``carried`` over from a cut group's other blocks."""
         if not carried:
             return replace(self, blocks=self.blocks.withColumns(columns))
-        block = [*FINGERPRINT, "_block"]
-        marked = self.blocks.select("*", *fingerprint(self.keys))
+        block = [*_GROUP, "_block"]
+        marked = self.blocks.select("*", *fingerprint(self.keys, _GROUP))
         summaries = (
             marked.where("_block IS NOT NULL")
             .groupBy(*block)
             .agg(*(figure.alias(name) for name, figure in carried.items()))
         )
         joined = marked.join(F.broadcast(summaries), block, "left")
-        return replace(self, blocks=joined.withColumns(columns).drop(*FINGERPRINT, *carried))
+        return replace(self, blocks=joined.withColumns(columns).drop(*_GROUP, *carried))

@@ -3,14 +3,19 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import quoted, row_hash, stack
+from wardlens.operators.grouping import with_blank_row
 
 # 2**14 HyperLogLog registers: a standard error of 0.8%, and next to none for small groups.
 REGISTER_BITS = 14
 
+# Summaries of frequent values reach a megabyte, too much for one task to merge one from every
+# input split. They are merged in this many groups first.
+MERGE_GROUPS = 1000
+
 
 def approx_distinct(rows: DataFrame, names: Sequence[str], by: str, out: str) -> DataFrame:
     """``n_rows`` and the estimated number of distinct ``names`` per value of ``by``, and overall.
@@ -25,28 +30,32 @@ def approx_distinct(rows: DataFrame, names: Sequence[str], by: str, out: str) ->
     )
     # A sketch that was never merged estimates from the order of its updates. After a union with
     # itself it uses only its registers, which neither order nor repeats can change.
-    return merged.select(by, "n_rows", F.hll_sketch_estimate(F.hll_union("seen", "seen")).alias(out))
+    estimate = F.hll_sketch_estimate(F.hll_union("seen", "seen"))
+    return merged.select(by, "n_rows", estimate.alias(out))
 
 
 def frequent_values(rows: DataFrame, names: Sequence[str], share: float = 0.001) -> DataFrame:
     """Each column's values that hold at least ``share`` of the rows, and none under half of that.
 
-    One scan fills a Misra-Gries summary per column, and no value is shuffled. Its counts are off by
+    One scan fills a Misra-Gries summary per column, and no row is shuffled. Its counts are off by
     at most 3.5 / capacity of the rows, which is sized here to stay under an eighth of ``share``.
     """
     listed, capacity = math.ceil(2 / share), math.ceil(28 / share)
-
-    def summary(name: str) -> Column:
-        value = quoted(name)
-        top = f"approx_top_k(string({value}), {listed}, {capacity})"
-        return F.expr(f"{top} FILTER (WHERE {value} IS NOT NULL)")
-
-    wide = rows.agg(
-        F.count("*").alias("n_total"), *(summary(n).alias(f"_{i}") for i, n in enumerate(names))
+    groups = with_blank_row(rows, "_weight").groupBy(F.spark_partition_id() % MERGE_GROUPS)
+    partial = groups.agg(
+        F.sum("_weight").alias("n_total"),
+        *(
+            F.expr(f"approx_top_k_accumulate(string({quoted(name)}), {capacity}) AS _{i}")
+            for i, name in enumerate(names)
+        ),
+    )
+    whole = partial.selectExpr(
+        "sum(n_total) AS n_total",
+        *(f"approx_top_k_combine(_{i}, {capacity}) AS _{i}" for i in range(len(names))),
     )
-    tops = stack({name: F.col(f"_{i}") for i, name in enumerate(names)}, "column_name", "top")
+    tops = {name: F.expr(f"approx_top_k_estimate(_{i}, {listed})") for i, name in enumerate(names)}
     return (
-        wide.select(tops, "n_total")
+        whole.select(stack(tops, "column_name", "top"), "n_total")
         .selectExpr("column_name", "inline(top) AS (frequent_value, approx_count)", "n_total")
-        .where(F.col("approx_count") >= 0.75 * share * F.col("n_total"))
+        .where(f"frequent_value IS NOT NULL AND approx_count >= {0.75 * share} * n_total")
     )

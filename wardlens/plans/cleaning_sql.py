@@ -9,7 +9,7 @@ RECORD = ", ".join(RECORD_COLUMNS)
 def date_of(text: str) -> str:
     """The date in month/day/year text."""
     written = rf"regexp_extract({text}, '^[\s\v]*(\d\d?/\d\d?/\d{{4}})(\D|$)', 1)"
-    return f"CASE WHEN {written} NOT LIKE '%/0000' THEN try_strptime({written}, '%m/%d/%Y')::DATE END"
+    return f"if({written} LIKE '%/0000', NULL, try_strptime({written}, '%m/%d/%Y')::DATE)"
 
 
 def half_up(number: str, places: int = 2) -> str:
@@ -49,7 +49,7 @@ RATES = f"""{READMISSION_RATE} AS readmission_rate, {MORTALITY_RATE} AS mortalit
 
 def cleaned(rows: str, name: str = display_name("_+"), floor: bool = True) -> str:
     """The rows of a statement with clean values and the stay."""
-    bill = "CASE WHEN billing_amount < 0 THEN 0 ELSE billing_amount END" if floor else "billing_amount"
+    bill = "if(billing_amount < 0, 0, billing_amount)" if floor else "billing_amount"
     return f"""
     SELECT * REPLACE ({bill} AS billing_amount),
            (discharge_date - date_of_admission)::INTEGER AS length_of_stay
@@ -78,7 +78,8 @@ SELECT * FROM ({CLEAN_DISPLAY}) AS display (
 NAME_NORMALIZE = f"SELECT * REPLACE ({display_name('_+')} AS name) FROM admissions"
 NAME_NORMALIZE_EACH = f"SELECT * REPLACE ({display_name('_')} AS name) FROM admissions"
 PARSE_DATES = f"""
-SELECT * REPLACE ({ADMITTED} AS date_of_admission, {DISCHARGED} AS discharge_date) FROM admissions"""
+SELECT * REPLACE ({ADMITTED} AS date_of_admission, {DISCHARGED} AS discharge_date)
+FROM admissions"""
 BILLING_ROUND = f"SELECT * REPLACE ({ROUNDED_BILL} AS billing_amount) FROM admissions"
 BILLING_CLAMP = """
 SELECT * REPLACE (CASE WHEN billing_amount < 0 THEN 0 ELSE billing_amount END AS billing_amount)

@@ -61,9 +61,10 @@ def upsert_messages(messages: DataFrame, store: Store, batch: str | None = None)
 def version_history(messages: DataFrame) -> DataFrame:
     """One row for each message that changed its admission, with the period in which it held."""
     values = F.struct(*REVISABLE_COLUMNS)
-    once = messages.select("message_id", *RECORD_COLUMNS, "sent_at").distinct()
+    key = fingerprint(ADMISSION_KEY)
+    once = messages.select("message_id", *RECORD_COLUMNS, "sent_at").distinct().select("*", *key)
     versions = (
-        Sequences.of(once, ADMISSION_KEY, MESSAGE_ORDER, sized_by=messages)
+        Sequences.of(once, FINGERPRINT, MESSAGE_ORDER, sized_by=messages.select(*key))
         .with_previous("previous", values)
         .where(~F.col("previous").eqNullSafe(values))
         .with_position("position")
@@ -144,16 +145,19 @@ def _as_contributions(narrow: DataFrame) -> DataFrame:
 def _monthly(totals: DataFrame) -> DataFrame:
     months = totals.groupBy(*_MONTH).agg(*summed())
     months = months.withColumn("avg_stay", F.try_divide("total_stay", "n_stays"))
-    return months.repartition(totals.sparkSession.sparkContext.defaultParallelism, "admission_month")
+    writers = totals.sparkSession.sparkContext.defaultParallelism
+    return months.repartition(writers, "admission_month")
 
 
-def upsert_corrections(spark: SparkSession, data_dir: str, batches: int = FEED_BATCHES) -> DataFrame:
+def upsert_corrections(
+    spark: SparkSession, data_dir: str, batches: int = FEED_BATCHES
+) -> DataFrame:
     """The stored admissions after the whole feed has been applied to them."""
     store = Store.scratch(spark, "admissions")
     start_admissions(dataset.admissions(spark, data_dir), store)
     for name, messages in arrival_batches(dataset.feed(spark, data_dir), batches):
         upsert_messages(messages, store, name)
-    return ADMISSIONS.read(store.snapshot())
+    return store.read(ADMISSIONS.name)
 
 
 def admission_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlens.functions.columns import FINGERPRINT, fingerprint
 from wardlens.operators.csv_records import CsvFiles, filled_lines
@@ -17,6 +18,7 @@ from wardlens.sources.store import Commit, Store
 FILES_PER_RUN = 10_000
 
 _FILE = ["file_id", "path"]
+_LOG_SCHEMA = "file_id bigint, path string, n_records bigint, n_added bigint"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,10 +80,10 @@ def load_new_files(folder: str, store: Store, max_files: int = FILES_PER_RUN) ->
     Call it until it returns 0. Records and log are published in one commit, so a run that stops
     halfway has done nothing, and the next one takes the same files.
     """
-    spark, snapshot = store.spark, store.snapshot()
-    waiting = csv_folder.list_files(spark, str(folder))
-    if "loaded_files" in snapshot:
-        waiting = waiting.join(snapshot.read("loaded_files"), "path", "left_anti")
+    spark = store.spark
+    store.create_if_absent("loaded_files", StructType.fromDDL(_LOG_SCHEMA))
+    delivered = csv_folder.list_files(spark, str(folder))
+    waiting = delivered.join(store.read("loaded_files"), "path", "left_anti")
     taken = waiting.orderBy(F.asc_nulls_last("file_id"), "path").limit(max_files).toArrow()
     if not taken.num_rows:
         return 0
@@ -137,8 +139,6 @@ def csv_incremental_load(spark: SparkSession, data_dir: str, runs: int = 3) -> D
     """Load the exports in order over several runs, and report what each one added."""
     folder, store = unpacked_archive(spark, data_dir), Store.scratch(spark, "records")
     n_files = csv_folder.list_files(spark, folder).count()
-    if not n_files:
-        return spark.range(0).selectExpr("id file_id", "id n_records", "id n_added", "id n_repeated")
     for _ in range(runs):
         load_new_files(folder, store, math.ceil(n_files / runs))
     return load_summary(store)

@@ -57,7 +57,8 @@ SELECT file_id, position, header, replace(header, ' ', '_') AS underscore_name,
        count(field) AS n_values,
        CASE WHEN count(field) = 0 THEN 'string'
             WHEN count({_INTEGER}) = count(field) THEN 'int'
-            WHEN count(try_cast(field AS BIGINT)) FILTER ({_IS_INTEGER}) = count(field) THEN 'bigint'
+            WHEN count(try_cast(field AS BIGINT)) FILTER ({_IS_INTEGER}) = count(field)
+                THEN 'bigint'
             WHEN bool_and({_IS_DECIMAL} OR trim(field, ' ') = 'NaN') THEN 'double'
             ELSE 'string' END AS inferred_type
 FROM headers LEFT JOIN body USING (file_id, position)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import stack
-from wardlens.functions.measures import SUCCEEDED
+from wardlens.functions.measures import OUTCOME_COLUMNS, SUCCEEDED, exact_sum
 from wardlens.functions.numbers import hundredths
 from wardlens.operators import cohorts
 from wardlens.operators.boxes import BOX_FIGURES, box_outliers
@@ -35,7 +35,7 @@ Selections = Mapping[str, Choice]
 
 @dataclass(frozen=True)
 class Dashboard:
-    """A dashboard's name in the saved filters, its cleaning, and the figures shown of each chart."""
+    """A dashboard's name in the saved filters, its cleaning, and the figures of each panel."""
 
     name: str
     rules: CleaningRules
@@ -106,12 +106,16 @@ CHRONIC_COHORT = {
 
 
 def write_dashboard(
-    raw: DataFrame, filters: DataFrame, dashboard: Dashboard, store: Store, opened: int | None = None
+    raw: DataFrame,
+    filters: DataFrame,
+    dashboard: Dashboard,
+    store: Store,
+    opened: int | None = None,
 ) -> dict[str, DataFrame]:
     """Publish a dashboard's data for all its saved filters, and return the stored tables.
 
     These are ``clean``, the filter ``options``, and one table per chart with a ``filter_id``. The
-    filter that is ``opened``, by default the first, also gets ``cohort_rows`` and ``stay_outliers``.
+    ``opened`` filter, by default the first, also gets ``cohort_rows`` and ``stay_outliers``.
     """
     require_columns(raw, dict.fromkeys([*REQUIRED_COLUMNS, *dashboard.facets]))
     selections = saved_selections(filters, dashboard, opened)
@@ -147,7 +151,7 @@ def panels(rows: DataFrame, dashboard: Dashboard, selections: Selections) -> dic
 def figures(
     charts: Mapping[str, DataFrame], dashboard: Dashboard, by: Sequence[str] = ()
 ) -> DataFrame:
-    """The figures shown of some charts, as (``panel``, ``key1``, ``key2``, ``metric``, ``value``)."""
+    """The charts' figures in one table of panel, key1, key2, metric and value."""
 
     def long_form(name: str) -> DataFrame:
         key1, key2, *_ = *_LABELS[name], "NULL"
@@ -181,6 +185,21 @@ def filter_cube(rows: DataFrame) -> DataFrame:
     return cube.selectExpr(*flags, *facets, *totals, "cents / 100 AS total_billing").drop("cents")
 
 
+def totals_from_cube(cube: DataFrame, filters: DataFrame) -> DataFrame:
+    """The headline figures of each saved outcome filter that selects any rows, from the cube."""
+    cells = cube.where("NOT (all_conditions OR all_readmissions OR all_survivals)")
+    return (
+        saved_cohorts(cells, filters, OUTCOME.name)
+        .groupBy("filter_id")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sum(n_normal) / sum(n) AS success_rate"),
+            F.expr("try_divide(sum(total_stay), sum(n_stays)) AS avg_stay"),
+            F.try_divide(exact_sum("total_billing"), F.sum("n_bills")).alias("avg_billing"),
+        )
+    )
+
+
 def facility_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the facility dashboard, and return its figures for every saved filter."""
     raw, filters = dataset.admissions(spark, data_dir), dataset.saved_filters(spark, data_dir)
@@ -209,8 +228,7 @@ def facility_panels(
     spark: SparkSession, data_dir: str, selections: Selections = SURGICAL_COHORT
 ) -> DataFrame:
     """Every figure of the facility dashboard for one choice of hospitals and treatments."""
-    columns = [*FACILITY.facets, CONDITION, INSURER, STAY, BILL]
-    columns += ["test_results", "readmission", "survived"]
+    columns = [*FACILITY.facets, CONDITION, INSURER, STAY, BILL, *OUTCOME_COLUMNS]
     rows = clean(dataset.admissions(spark, data_dir), FACILITY.rules, columns)
     return figures(panels(rows, FACILITY, selections), FACILITY)
 
@@ -259,3 +277,9 @@ def outcome_filter_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = [*OUTCOME.facets, "test_results", STAY, BILL]
     cube = filter_cube(clean(dataset.admissions(spark, data_dir), OUTCOME.rules, columns))
     return Store.scratch(spark, "cube").replace("filter_cube", cube)
+
+
+def saved_filter_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each saved outcome filter's figures on the main export, answered from the stored cube."""
+    filters = dataset.saved_filters(spark, data_dir)
+    return totals_from_cube(outcome_filter_cube(spark, data_dir), filters)

@@ -108,7 +108,7 @@ OUTCOME_PANELS = _panels(
 
 OUTCOME_CHARTS = {
     name: f"WITH clean AS ({_SAVED_OUTCOME}) SELECT * FROM ({chart})"
-    for name, chart in {"histograms": HISTOGRAMS, "densities": DENSITIES, "stay_boxes": BOXES}.items()
+    for name, chart in [("histograms", HISTOGRAMS), ("densities", DENSITIES), ("stay_boxes", BOXES)]
 }
 COHORT_HISTOGRAMS = OUTCOME_CHARTS["histograms"]
 
@@ -128,3 +128,7 @@ SELECT grouping(medical_condition) = 1 AS all_conditions,
        sum(length_of_stay)::BIGINT AS total_stay, count(billing_amount) AS n_bills,
        sum({CENTS}) / 100 AS total_billing
 FROM ({CLEAN_DISPLAY}) GROUP BY CUBE (medical_condition, readmission, survived) HAVING n > 0"""
+
+SAVED_FILTER_TOTALS = f"""
+SELECT filter_id, count(*) AS n, {SUCCESS_RATE} AS success_rate, {_STAY}, {MEAN_BILL} AS avg_billing
+FROM ({CLEAN_DISPLAY}) JOIN saved_filters ON {IN_OUTCOME_COHORT} GROUP BY filter_id"""

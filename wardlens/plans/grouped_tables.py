@@ -55,7 +55,7 @@ TABLES = {
 
 
 def tabulate(rows: DataFrame, names: Sequence[str] = tuple(TABLES)) -> DataFrame:
-    """Several tables from one scan and one shuffle, as (``report``, ``key1``, ``key2``, ``value``)."""
+    """Several tables from one scan and one shuffle, as rows of report, key1, key2 and value."""
     tables = {name: TABLES[name] for name in names}
     groupings = list(dict.fromkeys(table.keys for table in tables.values()))
     keys = list(dict.fromkeys(key for grouping in groupings for key in grouping))

@@ -15,7 +15,8 @@ CONDITION_SCORECARD = scorecard(CLEAN_DISPLAY)
 
 TREATMENT_OUTCOMES = f"""
 WITH cells AS (
-    SELECT medical_condition, treatment, count(*) AS n, count(*) FILTER (test_results = 'Normal') AS k
+    SELECT medical_condition, treatment, count(*) AS n,
+           count(*) FILTER (test_results = 'Normal') AS k
     FROM ({DEDUP_ADMISSION_KEY})
     WHERE medical_condition IS NOT NULL AND treatment IS NOT NULL GROUP BY ALL),
 compared AS (
@@ -27,5 +28,6 @@ compared AS (
     WINDOW rest AS (PARTITION BY medical_condition
                     ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING EXCLUDE CURRENT ROW))
 SELECT * EXCLUDE (p), CASE WHEN p > 0 AND p < 1
-    THEN (success_rate - other_success_rate) / sqrt(p * (1 - p) * (1 / n + 1 / n_other)) END AS z_score
+    THEN (success_rate - other_success_rate) / sqrt(p * (1 - p) * (1 / n + 1 / n_other))
+    END AS z_score
 FROM compared"""

@@ -23,7 +23,7 @@ def stay_fences(raw: DataFrame) -> DataFrame:
 def clean_outliers(raw: DataFrame, limits: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     """The export's distinct rows that lie outside stored fences, cleaned, with those fences.
 
-    Copies of a row are all outliers or none, so the test comes first and only outliers are shuffled.
+    Copies of a row are all outliers or none, so the test comes first and only outliers shuffle.
     """
     probes = raw.select(*source_columns([*keys, name]), F.struct("*").alias("record"))
     found = outside(clean_values(probes, BASIC), limits, keys, name)

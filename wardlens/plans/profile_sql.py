@@ -11,7 +11,8 @@ from wardlens.schema import MEASURES, NUMERIC_COLUMNS
 
 def _values(names: Sequence[str]) -> str:
     return " UNION ALL ".join(
-        f"SELECT filter_id, '{name}' AS column_name, {name}::DOUBLE AS v FROM clean" for name in names
+        f"SELECT filter_id, '{name}' AS column_name, {name}::DOUBLE AS v FROM clean"
+        for name in names
     )
 
 
@@ -19,7 +20,8 @@ def missing(cohort: str = "0") -> str:
     """The nulls of each column, per cohort or by default over all rows."""
     return f"""
     SELECT filter_id, column_name, n - filled AS n_missing
-    FROM (UNPIVOT (SELECT {cohort} AS filter_id, count(*) AS n, count(COLUMNS(* EXCLUDE (filter_id)))
+    FROM (UNPIVOT (SELECT {cohort} AS filter_id, count(*) AS n,
+                          count(COLUMNS(* EXCLUDE (filter_id)))
                    FROM clean GROUP BY ALL)
           ON COLUMNS(* EXCLUDE (filter_id, n)) INTO NAME column_name VALUE filled)"""
 

@@ -1,6 +1,6 @@
 """Data quality: what cleaning drops, blanks or changes, and where that happens."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,12 +19,14 @@ from wardlens.operators.cleaning import (
     parse_dates,
 )
 from wardlens.operators.dedup import distinct_rows
+from wardlens.operators.grouping import group_count
 from wardlens.operators.joins import look_up
 from wardlens.operators.sequences import Sequences
 from wardlens.schema import (
     ADMISSION_KEY,
     ADMITTED,
     BILL,
+    CATEGORIES,
     CONDITION,
     DATE_COLUMNS,
     DISCHARGED,
@@ -54,7 +56,8 @@ def with_faults(raw: DataFrame) -> DataFrame:
         "odd_survived": F.expr("(survived IN ('Yes', 'No')) IS NOT TRUE"),
     }
     faults = F.concat_ws(",", *(F.when(found, name) for name, found in checks.items()))
-    return parse_dates(raw.withColumns(dates), list(dates)).withColumn("faults", faults).drop(*dates)
+    dated = parse_dates(raw.withColumns(dates), list(dates))
+    return dated.withColumn("faults", faults).drop(*dates)
 
 
 def quarantine(raw: DataFrame, store: Store) -> DataFrame:
@@ -104,15 +107,16 @@ def conflicting_versions(raw: DataFrame) -> DataFrame:
     keys = staged(marks.groupBy(*FINGERPRINT).agg(differ).where("differ").drop("differ"))
     versions = staged(
         look_up(raw.select("*", *fingerprint(ADMISSION_KEY)), keys, FINGERPRINT, "left_semi")
-        .groupBy(*map(quoted, raw.columns))
+        .groupBy(*FINGERPRINT, *map(quoted, raw.columns))
         .agg(F.count("*").alias("copies"))
     )
     numbered = (
-        Sequences.of(versions.withColumn("_rank", nulls_last(revisable)), ADMISSION_KEY, ["_rank"])
+        Sequences.of(versions.withColumn("_rank", nulls_last(revisable)), FINGERPRINT, ["_rank"])
         .with_totals(n_variants=F.lit(1))
         .with_position("variant_no")
+        .rows.drop("_rank", *FINGERPRINT)
     )
-    return numbered.rows.drop("_rank").withColumn("variant_no", F.col("variant_no").cast("int"))
+    return numbered.withColumn("variant_no", F.col("variant_no").cast("int"))
 
 
 def reconcile(admissions: DataFrame, extract: DataFrame) -> DataFrame:
@@ -120,7 +124,8 @@ def reconcile(admissions: DataFrame, extract: DataFrame) -> DataFrame:
     compared = ("age", "readmission", "survived")
 
     def side(rows: DataFrame, name: str) -> DataFrame:
-        return rows.select("hospital", *fingerprint(ADMISSION_KEY), nulls_last(compared).alias(name))
+        version = nulls_last(compared).alias(name)
+        return rows.select("hospital", *fingerprint(ADMISSION_KEY), version)
 
     keys = (
         side(admissions, "main")
@@ -191,6 +196,25 @@ def missing_values(raw: DataFrame, by: str = "hospital") -> DataFrame:
     )
 
 
+def odd_spellings(rows: DataFrame, names: Sequence[str] = CATEGORIES) -> DataFrame:
+    """Values that differ from a more common one only in case or blanks, with that usual one.
+
+    Reports match text exactly, so each of these forms a group of its own or misses an outcome.
+    """
+    values = rows.select(stack({name: F.col(name) for name in names}, "column_name", "spelling"))
+    counts = staged(
+        group_count(values, ["column_name", "spelling"], drop_null_keys=True).withColumn(
+            "folded", F.regexp_replace(F.lower("spelling"), r"[\s\p{Z}]", "")
+        )
+    )
+    alike = ["column_name", "folded"]
+    usual = counts.groupBy(*alike).agg(
+        F.expr("min_by(spelling, struct(-n, spelling)) AS usual_spelling"),
+        F.max("n").alias("n_usual"),
+    )
+    return look_up(counts, staged(usual), alike).where("spelling <> usual_spelling").drop("folded")
+
+
 def _view_under(rules: CleaningRules) -> Column:
     kept = F.lit(True) if rules.since is None else F.expr(f"{ADMITTED} >= DATE '{rules.since}'")
     bill = at_least(BILL) if rules.floor_bills else F.col(BILL)
@@ -225,3 +249,8 @@ def compare_cleanings(spark: SparkSession, data_dir: str) -> DataFrame:
 def missing_by_hospital(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which hospitals leave which columns empty or unreadable."""
     return missing_values(dataset.admissions(spark, data_dir))
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings in the main export's categories, and how many distinct rows each affects."""
+    return odd_spellings(clean(dataset.admissions(spark, data_dir), BASIC, CATEGORIES))

@@ -12,6 +12,7 @@ from wardlens.plans.cleaning_sql import (
     cleaned,
     first_per_key,
 )
+from wardlens.schema import CATEGORIES
 
 _COPIES = "SELECT *, count(*) AS copies FROM admissions GROUP BY ALL"
 
@@ -75,3 +76,12 @@ WITH present AS (
     FROM ({CLEAN_BASIC}) GROUP BY hospital)
 SELECT hospital, column_name, n, n - filled AS n_missing, (n - filled) / n AS missing_share
 FROM (UNPIVOT present ON COLUMNS(* EXCLUDE (hospital, n)) INTO NAME column_name VALUE filled)"""
+
+SPELLING_VARIANTS = rf"""
+SELECT column_name, spelling, count(*) AS n, first(spelling) OVER alike AS usual_spelling,
+       max(count(*)) OVER alike AS n_usual
+FROM (UNPIVOT ({DEDUP_EXACT}) ON {", ".join(CATEGORIES)} INTO NAME column_name VALUE spelling)
+GROUP BY column_name, spelling
+WINDOW alike AS (PARTITION BY column_name, regexp_replace(lower(spelling), '[\s\v\pZ]', '', 'g')
+                 ORDER BY count(*) DESC, spelling)
+QUALIFY spelling <> usual_spelling"""

@@ -81,7 +81,8 @@ def report_table(rows: DataFrame, tables: tuple[str, ...]) -> DataFrame:
         for statistic in ("mean", "stddev")
         for name in MEASURES
     ]
-    summary = summary_stats(rows).selectExpr("'summary'", f"stack({len(cells)}, {', '.join(cells)})")
+    as_rows = f"stack({len(cells)}, {', '.join(cells)})"
+    summary = summary_stats(rows).selectExpr("'summary'", as_rows)
     missing = null_counts(rows).selectExpr("'missing'", "column_name", "NULL", "double(n_missing)")
     return tabulate(rows, tables).union(summary).union(missing)
 

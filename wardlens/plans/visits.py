@@ -15,7 +15,7 @@ from wardlens.sources.scratch import staged
 
 
 def follow_ups(raw: DataFrame, within_days: int = 30) -> DataFrame:
-    """Per hospital: visits, those flagged as readmissions, and those that the patient returned from.
+    """Per hospital: visits, those flagged as readmissions, and those followed by a return.
 
     A patient is a plain name with gender and blood type. A visit is followed if that patient is
     admitted anywhere on a later day, at most ``within_days`` after the discharge.
@@ -64,5 +64,5 @@ def repeat_visit_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_reentered_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of admission keys entered again with one column changed, which cleaning keeps apart."""
+    """Groups of admissions entered again with one column changed, which cleaning keeps apart."""
     return one_change_groups(dataset.admissions(spark, data_dir).select(*ADMISSION_KEY))

@@ -60,6 +60,18 @@ ADMISSION_KEY = tuple(name for name in RECORD_COLUMNS if name not in REVISABLE_C
 # Of two feed messages about one admission, the one that sorts last by these columns holds.
 MESSAGE_ORDER = ("sent_at", "message_id")
 
+CATEGORIES = (
+    "gender",
+    "blood_type",
+    CONDITION,
+    "hospital",
+    INSURER,
+    "admission_type",
+    "test_results",
+    "readmission",
+    "survived",
+    "treatment",
+)
 DATE_COLUMNS = (ADMITTED, DISCHARGED)
 MEASURES = ("age", BILL, STAY)
 NUMERIC_COLUMNS = ("age", BILL, "room_number", STAY)

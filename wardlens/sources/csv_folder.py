@@ -46,7 +46,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """``file_id``, ``path``, ``line_no`` and ``line_text`` of every line in the files or folders."""
+    """``file_id``, ``path``, ``line_no`` and ``line_text`` of each line in the files or folders."""
     paths = [files.literal_path(str(location)) for location in locations]
     return number_lines(spark.read.text(paths, recursiveFileLookup=True).selectExpr(*_PLACED_TEXT))
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.dedup import latest_per_key
-from wardlens.operators.joins import fits_broadcast, join_on
+from wardlens.operators.upserts import effect_of_changes
 from wardlens.sources.scratch import stored_bytes
-from wardlens.sources.store import Commit, Snapshot
+from wardlens.sources.store import Commit
 
 MAX_CHANGE_FOLDERS = 16
 
@@ -18,51 +18,33 @@ class KeyedTable:
     """A table with one row per key: the one that sorts last by the ``version`` columns.
 
     Corrections reach back years, so almost every batch touches every month, and rewriting the
-    touched partitions would rewrite the table. Instead the first folder is the base, each batch
-    adds a folder of changes, and these are folded in once they reach half the size of the base.
-    Because versions decide, batches may overlap, repeat and come in any order.
+    touched partitions would rewrite the table. Instead the first folder is the base and each batch
+    adds a folder of changes. ``Store.read`` applies them, and they are folded in for good once they
+    reach half the size of the base. As versions decide, batches may repeat and come in any order.
     """
 
     name: str
     keys: tuple[str, ...]
     version: tuple[str, ...]
 
-    def read(self, snapshot: Snapshot) -> DataFrame:
-        """The current row of every key."""
-        folders = snapshot.folders(self.name)
-        if len(folders) <= 1:
-            return snapshot.read(self.name)
-        base, changes = snapshot.read(self.name, folders[:1]), snapshot.read(self.name, folders[1:])
-        if not fits_broadcast(changes):
-            return self._latest(base.unionByName(changes))
-        touched = self._match(base, changes, "left_semi").unionByName(changes)
-        return self._match(base, changes, "left_anti").unionByName(self._latest(touched))
-
     def upsert(self, commit: Commit, rows: DataFrame) -> DataFrame:
-        """Insert new keys and replace older versions.
-
-        Returns the effect, lazily: each row that took hold with ``sign`` 1 and each row that it
-        displaced with ``sign`` -1. Signed sums over it keep any total of the table current.
-        """
+        """Insert new keys and replace older versions; return the lazy ``effect_of_changes``."""
         earlier = commit.folders(self.name)
-        incoming = commit.append(self.name, self._latest(rows))
+        changes = commit.append(self.name, self._latest(rows))
+        commit.declare_key(self.name, self.keys, self.version)
         if not earlier:
-            return incoming.withColumn("sign", F.lit(1))
+            return changes.withColumn("sign", F.lit(1))
         self._fold_when_due(commit)
-        return self._effect(commit.read(self.name, earlier), incoming)
+        return effect_of_changes(commit.read(self.name, earlier), changes, self.keys, self.version)
 
     def compact(self, commit: Commit) -> None:
         """Fold all changes in, leaving one plain Parquet folder with one row per key."""
         if len(commit.folders(self.name)) > 1:
-            commit.replace(self.name, self.read(commit))
+            commit.replace(self.name, commit.read(self.name))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return latest_per_key(rows, self.keys, self.version)
 
-    def _match(self, rows: DataFrame, changes: DataFrame, how: str) -> DataFrame:
-        keys = changes.select(*self.keys)
-        return join_on(rows, F.broadcast(keys) if fits_broadcast(changes) else keys, self.keys, how)
-
     def _fold_when_due(self, commit: Commit) -> None:
         base, *pending = commit.folders(self.name)
         changes = commit.read(self.name, pending)
@@ -70,19 +52,3 @@ class KeyedTable:
             self.compact(commit)
         elif len(pending) > MAX_CHANGE_FOLDERS:
             commit.append(self.name, self._latest(changes), in_place_of=pending)
-
-    def _effect(self, stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        values = [name for name in incoming.columns if name not in (*self.keys, *self.version)]
-        versioned = F.struct(*self.version, *values)
-        rivals = self._match(stored, incoming, "left_semi").withColumn("stored", F.lit(True))
-        changed = (
-            rivals.unionByName(incoming, allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(
-                F.max(F.when(F.col("stored"), versioned)).alias("before"),
-                F.max(versioned).alias("after"),
-            )
-            .where("before IS DISTINCT FROM after")
-        )
-        signed = changed.selectExpr(*self.keys, "stack(2, -1, before, 1, after) AS (sign, held)")
-        return signed.where("held IS NOT NULL").select(*self.keys, "held.*", "sign")

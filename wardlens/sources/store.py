@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from wardlens.operators.upserts import apply_changes
 from wardlens.session import side_by_side
 from wardlens.sources import files
 from wardlens.sources.scratch import scratch_folder
@@ -31,7 +32,7 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, root: str, version: int):
         self.spark, self.root, self.version = spark, root, version
-        self._manifest = {"tables": {}, "artifacts": {}, "batches": []}
+        self._manifest = {"tables": {}, "keyed": {}, "artifacts": {}, "batches": []}
         if version:
             self._manifest = json.loads(files.read_text(spark, _commit_path(root, version)))
 
@@ -57,11 +58,15 @@ class Snapshot:
         return f"{self.root}/{self._manifest['artifacts'][name]}"
 
     def read(self, table: str, folders: Sequence[str] | None = None) -> DataFrame:
-        """The table's rows, or those in some of its folders."""
+        """The table's current rows, or all that were written to some of its folders."""
         if table not in self:
             raise LookupError(f"no table {table!r} has been committed to {self.root}")
+        if folders is None:
+            folders = self.folders(table)
+            if table in self._manifest["keyed"] and len(folders) > 1:
+                base, changes = self.read(table, folders[:1]), self.read(table, folders[1:])
+                return apply_changes(base, changes, **self._manifest["keyed"][table])
         schema = StructType.fromJson(self._manifest["tables"][table]["schema"])
-        folders = self.folders(table) if folders is None else folders
         paths = [files.literal_path(f"{self.root}/{folder}") for folder in folders]
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
@@ -106,6 +111,10 @@ class Commit(Snapshot):
         kept = [folder for folder in self.folders(table) if basename(folder) not in parts]
         self._define(table, rows.schema, kept + [f"{written}/{part}" for part in parts])
 
+    def declare_key(self, table: str, keys: Sequence[str], version: Sequence[str]) -> None:
+        """Have readers take the table's later folders as changes to its first."""
+        self._manifest["keyed"][table] = {"keys": list(keys), "version": list(version)}
+
     def new_artifact(self, name: str) -> str:
         """A fresh path to save an artifact under. It takes the old one's place on publishing."""
         self._manifest["artifacts"][name] = self._new_folder(name)

@@ -71,7 +71,7 @@ def upsert_to(
 
     store.create_if_absent(table, totals.withColumn("batch_id", F.lit(0).cast("long")).schema)
     query = each_batch(store, table, totals, upsert, every, "update")
-    return LiveTable(query, lambda: keyed.read(store.snapshot()).drop("batch_id"))
+    return LiveTable(query, lambda: store.read(table).drop("batch_id"))
 
 
 def each_batch(

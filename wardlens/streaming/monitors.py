@@ -56,7 +56,7 @@ def start_scorecard(feed: DataFrame, store: Store, every: str | None = None) ->
 
 
 def start_daily_trend(feed: DataFrame, store: Store, every: str | None = None) -> LiveTable:
-    """Keep admissions and mean stay per day and condition in ``daily_trend``, past days included."""
+    """Keep admissions and mean stay per day and condition in ``daily_trend``, for past days too."""
     stays = clean_values(feed.select(*fingerprint(ADMISSION_KEY), CONDITION, *DATE_COLUMNS))
     trend = (
         first_arrivals(having_values(stays, ADMITTED, CONDITION), FINGERPRINT)
@@ -116,7 +116,7 @@ def start_filter_counts(
     """Keep the messages, mean stay and latest send time of every saved filter in ``filter_counts``.
 
     The stream totals the messages per combination of filtered values, and the filters are applied
-    to those totals. A filter saved later therefore also covers the messages that came before it.
+    to those totals. After a restart with new filters, these also cover all earlier messages.
     """
     facets = [name for names in FACETS.values() for name in names]
     filters = filters.where(F.col("dashboard").isin(*FACETS))
@@ -138,11 +138,13 @@ def start_filter_counts(
     def apply(changed: DataFrame, _batch_id: int) -> None:
         with store.commit() as commit:
             stored_cells.upsert(commit, changed)
-            commit.replace("filter_counts", per_filter(stored_cells.read(commit)))
+            commit.replace("filter_counts", per_filter(commit.read("cells")))
 
     def read() -> DataFrame:
         now = store.snapshot()
-        return now.read("filter_counts") if "filter_counts" in now else per_filter(now.read("cells"))
+        if "filter_counts" in now:
+            return now.read("filter_counts")
+        return per_filter(now.read("cells"))
 
     once = first_arrivals(feed.select("message_id", "sent_at", *facets, *DATE_COLUMNS))
     totals = (

@@ -33,7 +33,7 @@ def start_clean_ingest(feed: DataFrame, store: Store, every: str | None = None)
 
 
 def start_current_admissions(feed: DataFrame, store: Store, every: str | None = None) -> LiveTable:
-    """Keep each admission's latest version in ``current_admissions``, whatever the arrival order."""
+    """Keep each admission's latest version in ``current_admissions``, in any order of arrival."""
     current = (
         first_arrivals(feed.select(*_MESSAGE))
         .groupBy(*ADMISSION_KEY)
