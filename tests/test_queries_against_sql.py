@@ -1,11 +1,14 @@
-"""Every query whose result SQL can state, against DuckDB."""
+"""Every query on whole datasets, against DuckDB wherever SQL can state the result."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql, message, record, settings, write_dataset
 from wardlens.catalog import all_queries, statement_of
 
-QUERIES = {name: query for name, query in all_queries().items() if statement_of(query)}
+QUERIES = all_queries()
+EXACT = [name for name, query in QUERIES.items() if statement_of(query)]
 
 # The queries that plan differently once a group outgrows a task or a table outgrows a broadcast.
 SIZE_AWARE = [
@@ -36,57 +39,91 @@ DATE_HEAVY = [
 ]
 
 
-def check(spark, name, data_dir):
-    query = QUERIES[name]
-    assert_matches_sql(query(spark, data_dir), statement_of(query), data_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_sample_data(spark, medium_dir, name):
-    check(spark, name, medium_dir)
-
-
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_odd_data(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
-@pytest.mark.parametrize("name", SIZE_AWARE)
-def test_with_the_plans_for_huge_data(spark, odd_dir, as_if_huge, name):
-    check(spark, name, odd_dir)
+@pytest.fixture(scope="module")
+def nulls_dir(tmp_path_factory):
+    nulls = dict.fromkeys(record())
+    return write_dataset(
+        tmp_path_factory.mktemp("nulls"),
+        admissions=[nulls] * 2,
+        admissions_extract=[nulls],
+        admission_feed=[message(1, **nulls)],
+        export_lines=[{"file_id": 1, "line_no": 1, "line_text": ""}],
+        saved_filters=[
+            {"filter_id": 1, "dashboard": "facility"},
+            {"filter_id": 2, "dashboard": "outcome"},
+        ],
+    )
 
 
-@pytest.mark.parametrize("name", DATE_HEAVY)
-def test_under_other_session_settings(spark, odd_dir, name):
+@pytest.fixture
+def unusual_session(spark):
     unusual = {
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.ansi.enabled": "false",
         "spark.sql.legacy.timeParserPolicy": "LEGACY",
     }
     with settings(spark, unusual):
-        check(spark, name, odd_dir)
+        yield
 
 
-@pytest.fixture(scope="module", params=["no rows", "only nulls"])
-def blank_dir(request, tmp_path_factory):
-    nulls = dict.fromkeys(record())
-    tables = {
-        "admissions": [nulls] * 2,
-        "admissions_extract": [nulls],
-        "admission_feed": [message(1, **nulls)],
-        "export_lines": [{"file_id": 1, "line_no": 1, "line_text": ""}],
-        "saved_filters": [
-            {"filter_id": 1, "dashboard": "facility"},
-            {"filter_id": 2, "dashboard": "outcome"},
-        ],
-    }
-    tables = tables if request.param == "only nulls" else {}
-    return write_dataset(tmp_path_factory.mktemp("blank"), **tables)
+@pytest.fixture(scope="module")
+def finished():
+    return {}
+
 
+@pytest.fixture
+def check(spark, request, finished):
+    """Check one query. The first case of a test runs all its selected cases side by side."""
 
-@pytest.mark.parametrize("name", all_queries())
-def test_on_tables_without_values(spark, blank_dir, name):
-    if name in QUERIES:
-        check(spark, name, blank_dir)
-    else:
-        assert all_queries()[name](spark, blank_dir).count() <= 3
+    def run(name, data_dir):
+        rows, statement = QUERIES[name](spark, data_dir), statement_of(QUERIES[name])
+        if statement:
+            assert_matches_sql(rows, statement, data_dir)
+        else:
+            assert len(rows.collect()) <= 3
+
+    def outcome(name, data_dir):
+        test = request.function
+        if test not in finished:
+            cases = [item for item in request.session.items if item.function is test]
+            names = [case.callspec.params["name"] for case in cases]
+            with ThreadPoolExecutor(4) as pool:
+                finished[test] = {each: pool.submit(run, each, data_dir) for each in names}
+        finished[test][name].result()
+
+    return outcome
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_on_sample_data(check, medium_dir, name):
+    check(name, medium_dir)
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_on_odd_data(check, odd_dir, name):
+    check(name, odd_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(check, empty_dir, name):
+    check(name, empty_dir)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_rows_of_nulls(check, nulls_dir, name):
+    check(name, nulls_dir)
+
+
+@pytest.mark.parametrize("name", SIZE_AWARE)
+def test_with_the_plans_for_huge_data(check, odd_dir, as_if_huge, name):
+    check(name, odd_dir)
+
+
+@pytest.mark.parametrize("name", DATE_HEAVY)
+def test_under_other_session_settings(check, odd_dir, unusual_session, name):
+    check(name, odd_dir)

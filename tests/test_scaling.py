@@ -93,6 +93,11 @@ def test_names_do_not_cross_the_shuffle_of_an_aggregate(spark, small_dir):
     assert not [line for line in plan.splitlines() if "Exchange" in line and "name#" in line]
 
 
+def test_tasks_forward_only_their_best_hospitals(spark, small_dir):
+    plan = plan_of(all_queries()["hospital_readmission_ranking"](spark, small_dir))
+    assert re.search("WindowGroupLimit.*Partial", plan)
+
+
 def test_each_date_is_parsed_once(spark, small_dir):
     assert plan_of(all_queries()["stay_rolling_trend"](spark, small_dir)).count("(?!0000)") == 2
 

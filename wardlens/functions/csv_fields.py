@@ -44,12 +44,12 @@ def _unquote(field: Column) -> Column:
 
 
 def read_field(field: Column, data_type: T.DataType) -> Column:
-    """The field as a value of the type; null if it is empty or no such value."""
+    """The field as a value of the type; null if it is no such value."""
     if isinstance(data_type, T.IntegralType):
         return F.when(field.rlike(_INTEGER), field.try_cast(data_type))
     if isinstance(data_type, T.DoubleType):
         return F.when(field.rlike(_DECIMAL), finite(field.try_cast(data_type)))
-    return F.when(field != "", field)
+    return field
 
 
 def narrowest_type(field: Column) -> Column:

@@ -55,7 +55,7 @@ class CsvFiles:
 
     def records(self) -> DataFrame:
         """One typed raw record per line. Absent, empty and unreadable fields are null."""
-        return self._fields().select(*self.file, *_typed_fields())
+        return self._aligned().select(*self.file, *_typed_fields())
 
     def checked_records(self) -> DataFrame:
         """The records with their lines, whether the file is ``accepted``, and any ``fault``.
@@ -66,12 +66,12 @@ class CsvFiles:
         malformed = F.expr("size(fields) <> size(headers)")
         malformed |= ~csv_fields.has_sound_quoting(F.col("line_text"))
         bad_number = " OR ".join(
-            f"({_field(field.name)} <> '' AND {field.name} IS NULL)"
+            f"({_field(field.name)} IS NOT NULL AND {field.name} IS NULL)"
             for field in RECORD_SCHEMA
             if isinstance(field.dataType, NumericType)
         )
         fault = F.when(malformed, "malformed").when(F.expr(bad_number), "bad_number")
-        typed = self._fields().select("*", *_typed_fields())
+        typed = self._aligned().select("*", *_typed_fields())
         return typed.select(
             *self.file, "line_no", "line_text", "accepted", fault.alias("fault"), *RECORD_COLUMNS
         )
@@ -100,18 +100,26 @@ class CsvFiles:
         )
 
     def _fields(self) -> DataFrame:
-        """The lines after the header. A one-row generator makes sure each is split only once."""
+        """The lines after the header, each with its ``fields`` in the file's own order."""
         body = look_up(filled_lines(self.lines), self.layouts, self.file)
-        fields = F.explode(F.array(csv_fields.split_fields(F.col("line_text"))))
+        fields = csv_fields.split_fields(F.col("line_text"))
         return body.where("line_no > header_no").withColumn("fields", fields)
 
+    def _aligned(self) -> DataFrame:
+        """The same lines with the non-empty fields also ``aligned`` to the record's columns.
+
+        The one-row generator keeps later filters from splitting the line again.
+        """
+        aligned = "transform(positions, position -> nullif(get(fields, position), ''))"
+        return self._fields().selectExpr("*", f"explode(array({aligned})) AS aligned")
+
 
 def _column_name(header: Column) -> Column:
     return F.lower(csv_fields.underscore_header(header))
 
 
 def _field(name: str) -> str:
-    return f"get(fields, positions[{RECORD_COLUMNS.index(name)}])"
+    return f"get(aligned, {RECORD_COLUMNS.index(name)})"
 
 
 def _typed_fields() -> list[Column]:

@@ -21,11 +21,7 @@ def one_change_groups(rows: DataFrame) -> DataFrame:
     """
     names = rows.columns
     records = staged(_sharing_a_half(rows).withColumn("node", fingerprint_text(names)))
-    slots = [
-        F.struct(F.lit(i).alias("left_out"), *fingerprint(names[:i] + names[i + 1 :], _SLOT[1:]))
-        for i in range(len(names))
-    ]
-    seats = records.select("node", F.inline(F.array(*slots)))
+    seats = _slots(records, names)
     shared = seats.groupBy(*_SLOT).agg(F.count("*").alias("size"), F.min("node").alias("other"))
     links = staged(look_up(seats, staged(shared.where("size > 1")), _SLOT).drop(*_SLOT))
 
@@ -39,6 +35,26 @@ def one_change_groups(rows: DataFrame) -> DataFrame:
     )
 
 
+def _slots(records: DataFrame, names: list[str]) -> DataFrame:
+    """Each ``node`` once per column, with a 128-bit fingerprint of all its other columns.
+
+    That is the exclusive or of the columns' own hashes, from which any one can be taken out again.
+    """
+    places = range(len(names))
+    hashes = [
+        row_hash([name], seed=2 * i + half).alias(f"{side}{i}")
+        for i, name in enumerate(names)
+        for half, side in enumerate("ab")
+    ]
+    whole = (" ^ ".join(f"{side}{i}" for i in places) + f" AS {side}" for side in "ab")
+    rests = ", ".join(f"{i}, a ^ a{i}, b ^ b{i}" for i in places)
+    return (
+        records.select("node", *hashes)
+        .selectExpr("*", *whole)
+        .selectExpr("node", f"stack({len(names)}, {rests}) AS ({', '.join(_SLOT)})")
+    )
+
+
 def _sharing_a_half(rows: DataFrame) -> DataFrame:
     """The distinct rows that agree with a different row on every second column.
 

@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import fingerprint, quoted, row_hash
-from wardlens.operators.skew import heavy_groups
-from wardlens.sources.scratch import staged
+from wardlens.operators.skew import heavy_groups, rows_per_task
+from wardlens.sources.scratch import staged, stored_bytes
 
 MAX_BLOCKS = 20_000
 
+# About what a distinct value takes in Parquet. A table too small to fill a task is not counted.
+BYTES_PER_ROW = 4
+
 _GROUP = ("_group_a", "_group_b")
 
 
@@ -43,7 +46,9 @@ class Sequences:
         ``rows`` is read more than once, so it should be staged. Otherwise pass as ``sized_by`` a
         table that is cheap to scan and has at least as many rows in each group.
         """
-        heavy = heavy_groups(rows if sized_by is None else sized_by, keys).collect()
+        sized_by = rows if sized_by is None else sized_by
+        is_small = stored_bytes(sized_by) <= rows_per_task(rows.sparkSession) * BYTES_PER_ROW
+        heavy = [] if is_small else heavy_groups(sized_by, keys).collect()
         whole = rows.withColumn("_block", F.lit(None).cast("int"))
         if not heavy:
             return cls(whole, keys, order, is_cut=False)

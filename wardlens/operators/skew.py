@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import row_hash
@@ -15,12 +15,16 @@ DEFAULT_ROWS_PER_TASK = 250_000
 MAX_HEAVY_GROUPS = 10_000
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The most rows of one group that a single task should get."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
+
+
 def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``group_hash`` of each oversized group, and the number of ``tasks`` it deserves."""
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
     return (
         rows.groupBy(row_hash(keys).alias("group_hash"))
-        .agg(F.ceil(F.count("*") / limit).alias("tasks"))
+        .agg(F.expr(f"ceil(count(*) / {rows_per_task(rows.sparkSession)}) AS tasks"))
         .where("tasks > 1")
         .orderBy(F.desc("tasks"), "group_hash")
         .limit(MAX_HEAVY_GROUPS)

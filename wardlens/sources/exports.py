@@ -28,7 +28,7 @@ def read_admissions(
     Raises ``SchemaError`` if required columns are absent or two headers give one name.
     """
     path = str(path)
-    if _CSV_NAME.search(files.first_file_name(spark, path) or path):
+    if _holds_csv(spark, path):
         rows = spark.read.csv(
             path, header=True, escape='"', enforceSchema=False, inferSchema=infer_schema
         )
@@ -37,6 +37,12 @@ def read_admissions(
     return _with_record_types(require_columns(rename_headers(rows, "canonical"), required))
 
 
+def _holds_csv(spark: SparkSession, path: str) -> bool:
+    if path.rstrip("/").endswith(".parquet"):
+        return False
+    return bool(_CSV_NAME.search(path) or _CSV_NAME.search(files.first_file_name(spark, path)))
+
+
 def _with_record_types(rows: DataFrame) -> DataFrame:
     """Give known columns their declared types. Dates may be text or already typed."""
     found = {field.name: field.dataType for field in rows.schema}

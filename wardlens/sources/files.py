@@ -38,17 +38,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
-def first_file_name(spark: SparkSession, path: str) -> str | None:
-    """The name of some data file at or below the path."""
+def first_file_name(spark: SparkSession, path: str) -> str:
+    """The name of some data file at or below the path; empty if there is none."""
     system, location = _locate(spark, path)
     if not system.exists(location):
-        return None
+        return ""
     found = system.listFiles(location, True)
     while found.hasNext():
         name = found.next().getPath().getName()
         if not name.startswith(("_", ".")):
             return name
-    return None
+    return ""
 
 
 def arrivals(spark: SparkSession, max_files: int) -> DataStreamReader:

@@ -7,6 +7,7 @@ That state is therefore kept in RocksDB, off the heap, unless the session names
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyarrow import RecordBatch
 from pyspark.sql import DataFrame, SparkSession
@@ -22,6 +23,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -90,7 +92,7 @@ def _start(writer: DataStreamWriter, store: Store, table: str, every: str | None
     """Run at an interval such as ``"1 minute"``; without one, catch up with the input and stop."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     checkpoint = f"{store.folder}/_checkpoints/{table}"
-    with _state_defaults(store.spark):
+    with _STARTING, _state_defaults(store.spark):
         return writer.trigger(**trigger).option("checkpointLocation", checkpoint).start()
 
 
