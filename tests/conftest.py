@@ -7,8 +7,8 @@ from tests import odd_dataset
 from tests.support import settings
 from wardlens.operators.joins import BROADCAST_BYTES_SETTING
 from wardlens.operators.skew import ROWS_PER_TASK_SETTING
+from wardlens.scratch import CHECKPOINT_SETTING
 from wardlens.session import SESSION_SETTINGS
-from wardlens.sources.scratch import CHECKPOINT_SETTING
 
 
 @pytest.fixture(scope="session")

@@ -102,6 +102,7 @@ def test_validation_gives_every_line_a_place(spark, inbox, store):
     assert tuples(store.read("quarantine").select("file_id", "line_no", "reason")) == [
         *((1, line_no, "malformed") for line_no in (4, 5, 6)),
         (1, 7, "bad_number"),
+        (2, 1, "missing_columns"),
         (2, 2, "rejected_file"),
     ]
 

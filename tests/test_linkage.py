@@ -108,9 +108,10 @@ def test_spellings_and_gaps_of_one_person_share_an_id(spark):
     visits = [
         zoe,
         {"name": " ZOE\u0301__ŁUKAS"},
-        {"name": "zoe\u00a0lukas - moved to bed 4", "gender": "F", "blood_type": "o +"},
+        {"name": "zoe\u00a0lukas - moved to bed 4"},
         zoe | {"age": 41, "date_of_admission": "03/01/2024"},
         zoe | {"gender": None},
+        zoe | {"gender": "M", "blood_type": "A +"},
         zoe | {"blood_type": "Unknown", "age": -1},
         {"name": "Zoe Luks"},
         {"name": "Zoe Lukaas"},
@@ -119,7 +120,7 @@ def test_spellings_and_gaps_of_one_person_share_an_id(spark):
     ]
     truth, found, ways = identify(spark, [visits])
     assert found == truth
-    assert ways == ["traits"] * 4 + ["partial_traits"] * 2 + ["similar_name"] * 4
+    assert ways == ["traits"] * 4 + ["partial_traits"] * 3 + ["similar_name"] * 4
 
 
 def test_namesakes_placeholders_and_doubtful_cases_stay_apart(spark, as_if_huge):
@@ -137,6 +138,13 @@ def test_namesakes_placeholders_and_doubtful_cases_stay_apart(spark, as_if_huge)
     assert found == truth and ways[-32:] == ["unidentified"] * 32
 
 
+def test_a_disputed_age_does_not_split_a_patient(spark):
+    main = frame(spark, [record(), record(room_number=2, age=35)])
+    extract = frame(spark, [record(room_number=2)], "admissions_extract")
+    identified = patients.identify_across(main, extract)
+    assert (identified.count(), identified.select("patient_id").distinct().count()) == (2, 1)
+
+
 def test_a_known_population_is_recovered(spark):
     draw = random.Random(5)
 

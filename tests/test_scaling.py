@@ -12,8 +12,8 @@ from wardlens.catalog import all_queries
 from wardlens.operators.joins import join_on, look_up, with_group_sums
 from wardlens.operators.sequences import Sequences
 from wardlens.plans.tables import materialize
+from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 
 
 @pytest.fixture

@@ -8,9 +8,9 @@ from pyspark.errors import PySparkException
 
 from tests.support import settings, tuples
 from wardlens import Store
+from wardlens.scratch import CHECKPOINT_SETTING, shared_folder, staged
 from wardlens.sources import keyed_table
 from wardlens.sources.keyed_table import KeyedTable
-from wardlens.sources.scratch import CHECKPOINT_SETTING, shared_folder, staged
 
 PRICES = KeyedTable("prices", ("k",), ("version",))
 

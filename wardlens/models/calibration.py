@@ -9,8 +9,8 @@ from wardlens.models.predictor import AGE, LOG_STAY, Feature, Predictor, categor
 from wardlens.operators.cleaning import DISPLAY, clean
 from wardlens.operators.sequences import Sequences
 from wardlens.schema import ADMITTED, CONDITION
+from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 
 FIRST_CHECKED_DAY = date(2024, 1, 1)
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from wardlens.operators.cleaning import FULL, clean
 from wardlens.operators.grouping import having_values
 from wardlens.schema import ADMITTED, CONDITION
+from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 
 FIRST_FORECAST_DAY = date(2024, 12, 4)
 

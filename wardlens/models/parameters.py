@@ -7,7 +7,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_PARAMETERS = 1_000_000
+MAX_PARAMETERS = 5_000_000
 MAX_STEPS = 2000
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.joins import look_up
 from wardlens.schema import STAY
-from wardlens.sources.scratch import staged
+from wardlens.scratch import staged
 
 # Hashing needs no list of values, and one that was never seen adds nothing to a prediction.
 FEATURE_SLOTS = 1 << 14

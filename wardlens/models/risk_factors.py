@@ -13,8 +13,8 @@ from wardlens.operators.cleaning import BASIC, clean
 from wardlens.operators.joins import look_up
 from wardlens.operators.sequences import Sequences
 from wardlens.schema import CONDITION
+from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 
 FACTORS = (CONDITION, "admission_type", "gender")
 

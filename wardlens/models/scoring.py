@@ -14,9 +14,9 @@ from wardlens.models.predictor import AGE, LOG_STAY, Feature, Predictor, categor
 from wardlens.operators.cleaning import DISPLAY, clean, clean_values, since, source_columns
 from wardlens.operators.joins import look_up
 from wardlens.schema import ADMITTED, BILL, CONDITION, INSURER, STAY
+from wardlens.scratch import staged
 from wardlens.session import side_by_side
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 from wardlens.sources.store import Store
 
 FIRST_SCORED_DAY = date(2025, 1, 1)

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from wardlens.operators.cleaning import BASIC, clean
 from wardlens.operators.grouping import having_values
 from wardlens.schema import BILL, STAY
+from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 
 AXES = {"age": "center_age", STAY: "center_stay", BILL: "center_billing"}
 

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from wardlens.functions.measures import READMITTED
 from wardlens.operators.cleaning import BASIC, clean
 from wardlens.operators.grouping import having_values
+from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 
 PRIOR_RANGE = (0.01, 10_000.0)
 

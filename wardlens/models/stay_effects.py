@@ -10,8 +10,8 @@ from wardlens.operators.grouping import having_values
 from wardlens.operators.joins import look_up
 from wardlens.operators.sequences import Sequences
 from wardlens.schema import CONDITION, STAY
+from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 
 # Iteration ends once no condition's effect can be off by more than this many days.
 TOLERANCE = 1e-7

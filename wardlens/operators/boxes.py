@@ -11,7 +11,7 @@ from wardlens.operators.grouping import having_values
 from wardlens.operators.joins import look_up
 from wardlens.operators.profiling import QUARTILES, approx_quantiles
 from wardlens.schema import STAY
-from wardlens.sources.scratch import staged
+from wardlens.scratch import staged
 
 WHISKER_REACH = 1.5
 BOX_FIGURES = ("q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers")

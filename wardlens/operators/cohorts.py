@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.columns import column, stack
 from wardlens.operators.joins import look_up
 from wardlens.schema import CONDITION, require_columns
-from wardlens.sources.scratch import staged
+from wardlens.scratch import staged
 
 Choice = Iterable[str | None] | None
 

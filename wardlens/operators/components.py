@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import fits_broadcast, join_on, look_up
-from wardlens.sources.scratch import staged
+from wardlens.scratch import staged
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from wardlens.functions.numbers import finite, hundredths
 from wardlens.operators.grouping import with_blank_row
 from wardlens.operators.joins import look_up
 from wardlens.operators.sequences import Sequences
-from wardlens.sources.scratch import staged
+from wardlens.scratch import staged
 
 # Each correlation, and the centred quantity that it is taken of.
 _CENTRED = {"pearson": "offset", "spearman": "rank"}

@@ -12,7 +12,7 @@ from pyspark.sql.types import NumericType
 from wardlens.functions import csv_fields
 from wardlens.operators.joins import join_on, look_up
 from wardlens.schema import RECORD_COLUMNS, RECORD_SCHEMA, REQUIRED_COLUMNS
-from wardlens.sources.scratch import staged
+from wardlens.scratch import staged
 
 
 def file_columns(lines: DataFrame) -> list[str]:
@@ -45,6 +45,7 @@ class CsvFiles:
             .selectExpr(
                 *self.file,
                 "line_no AS header_no",
+                "line_text AS header_text",
                 "headers",
                 f"transform(array({known}), n -> int(array_position(names, n)) - 1) AS positions",
                 f"array_join(array_except(array({required}), names), ',') AS missing_columns",

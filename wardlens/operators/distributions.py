@@ -13,7 +13,7 @@ from wardlens.operators.grouping import with_blank_row
 from wardlens.operators.joins import look_up
 from wardlens.operators.sequences import Sequences
 from wardlens.schema import numeric_columns
-from wardlens.sources.scratch import staged
+from wardlens.scratch import staged
 
 BINS = 30
 CURVE_POINTS = 200

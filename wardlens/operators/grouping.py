@@ -13,7 +13,7 @@ from wardlens.functions.columns import quoted
 from wardlens.functions.measures import Outcome, exact_mean
 from wardlens.functions.numbers import finite, rounded
 from wardlens.operators.sequences import Sequences
-from wardlens.sources.scratch import staged
+from wardlens.scratch import staged
 
 
 def having_values(rows: DataFrame, *names: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import quoted, row_hash
 from wardlens.operators.skew import heavy_groups
-from wardlens.sources.scratch import staged, stored_bytes
+from wardlens.scratch import staged, stored_bytes
 
 BROADCAST_BYTES_SETTING = "spark.wardlens.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
@@ -29,6 +29,12 @@ def join_on(
     return left.join(renamed, F.expr(condition), how).drop(*aliases.values())
 
 
+def by_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Semi- or anti-join a table to a stored batch, without a shuffle while the batch is small."""
+    wanted = batch.select(*keys)
+    return join_on(rows, F.broadcast(wanted) if fits_broadcast(batch) else wanted, keys, how)
+
+
 def look_up(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

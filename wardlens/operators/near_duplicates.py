@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.columns import fingerprint, fingerprint_text, row_hash
 from wardlens.operators.components import connected_components
 from wardlens.operators.joins import look_up, with_group_sums
-from wardlens.sources.scratch import staged
+from wardlens.scratch import staged
 
 _SLOT = ["left_out", "rest_a", "rest_b"]
 

@@ -14,7 +14,7 @@ from wardlens.functions.columns import quoted, row_hash
 from wardlens.operators.dedup import distinct_rows
 from wardlens.operators.grouping import group_count, having_values
 from wardlens.operators.joins import look_up
-from wardlens.sources.scratch import staged
+from wardlens.scratch import staged
 
 
 def stratified_sample(rows: DataFrame, keys: Sequence[str], size: int, seed: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import fingerprint, quoted, row_hash
 from wardlens.operators.skew import heavy_groups, rows_per_task
-from wardlens.sources.scratch import staged, stored_bytes
+from wardlens.scratch import staged, stored_bytes
 
 MAX_BLOCKS = 20_000
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.dedup import latest_per_key
-from wardlens.operators.joins import fits_broadcast, join_on
+from wardlens.operators.joins import by_keys_of, fits_broadcast
 
 
 def apply_changes(
@@ -18,8 +18,9 @@ def apply_changes(
     """
     if not fits_broadcast(changes):
         return latest_per_key(base.unionByName(changes), keys, version)
-    touched = _match(base, changes, keys, "left_semi").unionByName(changes)
-    return _match(base, changes, keys, "left_anti").union(latest_per_key(touched, keys, version))
+    touched = by_keys_of(base, changes, keys, "left_semi").unionByName(changes)
+    untouched = by_keys_of(base, changes, keys, "left_anti")
+    return untouched.union(latest_per_key(touched, keys, version))
 
 
 def effect_of_changes(
@@ -31,7 +32,7 @@ def effect_of_changes(
     """
     values = [name for name in changes.columns if name not in (*keys, *version)]
     versioned = F.struct(*version, *values)
-    rivals = _match(earlier, changes, keys, "left_semi").withColumn("_earlier", F.lit(True))
+    rivals = by_keys_of(earlier, changes, keys, "left_semi").withColumn("_earlier", F.lit(True))
     changed = (
         rivals.unionByName(changes, allowMissingColumns=True)
         .groupBy(*keys)
@@ -43,8 +44,3 @@ def effect_of_changes(
     )
     signed = changed.selectExpr(*keys, "stack(2, -1, before, 1, after) AS (sign, held)")
     return signed.where("held IS NOT NULL").select(*keys, "held.*", "sign")
-
-
-def _match(rows: DataFrame, changes: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    changed = changes.select(*keys)
-    return join_on(rows, F.broadcast(changed) if fits_broadcast(changes) else changed, keys, how)

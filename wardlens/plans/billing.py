@@ -10,8 +10,8 @@ from wardlens.operators.grouping import having_values
 from wardlens.operators.joins import with_group_sums
 from wardlens.plans.profile import clean_outliers
 from wardlens.schema import ADMITTED, BILL, CONDITION, INSURER
+from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 
 
 def yearly_billing(signed_rows: DataFrame) -> DataFrame:

@@ -25,8 +25,8 @@ from wardlens.operators.grouping import (
 from wardlens.operators.profiling import null_counts
 from wardlens.plans.outcomes import scorecard
 from wardlens.schema import ADMITTED, BILL, CONDITION, INSURER, MEASURES, STAY, numeric_columns
+from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 
 Value = TypeVar("Value")
 

@@ -19,10 +19,10 @@ from wardlens.schema import (
     REVISABLE_COLUMNS,
     STAY,
 )
+from wardlens.scratch import staged
 from wardlens.sources import dataset
 from wardlens.sources.feed import arrival_batches
 from wardlens.sources.keyed_table import KeyedTable
-from wardlens.sources.scratch import staged
 from wardlens.sources.store import Store
 
 FEED_BATCHES = 3

@@ -9,10 +9,10 @@ from pyspark.sql.types import StructType
 from wardlens.functions.columns import FINGERPRINT, fingerprint
 from wardlens.operators.csv_records import CsvFiles, filled_lines
 from wardlens.operators.dedup import first_per_key
-from wardlens.operators.joins import join_on
+from wardlens.operators.joins import by_keys_of, join_on
 from wardlens.schema import RECORD_COLUMNS
+from wardlens.scratch import scratch_folder, staged
 from wardlens.sources import csv_folder, dataset
-from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.store import Commit, Store
 
 FILES_PER_RUN = 10_000
@@ -30,20 +30,28 @@ def validate(lines: DataFrame, store: Store) -> DataFrame:
     """Check files before they are loaded, and return one verdict per file.
 
     The sound lines of accepted files go to the table ``records``. All other lines go to
-    ``quarantine`` with a ``reason``, and the verdicts, which also cover rejected files that hold
-    only a header, to ``verdicts``.
+    ``quarantine`` with a ``reason``, which for a rejected file's header says what is wrong with it.
+    The verdicts go to ``verdicts``.
     """
     files = CsvFiles(lines)
     checked = files.checked_records()
     sound = F.expr("accepted AND fault IS NULL")
     records = checked.where(sound).select(*files.file, "line_no", *RECORD_COLUMNS)
-    set_aside = checked.where(~sound).selectExpr(
+    bad_lines = checked.where(~sound).selectExpr(
         *files.file, "line_no", "line_text", "coalesce(fault, 'rejected_file') AS reason"
     )
+    bad_headers = files.layouts.where("NOT accepted").selectExpr(
+        *files.file,
+        "header_no",
+        "header_text",
+        "if(header_clash, 'header_clash', 'missing_columns')",
+    )
+    set_aside = bad_lines.union(bad_headers)
     with store.commit() as commit:
         written = commit.replace_all({"records": lambda: records, "quarantine": lambda: set_aside})
         counts = (
             written["quarantine"]
+            .where("reason NOT IN ('header_clash', 'missing_columns')")
             .unionByName(written["records"], allowMissingColumns=True)
             .groupBy(*files.file)
             .agg(
@@ -65,12 +73,14 @@ def add_unseen_records(commit: Commit, lines: DataFrame) -> DataFrame:
     """Append to the table ``records`` those that it lacks, and return them.
 
     Each is credited to the first file that holds it. Records are stored with their fingerprint, so
-    the comparison reads 16 bytes of each earlier one.
+    the comparison reads 16 bytes of each earlier one, and for a small batch shuffles none of them.
     """
     records = CsvFiles(lines).records().select(*fingerprint(RECORD_COLUMNS), "*")
     unseen = first_per_key(records, FINGERPRINT, order_by=_FILE)
     if commit.folders("records"):
-        unseen = unseen.join(commit.read("records"), list(FINGERPRINT), "left_anti")
+        batch = staged(unseen)
+        seen = by_keys_of(commit.read("records"), batch, FINGERPRINT, "left_semi")
+        unseen = join_on(batch, seen.select(*FINGERPRINT), FINGERPRINT, "left_anti")
     return commit.append("records", unseen)
 
 

@@ -25,9 +25,9 @@ from wardlens.schema import (
     STAY,
     require_columns,
 )
+from wardlens.scratch import staged
 from wardlens.session import side_by_side
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 from wardlens.sources.store import Store
 
 Selections = Mapping[str, Choice]

@@ -5,7 +5,7 @@ The work runs on distinct profiles, not on admissions, and never compares pairs.
 fits several people nothing is merged, since a wrong merge does more harm than a missed one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import fingerprint_text
@@ -14,8 +14,8 @@ from wardlens.operators.cleaning import parse_dates
 from wardlens.operators.joins import look_up
 from wardlens.plans.tables import merge
 from wardlens.schema import ADMISSION_KEY, ADMITTED, CONDITION
+from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 
 OLDEST_AGE = 120
 
@@ -30,7 +30,7 @@ _PERSON = ["spelling", "sex", "blood", "born_from"]
 _IS_COMPLETE = "sex IS NOT NULL AND blood IS NOT NULL AND born_from IS NOT NULL"
 
 
-def identify_patients(admissions: DataFrame) -> DataFrame:
+def identify_patients(admissions: DataFrame, age: str = "age") -> DataFrame:
     """Add ``patient_id`` to raw admissions, and ``matched_by``, which says how it was found:
 
     - ``traits``: by the name, whatever its case, spacing and accents, and the traits as given
@@ -38,7 +38,7 @@ def identify_patients(admissions: DataFrame) -> DataFrame:
     - ``similar_name``: the traits fit a better-known person whose name differs by one slip
     - ``unidentified``: the name is missing or a placeholder, so the admission stands alone
     """
-    rows = staged(_with_profile(admissions))
+    rows = staged(_with_profile(admissions, age))
     profiles = rows.where("spelling IS NOT NULL").groupBy(*_PROFILE).agg(F.count("*").alias("n"))
     placed = staged(_fill_missing_traits(staged(_separate_namesakes(profiles))))
     ids = look_up(placed, staged(_misspelt_people(placed)), ["person_id"], "left").selectExpr(
@@ -53,6 +53,13 @@ def identify_patients(admissions: DataFrame) -> DataFrame:
     return look_up(rows, staged(ids), _PROFILE, "left").withColumns(unidentified).drop(*_PROFILE)
 
 
+def identify_across(admissions: DataFrame, extract: DataFrame) -> DataFrame:
+    """Merge two exports and identify the patients. An age that a key's rows dispute is not used."""
+    agreed = F.expr("if(bigint(max(age)) - min(age) <= 1, min(age), NULL)")
+    merged = merge(admissions, extract, agreed_age=agreed)
+    return identify_patients(merged, "agreed_age").drop("agreed_age")
+
+
 def count_patients(identified: DataFrame, by: str = CONDITION) -> DataFrame:
     """Per group: admissions, the patients behind them, and those admitted more than once."""
     per_patient = identified.groupBy(by, "patient_id").agg(F.count("*").alias("n"))
@@ -63,18 +70,17 @@ def count_patients(identified: DataFrame, by: str = CONDITION) -> DataFrame:
     )
 
 
-def _with_profile(admissions: DataFrame) -> DataFrame:
-    """Add the comparable name and the traits; one that is missing or implausible is null."""
-
-    def squeezed(name: str, pattern: str) -> Column:
-        found = F.regexp_extract(F.translate(F.upper(name), " ", ""), pattern, 1)
-        return F.nullif(found, F.lit(""))
+def _with_profile(admissions: DataFrame, age: str) -> DataFrame:
+    """Add the comparable name and the traits.
 
+    A trait counts only in its standard spelling. Stray ones such as ``A +`` too often contradict
+    the patient's other records, and are treated as missing.
+    """
     profile = {
         "spelling": comparable_name(F.col("name")),
-        "sex": squeezed("gender", "^([FMO])(?:EMALE|ALE|THER)?$"),
-        "blood": squeezed("blood_type", "^((?:A|B|AB|O)[+-])$"),
-        "born": F.expr(f"if(age BETWEEN 0 AND {OLDEST_AGE}, year(_day) - age, NULL)"),
+        "sex": F.expr("if(gender IN ('Female', 'Male', 'Other'), gender, NULL)"),
+        "blood": F.expr("if(blood_type RLIKE '^(A|B|AB|O)[+-]$', blood_type, NULL)"),
+        "born": F.expr(f"if({age} BETWEEN 0 AND {OLDEST_AGE}, year(_day) - {age}, NULL)"),
     }
     dated = parse_dates(admissions.withColumn("_day", F.col(ADMITTED)), ["_day"])
     return dated.withColumns(profile).drop("_day")
@@ -156,8 +162,7 @@ def _misspelt_people(placed: DataFrame) -> DataFrame:
 
 def resolve_patient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every admission key of the two exports, once, with the id of its patient."""
-    main, extract = dataset.admissions(spark, data_dir), dataset.extract(spark, data_dir)
-    return identify_patients(merge(main, extract))
+    return identify_across(dataset.admissions(spark, data_dir), dataset.extract(spark, data_dir))
 
 
 def patients_by_condition(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ from wardlens.operators.boxes import box_stats, fences, outside
 from wardlens.operators.cleaning import BASIC, clean, clean_values, source_columns
 from wardlens.operators.correlation import correlations
 from wardlens.schema import BILL, CONDITION, MEASURES, NUMERIC_COLUMNS, STAY
+from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 
 
 def stay_fences(raw: DataFrame) -> DataFrame:

@@ -33,8 +33,8 @@ from wardlens.schema import (
     STAY,
     version_columns,
 )
+from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 from wardlens.sources.store import Store
 
 CLEANINGS = {"basic": BASIC, "signed": SIGNED, "recent": RECENT, "keyed": FULL}

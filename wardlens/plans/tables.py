@@ -1,6 +1,6 @@
 """Tables built once from the exports for later work to read."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import nulls_last, quoted
@@ -31,10 +31,11 @@ def yearly_totals(stored: DataFrame) -> DataFrame:
     )
 
 
-def merge(admissions: DataFrame, extract: DataFrame) -> DataFrame:
+def merge(admissions: DataFrame, extract: DataFrame, **figures: Column) -> DataFrame:
     """One raw row per admission key of either export, the main one's where both have it.
 
-    Columns are aligned by name. ``found_in`` is ``both``, ``admissions`` or ``extract``.
+    Columns are aligned by name. ``found_in`` is ``both``, ``admissions`` or ``extract``. Any
+    ``figures`` are aggregates over all of a key's rows, added as further columns.
     """
     both = admissions.withColumn("_side", F.lit("admissions")).unionByName(
         extract.withColumn("_side", F.lit("extract")), allowMissingColumns=True
@@ -42,11 +43,14 @@ def merge(admissions: DataFrame, extract: DataFrame) -> DataFrame:
     columns = both.drop("_side").columns
     first = nulls_last(["_side", *version_columns(columns)])
     merged = both.groupBy(*ADMISSION_KEY).agg(
-        F.min(first).alias("first"), F.max("_side").alias("last_side")
+        F.min(first).alias("first"),
+        F.max("_side").alias("last_side"),
+        *(figure.alias(name) for name, figure in figures.items()),
     )
     return merged.selectExpr(
         *(name if name in ADMISSION_KEY else f"first.{quoted(name)}" for name in columns),
         "if(first._side = last_side, last_side, 'both') AS found_in",
+        *figures,
     )
 
 

@@ -10,8 +10,8 @@ from wardlens.operators.cleaning import parse_dates
 from wardlens.operators.grouping import having_values
 from wardlens.operators.near_duplicates import one_change_groups
 from wardlens.schema import ADMISSION_KEY, ADMITTED, DISCHARGED
+from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.scratch import staged
 
 
 def follow_ups(raw: DataFrame, within_days: int = 30) -> DataFrame:

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.csv_records import header_lines
 from wardlens.operators.joins import look_up
+from wardlens.scratch import staged
 from wardlens.sources import files
-from wardlens.sources.scratch import staged
 
 LINES_PER_PART = 500_000
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.operators.dedup import latest_per_key
 from wardlens.operators.upserts import effect_of_changes
-from wardlens.sources.scratch import stored_bytes
+from wardlens.scratch import stored_bytes
 from wardlens.sources.store import Commit
 
 MAX_CHANGE_FOLDERS = 16

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.operators.upserts import apply_changes
+from wardlens.scratch import scratch_folder
 from wardlens.session import side_by_side
 from wardlens.sources import files
-from wardlens.sources.scratch import scratch_folder
 
 
 class Snapshot:
