@@ -4,6 +4,8 @@ from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.support import frame, record, tuples, values
 from wardlens import BASIC, DISPLAY, FULL, RECENT, SIGNED, clean
@@ -85,6 +87,16 @@ def test_a_key_keeps_its_first_row_whole_with_nulls_last(spark):
     assert values(clean(rows, columns=["survived"]), "survived") == [None]
 
 
+@settings(max_examples=8, deadline=None, derandomize=True, database=None)
+@given(st.lists(st.tuples(*[st.none() | st.integers(0, 2)] * 2), max_size=20), st.integers(1, 5))
+def test_dropping_repeats_is_idempotent_and_blind_to_partitioning(spark, pairs, partitions):
+    rows = frame(spark, [record(room_number=room, age=age) for room, age in pairs])
+    once = cleaning.drop_repeats(rows.repartition(partitions), one_per_key=True)
+    youngest_last = sorted(pairs, key=lambda pair: (pair[1] is None, pair[1] or 0), reverse=True)
+    assert set(tuples(once.select("room_number", "age"))) == set(dict(youngest_last).items())
+    assert tuples(cleaning.drop_repeats(once, one_per_key=True)) == tuples(once)
+
+
 def test_fingerprints_tell_apart_exactly_what_values_do(spark):
     apart = [("a", None, 1.0), (None, "a", 1.0), ("", "a", 1.0), ("a", "", 1.0), ("a", "", None)]
     alike = [("b", "b", 0.0), ("b", "b", -0.0), ("c", "c", NAN), ("c", "c", -NAN)]

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import HEADER, assert_rows, csv_line, record, settings, tuples, values
 from wardlens import Store, clean, read_admissions
+from wardlens.operators.joins import BROADCAST_BYTES_SETTING
 from wardlens.plans import csv_exports
 from wardlens.schema import LINES_SCHEMA, RECORD_SCHEMA, SchemaError
 from wardlens.sources import csv_folder, dataset
@@ -126,6 +127,16 @@ def test_loading_resumes_and_never_reads_a_file_twice(inbox, store, monkeypatch)
     assert sorted(values(store.read("records"), "room_number")) == [1, 2, 3, 4]
 
 
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "50000"])
+def test_a_small_delivery_is_compared_with_a_large_table(spark, inbox, store, broadcast_bytes):
+    deliver(inbox, "1.csv", *range(10_000))
+    deliver(inbox, "2.csv", 5, 10_000)
+    with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        while csv_exports.load_new_files(inbox, store, max_files=1):
+            pass
+    assert tuples(csv_exports.load_summary(store)) == [(1, 10_000, 10_000, 0), (2, 2, 1, 1)]
+
+
 def test_the_folder_stream_counts_each_record_once_across_stops(inbox, store, monkeypatch):
     def run():
         return tuples(start_csv_readmissions(inbox, store, max_files=1).drained())

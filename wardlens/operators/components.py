@@ -8,7 +8,7 @@ never multiply. A node's neighbours are only ever reduced to their minimum, neve
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.operators.joins import fits_broadcast, join_on, look_up
+from wardlens.operators.joins import look_up, measured
 from wardlens.scratch import staged
 
 
@@ -31,22 +31,20 @@ def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, other, other, node) AS (node, other)")
 
 
-def _with_smallest_neighbour(arcs: DataFrame, stored_edges: DataFrame) -> DataFrame:
+def _with_smallest_neighbour(arcs: DataFrame) -> DataFrame:
     smallest = arcs.groupBy("node").agg(F.min("other").alias("smallest"))
-    if fits_broadcast(stored_edges):
-        return join_on(arcs, F.broadcast(smallest), ["node"])
-    return look_up(arcs, staged(smallest), ["node"])
+    return look_up(arcs, measured(smallest), ["node"])
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at the smallest node it knows."""
-    arcs = _with_smallest_neighbour(_both_ways(edges), edges).where("other > node")
+    arcs = _with_smallest_neighbour(_both_ways(edges)).where("other > node")
     return arcs.selectExpr("other AS node", "least(node, smallest) AS other")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
-    arcs = _with_smallest_neighbour(edges, edges)
+    arcs = _with_smallest_neighbour(edges)
     moved = arcs.selectExpr("if(other = smallest, node, other) AS node", "smallest AS other")
     return moved.distinct()
 

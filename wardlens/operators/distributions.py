@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.columns import stack
 from wardlens.functions.numbers import finite, hundredths
 from wardlens.operators.grouping import with_blank_row
-from wardlens.operators.joins import look_up
+from wardlens.operators.joins import look_up, measured
 from wardlens.operators.sequences import Sequences
 from wardlens.schema import numeric_columns
 from wardlens.scratch import staged
@@ -74,7 +74,7 @@ class Frequencies:
         """
         if summary is None:
             extremes = F.min("value").alias("min"), F.max("value").alias("max")
-            summary = staged(self.table.groupBy(*self.keys).agg(*extremes))
+            summary = measured(self.table.groupBy(*self.keys).agg(*extremes))
         margin = F.expr("if(min = max, 50, 0)")
         start, end = hundredths("min") - margin, hundredths("max") + margin
         extent = [*self.keys, start.alias("start"), (end - start).alias("span")]

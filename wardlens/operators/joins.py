@@ -19,6 +19,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return stored_bytes(table) <= int(limit)
 
 
+def measured(summary: DataFrame) -> DataFrame:
+    """An aggregate of stored tables, fit for ``look_up``: staged, unless they are small already."""
+    return summary if fits_broadcast(summary) else staged(summary)
+
+
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
@@ -68,6 +73,4 @@ def with_group_sums(cells: DataFrame, keys: Sequence[str], sums: Mapping[str, st
     """
     cells = staged(cells)
     totals = cells.groupBy(*keys).agg(*(F.sum(source).alias(out) for out, source in sums.items()))
-    if fits_broadcast(cells):
-        return join_on(cells, F.broadcast(totals), keys)
-    return look_up(cells, staged(totals), keys)
+    return look_up(cells, measured(totals), keys)

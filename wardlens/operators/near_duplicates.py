@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import fingerprint, fingerprint_text, row_hash
 from wardlens.operators.components import connected_components
-from wardlens.operators.joins import look_up, with_group_sums
+from wardlens.operators.joins import look_up, measured, with_group_sums
 from wardlens.scratch import staged
 
 _SLOT = ["left_out", "rest_a", "rest_b"]
@@ -23,7 +23,7 @@ def one_change_groups(rows: DataFrame) -> DataFrame:
     records = staged(_sharing_a_half(rows).withColumn("node", fingerprint_text(names)))
     seats = _slots(records, names)
     shared = seats.groupBy(*_SLOT).agg(F.count("*").alias("size"), F.min("node").alias("other"))
-    links = staged(look_up(seats, staged(shared.where("size > 1")), _SLOT).drop(*_SLOT))
+    links = staged(look_up(seats, measured(shared.where("size > 1")), _SLOT).drop(*_SLOT))
 
     components = connected_components(links.select("node", "other")).withColumn("one", F.lit(1))
     groups = with_group_sums(components, ["component"], {"group_size": "one"})

@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from wardlens.functions.columns import FINGERPRINT, fingerprint
 from wardlens.operators.csv_records import CsvFiles, filled_lines
 from wardlens.operators.dedup import first_per_key
-from wardlens.operators.joins import by_keys_of, join_on
+from wardlens.operators.joins import by_keys_of, fits_broadcast, join_on
 from wardlens.schema import RECORD_COLUMNS
-from wardlens.scratch import scratch_folder, staged
+from wardlens.scratch import scratch_folder
 from wardlens.sources import csv_folder, dataset
 from wardlens.sources.store import Commit, Store
 
@@ -78,9 +78,10 @@ def add_unseen_records(commit: Commit, lines: DataFrame) -> DataFrame:
     records = CsvFiles(lines).records().select(*fingerprint(RECORD_COLUMNS), "*")
     unseen = first_per_key(records, FINGERPRINT, order_by=_FILE)
     if commit.folders("records"):
-        batch = staged(unseen)
-        seen = by_keys_of(commit.read("records"), batch, FINGERPRINT, "left_semi")
-        unseen = join_on(batch, seen.select(*FINGERPRINT), FINGERPRINT, "left_anti")
+        seen = commit.read("records").select(*FINGERPRINT)
+        if fits_broadcast(records) and not fits_broadcast(seen):
+            seen = by_keys_of(seen, records, FINGERPRINT, "left_semi")
+        unseen = unseen.join(seen, list(FINGERPRINT), "left_anti")
     return commit.append("records", unseen)
 
 

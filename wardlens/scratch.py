@@ -5,6 +5,8 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from wardlens.session import is_local
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -14,7 +16,7 @@ def shared_folder(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if named:
         return named.rstrip("/")
-    if context.master.split("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wardlens-"))
     return context.getCheckpointDir()
@@ -38,5 +40,6 @@ def staged(rows: DataFrame) -> DataFrame:
 
 
 def stored_bytes(table: DataFrame) -> int:
-    """The size on disk of a staged or stored table, taken from its file listing."""
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    """The size on disk of the files that a table reads, taken from their listing."""
+    sources = table._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))

@@ -23,6 +23,11 @@ def build_session(app_name: str = "wardlens") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in the session's own process."""
+    return spark.sparkContext.master.split("[")[0] == "local"
+
+
 def side_by_side(
     spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from wardlens.session import is_local
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.store import Store
 
@@ -23,6 +24,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _STARTING = Lock()
 
 
@@ -99,9 +101,13 @@ def _start(writer: DataStreamWriter, store: Store, table: str, every: str | None
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """A stream copies the session's settings as it starts, so they are needed only that long."""
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    # State partitions are never coalesced. One per core suits a single machine; a cluster may not
+    # have all its executors yet, so it gets no fewer than Spark's usual number.
+    fewest = 1 if is_local(spark) else int(spark.conf.get(_PARTITIONS))
+    defaults = _STATE_DEFAULTS | {_PARTITIONS: max(fewest, spark.sparkContext.defaultParallelism)}
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         yield
     finally:
