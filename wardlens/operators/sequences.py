@@ -10,6 +10,8 @@ from wardlens.functions.columns import fingerprint, quoted, row_hash
 from wardlens.operators.skew import heavy_groups, rows_per_task
 from wardlens.scratch import staged, stored_bytes
 
+# Blocks reach their tasks by hash, so several small ones spread more evenly than one large one.
+BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 20_000
 
 # About what a distinct value takes in Parquet. A table too small to fill a task is not counted.
@@ -53,7 +55,7 @@ class Sequences:
         if not heavy:
             return cls(whole, keys, order, is_cut=False)
         is_heavy = row_hash(keys).isin([group.group_hash for group in heavy])
-        n_blocks = min(sum(group.tasks for group in heavy), MAX_BLOCKS)
+        n_blocks = min(BLOCKS_PER_TASK * sum(group.tasks for group in heavy), MAX_BLOCKS)
         ranges = rows.where(is_heavy).repartitionByRange(n_blocks, *map(quoted, (*keys, *order)))
         cut = staged(ranges.withColumn("_block", F.spark_partition_id()))
         return cls(whole.where(~is_heavy).unionByName(cut), keys, order, is_cut=True)
