@@ -30,26 +30,37 @@ def mix_sources(
     epochs: float = 1.0,
     size: Column | None = None,
     seed: int = 0,
+    added: tuple[str, str] = ("copy", "shuffle_key"),
 ) -> DataFrame:
     """The documents, repeated to the target weights and shuffled across all partitions.
 
-    Adds ``copy`` (from 0) and ``shuffle_key``. The rows come in random order; sorting them by that
-    key gives the same order whatever the partitioning. See ``repetition_rates`` for the arguments.
-    Rows that agree in id and text draw alike, and each of them is repeated.
+    The ``added`` columns hold the number of the copy, from 0, and its random key. The rows come in
+    random order; sorting them by the key gives the same order whatever the partitioning. Rows that
+    agree in id and text draw alike, and each of them is repeated. See ``repetition_rates`` for the
+    other arguments.
     """
+    copy, key = added
     rate, count = spare_name(docs, "rate"), spare_name(docs, "n_copies")
     rates = repetition_rates(docs, weights, temperature=temperature, epochs=epochs, size=size)
     rates = staged(rates.select("source", F.col("rate").alias(rate)))
     identity = [F.lit(seed), F.col("doc_id").cast("long"), whole_text()]
     drawn = (
-        look_up(docs.drop("copy", "shuffle_key"), rates, ["source"])
+        look_up(docs.drop(*added), rates, ["source"])
         .withColumn(count, poisson_quantile(F.col(rate), _uniform(F.xxhash64(*identity))))
         .drop(rate)
     )
     is_steep = not rates.where(F.col(rate) > COPIES_PER_STEP).isEmpty()
-    copies = _replicate(drawn, count, is_steep)
-    keyed = copies.withColumn("shuffle_key", F.xxhash64(*identity, "copy"))
-    return keyed.repartition("shuffle_key").sortWithinPartitions("shuffle_key")
+    copies = _replicate(drawn, count, copy, is_steep).withColumn(key, F.xxhash64(*identity, copy))
+    # The rows of one key, which are repeats of one row, may be dealt to several tasks.
+    return copies.hint("rebalance", key).sortWithinPartitions(key)
+
+
+def mixed_rows(
+    docs: DataFrame, weights: Mapping[str | None, float] | None = None, **options
+) -> DataFrame:
+    """The rows of ``mix_sources`` with just the columns of ``docs``."""
+    added = spare_name(docs, "copy"), spare_name(docs, "shuffle_key")
+    return mix_sources(docs, weights, added=added, **options).drop(*added)
 
 
 def repetition_rates(
@@ -119,7 +130,7 @@ def _weight_of_source(weights: Mapping[str | None, float]) -> Column:
     return F.coalesce(listed, unlisted)
 
 
-def _replicate(drawn: DataFrame, count: str, across_tasks: bool) -> DataFrame:
+def _replicate(drawn: DataFrame, count: str, copy: str, across_tasks: bool) -> DataFrame:
     """Each row ``count`` times, numbered in ``copy``, made in steps of a bounded size."""
     first, last = spare_name(drawn, "first_copy"), F.col(count) - 1
     firsts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(COPIES_PER_STEP)))
@@ -127,4 +138,4 @@ def _replicate(drawn: DataFrame, count: str, across_tasks: bool) -> DataFrame:
     if across_tasks:
         steps = steps.repartition(int(drawn.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     numbers = F.sequence(first, F.least(F.col(first) + COPIES_PER_STEP - 1, last))
-    return steps.withColumn("copy", F.explode(numbers)).drop(first, count)
+    return steps.withColumn(copy, F.explode(numbers)).drop(first, count)

@@ -1,11 +1,47 @@
 """Each operator applied to the whole of a corpus folder, with the parameters used in production."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.llm import corpus
+from wardlens.llm.batches import vocabulary_file
 from wardlens.llm.decontamination import benchmark_leaks
 from wardlens.llm.exact_dedup import exact_copies
+from wardlens.llm.language import fit_languages, identify_languages
 from wardlens.llm.mixing import mix_sources
+from wardlens.llm.near_dedup import near_copies
+from wardlens.llm.secret_scan import NOVEL, PATTERNS, find_secrets
+from wardlens.llm.shingles import Resemblance
+from wardlens.llm.substring_dedup import remove_repeats
+from wardlens.llm.token_counts import count_tokens
+from wardlens.llm.token_files import read_token_files, write_token_files
+from wardlens.llm.toxicity import fit_toxicity, score_toxicity
+from wardlens.operators.joins import look_up
+from wardlens.scratch import scratch_folder
+
+BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+TOXIC_FROM = 0.7
+
+
+def token_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write all token ids in order of ``doc_id``, and give each document's place and checksum."""
+    folder = folder or scratch_folder(spark, "tokens")
+    tokenizer = vocabulary_file(BYTE_LEVEL_TOKENIZER)
+    write_token_files(corpus.documents(spark, data_dir), folder, tokenizer)
+    return token_index(spark, folder)
+
+
+def token_index(spark: SparkSession, folder: str) -> DataFrame:
+    """``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32`` of each document in token files."""
+    stored = read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of unigram tokens in each document."""
+    docs = corpus.documents(spark, data_dir)
+    return count_tokens(docs, vocabulary_file(PIECE_VOCABULARY)).select("doc_id", "n_tokens")
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,11 +49,63 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_copies(corpus.documents(spark, data_dir))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts by pattern, a digest of the patterns' spans, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
+
+    def count(kind: str) -> Column:
+        return F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: Column) -> Column:
+        written = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(written, ",")
+
+    return find_secrets(corpus.documents(spark, data_dir)).select(
+        "doc_id",
+        *map(count, PATTERNS),
+        F.sha2(listed(of_kinds(*PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count(NOVEL),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans. A third of the labels are held out."""
+    docs, held_out = corpus.documents(spark, data_dir), corpus.in_fold(1, 3)
+    taught = corpus.labels(spark, data_dir).where(~held_out).select("doc_id", "toxic")
+    model = fit_toxicity(look_up(docs.select("doc_id", "text"), taught, ["doc_id"]))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "toxic_spans"
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     return mix_sources(corpus.documents(spark, data_dir))
 
 
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language. A quarter of the documents are held out of the learning."""
+    docs, held_out = corpus.documents(spark, data_dir), corpus.in_fold(2, 4)
+    identified = identify_languages(docs, fit_languages(docs.where(~held_out)))
+    return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document lie in 20 that came before, and a digest of the others."""
+    cut = remove_repeats(corpus.documents(spark, data_dir))
+    kept_words = F.trim(F.regexp_replace(corpus.whole_text(), corpus.BLANKS, " "))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of texts linked by 85% of their five-word shingles."""
+    return near_copies(corpus.documents(spark, data_dir), Resemblance(percent=85))
+
+
 def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document that holds half or more of a benchmark item, with that item."""
     return benchmark_leaks(corpus.documents(spark, data_dir), corpus.benchmark(spark, data_dir))

@@ -36,3 +36,65 @@ WHERE NOT is_item
 GROUP BY id, item_id, n_shingles
 HAVING 2 * n_shared >= n_shingles
 """
+
+REPEATED_PASSAGES = r"""
+WITH worded AS (
+    SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), placed AS (
+    SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded
+), windows AS (
+    SELECT *, list(word) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 19 FOLLOWING
+    ) AS ahead
+    FROM placed
+), judged AS (
+    SELECT *, len(ahead) = 20
+              AND row_number() OVER (PARTITION BY ahead ORDER BY doc_id, place) > 1 AS repeats
+    FROM windows
+), covered AS (
+    SELECT doc_id, place, word, bool_or(repeats) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN 19 PRECEDING AND CURRENT ROW
+    ) AS removed
+    FROM judged
+)
+SELECT doc_id,
+       count(word) AS n_words,
+       count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), ''))
+           AS kept_sha256
+FROM worded LEFT JOIN covered USING (doc_id)
+GROUP BY doc_id
+"""
+
+NEAR_DUPLICATES = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
+    )) AS shingle
+    FROM worded WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), sized AS (
+    FROM shingles JOIN sizes USING (doc_id)
+), links AS (
+    SELECT a.doc_id, b.doc_id AS other
+    FROM sized a JOIN sized b USING (shingle)
+    GROUP BY a.doc_id, b.doc_id, a.n_shingles, b.n_shingles
+    HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))
+), reached AS (
+    SELECT doc_id, doc_id AS other FROM sizes
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
+)
+SELECT doc_id, n_shingles, min(other) AS component_id, doc_id = component_id AS kept
+FROM sizes JOIN reached USING (doc_id)
+GROUP BY doc_id, n_shingles
+"""
