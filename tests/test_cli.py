@@ -8,6 +8,8 @@ from tests.support import HEADER, assert_matches_sql, assert_rows, csv_line, run
 from wardlens import Store
 from wardlens.cli import main
 from wardlens.plans import charts_sql, dashboards_sql, profile_sql
+from wardlens.plans.cleaning_sql import CLEAN_BASIC
+from wardlens.schema import MEASURES
 
 
 @pytest.fixture
@@ -41,7 +43,11 @@ def test_a_report_writes_the_data_of_all_its_charts(run, odd_dir):
     for figure, statement in bars.items():
         shown = store.read("condition_outcomes").select("medical_condition", figure)
         assert_matches_sql(shown, statement, odd_dir)
-    assert store.read("medians").count() == 3
+    middles = (f"SELECT '{m}', count({m}), quantile_disc({m}, 0.5) FROM clean" for m in MEASURES)
+    medians = f"WITH clean AS ({CLEAN_BASIC}) {' UNION ALL '.join(middles)}"
+    assert_rows(store.read("medians"), tuples(run_sql(medians, odd_dir)))
+    drawn = sum(values(store.read("outlier_points"), "n"))
+    assert drawn == sum(values(store.read("stay_boxes"), "n_outliers")) > 0
 
 
 def test_a_report_takes_csv_and_a_cutoff(run, tmp_path, capsys):
@@ -52,6 +58,24 @@ def test_a_report_takes_csv_and_a_cutoff(run, tmp_path, capsys):
     assert f"report: {store.folder}/report/v000001" in capsys.readouterr().out
 
 
+def test_extra_numeric_columns_of_a_csv_export_reach_the_statistics(run, tmp_path):
+    (tmp_path / "export.csv").write_text(f"{HEADER},ICU days,Ward\n{csv_line()},3,B\n")
+    statistics = run("report", "main", tmp_path / "export.csv").read("statistics")
+    extras = statistics.where("column_name IN ('ICU_days', 'Ward')")
+    assert tuples(extras.select("column_name", "mean")) == [("ICU_days", 3.0)]
+
+
+def test_a_choice_is_answered_without_the_export(spark, run, tmp_path):
+    lines = [csv_line(room_number=i, treatment=t) for i, t in enumerate(["Surgery", None, "Other"])]
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *lines]))
+    main(["clean", "display", f"{tmp_path}/export.csv", f"{tmp_path}/clean"], spark)
+    (tmp_path / "export.csv").unlink()
+    for chosen, rooms in (('["Surgery", null]', [0, 1]), ("[]", [])):
+        store = run("choose", "--values", f'{{"treatment": {chosen}}}', "facility", tmp_path / "clean")
+        assert sorted(values(store.read("cohort_rows"), "room_number")) == rooms
+        assert values(store.read("condition_outcomes"), "n") == [2] * bool(rooms)
+
+
 def test_a_dashboard_gives_each_cohort_its_own_charts(run, odd_dir):
     inputs = f"{odd_dir}/admissions_extract.parquet", f"{odd_dir}/saved_filters.parquet"
     store = run("dashboard", "--opened", 10, "outcome", *inputs)
@@ -86,6 +110,7 @@ def test_a_missing_column_ends_the_job_with_its_name(run, odd_dir, capsys):
         (["merge {export} {extract}"], "merged"),
         (["validate-csv {inbox}"], "verdicts"),
         (["load-csv {inbox}"], "records"),
+        (["describe-csv {inbox}"], "statistics"),
         (["upsert --batches 1 {extract} {feed}"], "admissions"),
         (["monthly --batches 1 {export} {feed}"], "monthly_outcomes"),
         (["history {feed}"], "history"),

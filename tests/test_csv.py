@@ -10,6 +10,7 @@ from wardlens.operators.joins import BROADCAST_BYTES_SETTING
 from wardlens.plans import csv_exports
 from wardlens.schema import LINES_SCHEMA, RECORD_SCHEMA, SchemaError
 from wardlens.sources import csv_folder, dataset
+from wardlens.sources import store as stores
 from wardlens.sources.store import Commit
 from wardlens.streaming.csv_arrivals import start_csv_readmissions
 
@@ -52,6 +53,63 @@ def test_unknown_columns_are_text_unless_inferred(spark, inbox):
     assert (plain.ICU_days, plain.age, inferred.ICU_days, inferred.age) == ("3", None, 3, None)
 
 
+def test_a_schema_gives_columns_their_types_by_name(spark, inbox):
+    (inbox / "a.csv").write_text(f"ICU days,,{HEADER}\n3,x,{csv_line()}\n")
+    rows = read_admissions(spark, inbox, schema="`icu days` double, room_number string")
+    assert tuples(rows.select("ICU_days", "_c1", "room_number", "age")) == [(3.0, "x", "12", 40)]
+
+
+@pytest.mark.parametrize("extra", ["treatment", "age", "Age", "blood_type"])
+def test_headers_that_become_equal_are_refused(spark, inbox, extra):
+    (inbox / "a.csv").write_text(f"{HEADER},{extra}\n{csv_line()},1\n")
+    with pytest.raises(SchemaError, match=f"become equal.*{extra}"):
+        read_admissions(spark, inbox / "a.csv")
+
+
+def test_both_readers_take_only_plain_numbers(spark, inbox):
+    bills = ["12d", "5f", "0x1p4", " 1e2 ", "-.5"]
+    lines = [csv_line(billing_amount=bill, age="1.0", room_number=i) for i, bill in enumerate(bills)]
+    (inbox / "1.csv").write_text("\n".join([HEADER, *lines]))
+    for rows in (read_admissions(spark, inbox), csv_exports.read_folder(spark, inbox)):
+        found = tuples(rows.select("room_number", "billing_amount", "age"))
+        assert found == [(i, bill, None) for i, bill in enumerate([None, None, None, 100.0, -0.5])]
+
+
+def test_only_the_header_and_blank_lines_are_no_records(spark, inbox):
+    (inbox / "1.csv").write_text(" \nName\n\t\nName\n\n#x\n\t\n\\\x1f \n")
+    (inbox / "2.csv").write_text("\t\nName\nAnn\n")
+    names = ["\t", "\t", "#x", "Name", "\\\x1f "]
+    found = tuples(csv_exports.read_folder(spark, inbox).select("file_id", "name"))
+    assert found == [*((1, name) for name in names), (2, None), (2, None)]
+
+
+def test_split_files_are_parsed_in_the_scan_and_only_headers_are_staged(spark, inbox):
+    deliver(inbox, "1.csv", *range(300))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        records = csv_exports.read_folder(spark, inbox)
+        assert sorted(values(records, "room_number")) == list(range(300))
+    copies = [path for path in records.inputFiles() if path.endswith(".parquet")]
+    assert spark.read.parquet(*copies).count() == 1
+
+
+def test_extra_columns_are_numeric_only_if_they_are_in_every_file(spark, inbox):
+    (inbox / "1.csv").write_text("Age,ICU days,Ward,Length of stay,a.b\n1,3,7,5,\n1,3,7,6,NaN\n")
+    (inbox / "2.csv").write_text("ward,icu_DAYS,Age,length_of_stay\nB,1e1,2,\n7, 3.0 ,1,5\n")
+    found = csv_exports.folder_statistics(spark, inbox).where("n > 0 OR column_name = 'a.b'")
+    expected = [("a.b", 0, None), ("age", 3, 2.0), ("icu_days", 3, 10.0)]
+    assert tuples(found.select("column_name", "n", "max")) == expected
+
+
+def test_many_small_deliveries_leave_few_folders(inbox, store, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_FOLDERS", 2)
+    for i in range(5):
+        deliver(inbox, f"{i}.csv", i, i + 1)
+    csv_exports.load_all_new_files(inbox, store, max_files=1)
+    assert all(len(store.snapshot().folders(table)) <= 2 for table in ("records", "loaded_files"))
+    assert sorted(values(store.read("records"), "room_number")) == list(range(6))
+    assert [row[2] for row in tuples(csv_exports.load_summary(store))] == [2, 1, 1, 1, 1]
+
+
 def test_missing_columns_are_named(spark, inbox):
     (inbox / "a.csv").write_text(HEADER.replace("Blood Type", "Blood").replace("Doctor", "Dr"))
     with pytest.raises(SchemaError, match="blood_type, doctor"):

@@ -15,15 +15,19 @@ SIZE_AWARE = [
     "admission_history",
     "admission_key_conflicts",
     "billing_outliers",
+    "care_episodes",
     "cohort_histograms",
     "condition_share",
     "csv_scan",
     "describe_numeric",
     "facility_dashboard",
+    "feed_drift",
     "hospital_readmission_ranking",
     "kde_curve",
     "measure_correlations",
+    "outcome_dashboard",
     "refresh_monthly_outcomes",
+    "repeat_visit_readmissions",
     "risk_adjusted_outcomes",
     "stream_stay_alerts",
     "upsert_corrections",

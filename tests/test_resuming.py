@@ -1,13 +1,15 @@
 """Streams and feed jobs give the same tables whatever the batches, and however they are stopped."""
 
+import re
+
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_matches_sql, frame, message, record, tuples, write_table
+from tests.support import assert_matches_sql, frame, message, plan_of, record, tuples, write_table
 from wardlens import Store
 from wardlens.plans import corrections, corrections_sql
 from wardlens.sources import dataset
-from wardlens.sources.feed import arrival_batches, watch_feed
+from wardlens.sources.feed import apply_new_files, arrival_batches, watch_feed
 from wardlens.sources.store import Commit
 from wardlens.streaming import monitors, monitors_sql, records, records_sql
 
@@ -134,3 +136,28 @@ def test_batches_hold_every_delivery_once_and_are_renamed_when_the_feed_grows(sp
     assert batches() == {} and list(batches(5).values()) == [0, 0, 1]
     assert list(batches(0, 1, 2, 3).values()) == [1, 1, 2]
     assert not set(batches(0, 1, 2, 3)) & set(batches(0, 1, 2, 3, 1))
+
+
+def test_a_rerun_reads_only_the_new_feed_files(spark, tmp_path):
+    store, inbox, read = Store(spark, tmp_path / "store"), tmp_path / "inbox", []
+
+    def apply(messages, *rest):
+        read.append(sorted(path.rsplit("/", 1)[1] for path in messages.inputFiles()))
+        corrections.upsert_messages(messages, *rest)
+
+    for delivered in ("abc", "", "d"):
+        for name in delivered:
+            write_table(inbox / name, [message(ord(name), name=name)], "admission_feed")
+        apply_new_files(inbox, store, apply, max_files=2)
+    assert read == [["a", "b"], ["c"], ["d"]]
+    assert tuples(store.read("admissions").select("name")) == [(name,) for name in "abcd"]
+
+
+def test_a_batch_reads_only_its_own_months_of_the_history(spark, odd_dir, tmp_path):
+    store = Store(spark, tmp_path)
+    corrections.start_monthly_outcomes(dataset.admissions(spark, odd_dir), store)
+    batch = corrections.contributions(frame(spark, [message(1)], "admission_feed"))
+    with store.commit() as commit:
+        plan = plan_of(corrections.CONTRIBUTIONS.upsert(commit, batch))
+    assert re.search(r"PushedFilters: \[[^]]*\(admission_month,2022-01-01\)", plan)
+    assert re.search("BroadcastHashJoin.*LeftSemi", plan)

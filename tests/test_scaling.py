@@ -6,12 +6,15 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import plan_of, tuples, values
+from tests.support import frame, plan_of, record, settings, tuples, values
 from wardlens import Store
 from wardlens.catalog import all_queries
-from wardlens.operators.joins import join_on, look_up, with_group_sums
+from wardlens.operators.joins import KeySet, fits_broadcast, join_on, look_up, with_group_sums
 from wardlens.operators.sequences import Sequences
+from wardlens.operators.skew import ROWS_PER_TASK_SETTING, heavy_groups
+from wardlens.operators.upserts import apply_changes
 from wardlens.plans.tables import materialize
+from wardlens.plans.visits import traced_visits
 from wardlens.scratch import staged
 from wardlens.sources import dataset
 
@@ -64,6 +67,60 @@ def test_identical_rows_of_one_key_are_spread_over_tasks(spark, as_if_huge):
     assert largest_partition(look_up(rows, staged(rows.groupBy("k").count()), ["k"])) <= 400
 
 
+@pytest.mark.parametrize("note", ["{}", "array(struct({}))", "map(1, binary({}))"])
+def test_a_table_that_is_small_only_on_disk_is_not_broadcast(spark, note):
+    table = staged(spark.range(20_000).selectExpr("id", note.format("repeat('x', 3600)") + " note"))
+    assert not fits_broadcast(table) and fits_broadcast(table.select("id"))
+    assert "Broadcast" not in plan_of(look_up(staged(spark.range(9)), table, ["id"], "left"))
+
+
+def test_long_keys_are_broadcast_as_fingerprints(spark):
+    rows = spark.range(20_000).selectExpr("id", "repeat('x', 3600) AS note", "1 AS version")
+    plan = plan_of(apply_changes(staged(rows.limit(5)), staged(rows), ["id", "note"], ["version"]))
+    broadcasts = [line for line in plan.splitlines() if "BroadcastExchange" in line]
+    assert broadcasts and not [line for line in broadcasts if "string" in line]
+
+
+def test_keys_too_many_to_broadcast_still_select_exactly(lopsided, as_if_huge):
+    keys = KeySet(staged(lopsided.where("k IS NULL OR k BETWEEN 5 AND 9")), ["k"])
+    assert "bit_or" in plan_of(keys.members(lopsided))
+    assert tuples(keys.members(lopsided)) == tuples(lopsided.where("k IS NULL OR k BETWEEN 5 AND 9"))
+    assert tuples(keys.others(lopsided)) == tuples(lopsided.where("k NOT BETWEEN 5 AND 9"))
+
+
+def test_a_tiny_file_with_a_huge_group_is_cut(spark):
+    rows = spark.range(0, 2_000_000, 1, 1).selectExpr("0 AS k", "id DIV 1000 AS a", "id % 1000 AS b")
+    cut = Sequences.of(staged(rows), ["k"], ["a", "b"])
+    assert max(values(cut.blocks.groupBy("_block").count(), "count")) <= 250_000
+
+
+def test_no_oversized_group_is_skipped(spark):
+    with settings(spark, {ROWS_PER_TASK_SETTING: "2"}):
+        assert heavy_groups(spark.range(90_000).selectExpr("id DIV 3 AS k"), ["k"]).count() == 30_000
+
+
+def test_the_visits_of_a_placeholder_are_spread_over_tasks(spark, request):
+    rows = [record(name="Unknown Patient", hospital=str(i)) for i in range(1200)]
+    rows = frame(spark, [*rows, rows[0] | {"date_of_admission": "01/08/2022"}])
+    expected = tuples(traced_visits(rows))
+    request.getfixturevalue("as_if_huge")
+    traced = traced_visits(rows)
+    assert tuples(traced) == expected and largest_partition(traced) <= 600
+
+
+@pytest.mark.parametrize(
+    "name, most", [("admissions_report", 33), ("outcome_dashboard", 42), ("facility_dashboard", 22)]
+)
+def test_reports_and_dashboards_run_few_jobs(spark, small_dir, name, most):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", name)
+    try:
+        all_queries()[name](spark, small_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(name)) <= most
+
+
 def test_group_sums_are_those_of_a_window(lopsided, as_if_huge):
     plain = lopsided.withColumn("total", F.sum("v").over(Window.partitionBy("k")))
     assert tuples(with_group_sums(lopsided, ["k"], {"total": "v"})) == tuples(plain)

@@ -101,6 +101,12 @@ def test_staging_uses_the_folder_that_the_session_names(spark, tmp_path):
     assert paths and all(str(tmp_path) in path for path in paths)
 
 
+def test_results_are_kept_apart_from_what_may_expire(spark):
+    stored = Store.scratch(spark, "result").replace("t", spark.range(1))
+    assert "/wardlens/results/" in stored.inputFiles()[0]
+    assert "/wardlens/staging/" in staged(stored).inputFiles()[0]
+
+
 @pytest.mark.parametrize("master", ["yarn", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

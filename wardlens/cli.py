@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
@@ -12,13 +13,13 @@ from wardlens.catalog import all_queries
 from wardlens.models import scoring
 from wardlens.operators.cleaning import BASIC, DISPLAY, FULL, RECENT, SIGNED
 from wardlens.plans import corrections, csv_exports, quality, tables
-from wardlens.plans.dashboards import DASHBOARDS, write_dashboard
+from wardlens.plans.dashboards import DASHBOARDS, Selections, answer_choice, write_dashboard
 from wardlens.plans.reports import REPORTS, write_report
 from wardlens.schema import FILTERS_SCHEMA, SchemaError
 from wardlens.session import build_session
 from wardlens.sources import csv_folder
 from wardlens.sources.exports import read_admissions
-from wardlens.sources.feed import arrival_batches, read_feed, watch_feed
+from wardlens.sources.feed import apply_new_files, read_feed, watch_feed
 from wardlens.sources.store import Store
 from wardlens.streaming import csv_arrivals, monitors, records
 
@@ -46,6 +47,11 @@ _ARGUMENTS = {
     "filters": {"help": "the Parquet table of saved filters"},
     "folder": {"help": "a folder of delivered CSV exports"},
     "data_dir": {"help": "a dataset folder"},
+    "stored": {"help": "the store of an earlier clean or dashboard job"},
+    "values": {
+        "type": json.loads,
+        "help": '''the chosen values by column, as JSON: {"treatment": ["Surgery", null]}''',
+    },
     "since": {"type": date.fromisoformat, "help": "keep admissions from this day on (YYYY-MM-DD)"},
     "opened": {"type": int, "help": "the saved filter whose rows and outliers are written"},
     "batches": {"type": int, "help": "the number of batches in which the feed is applied"},
@@ -56,13 +62,13 @@ _ARGUMENTS = {
 def clean(store: Store, kind: str, export: str, since: date | None = None) -> None:
     """Store the clean table of an export."""
     rules = replace(CLEANINGS[kind], since=since) if since else CLEANINGS[kind]
-    tables.materialize(read_admissions(store.spark, export), store, rules)
+    tables.materialize(read_admissions(store.spark, export, infer_schema=True), store, rules)
 
 
 def report(store: Store, kind: str, export: str, since: date | None = None) -> None:
     """Write a report's tables and chart data."""
     chosen = REPORTS[kind].since(since) if since else REPORTS[kind]
-    write_report(read_admissions(store.spark, export), chosen, store)
+    write_report(read_admissions(store.spark, export, infer_schema=True), chosen, store)
 
 
 def dashboard(
@@ -70,7 +76,13 @@ def dashboard(
 ) -> None:
     """Write a dashboard's panels for every saved filter."""
     saved = store.spark.read.schema(FILTERS_SCHEMA).parquet(filters)
-    write_dashboard(read_admissions(store.spark, export), saved, DASHBOARDS[kind], store, opened)
+    raw = read_admissions(store.spark, export, infer_schema=True)
+    write_dashboard(raw, saved, DASHBOARDS[kind], store, opened)
+
+
+def choose(store: Store, kind: str, stored: str, values: Selections | None = None) -> None:
+    """Write a dashboard's panels and rows for one choice, from a stored clean table."""
+    answer_choice(Store(store.spark, stored), DASHBOARDS[kind], values or {}, store)
 
 
 def quarantine(store: Store, export: str) -> None:
@@ -91,22 +103,24 @@ def validate_csv(store: Store, folder: str) -> None:
 
 def load_csv(store: Store, folder: str) -> None:
     """Load the CSV files that have not been loaded before."""
-    while csv_exports.load_new_files(folder, store):
-        pass
+    csv_exports.load_all_new_files(folder, store)
+
+
+def describe_csv(store: Store, folder: str) -> None:
+    """Write the statistics of every numeric column in a folder of CSV files."""
+    store.replace("statistics", csv_exports.folder_statistics(store.spark, folder))
 
 
 def upsert(store: Store, export: str, feed: str, batches: int = corrections.FEED_BATCHES) -> None:
-    """Apply the feed to the stored admissions, which start from the export."""
+    """Apply new feed files to the stored admissions, which start from the export."""
     corrections.start_admissions(read_admissions(store.spark, export), store)
-    for name, messages in arrival_batches(read_feed(store.spark, feed), batches):
-        corrections.upsert_messages(messages, store, name)
+    apply_new_files(feed, store, corrections.upsert_messages, batches)
 
 
 def monthly(store: Store, export: str, feed: str, batches: int = corrections.FEED_BATCHES) -> None:
-    """Apply the feed to the stored monthly outcomes, which start from the export."""
+    """Apply new feed files to the stored monthly outcomes, which start from the export."""
     corrections.start_monthly_outcomes(read_admissions(store.spark, export), store)
-    for name, messages in arrival_batches(read_feed(store.spark, feed), batches):
-        corrections.refresh_months(messages, store, name)
+    apply_new_files(feed, store, corrections.refresh_months, batches)
 
 
 def history(store: Store, feed: str) -> None:
@@ -158,8 +172,9 @@ def build_parser() -> argparse.ArgumentParser:
     jobs: dict[Callable[..., None], Sequence[str]] = {
         clean: list(CLEANINGS),
         report: list(REPORTS),
-        dashboard: list(DASHBOARDS),
-        **dict.fromkeys((quarantine, merge, validate_csv, load_csv, upsert, monthly, history), ()),
+        **dict.fromkeys((dashboard, choose), list(DASHBOARDS)),
+        **dict.fromkeys((quarantine, merge, validate_csv, load_csv, describe_csv), ()),
+        **dict.fromkeys((upsert, monthly, history), ()),
         watch: list(FEED_STREAMS),
         **dict.fromkeys((watch_alerts, watch_filters, watch_csv), ()),
         **dict.fromkeys((train, score), list(MODELS)),

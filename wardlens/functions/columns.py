@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FINGERPRINT = ("fingerprint_a", "fingerprint_b")
@@ -18,6 +18,14 @@ def column(value: Column | str) -> Column:
     return F.expr(quoted(value)) if isinstance(value, str) else value
 
 
+def spare_name(rows: DataFrame, stem: str) -> str:
+    """A name for a working column that none of the table's columns has."""
+    taken = {name.lower() for name in rows.columns}
+    while stem.lower() in taken:
+        stem += "_"
+    return stem
+
+
 def row_hash(names: Iterable[str], seed: int = 0) -> Column:
     """A 64-bit hash of the columns. Unlike plain ``xxhash64`` it tells (null, x) from (x, null)."""
     parts = "".join(f", {quoted(name)} IS NULL, {quoted(name)}" for name in names)

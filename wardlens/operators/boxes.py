@@ -26,9 +26,20 @@ def box_stats(
     sees one row for each. For amounts use ``approx_box_stats`` or ``amount_fences``.
     """
     counts = _values(rows, keys, name).groupBy(*keys, "value").agg(F.count("*").alias("weight"))
-    quartiles = F.percentile("value", list(QUARTILES), F.col("weight"))
-    counts = counts.withColumn("quartiles", quartiles.over(Window.partitionBy(*keys)))
-    return _boxes(_with_fences(counts, reach), keys)
+    return counted_boxes(counts, keys, reach)
+
+
+def counted_boxes(counts: DataFrame, keys: Sequence[str], reach: float = WHISKER_REACH) -> DataFrame:
+    """The same figures from one row per group and distinct ``value``, with its ``weight``."""
+    return _boxes(_fenced(counts, keys, reach), keys)
+
+
+def outlier_points(
+    counts: DataFrame, keys: Sequence[str], reach: float = WHISKER_REACH
+) -> DataFrame:
+    """Each counted ``value`` beyond its group's fences, on which ``side``, and its count ``n``."""
+    beyond = _fenced(counts, keys, reach).where(~_within_fences(F.col("value")))
+    return beyond.selectExpr(*keys, "value", "if(value < fence_lo, 'low', 'high') side", "weight n")
 
 
 def approx_box_stats(
@@ -89,6 +100,12 @@ def _within_fences(value: Column) -> Column:
     return value.between(F.col("fence_lo"), F.col("fence_hi"))
 
 
+def _fenced(counts: DataFrame, keys: Sequence[str], reach: float) -> DataFrame:
+    quartiles = F.percentile("value", list(QUARTILES), F.col("weight"))
+    counts = counts.withColumn("quartiles", quartiles.over(Window.partitionBy(*keys)))
+    return _with_fences(counts, reach)
+
+
 def _with_fences(rows: DataFrame, reach: float) -> DataFrame:
     named = rows.selectExpr("*", "quartiles[0] q1", "quartiles[1] median", "quartiles[2] q3")
     return named.drop("quartiles").select("*", *_fences(reach))

@@ -5,11 +5,14 @@ file. Blank lines are skipped and a file's first other line is its header. Heade
 lines, so a large file is spread over many tasks.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
+from pyspark.sql.types import DataType, NumericType
 
 from wardlens.functions import csv_fields
+from wardlens.functions.columns import column
 from wardlens.operators.joins import join_on, look_up
 from wardlens.schema import RECORD_COLUMNS, RECORD_SCHEMA, REQUIRED_COLUMNS
 from wardlens.scratch import staged
@@ -32,22 +35,33 @@ def header_lines(lines: DataFrame) -> DataFrame:
     return filled_lines(lines).groupBy(*file).agg(first).select(*file, "first.*")
 
 
+def inferred_types(rows: DataFrame, names: Sequence[str]) -> dict[str, DataType]:
+    """For each named text column, the narrowest type that fits all its values; text without any."""
+    if not names:
+        return {}
+    rungs = (F.max(F.when(column(n).isNotNull(), csv_fields.narrowest_type(column(n)))) for n in names)
+    found = (csv_fields.TYPE_LADDER[-1 if rung is None else rung] for rung in rows.agg(*rungs).first())
+    return dict(zip(names, map(DataType.fromDDL, found)))
+
+
 class CsvFiles:
-    """A set of files, with what their headers say in ``layouts``."""
+    """A set of files, with what their headers say in ``layouts``.
 
-    def __init__(self, lines: DataFrame):
-        self.lines, self.file = lines, file_columns(lines)
-        required, known = (", ".join(map(repr, n)) for n in (REQUIRED_COLUMNS, RECORD_COLUMNS))
+    If the ``headers`` are given apart, ``lines`` holds only the other lines and needs no numbers.
+    """
+
+    def __init__(self, lines: DataFrame, headers: DataFrame | None = None):
+        self._lines, self._is_numbered = lines, headers is None
+        headers = header_lines(lines) if headers is None else headers
+        self.file = file_columns(headers.drop("n_records"))
+        required = ", ".join(map(repr, REQUIRED_COLUMNS))
         self.layouts = staged(
-            header_lines(lines)
-            .withColumn("headers", csv_fields.split_fields(F.col("line_text")))
+            headers.withColumn("headers", csv_fields.split_fields(F.col("line_text")))
+            .withColumnsRenamed({"line_no": "header_no", "line_text": "header_text"})
             .withColumn("names", F.transform("headers", _column_name))
+            .select("*", _positions(RECORD_COLUMNS))
             .selectExpr(
-                *self.file,
-                "line_no AS header_no",
-                "line_text AS header_text",
-                "headers",
-                f"transform(array({known}), n -> int(array_position(names, n)) - 1) AS positions",
+                "*",
                 f"array_join(array_except(array({required}), names), ',') AS missing_columns",
                 "size(array_distinct(names)) < size(names) AS header_clash",
             )
@@ -56,7 +70,23 @@ class CsvFiles:
 
     def records(self) -> DataFrame:
         """One typed raw record per line. Absent, empty and unreadable fields are null."""
-        return self._aligned().select(*self.file, *_typed_fields())
+        return self._aligned(self.layouts).select(*self.file, *_typed_fields())
+
+    def records_with_extras(self) -> tuple[DataFrame, dict[str, str]]:
+        """The records with a column for each unknown header, and the names of those columns.
+
+        As a header may be any text, the columns are ``extra_0`` and so on, and the mapping gives
+        each one's name. One is numeric if all its values, in all files, are numbers.
+        """
+        found = self.layouts.select(F.explode("names")).distinct().collect()
+        names = sorted({name for (name,) in found} - set(RECORD_COLUMNS))
+        extras = {f"extra_{i}": name for i, name in enumerate(names)}
+        layouts = self.layouts.drop("positions").select("*", _positions([*RECORD_COLUMNS, *names]))
+        texts = (F.get("aligned", i).alias(name) for i, name in enumerate(extras, len(RECORD_COLUMNS)))
+        rows = self._aligned(layouts).select(*_typed_fields(), *texts)
+        for name, kind in inferred_types(rows, list(extras)).items():
+            rows = rows.withColumn(name, csv_fields.read_field(F.col(name), kind))
+        return rows, extras
 
     def checked_records(self) -> DataFrame:
         """The records with their lines, whether the file is ``accepted``, and any ``fault``.
@@ -72,7 +102,7 @@ class CsvFiles:
             if isinstance(field.dataType, NumericType)
         )
         fault = F.when(malformed, "malformed").when(F.expr(bad_number), "bad_number")
-        typed = self._aligned().select("*", *_typed_fields())
+        typed = self._aligned(self.layouts).select("*", *_typed_fields())
         return typed.select(
             *self.file, "line_no", "line_text", "accepted", fault.alias("fault"), *RECORD_COLUMNS
         )
@@ -80,7 +110,7 @@ class CsvFiles:
     def column_types(self) -> DataFrame:
         """Per file and header position: the header's forms, and the type that fits all values."""
         values = (
-            self._fields()
+            self._fields(self.layouts)
             .selectExpr(*self.file, "posexplode(slice(fields, 1, size(headers))) AS (i, field)")
             .where("field <> ''")
             .select(*self.file, "i", csv_fields.narrowest_type(F.col("field")).alias("rung"))
@@ -100,19 +130,25 @@ class CsvFiles:
             F.coalesce(type_name, F.lit("string")).alias("inferred_type"),
         )
 
-    def _fields(self) -> DataFrame:
+    def _fields(self, layouts: DataFrame) -> DataFrame:
         """The lines after the header, each with its ``fields`` in the file's own order."""
-        body = look_up(filled_lines(self.lines), self.layouts, self.file)
-        fields = csv_fields.split_fields(F.col("line_text"))
-        return body.where("line_no > header_no").withColumn("fields", fields)
+        body = look_up(filled_lines(self._lines), layouts, file_columns(self._lines))
+        body = body.where("line_no > header_no") if self._is_numbered else body
+        return body.withColumn("fields", csv_fields.split_fields(F.col("line_text")))
 
-    def _aligned(self) -> DataFrame:
-        """The same lines with the non-empty fields also ``aligned`` to the record's columns.
+    def _aligned(self, layouts: DataFrame) -> DataFrame:
+        """The same lines with the non-empty fields also ``aligned`` to the layouts' positions.
 
         The one-row generator keeps later filters from splitting the line again.
         """
         aligned = "transform(positions, position -> nullif(get(fields, position), ''))"
-        return self._fields().selectExpr("*", f"explode(array({aligned})) AS aligned")
+        return self._fields(layouts).selectExpr("*", f"explode(array({aligned})) AS aligned")
+
+
+def _positions(names: Sequence[str]) -> Column:
+    """Where each of the names first stands among a file's own, from 0; otherwise -1."""
+    places = F.transform(F.lit(list(names)), lambda name: F.array_position("names", name) - 1)
+    return places.cast("array<int>").alias("positions")
 
 
 def _column_name(header: Column) -> Column:

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.columns import stack
 from wardlens.functions.numbers import finite, hundredths
 from wardlens.operators.grouping import with_blank_row
-from wardlens.operators.joins import look_up, measured
+from wardlens.operators.joins import look_up
 from wardlens.operators.sequences import Sequences
 from wardlens.schema import numeric_columns
 from wardlens.scratch import staged
@@ -29,11 +29,13 @@ class Frequencies:
     """How often each ``value`` occurs (``weight``), per group and ``column_name``.
 
     Counting first leaves one row per distinct value, however many admissions share it, and lets
-    every statistic below work from the same single scan.
+    every statistic below work from the same single scan. If ``table`` is part of a staged one,
+    that is ``sized_by``.
     """
 
     table: DataFrame
     keys: tuple[str, ...]
+    sized_by: DataFrame | None = None
 
     @classmethod
     def of(cls, rows: DataFrame, names: Sequence[str], keys: Sequence[str] = ()) -> "Frequencies":
@@ -45,17 +47,11 @@ class Frequencies:
 
     def only(self, names: Sequence[str]) -> "Frequencies":
         """The counts of some of the columns."""
-        return Frequencies(self.table.where(F.col("column_name").isin(*names)), self.keys)
+        return replace(self, table=self.table.where(F.col("column_name").isin(*names)))
 
     def describe(self) -> DataFrame:
         """``n``, ``mean``, sample ``std``, ``min``, interpolated quartiles and ``max``."""
-        weight = F.expr("if(value IS NULL, 0, weight)")
-        ranked = (
-            Sequences.of(self.table, self.keys, ["value"])
-            .with_totals(size=weight, total=weight * hundredths("value"))
-            .with_running_total("up_to", weight)
-            .rows.withColumn("centre", F.expr("try_divide(total, 100 * size)"))
-        )
+        ranked = self._ranked().withColumn("centre", F.expr("try_divide(total, 100 * size)"))
         squares = "sum(weight * (value - centre) * (value - centre))"
         return ranked.groupBy(*self.keys).agg(
             F.max("size").alias("n"),
@@ -66,6 +62,26 @@ class Frequencies:
             F.max("value").alias("max"),
         )
 
+    def cut_points(self, parts: int) -> DataFrame:
+        """The observed values ``cuts`` that end each but the last of so many equal parts."""
+        cuts = F.array(*(_observed_at(k, parts) for k in range(1, parts)))
+        return self._ranked().groupBy(*self.keys).agg(F.array_compact(cuts).alias("cuts"))
+
+    def observed_medians(self) -> DataFrame:
+        """``n`` and ``median``, which of two middle values is the lower."""
+        figures = F.max("size").alias("n"), _observed_at(1, 2).alias("median")
+        return self._ranked().groupBy(*self.keys).agg(*figures)
+
+    def _ranked(self) -> DataFrame:
+        """Each value with the count ``up_to`` it, and its group's ``size`` and ``total``."""
+        weight = F.expr("if(value IS NULL, 0, weight)")
+        return (
+            Sequences.of(self.table, self.keys, ["value"], self.sized_by)
+            .with_totals(size=weight, total=weight * hundredths("value"))
+            .with_running_total("up_to", weight)
+            .rows
+        )
+
     def histogram(self, bins: int = BINS, summary: DataFrame | None = None) -> DataFrame:
         """Counts ``n`` in equal bins ``[lo, hi)`` from minimum to maximum; the last is closed.
 
@@ -74,7 +90,7 @@ class Frequencies:
         """
         if summary is None:
             extremes = F.min("value").alias("min"), F.max("value").alias("max")
-            summary = measured(self.table.groupBy(*self.keys).agg(*extremes))
+            summary = staged(self.table.groupBy(*self.keys).agg(*extremes))
         margin = F.expr("if(min = max, 50, 0)")
         start, end = hundredths("min") - margin, hundredths("max") + margin
         extent = [*self.keys, start.alias("start"), (end - start).alias("span")]
@@ -183,6 +199,10 @@ def _each_of(count: int) -> Column:
     return F.expr(f"explode(sequence(0, {count - 1}))")
 
 
+def _observed_at(part: int, parts: int) -> Column:
+    return F.expr(f"min(if(up_to * {parts} >= size * {part}, value, NULL))")
+
+
 def _quantile(share: float) -> Column:
     """Interpolate at position ``share * (n - 1)`` of the sorted values, counted from 0."""
     position = (F.col("size") - 1) * share

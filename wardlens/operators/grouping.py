@@ -86,10 +86,17 @@ def value_counts(rows: DataFrame, name: str) -> DataFrame:
     return shares(rows, name).drop("pct")
 
 
-def rank_shares(counts: DataFrame, name: str, within: Sequence[str] = ()) -> DataFrame:
-    """Add to counts their ``position``, by ``n`` descending and then value, and their ``pct``."""
-    counts = staged(counts.withColumn("_rarity", -F.col("n")))
-    ranked = Sequences.of(counts, within, ["_rarity", name]).with_totals(all_rows=F.col("n"))
+def rank_shares(
+    counts: DataFrame, name: str, within: Sequence[str] = (), sized_by: DataFrame | None = None
+) -> DataFrame:
+    """Add to counts their ``position``, by ``n`` descending and then value, and their ``pct``.
+
+    The counts are staged, unless ``sized_by`` is a staged table that they are drawn from.
+    """
+    counts = counts.withColumn("_rarity", -F.col("n"))
+    counts = staged(counts) if sized_by is None else counts
+    ranked = Sequences.of(counts, within, ["_rarity", name], sized_by)
+    ranked = ranked.with_totals(all_rows=F.col("n"))
     figures = {
         "position": F.col("position").cast("int"),
         "pct": F.round(F.col("n") * 100 / F.col("all_rows"), 1),

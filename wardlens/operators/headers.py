@@ -1,6 +1,7 @@
 """Renaming all of a table's columns by one rule."""
 
 from collections import Counter
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -32,12 +33,17 @@ def rename_headers(rows: DataFrame, style: str) -> DataFrame:
 
     Raises ``SchemaError`` if names become equal, ignoring case as Spark does.
     """
+    names = renamed(rows.columns, style)
+    return rows if names == rows.columns else rows.toDF(*names)
+
+
+def renamed(headers: Sequence[str], style: str) -> list[str]:
+    """The names that ``rename_headers`` gives these headers."""
     if style not in _STYLES:
         raise ValueError(f"style must be one of {', '.join(_STYLES)}, not {style!r}")
-    headers = rows.columns
     names = [_STYLES[style](header) for header in headers]
     uses = Counter(name.lower() for name in names)
     clashing = [header for header, name in zip(headers, names) if uses[name.lower()] > 1]
     if clashing:
         raise SchemaError(f"headers become equal when renamed: {', '.join(clashing)}")
-    return rows if names == headers else rows.toDF(*names)
+    return names

@@ -5,39 +5,86 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import quoted, row_hash
+from wardlens.functions.columns import fingerprint, quoted, row_hash, spare_name
 from wardlens.operators.skew import heavy_groups
-from wardlens.scratch import staged, stored_bytes
+from wardlens.scratch import staged
+from wardlens.sizes import decoded_size
 
 BROADCAST_BYTES_SETTING = "spark.wardlens.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 8 * 1024 * 1024
+DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
+
+# A stream cannot be counted ahead, so every key of it is spread over this many tasks.
+STREAM_SALTS = 16
+
+# The most rows of a Bloom filter, at 64 bits each. That is 32 MB to broadcast, whatever the keys.
+FILTER_WORDS = 2**20
 
 
 def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a staged or stored table is small enough to send to every executor."""
-    limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
-    return stored_bytes(table) <= int(limit)
+    """Whether a staged or stored table, decoded, is small enough to send to every executor."""
+    limit = int(table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    size = decoded_size(table) if limit >= 0 else None
+    return size is not None and size.bytes <= limit
+
 
+def hinted(table: DataFrame) -> DataFrame:
+    """A staged or stored table, marked for a broadcast if it fits one and for a shuffle if not.
 
-def measured(summary: DataFrame) -> DataFrame:
-    """An aggregate of stored tables, fit for ``look_up``: staged, unless they are small already."""
-    return summary if fits_broadcast(summary) else staged(summary)
+    Left to itself, Spark would decide by the compressed size.
+    """
+    return table.hint("broadcast" if fits_broadcast(table) else "merge")
 
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join on columns of the same names, null matching null, and keep the left copy of each."""
-    aliases = {name: f"_right_{i}" for i, name in enumerate(keys)}
+    aliases = {name: spare_name(left, f"_right_{i}") for i, name in enumerate(keys)}
     condition = " AND ".join(f"{quoted(name)} <=> {alias}" for name, alias in aliases.items())
     renamed = right.toDF(*(aliases.get(name, name) for name in right.columns))
     return left.join(renamed, F.expr(condition), how).drop(*aliases.values())
 
 
-def by_keys_of(rows: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """Semi- or anti-join a table to a stored batch, without a shuffle while the batch is small."""
-    wanted = batch.select(*keys)
-    return join_on(rows, F.broadcast(wanted) if fits_broadcast(batch) else wanted, keys, how)
+class KeySet:
+    """The keys of a stored batch, as fingerprints: 16 bytes each, however long the keys are."""
+
+    def __init__(self, batch: DataFrame, keys: Sequence[str]):
+        self._keys, self._prints = keys, batch.select(*fingerprint(keys))
+
+    def members(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the keys.
+
+        If the keys are too many to broadcast, a Bloom filter keeps most other rows from the shuffle.
+        """
+        narrowed = rows if fits_broadcast(self._prints) else self._likely_members(rows)
+        return self._joined(narrowed, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that have none of the keys."""
+        return self._joined(rows, "left_anti")
+
+    def fits_broadcast(self) -> bool:
+        """Whether both tests work without shuffling the rows."""
+        return fits_broadcast(self._prints)
+
+    def _joined(self, rows: DataFrame, how: str) -> DataFrame:
+        names = [spare_name(rows, name) for name in ("_key_a", "_key_b")]
+        equal = [own == F.col(name) for own, name in zip(fingerprint(self._keys), names)]
+        return rows.join(hinted(self._prints).toDF(*names), equal, how)
+
+    def _likely_members(self, rows: DataFrame) -> DataFrame:
+        def cell(first: Column, second: Column) -> tuple[Column, Column]:
+            one = F.lit(1).cast("long")
+            places = (F.shiftright(second, 6 * i).bitwiseAND(63).cast("int") for i in range(3))
+            a, b, c = (F.call_function("shiftleft", one, place) for place in places)
+            return F.pmod(first, F.lit(FILTER_WORDS)), a.bitwiseOR(b).bitwiseOR(c)
+
+        word, bits = cell(*map(F.col, self._prints.columns))
+        names = [spare_name(rows, name) for name in ("_word", "_bits")]
+        words = self._prints.groupBy(word).agg(F.bit_or(bits)).toDF(*names)
+        word, bits = cell(*fingerprint(self._keys))
+        passes = [word == F.col(names[0]), bits.bitwiseAND(F.col(names[1])) == bits]
+        return rows.join(F.broadcast(words), passes, "left_semi")
 
 
 def look_up(
@@ -46,24 +93,26 @@ def look_up(
     """Join many rows to a staged or stored table of figures per key.
 
     The table is broadcast if its measured size allows. Otherwise the rows of heavy keys are
-    salted over several tasks, each of which gets a copy of that key's figures. A stream cannot be
-    counted ahead, so it gets a plain shuffle join, one micro-batch at a time.
+    salted over several tasks, each of which gets a copy of that key's figures.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
-    if rows.isStreaming:
-        return join_on(rows, table, keys, how)
-    heavy = F.broadcast(staged(heavy_groups(rows, keys)))
-    tasks = F.coalesce("tasks", F.lit(1))
+    heavy = None if rows.isStreaming else heavy_groups(rows, keys)
+    if heavy is None and not rows.isStreaming:
+        return join_on(rows, table.hint("merge"), keys, how)
+    group, tasks, salt = (spare_name(rows, name) for name in ("_group", "_tasks", "_salt"))
 
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        sized = side.withColumn("group_hash", row_hash(keys)).join(heavy, "group_hash", "left")
-        return sized.withColumn("_salt", salt).drop("group_hash", "tasks")
+    def with_tasks(side: DataFrame) -> DataFrame:
+        if heavy is None:
+            return side.withColumn(tasks, F.lit(STREAM_SALTS))
+        sized = side.join(hinted(heavy).toDF(group, tasks), row_hash(keys) == F.col(group), "left")
+        return sized.withColumn(tasks, F.coalesce(tasks, F.lit(1))).drop(group)
 
     # The partition number splits even identical rows, and is the same when a task is retried.
-    spread = salted(rows, F.spark_partition_id() % tasks)
-    copied = salted(table, F.explode(F.sequence(F.lit(0), tasks - 1)))
-    return join_on(spread, copied, [*keys, "_salt"], how).drop("_salt")
+    spread = with_tasks(rows.withColumn(salt, F.spark_partition_id()))
+    spread = spread.withColumn(salt, F.col(salt) % F.col(tasks)).drop(tasks)
+    copied = with_tasks(table).withColumn(salt, F.expr(f"explode(sequence(0, {tasks} - 1))"))
+    return join_on(spread, copied.drop(tasks).hint("merge"), [*keys, salt], how).drop(salt)
 
 
 def with_group_sums(cells: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
@@ -73,4 +122,4 @@ def with_group_sums(cells: DataFrame, keys: Sequence[str], sums: Mapping[str, st
     """
     cells = staged(cells)
     totals = cells.groupBy(*keys).agg(*(F.sum(source).alias(out) for out, source in sums.items()))
-    return look_up(cells, measured(totals), keys)
+    return look_up(cells, staged(totals), keys)

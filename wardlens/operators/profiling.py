@@ -26,13 +26,18 @@ def summary_stats(
     return rows.agg(F.count("*").alias("count"), *figures)
 
 
+def is_missing(rows: DataFrame) -> dict[str, str]:
+    """For each column, the SQL test of whether its value is missing. NaN counts as missing."""
+    return {
+        name: f"{quoted(name)} IS NULL" + f" OR isnan({quoted(name)})" * (kind in ("float", "double"))
+        for name, kind in rows.dtypes
+    }
+
+
 def null_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """``n_missing`` for every ``column_name`` but the keys. NaN counts as missing."""
-    counts = {}
-    for name, data_type in rows.dtypes:
-        if name not in keys:
-            or_nan = f" OR isnan({quoted(name)})" if data_type in ("float", "double") else ""
-            counts[name] = F.expr(f"count_if({quoted(name)} IS NULL{or_nan})")
+    """``n_missing`` for every ``column_name`` but the keys."""
+    tests = is_missing(rows.drop(*keys))
+    counts = {name: F.expr(f"count_if({test})") for name, test in tests.items()}
     return _per_column(rows, keys, counts, "n_missing")
 
 

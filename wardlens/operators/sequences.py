@@ -7,15 +7,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import fingerprint, quoted, row_hash
-from wardlens.operators.skew import heavy_groups, rows_per_task
-from wardlens.scratch import staged, stored_bytes
+from wardlens.operators.joins import hinted
+from wardlens.operators.skew import fits_one_task, heavy_groups
+from wardlens.scratch import staged
 
 # Blocks reach their tasks by hash, so several small ones spread more evenly than one large one.
 BLOCKS_PER_TASK = 4
-MAX_BLOCKS = 20_000
-
-# About what a distinct value takes in Parquet. A table too small to fill a task is not counted.
-BYTES_PER_ROW = 4
 
 _GROUP = ("_group_a", "_group_b")
 
@@ -26,8 +23,8 @@ class Sequences:
 
     A Spark window sorts each group in a single task. Here an oversized group is first cut into
     consecutive blocks by a range shuffle. Windows run within blocks, and what a block needs from
-    the others comes from one summary row per block. Those rows are bounded by ``MAX_BLOCKS`` plus
-    ``MAX_HEAVY_GROUPS`` and are broadcast. Without oversized groups the plan is a plain window.
+    the others comes from one summary row per block. Without oversized groups the plan is a plain
+    window.
     """
 
     blocks: DataFrame
@@ -49,16 +46,16 @@ class Sequences:
         table that is cheap to scan and has at least as many rows in each group.
         """
         sized_by = rows if sized_by is None else sized_by
-        is_small = stored_bytes(sized_by) <= rows_per_task(rows.sparkSession) * BYTES_PER_ROW
-        heavy = [] if is_small else heavy_groups(sized_by, keys).collect()
+        heavy = None if fits_one_task(sized_by) else heavy_groups(sized_by, keys)
         whole = rows.withColumn("_block", F.lit(None).cast("int"))
-        if not heavy:
+        if heavy is None:
             return cls(whole, keys, order, is_cut=False)
-        is_heavy = row_hash(keys).isin([group.group_hash for group in heavy])
-        n_blocks = min(BLOCKS_PER_TASK * sum(group.tasks for group in heavy), MAX_BLOCKS)
-        ranges = rows.where(is_heavy).repartitionByRange(n_blocks, *map(quoted, (*keys, *order)))
+        (n_blocks,) = heavy.agg(BLOCKS_PER_TASK * F.sum("tasks")).first()
+        listed = hinted(heavy), row_hash(keys) == heavy["group_hash"]
+        oversized = rows.join(*listed, "left_semi")
+        ranges = oversized.repartitionByRange(n_blocks, *map(quoted, (*keys, *order)))
         cut = staged(ranges.withColumn("_block", F.spark_partition_id()))
-        return cls(whole.where(~is_heavy).unionByName(cut), keys, order, is_cut=True)
+        return cls(whole.join(*listed, "left_anti").unionByName(cut), keys, order, is_cut=True)
 
     @property
     def rows(self) -> DataFrame:
@@ -130,5 +127,5 @@ class Sequences:
             .groupBy(*block)
             .agg(*(figure.alias(name) for name, figure in carried.items()))
         )
-        joined = marked.join(F.broadcast(summaries), block, "left")
+        joined = marked.join(hinted(staged(summaries)), block, "left")
         return replace(self, blocks=joined.withColumns(columns).drop(*_GROUP, *carried))

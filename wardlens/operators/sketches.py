@@ -21,17 +21,20 @@ def approx_distinct(rows: DataFrame, names: Sequence[str], by: str, out: str) ->
     """``n_rows`` and the estimated number of distinct ``names`` per value of ``by``, and overall.
 
     The overall row has ``by`` null and merges the groups' sketches, so it needs no further scan.
+    Without any rows it has counts of 0.
     """
-    groups = rows.groupBy(by).agg(
-        F.count("*").alias("n_rows"), F.hll_sketch_agg(row_hash(names), REGISTER_BITS).alias("seen")
-    )
+    seen = F.hll_sketch_agg(F.when(F.col("_weight") > 0, row_hash(names)), REGISTER_BITS)
+    figures = F.sum("_weight").alias("n_rows"), seen.alias("seen")
+    groups = with_blank_row(rows, "_weight").groupBy(by).agg(*figures)
     merged = groups.rollup(by).agg(
-        F.sum("n_rows").alias("n_rows"), F.hll_union_agg("seen").alias("seen")
+        F.sum("n_rows").alias("n_rows"),
+        F.hll_union_agg("seen").alias("seen"),
+        F.grouping(by).alias("overall"),
     )
     # A sketch that was never merged estimates from the order of its updates. After a union with
     # itself it uses only its registers, which neither order nor repeats can change.
     estimate = F.hll_sketch_estimate(F.hll_union("seen", "seen"))
-    return merged.select(by, "n_rows", estimate.alias(out))
+    return merged.where("n_rows > 0 OR overall = 1").select(by, "n_rows", estimate.alias(out))
 
 
 def frequent_values(rows: DataFrame, names: Sequence[str], share: float = 0.001) -> DataFrame:

@@ -6,26 +6,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import row_hash
+from wardlens.scratch import staged
+from wardlens.sizes import decoded_size
 
 ROWS_PER_TASK_SETTING = "spark.wardlens.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 250_000
 
-# A group that is not among this many largest holds under 0.01% of the rows, and an ordinary
-# shuffle handles it. The bound is what makes the list safe to collect or broadcast.
-MAX_HEAVY_GROUPS = 10_000
-
 
 def rows_per_task(spark: SparkSession) -> int:
     """The most rows of one group that a single task should get."""
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
-def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``group_hash`` of each oversized group, and the number of ``tasks`` it deserves."""
-    return (
+def fits_one_task(table: DataFrame) -> bool:
+    """Whether a staged or stored table has so few rows that none of its groups is oversized."""
+    size = decoded_size(table)
+    return size is not None and size.rows <= rows_per_task(table.sparkSession)
+
+
+def heavy_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame | None:
+    """A staged table of every oversized group's ``group_hash`` and the ``tasks`` it deserves.
+
+    It is None if there is no such group.
+    """
+    heavy = staged(
         rows.groupBy(row_hash(keys).alias("group_hash"))
         .agg(F.expr(f"ceil(count(*) / {rows_per_task(rows.sparkSession)}) AS tasks"))
         .where("tasks > 1")
-        .orderBy(F.desc("tasks"), "group_hash")
-        .limit(MAX_HEAVY_GROUPS)
     )
+    return None if decoded_size(heavy) == (0, 0) else heavy

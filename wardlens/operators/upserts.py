@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.dedup import latest_per_key
-from wardlens.operators.joins import by_keys_of, fits_broadcast
+from wardlens.operators.joins import KeySet
 
 
 def apply_changes(
@@ -14,13 +14,13 @@ def apply_changes(
 ) -> DataFrame:
     """The current row of every key, from a base with one row per key and stored changes to it.
 
-    While the changes fit a broadcast, the untouched rows of the base are not shuffled.
+    While the changed keys fit a broadcast, the untouched rows of the base are not shuffled.
     """
-    if not fits_broadcast(changes):
+    changed = KeySet(changes, keys)
+    if not changed.fits_broadcast():
         return latest_per_key(base.unionByName(changes), keys, version)
-    touched = by_keys_of(base, changes, keys, "left_semi").unionByName(changes)
-    untouched = by_keys_of(base, changes, keys, "left_anti")
-    return untouched.union(latest_per_key(touched, keys, version))
+    touched = changed.members(base).unionByName(changes)
+    return changed.others(base).union(latest_per_key(touched, keys, version))
 
 
 def effect_of_changes(
@@ -32,7 +32,7 @@ def effect_of_changes(
     """
     values = [name for name in changes.columns if name not in (*keys, *version)]
     versioned = F.struct(*version, *values)
-    rivals = by_keys_of(earlier, changes, keys, "left_semi").withColumn("_earlier", F.lit(True))
+    rivals = KeySet(changes, keys).members(earlier).withColumn("_earlier", F.lit(True))
     changed = (
         rivals.unionByName(changes, allowMissingColumns=True)
         .groupBy(*keys)

@@ -1,9 +1,6 @@
-"""The numbers behind the bar, pie, line and box charts. Rows without a label are left out."""
+"""The numbers behind the bar, pie and line charts. Rows without a label are left out."""
 
-from collections.abc import Callable, Sequence
-from functools import cache, partial
-from threading import Lock
-from typing import TypeVar
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,54 +8,11 @@ from pyspark.sql import functions as F
 from wardlens.functions.dates import midnight
 from wardlens.functions.measures import DIED, READMITTED, SUCCEEDED, SURVIVED, Outcome
 from wardlens.operators import trends
-from wardlens.operators.boxes import box_stats
 from wardlens.operators.cleaning import BASIC, SIGNED, clean
-from wardlens.operators.distributions import Frequencies
-from wardlens.operators.grouping import (
-    group_count_if,
-    group_mean,
-    group_rate,
-    having_values,
-    shares,
-    value_counts,
-)
-from wardlens.operators.profiling import null_counts
-from wardlens.plans.outcomes import scorecard
-from wardlens.schema import ADMITTED, BILL, CONDITION, INSURER, MEASURES, STAY, numeric_columns
-from wardlens.scratch import staged
+from wardlens.operators.grouping import group_count_if, group_mean, group_rate, shares, value_counts
+from wardlens.schema import ADMITTED, BILL, CONDITION, INSURER, STAY
 from wardlens.sources import dataset
 
-Value = TypeVar("Value")
-
-
-def chart_builders(
-    rows: DataFrame, names: Sequence[str], by: Sequence[str] = ()
-) -> dict[str, Callable[[], DataFrame]]:
-    """For each named chart, a function that gives its table for these clean rows.
-
-    With ``by``, each group gets charts of its own, with its own bins, bandwidths and quartiles.
-    The functions may run in parallel; the three distribution charts share one count of the values.
-    """
-    numeric = [name for name in numeric_columns(rows) if name not in by]
-    counts = _once(lambda: Frequencies.of(rows, numeric, by))
-    statistics = _once(lambda: staged(counts().describe()))
-    condition = [*by, CONDITION]
-    mean = partial(group_mean, rows, drop_null_keys=True)
-    catalog = {
-        "missing": lambda: null_counts(rows, by),
-        "statistics": statistics,
-        "histograms": lambda: counts().only(MEASURES).histogram(summary=_plotted(statistics())),
-        "densities": lambda: counts().only(MEASURES).density(summary=_plotted(statistics())),
-        "condition_outcomes": lambda: scorecard(having_values(rows, CONDITION), condition),
-        "condition_shares": lambda: shares(rows, CONDITION, by),
-        "stay_by_gender": lambda: mean([*by, "gender"], STAY, "avg_stay"),
-        "billing_by_insurer": lambda: mean([*by, INSURER], BILL, "avg_billing"),
-        "stay_boxes": lambda: box_stats(rows, condition),
-        "stay_trend": lambda: stay_line(rows, condition),
-        "stay_steps": lambda: stay_steps(rows, condition),
-    }
-    return {name: catalog[name] for name in names}
-
 
 def stay_line(rows: DataFrame, keys: Sequence[str] = (CONDITION,)) -> DataFrame:
     """Mean stay per group and ``admission_day``, as points on a time axis."""
@@ -71,20 +25,6 @@ def stay_steps(rows: DataFrame, keys: Sequence[str] = (CONDITION,)) -> DataFrame
     return trends.step_intervals(trends.daily_trend(rows, keys), keys)
 
 
-def _plotted(statistics: DataFrame) -> DataFrame:
-    return statistics.where(F.col("column_name").isin(*MEASURES))
-
-
-def _once(compute: Callable[[], Value]) -> Callable[[], Value]:
-    lock, cached = Lock(), cache(compute)
-
-    def shared() -> Value:
-        with lock:
-            return cached()
-
-    return shared
-
-
 def _rows(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return clean(dataset.admissions(spark, data_dir), BASIC, columns)
 

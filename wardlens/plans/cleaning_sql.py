@@ -19,7 +19,7 @@ def half_up(number: str, places: int = 2) -> str:
 
 def share(test: str) -> str:
     """The share of all a group's rows that pass the test."""
-    return f"count(*) FILTER ({test}) / count(*)"
+    return f"count(*) FILTER ({test}) / nullif(count(*), 0)"
 
 
 def display_name(underscores: str) -> str:

@@ -21,7 +21,7 @@ from wardlens.schema import (
 )
 from wardlens.scratch import staged
 from wardlens.sources import dataset
-from wardlens.sources.feed import arrival_batches
+from wardlens.sources.feed import apply_new_files
 from wardlens.sources.keyed_table import KeyedTable
 from wardlens.sources.store import Store
 
@@ -30,7 +30,7 @@ FEED_BATCHES = 3
 ADMISSIONS = KeyedTable("admissions", ADMISSION_KEY, MESSAGE_ORDER)
 
 # What each admission currently adds to the totals, so that a correction can take it back.
-CONTRIBUTIONS = KeyedTable("contributions", FINGERPRINT, MESSAGE_ORDER)
+CONTRIBUTIONS = KeyedTable("contributions", FINGERPRINT, MESSAGE_ORDER, "admission_month")
 
 _COUNTED = {
     "n_readmitted": READMITTED,
@@ -97,7 +97,7 @@ def start_monthly_outcomes(raw: DataFrame, store: Store) -> None:
     firsts = first_per_key(narrow, [*FINGERPRINT, *_CONTRIBUTING], order)
     dated = having_values(_as_contributions(_without_message(firsts)), "admission_month")
     with store.commit() as commit:
-        stored = commit.replace(CONTRIBUTIONS.name, dated)
+        stored = CONTRIBUTIONS.start(commit, dated)
         commit.replace_partitions("monthly_outcomes", _monthly(stored), "admission_month")
 
 
@@ -155,8 +155,7 @@ def upsert_corrections(
     """The stored admissions after the whole feed has been applied to them."""
     store = Store.scratch(spark, "admissions")
     start_admissions(dataset.admissions(spark, data_dir), store)
-    for name, messages in arrival_batches(dataset.feed(spark, data_dir), batches):
-        upsert_messages(messages, store, name)
+    apply_new_files(dataset.feed_path(data_dir), store, upsert_messages, batches)
     return store.read(ADMISSIONS.name)
 
 
@@ -172,6 +171,5 @@ def refresh_monthly_outcomes(
     """The stored monthly outcomes after late admissions and corrections have been folded in."""
     store = Store.scratch(spark, "monthly")
     start_monthly_outcomes(dataset.admissions(spark, data_dir), store)
-    for name, messages in arrival_batches(dataset.feed(spark, data_dir), batches):
-        refresh_months(messages, store, name)
+    apply_new_files(dataset.feed_path(data_dir), store, refresh_months, batches)
     return read_monthly_outcomes(store)

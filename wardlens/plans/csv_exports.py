@@ -7,23 +7,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.functions.columns import FINGERPRINT, fingerprint
-from wardlens.operators.csv_records import CsvFiles, filled_lines
+from wardlens.operators.cleaning import BASIC, clean
+from wardlens.operators.csv_records import CsvFiles
 from wardlens.operators.dedup import first_per_key
-from wardlens.operators.joins import by_keys_of, fits_broadcast, join_on
-from wardlens.schema import RECORD_COLUMNS
-from wardlens.scratch import scratch_folder
+from wardlens.operators.distributions import describe
+from wardlens.operators.joins import KeySet, join_on
+from wardlens.schema import RECORD_COLUMNS, STAY, numeric_columns
+from wardlens.scratch import scratch_folder, staged
+from wardlens.sizes import stored_bytes
 from wardlens.sources import csv_folder, dataset
 from wardlens.sources.store import Commit, Store
 
 FILES_PER_RUN = 10_000
 
+# A delivery is small if its files are under this share of the stored records' size.
+SMALL_DELIVERY = 0.25
+
 _FILE = ["file_id", "path"]
 _LOG_SCHEMA = "file_id bigint, path string, n_records bigint, n_added bigint"
 
 
 def read_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The typed raw records of all CSV files in a folder, with each one's ``file_id``."""
-    return CsvFiles(csv_folder.read_lines(spark, [folder])).records().drop("path")
+    return csv_folder.read_files(spark, [folder]).records().drop("path")
 
 
 def validate(lines: DataFrame, store: Store) -> DataFrame:
@@ -69,27 +75,29 @@ def validate(lines: DataFrame, store: Store) -> DataFrame:
         return commit.replace("verdicts", verdicts)
 
 
-def add_unseen_records(commit: Commit, lines: DataFrame) -> DataFrame:
+def add_unseen_records(commit: Commit, files: CsvFiles) -> DataFrame:
     """Append to the table ``records`` those that it lacks, and return them.
 
     Each is credited to the first file that holds it. Records are stored with their fingerprint, so
-    the comparison reads 16 bytes of each earlier one, and for a small batch shuffles none of them.
+    the comparison reads 16 bytes of each earlier one. A delivery far smaller than the table is
+    staged, so that only the earlier records that it may repeat are shuffled.
     """
-    records = CsvFiles(lines).records().select(*fingerprint(RECORD_COLUMNS), "*")
+    records = files.records().select(*fingerprint(RECORD_COLUMNS), "*")
     unseen = first_per_key(records, FINGERPRINT, order_by=_FILE)
     if commit.folders("records"):
         seen = commit.read("records").select(*FINGERPRINT)
-        if fits_broadcast(records) and not fits_broadcast(seen):
-            seen = by_keys_of(seen, records, FINGERPRINT, "left_semi")
+        if SMALL_DELIVERY * stored_bytes(seen) > stored_bytes(records):
+            unseen = staged(unseen)
+            seen = KeySet(unseen, FINGERPRINT).members(seen)
         unseen = unseen.join(seen, list(FINGERPRINT), "left_anti")
-    return commit.append("records", unseen)
+    return commit.extend("records", unseen)
 
 
 def load_new_files(folder: str, store: Store, max_files: int = FILES_PER_RUN) -> int:
     """Load the next files that the table ``loaded_files`` doesn't list; return how many.
 
-    Call it until it returns 0. Records and log are published in one commit, so a run that stops
-    halfway has done nothing, and the next one takes the same files.
+    Records and log are published in one commit, so a run that stops halfway has done nothing, and
+    the next one takes the same files.
     """
     spark = store.spark
     store.create_if_absent("loaded_files", StructType.fromDDL(_LOG_SCHEMA))
@@ -98,22 +106,35 @@ def load_new_files(folder: str, store: Store, max_files: int = FILES_PER_RUN) ->
     taken = waiting.orderBy(F.asc_nulls_last("file_id"), "path").limit(max_files).toArrow()
     if not taken.num_rows:
         return 0
-    lines = csv_folder.read_lines(spark, taken["location"].to_pylist())
+    files = csv_folder.read_files(spark, taken["location"].to_pylist())
     with store.commit() as commit:
-        added = add_unseen_records(commit, lines)
+        added = add_unseen_records(commit, files)
         tallies = (
             spark.createDataFrame(taken)
-            .selectExpr(*_FILE, "0 AS line", "0 AS added")
-            .union(filled_lines(lines).selectExpr(*_FILE, "1", "0"))
+            .selectExpr(*_FILE, "0L AS n_records", "0 AS n_added")
+            .union(files.layouts.selectExpr(*_FILE, "n_records", "0"))
             .union(added.selectExpr(*_FILE, "0", "1"))
         )
-        log = tallies.groupBy(*_FILE).agg(
-            F.expr("greatest(sum(line) - 1, 0)").alias("n_records"), F.sum("added").alias("n_added")
-        )
-        commit.append("loaded_files", log)
+        sums = (F.sum(name).alias(name) for name in ("n_records", "n_added"))
+        commit.extend("loaded_files", tallies.groupBy(*_FILE).agg(*sums))
     return taken.num_rows
 
 
+def load_all_new_files(folder: str, store: Store, max_files: int = FILES_PER_RUN) -> None:
+    """Load every file that has not been loaded, in runs of at most ``max_files``."""
+    max_files = min(max(max_files, 1), FILES_PER_RUN)
+    while load_new_files(folder, store, max_files) == max_files:
+        pass
+
+
+def folder_statistics(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact statistics of every numeric column in a folder's distinct records, known or not."""
+    records, extras = csv_folder.read_files(spark, [folder]).records_with_extras()
+    numeric = [name for name in numeric_columns(records) if extras.get(name) != STAY]
+    statistics = describe(clean(records, BASIC, [*numeric, STAY]))
+    return statistics.replace(extras, subset="column_name") if extras else statistics
+
+
 def load_summary(store: Store) -> DataFrame:
     """Per delivery: its records, how many of them were new, and how many were repeats."""
     return (
@@ -150,6 +171,11 @@ def csv_incremental_load(spark: SparkSession, data_dir: str, runs: int = 3) -> D
     """Load the exports in order over several runs, and report what each one added."""
     folder, store = unpacked_archive(spark, data_dir), Store.scratch(spark, "records")
     n_files = csv_folder.list_files(spark, folder).count()
-    for _ in range(runs):
-        load_new_files(folder, store, math.ceil(n_files / runs))
+    load_all_new_files(folder, store, math.ceil(n_files / runs))
     return load_summary(store)
+
+
+def csv_folder_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored statistics of all numeric columns of the archived exports, extra ones included."""
+    statistics = folder_statistics(spark, unpacked_archive(spark, data_dir))
+    return Store.scratch(spark, "statistics").replace("statistics", statistics)

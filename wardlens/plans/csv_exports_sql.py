@@ -3,8 +3,8 @@
 They split a line at each comma that has an even number of quotes before it.
 """
 
-from wardlens.plans.cleaning_sql import RECORD
-from wardlens.schema import RECORD_COLUMNS, REQUIRED_COLUMNS
+from wardlens.plans.cleaning_sql import RECORD, cleaned
+from wardlens.schema import NUMERIC_COLUMNS, RECORD_COLUMNS, REQUIRED_COLUMNS
 
 _IS_INTEGER = r"regexp_full_match(field, ' *[+-]?\d+ *')"
 _IS_DECIMAL = r"regexp_full_match(field, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *')"
@@ -97,3 +97,27 @@ SELECT file_id, count(sighting) AS n_records, count(*) FILTER (sighting = 1) AS
        count(*) FILTER (sighting > 1) AS n_repeated
 FROM (SELECT DISTINCT file_id FROM export_lines) LEFT JOIN records USING (file_id)
 GROUP BY file_id"""
+
+_KNOWN_VALUES = " UNION ALL ".join(f"SELECT '{name}', {name} FROM clean" for name in NUMERIC_COLUMNS)
+
+CSV_FOLDER_STATISTICS = f"""{_FIELDS},
+extras AS (
+    SELECT gives, bool_and({_IS_DECIMAL} OR trim(field, ' ') = 'NaN') AS is_numeric
+    FROM body WHERE field IS NOT NULL AND gives NOT IN {RECORD_COLUMNS} GROUP BY gives),
+records AS (
+    SELECT DISTINCT {_COLUMNS}, list((gives, text, amount) ORDER BY gives)
+               FILTER (text IS NOT NULL OR amount IS NOT NULL) AS others
+    FROM (SELECT *, if(NOT is_numeric, field, NULL) AS text, if(is_numeric, {_AMOUNT}, NULL) AS amount
+          FROM body LEFT JOIN extras USING (gives))
+    GROUP BY file_id, line_no),
+clean AS ({cleaned("FROM records")}),
+observed (column_name, v) AS (
+    SELECT gives, other[3]
+    FROM extras LEFT JOIN (SELECT unnest(others) AS other FROM clean) ON other[1] = gives
+    WHERE is_numeric AND gives <> 'length_of_stay'
+    UNION ALL {_KNOWN_VALUES}
+    UNION ALL SELECT unnest({list(NUMERIC_COLUMNS)}), NULL)
+SELECT column_name, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       max(v) AS max
+FROM observed GROUP BY column_name"""

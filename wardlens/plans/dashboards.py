@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,11 +11,12 @@ from wardlens.functions.columns import stack
 from wardlens.functions.measures import OUTCOME_COLUMNS, SUCCEEDED, exact_sum
 from wardlens.functions.numbers import hundredths
 from wardlens.operators import cohorts
-from wardlens.operators.boxes import BOX_FIGURES, box_outliers
+from wardlens.operators.boxes import BOX_FIGURES, fences, outside
 from wardlens.operators.cleaning import DISPLAY, FULL, CleaningRules, as_timestamp, clean
 from wardlens.operators.cohorts import FACETS, Choice, cohort, saved_cohorts
 from wardlens.operators.distributions import Frequencies
-from wardlens.plans.charts import chart_builders
+from wardlens.plans.chart_data import Charts
+from wardlens.plans.tables import YEAR, materialize
 from wardlens.schema import (
     BILL,
     CONDITION,
@@ -25,10 +26,9 @@ from wardlens.schema import (
     STAY,
     require_columns,
 )
-from wardlens.scratch import staged
 from wardlens.session import side_by_side
 from wardlens.sources import dataset
-from wardlens.sources.store import Store
+from wardlens.sources.store import Commit, Store
 
 Selections = Mapping[str, Choice]
 
@@ -61,6 +61,7 @@ OUTCOME = Dashboard(
     FULL,
     {
         "statistics": ("n", "mean", "std", "min", "p25", "p50", "p75", "max"),
+        "densities": ("x", "density", "scaled"),
         "condition_shares": ("n", "pct"),
         "condition_outcomes": (
             "avg_stay",
@@ -74,7 +75,6 @@ OUTCOME = Dashboard(
         "stay_steps": ("avg_stay",),
         "stay_boxes": BOX_FIGURES,
         "histograms": ("lo", "hi", "n"),
-        "densities": ("x", "density", "scaled"),
     },
 )
 DASHBOARDS = {"facility": FACILITY, "outcome": OUTCOME}
@@ -93,6 +93,22 @@ _LABELS = {
     "billing_by_insurer": (INSURER,),
 }
 
+# The charts that each dashboard also shows as a table, and the section that they stand in.
+_SECTIONS = {
+    "facility": {
+        "condition_outcomes": "condition",
+        "stay_boxes": "condition",
+        "billing_by_insurer": "insurer",
+    },
+    "outcome": {
+        "condition_shares": "condition",
+        "condition_outcomes": "condition",
+        "stay_by_gender": "gender",
+        "missing": "missing",
+        "statistics": "describe",
+    },
+}
+
 # The cohorts that the queries below show unless they are given others.
 SURGICAL_COHORT = {
     "hospital": ("Ambrumhollow General Hospital", "Arvarwick Clinic", None),
@@ -103,6 +119,18 @@ CHRONIC_COHORT = {
     "readmission": ("Yes", None),
     "survived": ("Yes",),
 }
+SESSION = (
+    (FACILITY, {}),
+    (
+        FACILITY,
+        {
+            "hospital": ("Ambrumhollow General Hospital", None),
+            "treatment": ("Surgery", "Intensive Care"),
+        },
+    ),
+    (OUTCOME, {}),
+    (OUTCOME, {CONDITION: ("Cancer", "Stroke", None), "readmission": ("Yes",)}),
+)
 
 
 def write_dashboard(
@@ -118,34 +146,66 @@ def write_dashboard(
     ``opened`` filter, by default the first, also gets ``cohort_rows`` and ``stay_outliers``.
     """
     require_columns(raw, dict.fromkeys([*REQUIRED_COLUMNS, *dashboard.facets]))
-    selections = saved_selections(filters, dashboard, opened)
+    opened, selections = saved_selections(filters, dashboard, opened)
+    by_filter = partial(saved_cohorts, filters=filters, dashboard=dashboard.name)
     with store.commit() as commit:
         rows = commit.replace("clean", clean(raw, dashboard.rules))
-        members = saved_cohorts(rows, filters, dashboard.name)
-        builders = {
-            **chart_builders(members, list(dashboard.panels), by=["filter_id"]),
-            "stay_outliers": lambda: box_outliers(cohort(rows, selections), [CONDITION]),
-            "cohort_rows": lambda: cohort(rows, selections),
-            "options": lambda: cohorts.facet_values(rows, dashboard.facets),
-        }
-        return {"clean": rows, **commit.replace_all(builders)}
-
-
-def saved_selections(filters: DataFrame, dashboard: Dashboard, filter_id: int | None) -> Selections:
-    """The choices of one saved filter; without an id, those of the dashboard's first, if any."""
+        charts = Charts(rows, list(dashboard.panels), commit.replace, dashboard.facets, by_filter)
+        options = partial(commit.replace, "options", cohorts.facet_values(rows, dashboard.facets))
+        details = _detail_jobs(commit, cohort(rows, selections), charts, opened)
+        jobs = {"options": options, **charts.jobs, **details}
+        return {"clean": rows, **side_by_side(store.spark, jobs)}
+
+
+def answer_choice(
+    source: Store, dashboard: Dashboard, selections: Selections, store: Store, filter_id: int = 0
+) -> dict[str, DataFrame]:
+    """Publish one unsaved choice's rows and charts, as a saved filter with this id would get them.
+
+    Only the table ``clean`` of the ``source`` is read, which ``write_dashboard`` or ``materialize``
+    has stored, so the export is not needed and nothing is cleaned again.
+    """
+    chosen = cohort(source.read("clean").drop(YEAR), selections)
+
+    def as_one_cohort(tallies: DataFrame) -> DataFrame:
+        return tallies.withColumn("filter_id", F.lit(filter_id).cast("long"))
+
+    with store.commit() as commit:
+        charts = Charts(chosen, list(dashboard.panels), commit.replace, cohorts=as_one_cohort)
+        details = _detail_jobs(commit, chosen, charts, filter_id)
+        return side_by_side(store.spark, {**charts.jobs, **details})
+
+
+def _detail_jobs(commit: Commit, chosen: DataFrame, charts: Charts, filter_id: int | None) -> dict:
+    """The jobs that write a cohort's rows, and those of them that lie beyond its boxes' fences."""
+
+    def outliers() -> DataFrame:
+        own = charts["stay_boxes"].where(F.col("filter_id") == filter_id)
+        found = outside(chosen, fences(own, [CONDITION]), [CONDITION], STAY)
+        return commit.replace("stay_outliers", found.drop("fence_lo", "fence_hi"))
+
+    return {"cohort_rows": partial(commit.replace, "cohort_rows", chosen), "stay_outliers": outliers}
+
+
+def saved_selections(
+    filters: DataFrame, dashboard: Dashboard, filter_id: int | None
+) -> tuple[int | None, Selections]:
+    """The id and choices of one saved filter; without an id, of the dashboard's first, if any."""
     own = filters.where(F.col("dashboard") == dashboard.name)
     if filter_id is not None:
         own = own.where(F.col("filter_id") == filter_id)
     saved = own.orderBy("filter_id").first()
     if saved is None and filter_id is not None:
         raise LookupError(f"the {dashboard.name} dashboard has no saved filter {filter_id}")
-    return {name: saved and saved[chosen] for name, chosen in FACETS[dashboard.name].items()}
+    if saved is None:
+        return None, {}
+    return saved.filter_id, {name: saved[chosen] for name, chosen in FACETS[dashboard.name].items()}
 
 
 def panels(rows: DataFrame, dashboard: Dashboard, selections: Selections) -> dict[str, DataFrame]:
-    """The dashboard's charts for one choice of values that has not been saved."""
-    chosen = staged(cohort(rows, selections))
-    return side_by_side(rows.sparkSession, chart_builders(chosen, list(dashboard.panels)))
+    """The dashboard's charts of any clean rows for one choice of values, without storing them."""
+    charts = Charts(cohort(rows, selections), list(dashboard.panels))
+    return side_by_side(rows.sparkSession, charts.jobs)
 
 
 def figures(
@@ -162,6 +222,14 @@ def figures(
     return reduce(DataFrame.union, (long_form(name) for name in charts if name in dashboard.panels))
 
 
+def _tabular_figures(tables: Mapping[str, DataFrame], dashboard: Dashboard) -> DataFrame:
+    """The figures that a dashboard shows as tables, by the section that they stand in."""
+    sections = _SECTIONS[dashboard.name]
+    shown = figures({name: tables[name] for name in sections}, dashboard, by=["filter_id"])
+    shown = shown.replace(sections, subset="panel")
+    return shown.selectExpr("filter_id", "panel", "key1 AS label", "metric", "value")
+
+
 def filter_cube(rows: DataFrame) -> DataFrame:
     """Additive totals for every combination of the outcome filters, each set or left at "all".
 
@@ -204,24 +272,30 @@ def facility_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the facility dashboard, and return its figures for every saved filter."""
     raw, filters = dataset.admissions(spark, data_dir), dataset.saved_filters(spark, data_dir)
     tables = write_dashboard(raw, filters, FACILITY, Store.scratch(spark, "facility"))
-    shown = figures(tables, FACILITY, by=["filter_id"])
-    return shown.selectExpr("filter_id", "metric", "key1 AS label", "value")
+    return _tabular_figures(tables, FACILITY).select("filter_id", "metric", "label", "value")
 
 
 def outcome_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the outcome dashboard, and return its tabular panels for every saved filter."""
     raw, filters = dataset.extract(spark, data_dir), dataset.saved_filters(spark, data_dir)
     tables = write_dashboard(raw, filters, OUTCOME, Store.scratch(spark, "outcome"))
-    sections = {
-        "condition_shares": "condition",
-        "condition_outcomes": "condition",
-        "stay_by_gender": "gender",
-        "missing": "missing",
-        "statistics": "describe",
-    }
-    shown = figures({name: tables[name] for name in sections}, OUTCOME, by=["filter_id"])
-    shown = shown.replace(sections, subset="panel")
-    return shown.selectExpr("filter_id", "panel", "key1 AS label", "metric", "value")
+    return _tabular_figures(tables, OUTCOME)
+
+
+def dashboard_session(
+    spark: SparkSession, data_dir: str, choices: Sequence[tuple[Dashboard, Selections]] = SESSION
+) -> DataFrame:
+    """Store each dashboard's clean table once, then answer a series of choices from those alone."""
+    sources = {name: Store.scratch(spark, "clean") for name in DASHBOARDS}
+    materialize(dataset.admissions(spark, data_dir), sources[FACILITY.name], FACILITY.rules)
+    materialize(dataset.extract(spark, data_dir), sources[OUTCOME.name], OUTCOME.rules)
+    answers = []
+    for number, (dashboard, selections) in enumerate(choices, start=1):
+        store = Store.scratch(spark, "choice")
+        tables = answer_choice(sources[dashboard.name], dashboard, selections, store, number)
+        answers.append(_tabular_figures(tables, dashboard))
+    shown = reduce(DataFrame.union, answers)
+    return shown.selectExpr("int(filter_id) AS choice", "* EXCEPT (filter_id)")
 
 
 def facility_panels(

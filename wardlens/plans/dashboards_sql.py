@@ -83,15 +83,32 @@ FACILITY_PANELS = _panels(
     f"SELECT *, 0 AS filter_id FROM ({COHORT_FACILITY})", "* EXCLUDE (filter_id)", *_FACILITY
 )
 
-OUTCOME_DASHBOARD = _panels(
-    _SAVED_OUTCOME,
-    "filter_id, panel, key1 AS label, metric, value",
+_OUTCOME = (
     _per("condition", "medical_condition", f"{_SHARE}, {_FARING}, {_RISKS}"),
     _per("gender", "gender", _STAY),
     _panel("missing", missing("filter_id"), "column_name"),
     _panel("describe", statistics("filter_id"), "column_name"),
 )
 
+OUTCOME_DASHBOARD = _panels(
+    _SAVED_OUTCOME, "filter_id, panel, key1 AS label, metric, value", *_OUTCOME
+)
+
+_FACILITY_CHOICES = f"""
+FROM ({CLEAN_DISPLAY}), (VALUES (1), (2)) choices (filter_id)
+WHERE filter_id = 1 OR (hospital = 'Ambrumhollow General Hospital' OR hospital IS NULL)
+  AND treatment IN ('Surgery', 'Intensive Care')"""
+_OUTCOME_CHOICES = f"""
+FROM ({CLEAN_FULL}), (VALUES (3), (4)) choices (filter_id)
+WHERE filter_id = 3 OR (medical_condition IN ('Cancer', 'Stroke') OR medical_condition IS NULL)
+  AND readmission = 'Yes'"""
+_ANSWER = "filter_id AS choice, {} AS panel, key1 AS label, metric, value"
+_FACILITY_SECTION = "if(metric = 'avg_billing', 'insurer', 'condition')"
+
+DASHBOARD_SESSION = f"""
+({_panels(_FACILITY_CHOICES, _ANSWER.format(_FACILITY_SECTION), *_FACILITY)})
+UNION ALL ({_panels(_OUTCOME_CHOICES, _ANSWER.format("panel"), *_OUTCOME)})"""
+
 OUTCOME_PANELS = _panels(
     f"SELECT *, 0 AS filter_id FROM ({_CHRONIC})",
     "* EXCLUDE (filter_id)",

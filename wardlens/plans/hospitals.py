@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.measures import DIED, OUTCOME_COLUMNS, READMITTED, exact_mean, outcome_rates
+from wardlens.functions.measures import DIED, OUTCOME_COLUMNS, RATES, READMITTED, exact_mean
 from wardlens.operators.cleaning import FULL, clean
-from wardlens.operators.grouping import having_values
+from wardlens.operators.grouping import having_values, with_blank_row
 from wardlens.operators.joins import with_group_sums
 from wardlens.schema import ADMITTED, BILL, CONDITION, DISCHARGED, STAY
 from wardlens.sources import dataset
@@ -14,18 +14,19 @@ from wardlens.sources import dataset
 def drill_down(rows: DataFrame) -> DataFrame:
     """Stay, billing and outcomes at each ``grain``: ``doctor``, ``hospital`` and ``all``.
 
-    The exact median keeps a count per distinct stay, which tasks merge before the shuffle.
+    The exact median keeps a count per distinct stay, which tasks merge before the shuffle. The
+    overall row is there even without admissions.
     """
     grain = F.expr("CASE grouping_id() WHEN 0 THEN 'doctor' WHEN 1 THEN 'hospital' ELSE 'all' END")
-    figures = rows.rollup("hospital", "doctor").agg(
+    figures = with_blank_row(rows, "weight").rollup("hospital", "doctor").agg(
         grain.alias("grain"),
-        F.count("*").alias("n"),
+        F.sum("weight").alias("n"),
         F.avg(STAY).alias("avg_stay"),
         F.median(STAY).alias("median_stay"),
         exact_mean(BILL).alias("avg_billing"),
-        *outcome_rates(),
+        *(F.try_divide(of.total(), F.sum("weight")).alias(rate) for rate, of in RATES.items()),
     )
-    return figures.selectExpr("grain", "* EXCEPT (grain)")
+    return figures.where("n > 0 OR grain = 'all'").selectExpr("grain", "* EXCEPT (grain)")
 
 
 def rank_by_readmission(rows: DataFrame, top: int = 10, min_admissions: int = 10) -> DataFrame:

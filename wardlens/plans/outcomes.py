@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.measures import OUTCOME_COLUMNS, SUCCEEDED, SURVIVED, outcome_rates
+from wardlens.functions.measures import DIED, OUTCOME_COLUMNS, SUCCEEDED, SURVIVED, outcome_rates
 from wardlens.operators.cleaning import FULL, clean
 from wardlens.operators.grouping import having_values
 from wardlens.operators.joins import with_group_sums
@@ -48,6 +48,32 @@ def compare_treatments(rows: DataFrame) -> DataFrame:
     return rates.withColumn("z_score", z_score).drop("pooled")
 
 
+def kaplan_meier(rows: DataFrame, keys: Sequence[str] = (CONDITION,)) -> DataFrame:
+    """In-hospital ``survival`` on each ``stay_day`` that ends a stay, with Greenwood's error.
+
+    A patient who leaves alive is censored on that day. The windows run on one row per day of stay.
+    """
+    days = (
+        having_values(rows, *keys)
+        .where(f"{STAY} >= 0 AND survived IN ('Yes', 'No')")
+        .groupBy(*keys, F.col(STAY).alias("stay_day"))
+        .agg(DIED.total().alias("n_died"), SURVIVED.total().alias("n_left_alive"))
+    )
+    group = Window.partitionBy(*keys)
+    at_risk = F.expr("sum(n_died + n_left_alive)").over(group.orderBy(F.desc("stay_day")))
+    survival = F.product(F.expr("1 - n_died / n_at_risk")).over(group.orderBy("stay_day"))
+    terms = F.expr("sum(try_divide(n_died / n_at_risk, n_at_risk - n_died))")
+    error = F.when(survival > 0, survival * F.sqrt(terms.over(group.orderBy("stay_day"))))
+    counts = days.select(*keys, "stay_day", at_risk.alias("n_at_risk"), "n_died", "n_left_alive")
+    return counts.withColumns({"survival": survival, "std_error": error})
+
+
+def survival_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When in a stay patients die, for each condition."""
+    raw = dataset.admissions(spark, data_dir)
+    return kaplan_meier(clean(raw, FULL, [CONDITION, STAY, "survived"]))
+
+
 def condition_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each condition, how long patients stay and how they fare."""
     raw = dataset.admissions(spark, data_dir)

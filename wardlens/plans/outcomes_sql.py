@@ -31,3 +31,21 @@ SELECT * EXCLUDE (p), CASE WHEN p > 0 AND p < 1
     THEN (success_rate - other_success_rate) / sqrt(p * (1 - p) * (1 / n + 1 / n_other))
     END AS z_score
 FROM compared"""
+
+SURVIVAL_CURVES = f"""
+WITH days AS (
+    SELECT medical_condition, length_of_stay AS stay_day, count(*) AS n,
+           count(*) FILTER (survived = 'No') AS n_died
+    FROM ({CLEAN_DISPLAY})
+    WHERE medical_condition IS NOT NULL AND length_of_stay >= 0 AND survived IN ('Yes', 'No')
+    GROUP BY ALL),
+risks AS (
+    SELECT *, (SELECT sum(later.n)::BIGINT FROM days later
+               WHERE later.medical_condition = days.medical_condition
+                 AND later.stay_day >= days.stay_day) AS n_at_risk
+    FROM days)
+SELECT medical_condition, stay_day, n_at_risk, n_died, n - n_died AS n_left_alive, survival,
+       nullif(survival, 0) * sqrt(spread) AS std_error
+FROM (SELECT *, product(1 - n_died / n_at_risk) OVER so_far AS survival,
+             sum(n_died / nullif(n_at_risk * (n_at_risk - n_died), 0)) OVER so_far AS spread
+      FROM risks WINDOW so_far AS (PARTITION BY medical_condition ORDER BY stay_day))"""

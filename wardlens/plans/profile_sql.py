@@ -78,7 +78,7 @@ SELECT filter_id, column_name, i, x, if(height < 1e-30, 0, height) AS density,
        density * to_counts AS scaled
 FROM heights"""
 
-_FENCED = """
+FENCED = """
 SELECT *, length_of_stay BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS inside
 FROM (SELECT *, quantile_cont(length_of_stay::DOUBLE, 0.25) OVER box AS q1,
              quantile_cont(length_of_stay::DOUBLE, 0.5) OVER box AS median,
@@ -91,7 +91,7 @@ SELECT filter_id, medical_condition, count(*) AS n, q1, median, q3,
        least(q1, min(length_of_stay) FILTER (inside)) AS whisker_lo,
        greatest(q3, max(length_of_stay) FILTER (inside)) AS whisker_hi,
        count(*) FILTER (NOT inside) AS n_outliers
-FROM ({_FENCED}) GROUP BY filter_id, medical_condition, q1, median, q3"""
+FROM ({FENCED}) GROUP BY filter_id, medical_condition, q1, median, q3"""
 
 _WHOLE_EXPORT = f"WITH clean AS (SELECT *, 0 AS filter_id FROM ({CLEAN_BASIC}))"
 
@@ -107,7 +107,7 @@ HISTOGRAM = _of_whole_export(HISTOGRAMS)
 KDE_CURVE = _of_whole_export(DENSITIES)
 STAY_BOX_STATS = _of_whole_export(BOXES)
 STAY_OUTLIERS = _of_whole_export(
-    f"SELECT * EXCLUDE (q1, median, q3, inside) FROM ({_FENCED}) WHERE NOT inside"
+    f"SELECT * EXCLUDE (q1, median, q3, inside) FROM ({FENCED}) WHERE NOT inside"
 )
 
 MEASURE_CORRELATIONS = f"""{_WHOLE_EXPORT},

@@ -20,7 +20,7 @@ from wardlens.operators.cleaning import (
 )
 from wardlens.operators.dedup import distinct_rows
 from wardlens.operators.grouping import group_count
-from wardlens.operators.joins import look_up, measured
+from wardlens.operators.joins import look_up
 from wardlens.operators.sequences import Sequences
 from wardlens.schema import (
     ADMISSION_KEY,
@@ -212,7 +212,7 @@ def odd_spellings(rows: DataFrame, names: Sequence[str] = CATEGORIES) -> DataFra
         F.expr("min_by(spelling, struct(-n, spelling)) AS usual_spelling"),
         F.max("n").alias("n_usual"),
     )
-    compared = look_up(counts, measured(usual), alike)
+    compared = look_up(counts, staged(usual), alike)
     return compared.where("spelling <> usual_spelling").drop("folded")
 
 

@@ -2,14 +2,16 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardlens.operators.cleaning import BASIC, DEFAULT_CUTOFF, RECENT, SIGNED, CleaningRules, clean
-from wardlens.operators.profiling import approx_median, null_counts, summary_stats
-from wardlens.plans.charts import chart_builders
+from wardlens.plans.chart_data import Charts
 from wardlens.plans.grouped_tables import tabulate
 from wardlens.schema import MEASURES, REQUIRED_COLUMNS, require_columns
+from wardlens.session import side_by_side
 from wardlens.sources import dataset
 from wardlens.sources.store import Store
 
@@ -35,20 +37,23 @@ _TABLES = (
 )
 _CHARTS = (
     "statistics",
+    "densities",
+    "missing",
     "condition_shares",
     "condition_outcomes",
     "stay_boxes",
+    "outlier_points",
     "stay_by_gender",
+    "medians",
     "histograms",
-    "densities",
 )
 
 MAIN_REPORT = Report(
     BASIC,
     (*_TABLES, "stay_by_condition_days", "readmission_by_condition", "mortality_by_condition"),
-    ("stay_trend", *_CHARTS),
+    (*_CHARTS, "stay_trend"),
 )
-SIGNED_REPORT = Report(SIGNED, MAIN_REPORT.tables, ("stay_steps", *_CHARTS))
+SIGNED_REPORT = Report(SIGNED, MAIN_REPORT.tables, (*_CHARTS, "stay_steps"))
 RECENT_REPORT = Report(
     RECENT, (*_TABLES, "stay_by_condition", "survival_by_condition"), SIGNED_REPORT.charts
 )
@@ -60,31 +65,29 @@ def write_report(raw: DataFrame, report: Report, store: Store) -> DataFrame:
     """Clean the export once, publish everything the report shows, and return the table ``report``.
 
     That table has one partition per grouped table, plus ``summary`` and ``missing``. Beside it are
-    ``clean``, ``medians`` and one table per chart. All appear together, in one commit.
+    ``clean`` and one table per chart. All appear together, in one commit. The clean table is read
+    twice: once for the grouped tables, and once for everything else.
     """
     require_columns(raw, REQUIRED_COLUMNS)
     with store.commit() as commit:
         rows = commit.replace("clean", clean(raw, report.rules))
-        builders = {
-            "report": lambda: report_table(rows, report.tables),
-            "medians": lambda: approx_median(rows),
-            **chart_builders(rows, report.charts),
-        }
-        written = commit.replace_all(builders, partition_by={"report": ["report"]})
+        charts = Charts(rows, report.charts, commit.replace)
+
+        def main_table() -> DataFrame:
+            return commit.replace("report", report_table(rows, report.tables, charts), ["report"])
+
+        written = side_by_side(store.spark, {"report": main_table, **charts.jobs})
     return written["report"].select("report", "key1", "key2", "value")
 
 
-def report_table(rows: DataFrame, tables: tuple[str, ...]) -> DataFrame:
+def report_table(rows: DataFrame, tables: tuple[str, ...], charts: Charts) -> DataFrame:
     """Grouped tables, summary and missing values as (``report``, ``key1``, ``key2``, ``value``)."""
-    cells = ["'count', NULL, double(count)"] + [
-        f"'{statistic}', '{name}', {statistic}_{name}"
-        for statistic in ("mean", "stddev")
-        for name in MEASURES
-    ]
-    as_rows = f"stack({len(cells)}, {', '.join(cells)})"
-    summary = summary_stats(rows).selectExpr("'summary'", as_rows)
-    missing = null_counts(rows).selectExpr("'missing'", "column_name", "NULL", "double(n_missing)")
-    return tabulate(rows, tables).union(summary).union(missing)
+    grouped = tabulate(rows, tables)
+    count = charts.row_count().selectExpr("'summary'", "'count'", "NULL", "double(n)")
+    missing = charts["missing"].selectExpr("'missing'", "column_name", "NULL", "double(n_missing)")
+    measures = charts["statistics"].where(F.col("column_name").isin(*MEASURES))
+    moments = "stack(2, 'mean', column_name, round(mean, 2), 'stddev', column_name, round(std, 2))"
+    return grouped.union(count).union(missing).union(measures.selectExpr("'summary'", moments))
 
 
 def admissions_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,3 +108,21 @@ def recent_admissions_report(
     """The second export's admissions since the cutoff, with survival rates."""
     raw = dataset.extract(spark, data_dir)
     return write_report(raw, RECENT_REPORT.since(cutoff), Store.scratch(spark, "report"))
+
+
+def report_outlier_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The single points of the stay box plots, as each of the three reports has written them."""
+    main, second = dataset.admissions(spark, data_dir), dataset.extract(spark, data_dir)
+
+    def points(name: str, raw: DataFrame, report: Report) -> DataFrame:
+        store = Store.scratch(spark, "report")
+        write_report(raw, report, store)
+        return store.read("outlier_points").select(F.lit(name).alias("report"), "*")
+
+    reports = [
+        ("admissions_report", main, MAIN_REPORT),
+        ("signed_billing_report", second, SIGNED_REPORT),
+        ("recent_admissions_report", second, RECENT_REPORT),
+    ]
+    written = side_by_side(spark, {report[0]: partial(points, *report) for report in reports})
+    return reduce(DataFrame.union, written.values())

@@ -1,8 +1,8 @@
-"""DuckDB statements of the batch reports' main table."""
+"""DuckDB statements of the batch reports' main table and outlier points."""
 
 from wardlens.plans.cleaning_sql import CLEAN_BASIC, CLEAN_RECENT, CLEAN_SIGNED
 from wardlens.plans.grouped_tables_sql import stacked
-from wardlens.plans.profile_sql import SUMMARY, missing
+from wardlens.plans.profile_sql import FENCED, SUMMARY, missing
 
 
 def _report(clean: str, *by_condition: str) -> str:
@@ -22,3 +22,16 @@ _MAIN_TABLES = "stay_by_condition_days", "readmission_by_condition", "mortality_
 ADMISSIONS_REPORT = _report(CLEAN_BASIC, *_MAIN_TABLES)
 SIGNED_BILLING_REPORT = _report(CLEAN_SIGNED, *_MAIN_TABLES)
 RECENT_ADMISSIONS_REPORT = _report(CLEAN_RECENT, "stay_by_condition", "survival_by_condition")
+
+
+def _points(report: str, clean: str) -> str:
+    return f"""(
+    WITH clean AS (SELECT *, 0 AS filter_id FROM ({clean}))
+    SELECT '{report}' AS report, medical_condition, length_of_stay,
+           if(length_of_stay < q1, 'low', 'high') AS side, count(*) AS n
+    FROM ({FENCED}) WHERE NOT inside GROUP BY ALL)"""
+
+
+REPORT_OUTLIER_POINTS = f"""{_points("admissions_report", CLEAN_BASIC)}
+UNION ALL {_points("signed_billing_report", CLEAN_SIGNED)}
+UNION ALL {_points("recent_admissions_report", CLEAN_RECENT)}"""

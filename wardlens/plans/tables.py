@@ -10,19 +10,21 @@ from wardlens.schema import ADMISSION_KEY, ADMITTED, BILL, STAY, version_columns
 from wardlens.sources import dataset
 from wardlens.sources.store import Store
 
+YEAR = "admission_year"
+
 
 def materialize(raw: DataFrame, store: Store, rules: CleaningRules = FULL) -> DataFrame:
     """Store the table ``clean``, partitioned by ``admission_year``, and return the stored copy.
 
     Queries on it skip the removal of repeats, and read only the columns and years they need.
     """
-    rows = clean(raw, rules).withColumn("admission_year", F.year(ADMITTED))
-    return store.replace("clean", rows, partition_by=["admission_year"])
+    rows = clean(raw, rules).withColumn(YEAR, F.year(ADMITTED))
+    return store.replace("clean", rows, partition_by=[YEAR])
 
 
 def yearly_totals(stored: DataFrame) -> DataFrame:
     """Control totals of a materialized table, one row per admission year."""
-    return stored.groupBy("admission_year").agg(
+    return stored.groupBy(YEAR).agg(
         F.count("*").alias("n"),
         F.min(ADMITTED).alias("first_admission"),
         F.max(ADMITTED).alias("last_admission"),

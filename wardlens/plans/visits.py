@@ -1,52 +1,51 @@
-"""Admissions that belong together: returns of one patient, and stays entered more than once."""
+"""Admissions that belong together: returns of one patient, and stays entered more than once.
 
-from pyspark.sql import DataFrame, SparkSession
+A patient here is a plain name with gender and blood type, so namesakes and placeholders merge.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import FINGERPRINT, fingerprint
-from wardlens.functions.measures import READMITTED
+from wardlens.functions.measures import DIED, READMITTED, exact_sum
 from wardlens.functions.names import plain_name
-from wardlens.operators.cleaning import parse_dates
+from wardlens.operators.cleaning import clamp_min, parse_dates, round_amount
 from wardlens.operators.grouping import having_values
+from wardlens.operators.joins import look_up
 from wardlens.operators.near_duplicates import one_change_groups
-from wardlens.schema import ADMISSION_KEY, ADMITTED, DISCHARGED
+from wardlens.schema import ADMISSION_KEY, ADMITTED, BILL, DISCHARGED
 from wardlens.scratch import staged
 from wardlens.sources import dataset
 
+_PATIENT = ["patient_name", "gender", "blood_type"]
 
-def follow_ups(raw: DataFrame, within_days: int = 30) -> DataFrame:
-    """Per hospital: visits, those flagged as readmissions, and those followed by a return.
 
-    A patient is a plain name with gender and blood type. A visit is followed if that patient is
-    admitted anywhere on a later day, at most ``within_days`` after the discharge.
+def traced_visits(raw: DataFrame, within_days: int = 30) -> DataFrame:
+    """Each visit's ``hospital``, whether it is ``flagged`` (0 or 1), and whether it is ``followed``.
 
-    Admission days are filed under the blocks of discharge days that they could follow. Each visit
-    then meets a single short list of days, even for a placeholder name with millions of visits.
+    A visit is followed if the patient is admitted anywhere on a later day, at most ``within_days``
+    after the discharge. Admission days are filed under the blocks of discharge days that they could
+    follow. Each visit then meets a single short list of days, and the visits of a placeholder name
+    are spread over many tasks.
     """
     span = within_days + 1
-    named = having_values(raw, "name").withColumn("name", plain_name(F.col("name")))
-    visits = staged(
-        parse_dates(named)
-        .where(f"{DISCHARGED} >= {ADMITTED}")
-        .groupBy(
-            *fingerprint(["name", "gender", "blood_type"]),
-            "hospital",
-            F.unix_date(ADMITTED).alias("came"),
-            F.unix_date(DISCHARGED).alias("left"),
-        )
-        .agg(F.max(READMITTED.flag()).alias("flagged"))
-    )
+    visits = staged(_visits(raw, fingerprint(_PATIENT), flagged=READMITTED.flag()))
     blocks = f"sequence(floor((came - {within_days}) / {span}), floor(came / {span}))"
     returns = (
         visits.selectExpr(*FINGERPRINT, "came", f"explode({blocks}) AS block")
         .groupBy(*FINGERPRINT, "block")
         .agg(F.collect_set("came").alias("days"))
     )
+    discharges = visits.withColumn("block", F.floor(F.col("left") / span))
     followed = f"exists(days, day -> day > came AND day - left BETWEEN 0 AND {within_days})"
+    traced = look_up(discharges, staged(returns), [*FINGERPRINT, "block"], "left")
+    return traced.selectExpr("hospital", "flagged", f"{followed} IS TRUE AS followed")
+
+
+def follow_ups(raw: DataFrame, within_days: int = 30) -> DataFrame:
+    """Per hospital: visits, those flagged as readmissions, and those followed by a return."""
     return (
-        visits.withColumn("block", F.floor(F.col("left") / span))
-        .join(returns, [*FINGERPRINT, "block"], "left")
-        .withColumn("followed", F.expr(followed))
+        traced_visits(raw, within_days)
         .groupBy("hospital")
         .agg(
             F.count("*").alias("n_visits"),
@@ -58,11 +57,62 @@ def follow_ups(raw: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
+def episodes(raw: DataFrame, within_days: int = 30) -> DataFrame:
+    """Each named patient's chains of visits, with their whole length, cost and outcome.
+
+    A visit opens an episode if it begins more than ``within_days`` after all earlier ones have
+    ended. Overlapping nights count once. The chaining runs on one row per patient and admission day.
+    """
+    billed = clamp_min(round_amount(raw))
+    visits = _visits(billed, _PATIENT, bill=F.col(BILL), died=DIED.flag())
+    visits = staged(visits.where("patient_name NOT IN ('', 'unknown patient')"))
+
+    by_day = Window.partitionBy(*_PATIENT).orderBy("came")
+    days = (
+        visits.groupBy(*_PATIENT, "came")
+        .agg(F.max("left").alias("until"))
+        .withColumn("covered", F.max("until").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("opened", F.expr(f"if(came - covered <= {within_days}, NULL, came)"))
+        .withColumn("opened", F.max("opened").over(by_day))
+    )
+    new_nights = F.expr("greatest(until - greatest(came, covered), 0)")
+    nights = F.sum(new_nights).over(Window.partitionBy(*_PATIENT, "opened")).alias("nights")
+    return (
+        look_up(visits, staged(days.select(*_PATIENT, "came", "opened", nights)), [*_PATIENT, "came"])
+        .groupBy(*_PATIENT, F.date_from_unix_date("opened").alias("first_admission"))
+        .agg(
+            F.date_from_unix_date(F.max("left")).alias("last_discharge"),
+            F.count("*").alias("n_visits"),
+            F.count_distinct("hospital").alias("n_hospitals"),
+            F.max("nights").alias("nights"),
+            exact_sum("bill").alias("total_billing"),
+            (F.max("died") == 1).alias("died"),
+        )
+    )
+
+
+def _visits(raw: DataFrame, patient: list, **highest: Column) -> DataFrame:
+    """One row per patient, hospital and days ``came`` and ``left``, with its rows' highest figures."""
+    named = having_values(raw, "name").withColumn("patient_name", plain_name(F.col("name")))
+    days = F.unix_date(ADMITTED).alias("came"), F.unix_date(DISCHARGED).alias("left")
+    return (
+        parse_dates(named)
+        .where(f"{DISCHARGED} >= {ADMITTED}")
+        .groupBy(*patient, "hospital", *days)
+        .agg(*(F.max(figure).alias(name) for name, figure in highest.items()))
+    )
+
+
 def repeat_visit_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals' own readmission flags against patients seen to return within 30 days."""
     return follow_ups(dataset.admissions(spark, data_dir))
 
 
+def care_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stays, transfers and returns within 30 days, chained into episodes of care."""
+    return episodes(dataset.admissions(spark, data_dir))
+
+
 def link_reentered_admissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of admissions entered again with one column changed, which cleaning keeps apart."""
     return one_change_groups(dataset.admissions(spark, data_dir).select(*ADMISSION_KEY))

@@ -1,6 +1,6 @@
-"""DuckDB statement of the return visits."""
+"""DuckDB statements of the return visits and episodes."""
 
-from wardlens.plans.cleaning_sql import PARSE_DATES
+from wardlens.plans.cleaning_sql import PARSE_DATES, cleaned
 
 REPEAT_VISIT_READMISSIONS = f"""
 WITH visits AS (
@@ -21,3 +21,25 @@ SELECT hospital, count(*) AS n_visits, count(*) FILTER (flagged) AS n_flagged,
        count(*) FILTER (followed) AS n_followed, count(*) FILTER (flagged AND followed) AS n_both,
        n_followed / n_visits AS followed_rate
 FROM traced GROUP BY hospital"""
+
+CARE_EPISODES = f"""
+WITH visits AS (
+    SELECT trim(regexp_replace(lower(name), '[_ ]+', ' ', 'g'), ' ') AS patient_name, gender,
+           blood_type, hospital, date_of_admission AS came, discharge_date AS went,
+           max(billing_amount) AS bill, count(*) FILTER (survived = 'No') > 0 AS died
+    FROM ({cleaned("FROM admissions", "name")}) WHERE length_of_stay >= 0 GROUP BY ALL),
+marked AS (
+    SELECT *, came - max(went) OVER (
+        PARTITION BY patient_name, gender, blood_type ORDER BY came
+        RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING) AS gap
+    FROM visits WHERE patient_name NOT IN ('', 'unknown patient')),
+chained AS (
+    SELECT *, max(if(gap <= 30, NULL, came))
+        OVER (PARTITION BY patient_name, gender, blood_type ORDER BY came) AS first_admission
+    FROM marked)
+SELECT patient_name, gender, blood_type, first_admission, max(went) AS last_discharge,
+       count(*) AS n_visits, count(DISTINCT hospital) AS n_hospitals,
+       len(list_distinct(flatten(list(range(came - first_admission, went - first_admission)))))
+           AS nights,
+       sum(round(bill * 100)) / 100 AS total_billing, bool_or(died) AS died
+FROM chained GROUP BY ALL"""

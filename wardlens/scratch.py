@@ -23,8 +23,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that no other run uses."""
-    return f"{shared_folder(spark)}/wardlens/{purpose}-{uuid.uuid4().hex}"
+    """A new path for intermediate data, which may expire once the job is over."""
+    return f"{shared_folder(spark)}/wardlens/staging/{purpose}-{uuid.uuid4().hex}"
+
+
+def result_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for the results of a job that was given no output folder."""
+    return f"{shared_folder(spark)}/wardlens/results/{purpose}-{uuid.uuid4().hex}"
 
 
 def staged(rows: DataFrame) -> DataFrame:
@@ -37,9 +42,3 @@ def staged(rows: DataFrame) -> DataFrame:
     folder = scratch_folder(spark, "stage")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
-
-
-def stored_bytes(table: DataFrame) -> int:
-    """The size on disk of the files that a table reads, taken from their listing."""
-    sources = table._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(sources.apply(i).stats().sizeInBytes()) for i in range(sources.size()))

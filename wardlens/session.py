@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -28,6 +30,17 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
+def once(compute: Callable[[], Result]) -> Callable[[], Result]:
+    """A function that computes the result for the first job to ask, while any others wait."""
+    lock, cached = Lock(), cache(compute)
+
+    def shared() -> Result:
+        with lock:
+            return cached()
+
+    return shared
+
+
 def side_by_side(
     spark: SparkSession, jobs: Mapping[str, Callable[[], Result]]
 ) -> dict[str, Result]:

@@ -4,19 +4,20 @@ A delivery's ``file_id`` comes from a ``file_id=<number>`` folder in its path, o
 number in its file name, as in ``export-0042.csv``.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.operators.csv_records import header_lines
+from wardlens.operators.csv_records import CsvFiles, filled_lines, header_lines
 from wardlens.operators.joins import look_up
 from wardlens.scratch import staged
 from wardlens.sources import files
 
 LINES_PER_PART = 500_000
 
-_PLACED_TEXT = ("_metadata.file_path path", "_metadata.file_block_start split", "value line_text")
+_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def unpack(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
@@ -40,36 +41,83 @@ def unpack(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART)
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_id``, ``path`` and readable ``location`` of each non-empty file. Reads no content."""
-    listing = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    named = listing.selectExpr("_metadata.file_path AS path", "path AS location")
-    return named.select(_file_id(), "path", "location")
+    return files.listing(spark, folder).select(_file_id(), "path", "location")
 
 
-def read_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
-    """``file_id``, ``path``, ``line_no`` and ``line_text`` of each line in the files or folders."""
-    paths = [files.literal_path(str(location)) for location in locations]
-    return number_lines(spark.read.text(paths, recursiveFileLookup=True).selectExpr(*_PLACED_TEXT))
+def watch_files(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
+    """The ``location`` of each arriving file, as a stream. Reads no content."""
+    arriving = files.arrivals(spark, max_files).schema(_LISTING)
+    listing = arriving.load(str(folder), "binaryFile", recursiveFileLookup=True)
+    return listing.selectExpr("path AS location")
+
 
+def read_files(spark: SparkSession, locations: Sequence[str]) -> CsvFiles:
+    """The files at these places, by ``file_id`` and ``path``. Their layouts have ``n_records``.
 
-def watch_text(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
-    """The text of arriving files as a stream. Pass each micro-batch to ``number_lines``."""
-    text = files.arrivals(spark, max_files).text(str(folder), recursiveFileLookup=True)
-    return text.selectExpr(*_PLACED_TEXT)
+    One scan finds the headers. The other lines are not copied anywhere: they are parsed in the scan
+    that reads them, by Spark's CSV source, which is told to split nothing and to skip the header.
+    """
+    skipped = staged(_skipped_lines(_placed_text(spark, locations)))
+    headers = skipped.where("is_header").select("file_id", "path", "line_text", "n_records")
+    wrongly_skipped = skipped.selectExpr(
+        "path", "explode(array_repeat(line_text, int(copies) - int(is_header))) AS line_text"
+    )
+    unsplit = {"sep": f"\x1f{uuid.uuid4().hex}", "quote": "", "recursiveFileLookup": True}
+    rest = spark.read.csv(_literal(locations), "line_text string", header=True, **unsplit)
+    lines = rest.selectExpr("_metadata.file_path AS path", "line_text").union(wrongly_skipped)
+    return CsvFiles(lines, headers)
 
 
-def number_lines(text: DataFrame) -> DataFrame:
-    """Number each file's lines from 1, without bringing a file together in one task.
+def read_lines(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    """``file_id``, ``path``, ``line_no`` and ``line_text`` of each line in the files or folders.
 
     Lines are counted within the splits that Spark reads, and each split is shifted by the lines
     before it. The text is landed first, since a second scan might split the files differently.
+    Use ``read_files`` unless the numbers are needed.
     """
-    landed = staged(text.withColumn("serial", F.monotonically_increasing_id()))
+    landed = staged(_placed_text(spark, locations))
     lines_so_far = F.sum(F.count("*")).over(Window.partitionBy("path").orderBy("split"))
     shifts = landed.groupBy("path", "split").agg((lines_so_far - F.max("serial")).alias("shift"))
     numbered = look_up(landed, staged(shifts.select("*", _file_id())), ["path", "split"])
     return numbered.selectExpr("file_id", "path", "serial + shift AS line_no", "line_text")
 
 
+def _literal(locations: Sequence[str]) -> list[str]:
+    return [files.literal_path(str(location)) for location in locations]
+
+
+def _placed_text(spark: SparkSession, locations: Sequence[str]) -> DataFrame:
+    return spark.read.text(_literal(locations), recursiveFileLookup=True).selectExpr(
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split",
+        "monotonically_increasing_id() AS serial",
+        "value AS line_text",
+    )
+
+
+def _skipped_lines(text: DataFrame) -> DataFrame:
+    """The non-blank lines that the CSV source leaves out, with their ``copies`` and ``is_header``.
+
+    Those are the lines of nothing but tabs and the like, and each file's first other line.
+    """
+    faint = F.when(F.col("line_text").rlike(r"\A[\x00-\x20]*+\z"), F.col("line_text"))
+    # With a set among them these aggregates are hashed. Otherwise Spark would sort all the text.
+    kinds = filled_lines(text).groupBy("path", F.xxhash64(faint)).agg(
+        F.collect_set(faint).alias("faint"),
+        F.min(F.struct("split", "serial", "line_text")).alias("first"),
+        F.count("*").alias("n"),
+    )
+    in_file = Window.partitionBy("path")
+    return kinds.select(
+        _file_id(),
+        "path",
+        "first.line_text",
+        F.expr("if(size(faint) > 0, n, 1) AS copies"),
+        (F.col("first") == F.min("first").over(in_file)).alias("is_header"),
+        (F.sum("n").over(in_file) - 1).alias("n_records"),
+    )
+
+
 def _file_id() -> Column:
     path = F.url_decode("path")
     patterns = (r".*/file_id=(-?\d+)/", r"(\d+)[^/\d]*\.[^/.]+$")

@@ -18,14 +18,19 @@ def extract(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export(spark, f"{data_dir}/admissions_extract")
 
 
+def feed_path(data_dir: str) -> str:
+    """The file or folder of the feed's messages."""
+    return f"{data_dir}/admission_feed.parquet"
+
+
 def feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """All messages delivered so far, redeliveries included."""
-    return read_feed(spark, f"{data_dir}/admission_feed.parquet")
+    return read_feed(spark, feed_path(data_dir))
 
 
 def feed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same messages as a stream."""
-    return watch_feed(spark, f"{data_dir}/admission_feed.parquet")
+    return watch_feed(spark, feed_path(data_dir))
 
 
 def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,38 +3,58 @@
 import re
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from wardlens.operators.headers import rename_headers
+from wardlens.functions.columns import column
+from wardlens.functions.csv_fields import read_field
+from wardlens.operators.csv_records import inferred_types
+from wardlens.operators.headers import renamed
 from wardlens.schema import DATE_COLUMNS, RECORD_SCHEMA, REQUIRED_COLUMNS, require_columns
 from wardlens.sources import files
 
 _CSV_NAME = re.compile(r"\.(csv|txt)(\.(gz|bz2|zst))?$", re.IGNORECASE)
 
+# How Spark writes the doubles that are not finite.
+_NOT_FINITE = ("NaN", "Infinity", "-Infinity")
+
 
 def read_admissions(
     spark: SparkSession,
     path: str,
     required: Iterable[str] = REQUIRED_COLUMNS,
     infer_schema: bool = False,
+    schema: T.StructType | str | None = None,
 ) -> DataFrame:
     """The raw records in a file or folder, under the library's column names and types.
 
-    Headers such as ``Blood Type`` become ``blood_type``. Unknown columns pass through; from CSV
-    they are text unless ``infer_schema`` spends a further pass on them. The files of a CSV folder
-    must share one header: ``sources.csv_folder`` reads folders whose files differ.
+    Headers such as ``Blood Type`` become ``blood_type``. ``schema`` may give the types of any
+    columns by name. Other unknown columns pass through; from CSV they are text unless
+    ``infer_schema`` spends a further pass on them. Text that is no plain number of its column's type
+    is null; only NaN and the infinities stay, so that a table and its CSV copy have the same repeats.
+    The files of a CSV folder must share one header: ``sources.csv_folder`` reads other folders.
 
     Raises ``SchemaError`` if required columns are absent or two headers give one name.
     """
     path = str(path)
-    if _holds_csv(spark, path):
-        rows = spark.read.csv(
-            path, header=True, escape='"', enforceSchema=False, inferSchema=infer_schema
-        )
-    else:
-        rows = spark.read.parquet(path)
-    return _with_record_types(require_columns(rename_headers(rows, "canonical"), required))
+    is_csv = _holds_csv(spark, path)
+    rows = _read_as_text(spark, path) if is_csv else spark.read.parquet(path)
+    names = renamed(rows.columns, "canonical")
+    rows = require_columns(rows if names == rows.columns else rows.toDF(*names), required)
+
+    declared = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema or T.StructType()
+    fields = [field for field in RECORD_SCHEMA if field.name not in DATE_COLUMNS] + declared.fields
+    by_name = {renamed([field.name], "underscore")[0].lower(): field.dataType for field in fields}
+    types = {name: by_name[name.lower()] for name in names if name.lower() in by_name}
+    if infer_schema and is_csv:
+        types |= inferred_types(rows, [n for n in names if n not in (*types, *DATE_COLUMNS)])
+    casts = {
+        name: _as_type(name, rows.schema[name].dataType, wanted)
+        for name, wanted in types.items()
+        if rows.schema[name].dataType != wanted
+    }
+    return rows.withColumns(casts) if casts else rows
 
 
 def _holds_csv(spark: SparkSession, path: str) -> bool:
@@ -43,12 +63,18 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
     return bool(_CSV_NAME.search(path) or _CSV_NAME.search(files.first_file_name(spark, path)))
 
 
-def _with_record_types(rows: DataFrame) -> DataFrame:
-    """Give known columns their declared types. Dates may be text or already typed."""
-    found = {field.name: field.dataType for field in rows.schema}
-    casts = {
-        field.name: F.col(field.name).try_cast(field.dataType)
-        for field in RECORD_SCHEMA
-        if field.name not in DATE_COLUMNS and found.get(field.name) not in (None, field.dataType)
-    }
-    return rows.withColumns(casts) if casts else rows
+def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
+    """The header is checked as it is written, since Spark would number clashing names apart."""
+    first_line = spark.read.csv(path, escape='"').first() or ()
+    headers = [header or f"_c{i}" for i, header in enumerate(first_line)]
+    renamed(headers, "canonical")
+    as_text = T.StructType([T.StructField(header, T.StringType()) for header in headers])
+    return spark.read.csv(path, as_text, header=True, escape='"', enforceSchema=None in first_line)
+
+
+def _as_type(name: str, found: T.DataType, wanted: T.DataType) -> Column:
+    value = column(name)
+    if found == T.StringType() and isinstance(wanted, (T.IntegralType, T.DoubleType)):
+        spelt_out = F.when(value.isin(*_NOT_FINITE), value.try_cast(wanted))
+        return F.coalesce(read_field(value, wanted), spelt_out)
+    return value.try_cast(wanted)

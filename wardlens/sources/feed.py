@@ -1,15 +1,19 @@
 """The message feed, as a table, a stream or a series of batches."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from wardlens.schema import FEED_SCHEMA
 from wardlens.sources import files
+from wardlens.sources.store import Store
 
 FILES_PER_MICRO_BATCH = 1000
 
+_APPLIED = "applied_files"
+
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The messages in a Parquet file or folder, redeliveries included."""
@@ -47,3 +51,33 @@ def arrival_batches(messages: DataFrame, count: int) -> Iterator[tuple[str, Data
         if i + 1 < count:
             batch = batch.where(received < starts[i + 1])
         yield f"{checksum}:{i + 1}/{count}", batch
+
+
+def apply_new_files(
+    path: str,
+    store: Store,
+    apply: Callable[[DataFrame, Store, str], None],
+    batches: int = 1,
+    max_files: int = FILES_PER_MICRO_BATCH,
+) -> None:
+    """Call ``apply`` on the messages of the feed files that the table ``applied_files`` lacks.
+
+    The files are taken ``max_files`` at a time and applied in ``batches`` spans of arrival. They are
+    logged afterwards, so after a stop ``apply`` may see messages again, which must do no harm. A
+    file whose length has changed counts as new.
+    """
+    spark, logged = store.spark, StructType.fromDDL("path string, length long")
+    store.create_if_absent(_APPLIED, logged)
+    delivered, n_taken = files.listing(spark, path), max_files
+    while n_taken == max_files:
+        waiting = delivered.join(store.read(_APPLIED), logged.names, "left_anti")
+        taken = waiting.orderBy("path").limit(max_files).toArrow()
+        if not (n_taken := taken.num_rows):
+            return
+        locations = map(files.literal_path, taken["location"].to_pylist())
+        messages = spark.read.schema(FEED_SCHEMA).parquet(*locations)
+        for name, batch in arrival_batches(messages, batches):
+            apply(batch, store, name)
+        with store.commit() as commit:
+            commit.extend(_APPLIED, spark.createDataFrame(taken.select(logged.names)).coalesce(1))
+            commit.forget_batches()

@@ -3,7 +3,7 @@
 import re
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 
@@ -57,6 +57,12 @@ def first_file_name(spark: SparkSession, path: str) -> str:
     return ""
 
 
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """``path``, readable ``location`` and ``length`` of each non-empty file. Reads no content."""
+    found = spark.read.load(str(path), "binaryFile", recursiveFileLookup=True)
+    return found.selectExpr("_metadata.file_path AS path", "path AS location", "length")
+
+
 def arrivals(spark: SparkSession, max_files: int) -> DataStreamReader:
     """A stream reader of arriving files. By default Spark would ignore those a week late."""
     return spark.readStream.option("maxFilesPerTrigger", max_files).option("maxFileAge", "36500d")

@@ -5,9 +5,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.operators.cohorts import cohort
 from wardlens.operators.dedup import latest_per_key
 from wardlens.operators.upserts import effect_of_changes
-from wardlens.scratch import stored_bytes
+from wardlens.sizes import stored_bytes
 from wardlens.sources.store import Commit
 
 MAX_CHANGE_FOLDERS = 16
@@ -21,11 +22,20 @@ class KeyedTable:
     touched partitions would rewrite the table. Instead the first folder is the base and each batch
     adds a folder of changes. ``Store.read`` applies them, and they are folded in for good once they
     reach half the size of the base. As versions decide, batches may repeat and come in any order.
+
+    ``clustered_by`` may name a column with few values that a key never changes, such as a month.
+    Rows are stored in its order, and a batch reads back only the parts with its own values.
     """
 
     name: str
     keys: tuple[str, ...]
     version: tuple[str, ...]
+    clustered_by: str | None = None
+
+    def start(self, commit: Commit, rows: DataFrame) -> DataFrame:
+        """Make ``rows``, one for each key, the whole table, and return the written copy."""
+        ordered = rows.orderBy(self.clustered_by, *self.keys) if self.clustered_by else rows
+        return commit.replace(self.name, ordered)
 
     def upsert(self, commit: Commit, rows: DataFrame) -> DataFrame:
         """Insert new keys and replace older versions; return the lazy ``effect_of_changes``."""
@@ -35,15 +45,22 @@ class KeyedTable:
         if not earlier:
             return changes.withColumn("sign", F.lit(1))
         self._fold_when_due(commit)
-        return effect_of_changes(commit.read(self.name, earlier), changes, self.keys, self.version)
+        history = commit.read(self.name, earlier)
+        if self.clustered_by:
+            touched = [value for (value,) in changes.select(self.clustered_by).distinct().collect()]
+            history = cohort(history, {self.clustered_by: touched})
+        return effect_of_changes(history, changes, self.keys, self.version)
 
     def compact(self, commit: Commit) -> None:
         """Fold all changes in, leaving one plain Parquet folder with one row per key."""
         if len(commit.folders(self.name)) > 1:
-            commit.replace(self.name, commit.read(self.name))
+            self.start(commit, commit.read(self.name))
 
     def _latest(self, rows: DataFrame) -> DataFrame:
-        return latest_per_key(rows, self.keys, self.version)
+        latest = latest_per_key(rows, self.keys, self.version)
+        if self.clustered_by:
+            return latest.sortWithinPartitions(self.clustered_by, *self.keys)
+        return latest
 
     def _fold_when_due(self, commit: Commit) -> None:
         base, *pending = commit.folders(self.name)

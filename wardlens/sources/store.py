@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from wardlens.operators.upserts import apply_changes
-from wardlens.scratch import scratch_folder
+from wardlens.scratch import result_folder
 from wardlens.session import side_by_side
+from wardlens.sizes import stored_bytes
 from wardlens.sources import files
 
+# A table that only grows is kept in at most this many folders.
+MAX_FOLDERS = 16
+
 
 class Snapshot:
     """The tables of a store as of one commit."""
@@ -104,6 +108,23 @@ class Commit(Snapshot):
         self._define(table, rows.schema, [*kept, added])
         return self.read(table, [added])
 
+    def extend(self, table: str, rows: DataFrame) -> DataFrame:
+        """Append ``rows`` and return the written copy, merging the latest folders when they pile up.
+
+        A folder is merged only once the later ones outweigh it, so large ones are seldom rewritten.
+        """
+        added, folders = self.append(table, rows), self.folders(table)
+        if len(folders) > MAX_FOLDERS:
+            sizes = [stored_bytes(self.read(table, [folder])) for folder in folders]
+            outweighed = (i for i, size in enumerate(sizes[:-1]) if size <= sum(sizes[i + 1 :]))
+            latest = folders[next(outweighed, -2) :]
+            self.append(table, self.read(table, latest), in_place_of=latest)
+        return added
+
+    def forget_batches(self) -> None:
+        """Drop the names of the batches applied so far, once their input is logged as done."""
+        self._manifest["batches"] = []
+
     def replace_partitions(self, table: str, rows: DataFrame, column: str) -> None:
         """Replace the table's rows for those values of ``column`` that occur in ``rows``."""
         written = self._write(table, rows.withColumn("part", F.col(column)), ["part"])
@@ -148,7 +169,7 @@ class Store:
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str) -> "Store":
         """A new store in the shared checkpoint folder, for a job that was given no output."""
-        return cls(spark, scratch_folder(spark, purpose))
+        return cls(spark, result_folder(spark, purpose))
 
     def snapshot(self) -> Snapshot:
         """All tables as last committed."""

@@ -23,9 +23,11 @@ def start_csv_readmissions(
     again, or a micro-batch replayed after a stop, therefore changes nothing.
     """
 
-    def apply(text: DataFrame, _batch_id: int) -> None:
+    def apply(arrived: DataFrame, _batch_id: int) -> None:
+        if not (locations := [location for (location,) in arrived.collect()]):
+            return
         with store.commit() as commit:
-            unseen = add_unseen_records(commit, csv_folder.number_lines(text))
+            unseen = add_unseen_records(commit, csv_folder.read_files(store.spark, locations))
             rates = (
                 commit.read(_RATES)
                 .drop("readmission_rate")
@@ -37,8 +39,8 @@ def start_csv_readmissions(
             commit.replace(_RATES, rates)
 
     store.create_if_absent(_RATES, StructType.fromDDL(_RATES_SCHEMA))
-    text = csv_folder.watch_text(store.spark, folder, max_files)
-    return LiveTable(each_batch(store, _RATES, text, apply, every), lambda: store.read(_RATES))
+    arrivals = csv_folder.watch_files(store.spark, folder, max_files)
+    return LiveTable(each_batch(store, _RATES, arrivals, apply, every), lambda: store.read(_RATES))
 
 
 def stream_csv_folder(spark: SparkSession, data_dir: str) -> DataFrame:
