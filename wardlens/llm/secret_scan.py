@@ -22,13 +22,16 @@ from wardlens.llm.batches import annotate
 # The shapes that are always reported: an assigned credential, an access key id, a long hex number.
 PATTERNS = {
     "assign": (
-        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?[A-Za-z0-9+/_.=-]{12,}"""
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     ),
     "access": r"AKIA[A-Z0-9]{14,}",
     "hex": r"[0-9a-f]{16,}",
 }
 NOVEL = "novel"
 
+# A shorter assigned value is no credential. It is still matched, so it cannot start another match.
+SHORTEST_VALUE = 12
+
 # Words that announce a credential, and the user name before the password in a URL.
 SENSITIVE = (
     r"(?i)passw(or)?d|passphrase|pwd|secret|token|credential|authorization|auth\b|bearer"
@@ -114,6 +117,7 @@ class SecretScanner:
             (kind, *match.span())
             for kind, pattern in self._patterns.items()
             for match in pattern.finditer(text)
+            if kind != "assign" or len(match[2]) >= SHORTEST_VALUE
         ]
         reported = bytearray(len(text))
         for _, start, end in spans:
