@@ -85,9 +85,10 @@ class TokenEncoder:
         """Over the texts' bytes in a row: the texts' bounds, and where a token is sure to start."""
         offsets = _offsets(texts)
         content = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-        is_safe = np.zeros(len(content) + 1, bool)
+        is_bound, is_safe = np.zeros((2, len(content) + 1), bool)
+        is_bound[offsets - offsets[0]] = True
         blanks = np.flatnonzero((content[:-1] == ord(" ")) | (content[:-1] == ord("\n")))
-        blanks = blanks[self._starts_word[content[blanks + 1]]]
+        blanks = blanks[self._starts_word[content[blanks + 1]] & ~is_bound[blanks + 1]]
         is_safe[blanks] = is_safe[blanks[content[blanks] == ord("\n")] + 1] = True
         stops = np.flatnonzero(np.any([content[1:] == ord(mark) for mark in _PUNCTUATION], axis=0))
         is_safe[stops[self._is_alphanumeric[content[stops]]] + 1] = True
