@@ -5,8 +5,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import column
-from wardlens.scratch import stored_bytes
+from wardlens.functions.columns import column, spare_name
+from wardlens.sizes import stored_bytes
 
 BLANKS = r"[\x20\x09-\x0D]+"
 
@@ -43,14 +43,6 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
-def spare_name(rows: DataFrame, stem: str) -> str:
-    """A name for a working column that none of the table's columns has."""
-    taken = {name.lower() for name in rows.columns}
-    while stem in taken:
-        stem += "_"
-    return stem
-
-
 def first_of_each(rows: DataFrame, key: str) -> DataFrame:
     """The row with the smallest id for each value of ``key``, which is dropped.
 

@@ -20,8 +20,9 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.corpus import spare_name, spread, text_key, whole_text
-from wardlens.operators.joins import by_keys_of, look_up
+from wardlens.functions.columns import spare_name
+from wardlens.llm.corpus import spread, text_key, whole_text
+from wardlens.operators.joins import KeySet, look_up
 from wardlens.scratch import staged
 
 SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
@@ -86,7 +87,7 @@ def _leaks_by_text(docs: DataFrame, items: DataFrame, rule: Containment) -> Data
     item_sets = staged(_item_sets(items, rule))
     candidates = staged(_candidates(texts, staged(_signatures(item_sets, rule)), rule))
 
-    suspects = by_keys_of(texts, candidates, ["text_key"], "left_semi").distinct()
+    suspects = KeySet(candidates, ["text_key"]).members(texts).distinct()
     sets = _with_words(suspects).select("text_key", _shingle_set(rule.width).alias("found"))
     pairs = look_up(sets.join(candidates, "text_key"), item_sets, ["item_key"])
     counted = pairs.select(

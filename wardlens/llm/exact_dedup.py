@@ -11,7 +11,8 @@ No Python runs on the executors.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.corpus import BLANKS, first_of_each, spare_name, whole_text
+from wardlens.functions.columns import spare_name
+from wardlens.llm.corpus import BLANKS, first_of_each, whole_text
 from wardlens.llm.frequent_items import misra_gries
 from wardlens.scratch import staged
 

@@ -18,8 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import spare_name
 from wardlens.llm.batches import annotate
-from wardlens.llm.corpus import spare_name
 from wardlens.llm.hashing import code_points, folding_table
 from wardlens.llm.training import sample_by_label
 from wardlens.scratch import staged
@@ -30,7 +30,7 @@ UNDETERMINED = "und"
 SAMPLE_CHARACTERS = 2_000_000
 
 # A text may lie this many times as far from its centroid as is usual for its length.
-TOLERANCE = 3.0
+TOLERANCE = 16.0
 
 LONGEST_GRAM = 3
 GRAM_BITS = 16

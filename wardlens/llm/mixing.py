@@ -14,7 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.corpus import spare_name, whole_text
+from wardlens.functions.columns import spare_name
+from wardlens.llm.corpus import whole_text
 from wardlens.operators.joins import look_up
 from wardlens.scratch import staged
 

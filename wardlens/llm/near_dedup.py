@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import spare_name
 from wardlens.llm import prefix_filter
 from wardlens.llm.batches import slices
-from wardlens.llm.corpus import first_of_each, spare_name, spread, text_key, whole_text
+from wardlens.llm.corpus import first_of_each, spread, text_key, whole_text
 from wardlens.llm.lsh_forest import MinHasher, forest_neighbours
 from wardlens.llm.shingles import Resemblance
 from wardlens.operators.components import connected_components
-from wardlens.operators.joins import by_keys_of, look_up
+from wardlens.operators.joins import KeySet, look_up
 from wardlens.operators.skew import rows_per_task
 from wardlens.scratch import staged
 
@@ -75,14 +76,14 @@ def _grouped(docs: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFrame]:
 def _components_of_nodes(rows: DataFrame, signed: DataFrame, rule: Resemblance) -> DataFrame:
     found = staged(forest_neighbours(signed, rule))
     involved = found.select(F.explode(F.array_compact(F.array("node", "other"))).alias("node"))
-    texts = by_keys_of(rows.drop("doc_id"), staged(involved.distinct()), ["node"], "left_semi")
+    texts = KeySet(staged(involved.distinct()), ["node"]).members(rows.drop("doc_id"))
     texts = staged(texts.distinct())
     links = _confirmed(_first_tries(found.where("other IS NOT NULL")), texts, rule)
     components = _components(links)
 
     crowds = _with_component(found.where("other IS NULL").select("region", "node"), components)
     divided = crowds.groupBy("region").agg(F.expr("min(component) < max(component) AS is_divided"))
-    unsettled = by_keys_of(crowds, staged(divided.where("is_divided")), ["region"], "left_semi")
+    unsettled = KeySet(staged(divided.where("is_divided")), ["region"]).members(crowds)
     texts = staged(texts.join(unsettled, "node", "left_semi"))
     if texts.isEmpty():
         return components

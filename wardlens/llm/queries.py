@@ -17,7 +17,7 @@ from wardlens.llm.token_counts import count_tokens
 from wardlens.llm.token_files import read_token_files, write_token_files
 from wardlens.llm.toxicity import fit_toxicity, score_toxicity
 from wardlens.operators.joins import look_up
-from wardlens.scratch import scratch_folder
+from wardlens.scratch import result_folder
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
 PIECE_VOCABULARY = "piece_bpe_32k.model"
@@ -26,7 +26,7 @@ TOXIC_FROM = 0.7
 
 def token_shards(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Write all token ids in order of ``doc_id``, and give each document's place and checksum."""
-    folder = folder or scratch_folder(spark, "tokens")
+    folder = folder or result_folder(spark, "tokens")
     tokenizer = vocabulary_file(BYTE_LEVEL_TOKENIZER)
     write_token_files(corpus.documents(spark, data_dir), folder, tokenizer)
     return token_index(spark, folder)

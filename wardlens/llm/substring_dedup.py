@@ -23,8 +23,9 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardlens.functions.columns import spare_name
 from wardlens.llm.batches import slices
-from wardlens.llm.corpus import spare_name, spread, whole_text
+from wardlens.llm.corpus import spread, whole_text
 from wardlens.llm.hashing import RangeHashes, scramble, word_hashes
 from wardlens.llm.recompression import window_anchors
 from wardlens.operators.joins import look_up
