@@ -15,7 +15,7 @@ from wardlens.llm.mixing import mixed_rows
 from wardlens.llm.near_dedup import drop_near_copies
 from wardlens.llm.queries import BYTE_LEVEL_TOKENIZER, token_index
 from wardlens.llm.token_files import write_token_files
-from wardlens.scratch import scratch_folder, staged
+from wardlens.scratch import result_folder, staged
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,7 +46,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     The files go to the folder in ``spark.wardlens.tokenFolder``, or else to a new shared one.
     """
-    folder = spark.conf.get("spark.wardlens.tokenFolder", None) or scratch_folder(spark, "tokens")
+    folder = spark.conf.get("spark.wardlens.tokenFolder", None) or result_folder(spark, "tokens")
     write_token_files(docs, folder, vocabulary_file(BYTE_LEVEL_TOKENIZER), sort_by_id=False)
     return token_index(spark, folder)
 
