@@ -114,7 +114,8 @@ def test_languages_with_two_scripts_are_learnt_and_unknown_ones_rejected(spark):
     known = [*samples(5, 4), *samples(5, 300), *samples(1, 100_000)]
     strange = [prose(draw, 200, "ie"), "日本語のテキスト", None, "", "12 + 34 = 46", "́"]
     docs = frame(spark, [text and text.upper() for text in [*dict(known), *strange]])
-    found = tuples(identify_languages(docs, model).select("doc_id", "lang_pred", "score", "rejected"))
+    identified = identify_languages(docs, model)
+    found = tuples(identified.select("doc_id", "lang_pred", "score", "rejected"))
     assert [(row[1], row[3]) for row in found[: len(known)]] == [(lang, False) for _, lang in known]
     assert all(row[1] in SYLLABLES and row[3] for row in found[len(known) : -4])
     assert [row[1:] for row in found[-4:]] == [("und", 0.0, True)] * 4
@@ -124,7 +125,8 @@ def test_languages_with_two_scripts_are_learnt_and_unknown_ones_rejected(spark):
 def test_next_to_no_examples_reject_only_what_is_plainly_no_text(spark, taught, lang):
     model = fit_languages(frame(spark, taught))
     found = identify_languages(frame(spark, ["some other text", "42"]), model)
-    assert tuples(found.select("doc_id", "lang_pred", "rejected")) == [(0, lang, False), (1, "und", True)]
+    assert by_id(found, "lang_pred") == {0: lang, 1: "und"}
+    assert by_id(found, "rejected") == {0: False, 1: True}
 
 
 def test_languages_hold_on_held_out_documents(spark, medium_dir):

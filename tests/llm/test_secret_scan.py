@@ -13,8 +13,9 @@ from tests.llm.support import by_id, prose
 from wardlens.llm import corpus, queries
 from wardlens.llm.secret_scan import Novelty, SecretScanner
 
+ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)"""
 SHAPES = [
-    ("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([\w+/.=-]+)""", 2, 12),
+    ("assign", ASSIGNMENT, 2, 12),
     ("access", "AKIA[A-Z0-9]+", 0, 18),
     ("hex", "[0-9a-f]+", 0, 16),
 ]
@@ -58,7 +59,12 @@ def test_offsets_count_code_points(scan):
 
 @pytest.mark.parametrize(
     "line",
-    ["Authorization: Bearer {}", "db://admin:{}@host/main", "ssh_key => '{}'", "the password is {}."],
+    [
+        "Authorization: Bearer {}",
+        "db://admin:{}@host/main",
+        "ssh_key => '{}'",
+        "the password is {}.",
+    ],
 )
 def test_random_keys_in_a_sensitive_place_are_novel(scan, line):
     draw, found = random.Random(line), 0

@@ -23,7 +23,8 @@ def model_of(scores, byte_pieces):
     model.trainer_spec.byte_fallback = byte_pieces
     model.normalizer_spec.remove_extra_whitespaces = False
     model.pieces.add(piece="<unk>", type=Piece.UNKNOWN)
-    model.pieces.extend(Piece(piece=f"<0x{b:02X}>", type=Piece.BYTE) for b in range(256 * byte_pieces))
+    for byte in range(256 * byte_pieces):
+        model.pieces.add(piece=f"<0x{byte:02X}>", type=Piece.BYTE)
     model.pieces.extend(Piece(piece=piece, score=score) for piece, score in scores.items())
     return model.SerializeToString()
 
@@ -32,7 +33,8 @@ def model_of(scores, byte_pieces):
 def expected_count():
     content = Path(vocabulary_file(queries.PIECE_VOCABULARY)).read_bytes()
     pieces = [(entry.piece, entry.score) for entry in ModelProto.FromString(content).pieces]
-    unigram, processor = models.Unigram(pieces, 0, True), SentencePieceProcessor(model_proto=content)
+    unigram = models.Unigram(pieces, unk_id=0, byte_fallback=True)
+    processor = SentencePieceProcessor(model_proto=content)
     return lambda text: len(unigram.tokenize(processor.normalize(text or "")))
 
 
@@ -44,7 +46,8 @@ def test_ties_and_unknown_characters_count_as_in_sentencepiece(seed, across_word
     later = "abc" + WORD_MARK * across_words
     pieces = ["".join(p) for n in (1, 2, 3) for p in product("abc" + WORD_MARK, *[later] * n)]
     # Scores that follow the length make paths with different numbers of pieces tie.
-    scores = {p: -len(p) - draw.randrange(2) for p in [*draw.sample(pieces, 40), "a", "b", WORD_MARK]}
+    chosen = [*draw.sample(pieces, 40), "a", "b", WORD_MARK]
+    scores = {piece: -len(piece) - draw.randrange(2) for piece in chosen}
     model = model_of(scores, byte_pieces)
     counter, processor = UnigramCounter(model), SentencePieceProcessor(model_proto=model)
     texts = ["".join(draw.choices("aaabbbcc  é", k=draw.randrange(40))) for _ in range(500)]

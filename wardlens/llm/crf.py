@@ -70,7 +70,7 @@ class ChainTagger:
         return odds / (1 + odds), linked[1:] * both / (1 + left + right + both)
 
     def _odds(self, features: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each token's own odds, and the factors that the tokens before and after it put on them."""
+        """Each token's own odds, and the factors that earlier and later tokens put on them."""
         scores = self.weights.take(features).sum(axis=0, dtype=np.float64) + self.bias
         own, bond = np.exp(np.minimum(scores, _LARGEST_LOG_ODDS)), np.exp(self.transition)
         has_next = np.append(linked, False)[1:]

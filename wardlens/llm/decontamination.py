@@ -5,9 +5,9 @@ has too. Unlike resemblance, it does not fade as the document grows. It is also
 of the item's MinHash values is among the document's hashes, so the item's smallest hashes serve as
 its signature, and documents are probed against these.
 
-As in LSH Ensemble (Zhu et al., 2016), the items are partitioned by size, and each partition gets the
-signature length and the number of hits that its size bounds call for. Candidates are then verified
-on the shingles themselves.
+As in LSH Ensemble (Zhu et al., 2016), the items are partitioned by size, and each partition gets
+the signature length and the number of hits that its size bounds call for. Candidates are then
+verified on the shingles themselves.
 
 Words are runs of letters, marks and digits in lower case, so that a change of case, punctuation or
 layout hides nothing. No Python runs on the executors.

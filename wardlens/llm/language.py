@@ -1,8 +1,8 @@
 """Language identification by the nearest centroid.
 
 A text is a unit TF-IDF vector of its hashed character n-grams. The examples of each language are
-clustered by spherical k-means, so that a language with several scripts or styles gets a centroid for
-each. A text takes the language of the centroid with the largest cosine.
+clustered by spherical k-means, so that a language with several scripts or styles gets a centroid
+for each. A text takes the language of the centroid with the largest cosine.
 
 It is rejected if it lies much further from that centroid than the language's own examples do. The
 distance is the squared tangent of the angle. A text with few distinct n-grams lies far from every

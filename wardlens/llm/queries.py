@@ -50,7 +50,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's secrets: counts by pattern, a digest of the patterns' spans, and all spans."""
+    """Each document's secrets: counts by pattern, a digest of those spans, and all spans."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("secrets", lambda span: span["kind"].isin(*kinds))
@@ -98,7 +98,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in 20 that came before, and a digest of the others."""
     cut = remove_repeats(corpus.documents(spark, data_dir))
     kept_words = F.trim(F.regexp_replace(corpus.whole_text(), corpus.BLANKS, " "))
-    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+    digest = F.sha2(kept_words, 256).alias("kept_sha256")
+    return cut.select("doc_id", "n_words", "n_removed", digest)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

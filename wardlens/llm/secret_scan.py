@@ -47,8 +47,8 @@ IDENTIFIERS = (
     "here host identifier index insert local localhost location manager message name number "
     "options parameter password path placeholder primary private process production provider "
     "public read redacted refresh replace request required response sample secret security self "
-    "server service session settings signature signing storage store string system test the timeout "
-    "token undefined update user username value variable with your"
+    "server service session settings signature signing storage store string system test the "
+    "timeout token undefined update user username value variable with your"
 ).split()
 
 # No match is sought in the last bytes of an input, and fewer after a long stretch without any.

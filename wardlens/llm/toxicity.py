@@ -1,7 +1,7 @@
 """Toxic spans and document scores from a linear-chain conditional random field.
 
-The field tags each word by its spelling, its beginnings and its neighbours' tags. The marginals of a
-document add up to its expected number of toxic words, which a logistic curve turns into a score.
+The field tags each word by its spelling, its beginnings and its neighbours' tags. The marginals of
+a document add up to its expected number of toxic words, which a logistic curve turns into a score.
 Runs of words that are more likely toxic than not are the offending spans.
 
 It learns from labelled words. Where annotators marked spans, these are the labels. Where they only
@@ -78,7 +78,7 @@ def fit_toxicity(
     steps = islice(cycle(enumerate(tags)), max(epochs * len(tags), min_steps))
     tagger = ChainTagger.fit((examples.training_batch(*step) for step in steps), share)
 
-    evidence = [words.evidence(tagger.marginals(words.features, words.linked)) for words in examples]
+    evidence = [each.evidence(tagger.marginals(each.features, each.linked)) for each in examples]
     curve = _fit_curve(np.concatenate([[], *evidence]), np.concatenate([[], *examples.toxic]))
     slots = np.flatnonzero(tagger.weights).astype(np.int32)
     return ToxicityModel(slots, tagger.weights[slots], tagger.bias, tagger.transition, *curve)
@@ -164,7 +164,8 @@ class _Examples:
         labels = []
         for words, part, toxic in zip(self, self._parts, self.toxic):
             strength = strengths[words.features]
-            tags = toxic[words.document] & (strength.max(axis=0) >= needed) & (strength[0] > -needed)
+            is_cued = (strength.max(axis=0) >= needed) & (strength[0] > -needed)
+            tags = toxic[words.document] & is_cued
             for document, marked in enumerate(part["marked"].to_pylist()):
                 if marked is not None:
                     own = words.document == document

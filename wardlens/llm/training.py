@@ -1,36 +1,36 @@
 """The bounded samples that classifiers are fitted on."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import look_up
 from wardlens.scratch import staged
 
-# The lots are counted in so many ranges, to find how far the draw must go without sorting them.
-_LOT_RANGES = 2**16
-
 
 def sample_by_label(examples: DataFrame, label: str, characters: int) -> DataFrame:
     """For each non-null label, distinct whole texts drawn by hash until they reach ``characters``.
 
     The sample exceeds that bound by less than one text for each label, and does not depend on the
     partitioning. Null and empty texts are no examples. Adds ``lot``, the order of the draw.
+
+    The lots are first counted in about a thousand ranges, each 4% longer than the one before. That
+    shows how far the draw must go, so that little more than the sample is ever sorted.
     """
     usable = examples.where(F.col(label).isNotNull() & (F.col("text") != ""))
-    lots = usable.withColumn("lot", F.xxhash64("text"))
-    lot_range = F.pmod("lot", F.lit(_LOT_RANGES))
+    lots = usable.withColumn("lot", F.shiftrightunsigned(F.xxhash64("text"), 1))
+    lot_range = F.floor(16 * F.log2(F.col("lot") + 1.0))
 
     sizes = lots.select(label, "lot", F.length("text").alias("size")).distinct()
     ranges = sizes.groupBy(label, lot_range.alias("range")).agg(F.sum("size").alias("size"))
-    needed = _until_full(ranges, label, ["range"], F.col("size"), characters)
+    needed = _until_full(ranges, label, "range", F.col("size"), characters)
     reach = staged(needed.groupBy(label).agg(F.max("range").alias("last_range")))
 
     shortlist = look_up(lots, reach, [label]).where(lot_range <= F.col("last_range"))
     distinct = shortlist.drop("last_range").distinct()
-    return _until_full(distinct, label, [lot_range, "lot"], F.length("text"), characters)
+    return _until_full(distinct, label, "lot", F.length("text"), characters)
 
 
-def _until_full(rows: DataFrame, label: str, order: list, size, characters: int) -> DataFrame:
-    so_far = Window.partitionBy(label).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+def _until_full(rows: DataFrame, label: str, order: str, size: Column, limit: int) -> DataFrame:
+    so_far = Window.partitionBy(label).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     before = rows.withColumn("before", F.sum(size).over(so_far) - size)
-    return before.where(F.col("before") < characters).drop("before")
+    return before.where(F.col("before") < limit).drop("before")
