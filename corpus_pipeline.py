@@ -1,8 +1,9 @@
 """From raw documents to shuffled token files, ready for training.
 
 Each stage takes (spark, docs, sf_dir), where ``sf_dir`` is the corpus folder, and works on all the
-rows that the stage before it kept. All but the last return the columns that they were given. A stage
-treats nulls, ties and repeated rows as the operator that it calls, and passes an empty table on.
+rows that the stage before it kept. All but the last return the columns that they were given. A
+stage treats nulls, ties and repeated rows as the operator that it calls, and passes an empty table
+on.
 """
 
 from pyspark.sql import DataFrame, SparkSession
