@@ -10,8 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, frame, message, record, run_sql, tuples, values
 from wardlens import BASIC, Store, clean
-from wardlens.models import calibration, forecast, risk_factors, scoring, segments, smoothing
-from wardlens.models.parameters import collect_parameters
+from wardlens.models import (
+    calibration,
+    forecast,
+    predictor,
+    risk_factors,
+    scoring,
+    segments,
+    smoothing,
+)
 from wardlens.models.stay_effects import adjusted_stays, hospital_stay_effects
 from wardlens.operators.cleaning import since
 from wardlens.plans.cleaning_sql import CLEAN_BASIC, CLEAN_DISPLAY
@@ -68,7 +75,7 @@ def test_readmission_risk_beats_the_condition_rates(spark, request, size, tmp_pa
     )
     assert model[1] > baseline[1] + 0.02 and model[2] < baseline[2]
     reported = tuples(scoring.evaluate_readmission_risk(scores, store))
-    assert [row[1:] for row in reported] == [pytest.approx(x, 1e-4) for x in (baseline, model)]
+    assert [row[1:] for row in reported] == [pytest.approx(x, 1e-11) for x in (baseline, model)]
 
 
 @pytest.mark.parametrize("size", ["medium_dir", "large_dir"])
@@ -159,8 +166,7 @@ def test_bands_share_out_ties_and_skip_empty_bands(spark, as_if_huge):
     assert values(few, "n") == [1, 1, 1] and sum(values(few, "n_success")) == 1
 
 
-def test_odds_ratios_are_those_of_newtons_method(spark, data_dir):
-    rows = table(CLEAN_BASIC, data_dir).dropna(subset="age").query("survived in ('Yes', 'No')")
+def assert_newtons_solution(odds, rows):
     terms = {("intercept", None): np.ones(len(rows)), ("age", None): rows.age / 10}
     for factor in risk_factors.FACTORS:
         terms |= {(factor, value): rows[factor] == value for value in set(rows[factor].dropna())}
@@ -171,13 +177,53 @@ def test_odds_ratios_are_those_of_newtons_method(spark, data_dir):
         curvature = (x.T * p * (1 - p)) @ x / len(x) + ridge
         weights -= np.linalg.solve(curvature, x.T @ (p - died) / len(x) + ridge @ weights)
 
-    odds = risk_factors.mortality_risk_factors(spark, data_dir)
     fitted = {row[:2]: row for row in odds.collect()}
     assert set(fitted) == set(terms)
     assert [fitted[term].odds_ratio for term in terms] == pytest.approx(np.exp(weights), rel=1e-5)
     assert [fitted[term].n for term in terms] == [len(x), len(x), *x[:, 2:].sum(axis=0)]
 
 
+def test_odds_ratios_are_those_of_newtons_method(spark, data_dir):
+    rows = table(CLEAN_BASIC, data_dir).dropna(subset="age").query("survived in ('Yes', 'No')")
+    assert_newtons_solution(risk_factors.mortality_risk_factors(spark, data_dir), rows)
+
+
+@pytest.fixture
+def largest_collect(spark, monkeypatch):
+    """A function that gives the most rows fetched at once so far."""
+    sizes, frame_type = [0], type(spark.range(0))
+
+    def watched(fetch):
+        return lambda rows: sizes.append(len(fetched := fetch(rows))) or fetched
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(frame_type, name, watched(getattr(frame_type, name)))
+    return lambda: max(sizes)
+
+
+@pytest.fixture
+def long_tail():
+    draw, n = np.random.default_rng(2), 6000
+    conditions = np.where(draw.random(n) < 0.85, draw.integers(0, 3, n), draw.integers(3, 400, n))
+    return pd.DataFrame(
+        {
+            "hospital": draw.integers(0, 300, n).astype(str),
+            CONDITION: conditions.astype(str),
+            "admission_type": np.minimum(draw.zipf(4.5, n), 30).astype(str),
+            "gender": draw.choice(["Female", "Male"], n),
+            "age": draw.integers(0, 99, n),
+            "survived": np.where(draw.random(n) < 0.05 + conditions % 2 / 10, "No", "Yes"),
+            STAY: conditions % 7 + draw.integers(0, 5, n),
+        }
+    )
+
+
+def test_values_without_a_slot_are_fitted_in_the_table(spark, long_tail, largest_collect):
+    odds = risk_factors.mortality_odds(spark.createDataFrame(long_tail), slots_per_factor=4)
+    assert largest_collect() <= 14 * 14
+    assert_newtons_solution(odds, long_tail)
+
+
 def test_odds_ratios_need_deaths_and_survivors(spark):
     assert risk_factors.mortality_odds(frame(spark, [record(), record(survived="no")])).isEmpty()
     blank = dict.fromkeys(risk_factors.FACTORS)
@@ -212,10 +258,20 @@ def test_stay_effects_settle_for_hospitals_that_share_few_conditions(spark):
     assert found == [pytest.approx(row, abs=1e-6) for row in ridge_solution(rows)]
 
 
-def test_too_many_parameters_are_refused_rather_than_cut_short(spark):
-    assert collect_parameters(spark.range(3), most=3).tolist() == [[0, 1, 2]]
-    with pytest.raises(ValueError, match="more than 3 parameters"):
-        collect_parameters(spark.range(4), most=3)
+def test_stay_effects_never_leave_the_cluster(spark, long_tail, largest_collect):
+    adjusted = adjusted_stays(spark.createDataFrame(long_tail))
+    assert largest_collect() == 1
+    assert tuples(adjusted) == [pytest.approx(row, abs=1e-6) for row in ridge_solution(long_tail)]
+
+
+@pytest.mark.parametrize("model", [scoring.READMISSION, scoring.COST, calibration.SUCCESS])
+def test_a_fit_reaches_its_optimum_or_fails(spark, small_dir, monkeypatch, model):
+    rows = model.labelled(clean(dataset.admissions(spark, small_dir)))
+    losses = model.fit(rows).stages[-1].summary.objectiveHistory
+    assert len(losses) < predictor.MAX_ITERATIONS and losses[-3] - losses[-1] < 1e-6 * losses[0]
+    monkeypatch.setattr(predictor, "MAX_ITERATIONS", 3)
+    with pytest.raises(ArithmeticError, match="did not settle"):
+        model.fit(rows)
 
 
 def test_no_other_prior_is_more_likely(spark, data_dir):

@@ -17,7 +17,10 @@ from wardlens.scratch import staged
 
 # Hashing needs no list of values, and one that was never seen adds nothing to a prediction.
 FEATURE_SLOTS = 1 << 14
-ITERATIONS = 25
+
+# A fit ends once the loss has stopped falling by this share. One that gets nowhere fails instead.
+TOLERANCE = 1e-6
+MAX_ITERATIONS = 5000
 
 
 @dataclass(frozen=True)
@@ -85,9 +88,12 @@ class Predictor:
             weightCol="weight",
             regParam=self.ridge / n_rows,
             standardization=False,
-            maxIter=ITERATIONS,
+            tol=TOLERANCE,
+            maxIter=MAX_ITERATIONS,
         )
         fitted = learner.fit(hasher.transform(cases.unionByName(anchors, allowMissingColumns=True)))
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            raise ArithmeticError(f"the fit did not settle in {MAX_ITERATIONS} iterations")
         expressions = SQLTransformer(statement=f"SELECT *, {', '.join(terms)} FROM __THIS__")
         return PipelineModel([expressions, hasher, fitted])
 

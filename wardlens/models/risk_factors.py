@@ -1,77 +1,100 @@
-"""How much each trait of an admission changes the odds of dying, the others being equal."""
+"""How much each trait of an admission changes the odds of dying, the others being equal.
 
+Categories are free text, so their values grow with the data. A fixed number of the commonest get
+slots in one vector and are fitted together by Newton's method. Every other value keeps its
+coefficient in the table and takes Newton steps of its own, in turn with the vector, until nothing
+moves. That is quick, because the penalty outweighs what little data a rare value has.
+"""
+
+import json
 import math
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import stack
 from wardlens.functions.measures import DIED
-from wardlens.models.parameters import as_array, collect_parameters, conjugate_gradients
 from wardlens.operators.cleaning import BASIC, clean
 from wardlens.operators.joins import look_up
-from wardlens.operators.sequences import Sequences
 from wardlens.schema import CONDITION
 from wardlens.scratch import staged
 from wardlens.sources import dataset
 
 FACTORS = (CONDITION, "admission_type", "gender")
 
+# The vector holds the intercept, then age, then so many values of each factor.
+SLOTS_PER_FACTOR = 500
+
 # Newton's method doubles the correct digits with each pass, so a last step this small is enough.
 LAST_STEP = 1e-4
-MAX_PASSES = 100
-
-# Coefficients are held in slots: the intercept, then age, then one per value of each factor.
-_FIXED_TERMS = "VALUES ('intercept', 0), ('age', 1) AS fixed (factor, slot)"
+LAST_RARE_STEP = 1e-7
+MAX_PASSES = 200
 
 
-def mortality_odds(rows: DataFrame, penalty: float = 0.0005) -> DataFrame:
+def mortality_odds(
+    rows: DataFrame, penalty: float = 0.0005, slots_per_factor: int = SLOTS_PER_FACTOR
+) -> DataFrame:
     """Odds ratios from a logistic regression of death on age in decades and the ``FACTORS``.
 
     It minimises the mean log loss plus ``penalty`` times the squared coefficients, the intercept
     aside. Equal rows are merged into counted cells first, so a pass costs the same for any number
-    of admissions. There is no result without both deaths and survivors.
+    of admissions. ``slots_per_factor`` affects only the speed. There is no result without both
+    deaths and survivors.
     """
     cells = staged(
         rows.where("age IS NOT NULL AND survived IN ('Yes', 'No')")
         .groupBy(F.expr("age / 10 AS decades"), *FACTORS)
         .agg(F.count("*").alias("n"), DIED.total().alias("deaths"))
     )
-    levels = staged(_levels(cells))
-    n, deaths = cells.selectExpr("ifnull(sum(n), 0)", "ifnull(sum(deaths), 0)").first()
-    coefficients = np.zeros(2 + levels.count())
+    cells = staged(_with_slots(cells, slots_per_factor))
+    tests = (f"bool_or({_is_rare(name)})" for name in FACTORS)
+    n, deaths, *has_rare = cells.selectExpr("sum(n)", "ifnull(sum(deaths), 0)", *tests).first()
+    vector = np.zeros(2 + len(FACTORS) * slots_per_factor)
     if has_both := 0 < deaths < n:
-        coefficients[0] = math.log(deaths / (n - deaths))
-        coefficients = _newton(staged(_with_terms(cells, levels)), coefficients, 2 * penalty * n)
-    fixed = rows.sparkSession.sql(f"SELECT *, {n}L AS n FROM {_FIXED_TERMS}")
-    odds_ratio = F.exp(F.get(as_array(coefficients), "slot")).alias("odds_ratio")
-    terms = levels.unionByName(fixed, allowMissingColumns=True).where(F.lit(has_both))
-    return terms.select("factor", "factor_value", "n", odds_ratio)
-
-
-def _levels(cells: DataFrame) -> DataFrame:
-    """Every non-null value of every factor, with its rows and its slot."""
-    factors = {name: F.col(name) for name in FACTORS}
-    values = cells.select(stack(factors, "factor", "factor_value"), "n")
-    level = ["factor", "factor_value"]
-    counts = values.where("factor_value IS NOT NULL").groupBy(*level).agg(F.sum("n").alias("n"))
-    numbered = Sequences.of(counts, [], level).with_position("position").rows
-    return numbered.selectExpr(*level, "n", "int(position + 1) AS slot")
-
-
-def _with_terms(cells: DataFrame, levels: DataFrame) -> DataFrame:
-    """Give each cell the ``slots`` of the coefficients that apply to it."""
-    for name in FACTORS:
-        own = levels.where(F.col("factor") == name)
-        slots = own.selectExpr(f"factor_value AS {name}", f"slot AS _{name}")
-        cells = look_up(cells, slots, [name], "left")
-    slots = f"array_compact(array(0, 1, {', '.join(f'_{name}' for name in FACTORS)})) AS slots"
-    return cells.selectExpr("decades", "n", "deaths", slots)
+        vector[0] = math.log(deaths / (n - deaths))
+        with_rare = [name for name, found in zip(FACTORS, has_rare) if found]
+        cells, vector = _fit(cells, vector, 2 * penalty * n, with_rare)
+    return _odds_ratios(cells, vector).where(F.lit(has_both))
+
+
+def _is_rare(name: str) -> str:
+    return f"({name} IS NOT NULL AND slot_{name} IS NULL)"
+
+
+def _with_slots(cells: DataFrame, per_factor: int) -> DataFrame:
+    """Give each cell, for each factor, the slot of a common value and the effect of a rare one."""
+    values = cells.select(stack({name: F.col(name) for name in FACTORS}, "factor", "value"), "n")
+    counts = values.where("value IS NOT NULL").groupBy("factor", "value").agg(F.sum("n").alias("n"))
+    place = F.row_number().over(Window.partitionBy("factor").orderBy(F.desc("n"), "value"))
+    common = staged(counts.withColumn("place", place).where(F.col("place") <= per_factor))
+    for i, name in enumerate(FACTORS):
+        own = common.where(F.col("factor") == name)
+        slots = own.selectExpr(f"value AS {name}", f"{1 + i * per_factor} + place AS slot_{name}")
+        cells = look_up(cells, slots, [name], "left").withColumn(f"rare_{name}", F.lit(0.0))
+    return cells
+
+
+def _fit(
+    cells: DataFrame, vector: np.ndarray, ridge: float, with_rare: list[str]
+) -> tuple[DataFrame, np.ndarray]:
+    for _ in range(MAX_PASSES):
+        vector, moved = _newton(cells, vector, ridge), 0.0
+        for name in with_rare:
+            slope = F.sum("excess") + ridge * F.max(f"rare_{name}")
+            step = F.tanh(-slope / (F.sum("variance") + ridge)).alias("step")
+            steps = staged(_fitted(cells, vector).where(_is_rare(name)).groupBy(name).agg(step))
+            moved = max(moved, steps.selectExpr("max(abs(step))").first()[0])
+            effect = F.expr(f"rare_{name} + ifnull(step, 0)")
+            stepped = look_up(cells, steps, [name], "left").withColumn(f"rare_{name}", effect)
+            cells = staged(stepped.drop("step"))
+        if moved < LAST_RARE_STEP:
+            return cells, vector
+    raise ArithmeticError(f"the rare values' coefficients did not settle in {MAX_PASSES} passes")
 
 
 def _newton(cells: DataFrame, start: np.ndarray, ridge: float) -> np.ndarray:
-    """Minimise the penalised loss, halving any step that overshoots.
+    """Minimise the penalised loss over the vector, halving any step that overshoots.
 
     Rare values make the problem too ill-conditioned for MLlib's L-BFGS, which needs hundreds of
     passes for the digits that this reaches in about six.
@@ -81,32 +104,46 @@ def _newton(cells: DataFrame, start: np.ndarray, ridge: float) -> np.ndarray:
     for _ in range(MAX_PASSES):
         trial = point + step
         i, j, curvature, slope, loss = _derivatives(cells, trial)
-        i, j = i.astype(int), j.astype(int)
         own = i == j
         objective = loss[own][0] + ridges @ trial**2 / 2
         if objective > least * (1 + 1e-12):
             step = step / 2
             continue
-        gradient = slope[own] + ridges * trial
-        point, least = trial, objective
-        step = _solve_sparse(i, j, curvature + own * ridges[i], -gradient)
+        point, least, used = trial, objective, i[own]
+        matrix = np.diag(ridges[used])
+        matrix[np.searchsorted(used, i), np.searchsorted(used, j)] += curvature
+        step[used] = -np.linalg.solve(matrix, slope[own] + (ridges * trial)[used])
         if np.abs(step).max() < LAST_STEP:
             return point + step
     raise ArithmeticError(f"the coefficients did not settle in {MAX_PASSES} passes")
 
 
-def _derivatives(cells: DataFrame, coefficients: np.ndarray) -> np.ndarray:
-    """Per two slots that occur together: the curvature, the first's slope, and their rows' loss."""
-    logit = "aggregate(slots, 0D, (sum, slot) -> sum + weights[slot] * if(slot = 1, decades, 1))"
-    fitted = cells.withColumn("weights", as_array(coefficients)).selectExpr("*", f"{logit} AS z")
-    sums = (
-        fitted.selectExpr(
-            "decades",
-            "slots",
+def _as_array(vector: np.ndarray) -> Column:
+    """The vector as one array literal, passed in a single call."""
+    return F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")
+
+
+def _fitted(cells: DataFrame, vector: np.ndarray) -> DataFrame:
+    """The cells with their ``slots``, and their ``loss`` with its first two derivatives."""
+    slots = f"array_compact(array(0, 1, {', '.join(f'slot_{name}' for name in FACTORS)}))"
+    rare = " + ".join(f"rare_{name}" for name in FACTORS)
+    logit = f"aggregate(slots, {rare}, (z, slot) -> z + vector[slot] * if(slot = 1, decades, 1))"
+    return (
+        cells.withColumns({"vector": _as_array(vector), "slots": F.expr(slots)})
+        .withColumn("z", F.expr(logit))
+        .selectExpr(
+            "* EXCEPT (vector)",
             "n / (2 + 2 * cosh(z)) AS variance",
             "n / (1 + exp(-z)) - deaths AS excess",
             "n * (greatest(z, 0) + log1p(exp(-abs(z)))) - deaths * z AS loss",
         )
+    )
+
+
+def _derivatives(cells: DataFrame, vector: np.ndarray) -> list[np.ndarray]:
+    """Per two slots that occur together: the curvature, the first's slope, and their rows' loss."""
+    sums = (
+        _fitted(cells, vector)
         .selectExpr("*", "explode(slots) AS i")
         .selectExpr("*", "if(i = 1, decades, 1) AS x", "explode(slots) AS j")
         .groupBy("i", "j")
@@ -116,15 +153,19 @@ def _derivatives(cells: DataFrame, coefficients: np.ndarray) -> np.ndarray:
             F.expr("sum(loss) AS loss"),
         )
     )
-    return collect_parameters(sums)
-
-
-def _solve_sparse(
-    i: np.ndarray, j: np.ndarray, entries: np.ndarray, target: np.ndarray
-) -> np.ndarray:
-    tolerance = 1e-9 * np.linalg.norm(target)
-    return conjugate_gradients(
-        lambda v: np.bincount(i, entries * v[j]), target, entries[i == j], tolerance
+    return [column.to_numpy() for column in sums.toArrow().sort_by("i").columns]
+
+
+def _odds_ratios(cells: DataFrame, vector: np.ndarray) -> DataFrame:
+    terms = ["'intercept', NULL, vector[0]", "'age', NULL, vector[1]"]
+    terms += [f"'{name}', {name}, ifnull(vector[slot_{name}], rare_{name})" for name in FACTORS]
+    as_rows = f"stack({len(terms)}, {', '.join(terms)}) AS (factor, factor_value, effect)"
+    return (
+        cells.withColumn("vector", _as_array(vector))
+        .selectExpr(as_rows, "n")
+        .where("factor_value IS NOT NULL OR factor IN ('intercept', 'age')")
+        .groupBy("factor", "factor_value")
+        .agg(F.sum("n").alias("n"), F.exp(F.max("effect")).alias("odds_ratio"))
     )
 
 

@@ -7,12 +7,13 @@ from there, so the two can run as separate jobs.
 from datetime import date
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.models.predictor import AGE, LOG_STAY, Feature, Predictor, category
 from wardlens.operators.cleaning import DISPLAY, clean, clean_values, since, source_columns
 from wardlens.operators.joins import look_up
+from wardlens.operators.sequences import Sequences
 from wardlens.schema import ADMITTED, BILL, CONDITION, INSURER, STAY
 from wardlens.scratch import staged
 from wardlens.session import side_by_side
@@ -72,20 +73,21 @@ def score_readmission_risk(messages: DataFrame, store: Store) -> DataFrame:
 def evaluate_readmission_risk(scores: DataFrame, store: Store) -> DataFrame:
     """ROC area and mean squared error of the model, and of each condition's training rate.
 
-    For the ROC area risks are ranked to five places, which bounds the window.
+    The rows are counted per distinct risk, and those counts are ranked in as many tasks as needed.
     """
-    levels = (
+    levels = staged(
         _beside_baseline(scores.where("actual IS NOT NULL"), "risk", store)
-        .groupBy("predictor", F.expr("rint(predicted * 1e5)").alias("level"))
+        .groupBy("predictor", "predicted")
         .agg(
             F.sum("actual").alias("yes"),
             F.expr("sum(1 - actual)").alias("no"),
             F.expr("sum(pow(predicted - actual, 2))").alias("squares"),
         )
     )
-    up_to = F.sum("no").over(Window.partitionBy("predictor").orderBy("level"))
+    by_risk = Sequences.of(levels, ["predictor"], ["predicted"])
+    ranked = by_risk.with_running_total("up_to", F.col("no"))
     return (
-        levels.withColumn("outranked", up_to - F.col("no") / 2)
+        ranked.rows.withColumn("outranked", F.col("up_to") - F.col("no") / 2)
         .groupBy("predictor")
         .agg(
             F.expr("sum(yes + no)").alias("n"),

@@ -16,7 +16,9 @@ from wardlens.sources import dataset
 PRIOR_RANGE = (0.01, 10_000.0)
 
 _GOLDEN_SECTION = (3 - math.sqrt(5)) / 2
-_log_gamma = np.vectorize(math.lgamma, otypes=[float])
+
+# From here on, three terms of Stirling's series are as exact as a double.
+_STIRLING_FROM = 64
 
 
 def smoothed_rates(rows: DataFrame) -> DataFrame:
@@ -59,6 +61,13 @@ def fit_beta_prior(counts: DataFrame) -> tuple[float, float]:
     return best_a, best_b(best_a)
 
 
+def _log_gamma(ascending: np.ndarray) -> np.ndarray:
+    small, x = np.split(ascending, [np.searchsorted(ascending, _STIRLING_FROM)])
+    series = (1 / 12 - (1 / 360 - 1 / (1260 * x * x)) / (x * x)) / x
+    large = (x - 0.5) * np.log(x) - x + math.log(2 * math.pi) / 2 + series
+    return np.append(list(map(math.lgamma, small)), large)
+
+
 def _maximise(objective: Callable[[float], float]) -> float:
     """Scan the whole range on a logarithmic grid, then close in by golden sections."""
     grid = np.geomspace(*PRIOR_RANGE, 13).tolist()

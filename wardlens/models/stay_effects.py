@@ -1,20 +1,20 @@
 """A hospital's own effect on stays, apart from the conditions it treats."""
 
-import numpy as np
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.models.parameters import as_array, collect_parameters, conjugate_gradients
 from wardlens.operators.cleaning import BASIC, clean
 from wardlens.operators.grouping import having_values
 from wardlens.operators.joins import look_up
-from wardlens.operators.sequences import Sequences
 from wardlens.schema import CONDITION, STAY
 from wardlens.scratch import staged
 from wardlens.sources import dataset
 
 # Iteration ends once no condition's effect can be off by more than this many days.
 TOLERANCE = 1e-7
+MAX_STEPS = 2000
 
 
 def adjusted_stays(rows: DataFrame, penalty: float = 10) -> DataFrame:
@@ -22,48 +22,74 @@ def adjusted_stays(rows: DataFrame, penalty: float = 10) -> DataFrame:
 
     The model is stay = mean + hospital effect + condition effect, by least squares with a ridge
     ``penalty`` on all effects. Given the condition effects, a hospital's follows in closed form, so
-    hospitals stay in Spark however many there are. Only the condition effects are solved for, by
-    conjugate gradients, each step being one pass over a row per hospital.
+    only the former are solved for. Both kinds stay in tables, however many there are.
     """
     cells = staged(
         having_values(rows, "hospital", CONDITION, STAY)
         .groupBy("hospital", CONDITION)
         .agg(F.count("*").alias("n"), F.sum(STAY).alias("days"))
     )
-    sums = F.sum("n").alias("n"), F.sum("days").alias("days")
-    per_condition = cells.groupBy(CONDITION).agg(*sums)
-    conditions = staged(Sequences.of(per_condition, [], [CONDITION]).with_position("slot").rows)
-    _, counts, days = collect_parameters(conditions.select("slot", "n", "days"))
-    mean = float(days.sum() / max(counts.sum(), 1))
+    (mean,) = cells.selectExpr("ifnull(sum(days) / sum(n), 0)").first()
+    n, damping = F.col("n"), F.sum("n") + penalty
+    excess = F.col("days") - n * mean
 
-    hospitals = staged(
-        look_up(cells, conditions.select(CONDITION, "slot"), [CONDITION])
-        .groupBy("hospital")
-        .agg(*sums, F.expr("collect_list(struct(int(slot - 1) AS slot, n))").alias("mix"))
-    )
-    excess, damping = F.col("days") - F.col("n") * mean, F.col("n") + penalty
+    def net_of_hospitals(of_cells: DataFrame, amount: Column, *carried: str) -> DataFrame:
+        """Each condition's ``net`` amount, after its hospitals' effects have taken their part."""
+        effects = of_cells.groupBy("hospital").agg((F.sum(amount) / damping).alias("effect"))
+        return (
+            look_up(of_cells, staged(effects), ["hospital"])
+            .groupBy(CONDITION, *carried)
+            .agg(F.sum(amount - n * F.col("effect")).alias("net"), damping.alias("scale"))
+        )
 
-    def spread_over_conditions(per_hospital: Column) -> np.ndarray:
-        parts = hospitals.select(per_hospital.alias("effect"), "mix")
-        parts = parts.select("effect", F.inline("mix")).groupBy("slot")
-        return collect_parameters(parts.agg(F.expr("sum(n * effect)")))[1]
+    def with_product(state: DataFrame) -> DataFrame:
+        carried = "solution", "residual", "direction"
+        net = net_of_hospitals(look_up(cells, state, [CONDITION]), n * F.col("direction"), *carried)
+        return net.withColumn("product", F.col("net") + penalty * F.col("direction"))
 
-    effects = conjugate_gradients(
-        lambda v: (counts + penalty) * v - spread_over_conditions(_case_mix(v) / damping),
-        target=days - counts * mean - spread_over_conditions(excess / damping),
-        diagonal=counts + penalty,
-        tolerance=TOLERANCE * penalty,
-    )
-    adjusted = mean + (excess - _case_mix(effects)) / damping
-    return hospitals.select(
-        "hospital", "n", F.expr("days / n").alias("avg_stay"), adjusted.alias("adjusted_stay")
+    target = staged(net_of_hospitals(cells, excess))
+    solved = _conjugate_gradients(target, with_product, TOLERANCE * penalty)
+    return (
+        look_up(cells, solved, [CONDITION])
+        .groupBy("hospital")
+        .agg(
+            F.sum("n").alias("n"),
+            F.expr("sum(days) / sum(n)").alias("avg_stay"),
+            (mean + F.sum(excess - n * F.col("solution")) / damping).alias("adjusted_stay"),
+        )
     )
 
 
-def _case_mix(effects: np.ndarray) -> Column:
-    """The sum of the condition effects over a hospital's admissions."""
-    by_slot = as_array(effects)
-    return F.aggregate("mix", F.lit(0.0), lambda total, cell: total + cell.n * by_slot[cell.slot])
+def _conjugate_gradients(
+    target: DataFrame, with_product: Callable[[DataFrame], DataFrame], tolerance: float
+) -> DataFrame:
+    """The ``solution`` whose ``product`` is the target's ``net``, to within a residual that small.
+
+    The vectors are columns of one table, with ``scale`` as the preconditioner. Only five sums of it
+    leave the cluster in each step.
+    """
+    state = target.selectExpr(CONDITION, "0D solution", "net residual", "net / scale direction")
+    for _ in range(MAX_STEPS):
+        state = staged(with_product(state))
+        squares, curvature, progress, cross, change = state.selectExpr(
+            "ifnull(sum(residual * residual), 0)",
+            "sum(direction * product)",
+            "sum(residual * residual / scale)",
+            "sum(residual * product / scale)",
+            "sum(product * product / scale)",
+        ).first()
+        if squares <= tolerance**2:
+            return state.select(CONDITION, "solution")
+        step = progress / curvature
+        kept = max(progress - 2 * step * cross + step**2 * change, 0) / progress
+        residual = F.col("residual") - step * F.col("product")
+        state = state.select(
+            CONDITION,
+            (F.col("solution") + step * F.col("direction")).alias("solution"),
+            residual.alias("residual"),
+            (residual / F.col("scale") + kept * F.col("direction")).alias("direction"),
+        )
+    raise ArithmeticError(f"the effects did not settle in {MAX_STEPS} steps")
 
 
 def hospital_stay_effects(spark: SparkSession, data_dir: str) -> DataFrame:
