@@ -2,6 +2,8 @@
 
 import random
 from collections import defaultdict
+from datetime import date
+from itertools import combinations, product
 
 import pandas as pd
 import pytest
@@ -12,7 +14,7 @@ from wardlens.operators.near_duplicates import one_change_groups
 from wardlens.plans import patients
 from wardlens.plans.cleaning_sql import KEY
 from wardlens.plans.tables_sql import MERGE_EXPORTS
-from wardlens.plans.visits import follow_ups, link_reentered_admissions
+from wardlens.plans.visits import episodes, follow_ups, link_reentered_admissions
 
 
 def flood_fill(neighbours):
@@ -138,6 +140,69 @@ def test_namesakes_placeholders_and_doubtful_cases_stay_apart(spark, as_if_huge)
     assert found == truth and ways[-32:] == ["unidentified"] * 32
 
 
+def test_a_typo_is_judged_by_its_share_of_the_admissions(spark):
+    truth, found, _ = identify(spark, [[{}] * 20 + [{"name": "Ann Lei"}] * 3])
+    assert found == truth
+
+
+def test_what_follows_a_dash_is_a_note_only_if_the_shorter_name_is_known(spark):
+    people = [
+        [{"name": "Mary Smith - Jones"}] * 2,
+        [{"name": "Mary Smith - Brown"}],
+        [{"name": "Mary Smith", "age": 80}, {"name": "Mary Smith - see chart", "age": None}],
+        [{"name": "Unknown Patient - found outside"}],
+        [{"name": "Unknown Patient - found outside"}],
+    ]
+    truth, found, _ = identify(spark, people)
+    assert found == truth
+
+
+def test_similar_names_need_further_evidence(spark):
+    tim, tom = {"name": "Tim Hall", "doctor": "A"}, {"name": "Tom Hall", "doctor": "B"}
+    truth, found, _ = identify(spark, [[tim], [tom]])
+    assert found == truth
+    others = [[{"name": f"{first} Other", "age": age}] for first, age in (("Tim", 9), ("Tom", 70))]
+    truth, found, _ = identify(spark, [[tim] * 6, [tom | {"doctor": "A"}], *others])
+    assert found == truth
+
+
+def test_a_population_with_few_and_similar_names_is_recovered(spark):
+    draw = random.Random(6)
+    firsts = "tim tom kim jim jan jon ann anna".split()
+    lasts = "hall hill bell ball lee lea".split()
+    traits = list(product(firsts, lasts, ["O+", "A+", "B-"], range(1930, 2010, 5)))
+
+    def visits(first, last, blood, born):
+        name, doctor = f"{first} {last}", str(draw.randrange(200))
+        for _ in range(draw.randint(1, 5)):
+            cut = draw.randrange(len(name))
+            slip = name[:cut] + draw.choice("qxz") + name[cut + draw.randrange(2) :]
+            written = slip if draw.random() < 0.05 else name
+            yield {"name": written, "age": 2022 - born, "blood_type": blood, "doctor": doctor}
+
+    groupings = identify(spark, [list(visits(*person)) for person in draw.sample(traits, 1000)])[:2]
+    true, found = ({p for group in g for p in combinations(sorted(group), 2)} for g in groupings)
+    assert len(true & found) >= 0.98 * len(found) and len(true & found) >= 0.97 * len(true)
+
+
+def test_visits_chain_into_episodes_and_overlapping_nights_count_once(spark):
+    def visit(came, left, **changes):
+        return record(date_of_admission=f"{came}/2022", discharge_date=f"{left}/2022", **changes)
+
+    rows = [
+        visit("01/01", "01/21"),
+        visit("01/01", "01/21", billing_amount=250.005),
+        visit("01/05", "01/06", hospital="South", billing_amount=-4.0),
+        visit("02/20", "02/22", hospital=None, survived="No"),
+        visit("03/25", "03/25", billing_amount=None),
+        visit("01/01", "01/02", name="Unknown_Patient"),
+    ]
+    assert tuples(episodes(frame(spark, rows)).drop("gender", "blood_type")) == [
+        ("ann lee", date(2022, 1, 1), date(2022, 2, 22), 3, 2, 22, 350.01, True),
+        ("ann lee", date(2022, 3, 25), date(2022, 3, 25), 1, 1, 0, None, False),
+    ]
+
+
 def test_a_disputed_age_does_not_split_a_patient(spark):
     main = frame(spark, [record(), record(room_number=2, age=35)])
     extract = frame(spark, [record(room_number=2)], "admissions_extract")

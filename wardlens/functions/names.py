@@ -29,8 +29,13 @@ def plain_name(name: Column) -> Column:
 
 
 def comparable_name(name: Column) -> Column:
-    """The plain name without accents or a note pasted after a dash; null for a placeholder."""
+    """The plain name without accents; null for a placeholder, even with a note after it."""
     spaced = F.regexp_replace(F.lower(name), r"[_\s\p{Z}]+", " ")
-    bare = F.regexp_replace(spaced, r"\p{M}+| - .*", "")
+    bare = F.regexp_replace(spaced, r"\p{M}+", "")
     plain = F.trim(F.translate(bare, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())))
-    return F.when(~plain.isin("", *PLACEHOLDER_NAMES), plain)
+    return F.when(~before_dash(plain).isin("", *PLACEHOLDER_NAMES), plain)
+
+
+def before_dash(name: Column) -> Column:
+    """What stands before a spaced dash. The rest may be a pasted note, or a second surname."""
+    return F.substring_index(name, " - ", 1)

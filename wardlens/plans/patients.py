@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import fingerprint_text
-from wardlens.functions.names import comparable_name
+from wardlens.functions.names import before_dash, comparable_name
 from wardlens.operators.cleaning import parse_dates
 from wardlens.operators.joins import look_up
 from wardlens.plans.tables import merge
@@ -22,12 +22,14 @@ OLDEST_AGE = 120
 # Admission year minus age gives two years for one person, and a third if an age is off by one.
 BIRTH_YEARS_PER_PERSON = 3
 
-# A spelling seen on more admissions than this is taken to be a name in its own right.
-MOST_REPEATS_OF_A_TYPO = 2
+# A name is no name in its own right if its words are this many times rarer than a similar one's.
+RARER_WORDS = 10
 
-_PROFILE = ["spelling", "sex", "blood", "born"]
+_TRAITS = ["sex", "blood", "born"]
+_PROFILE = ["spelling", *_TRAITS]
 _PERSON = ["spelling", "sex", "blood", "born_from"]
 _IS_COMPLETE = "sex IS NOT NULL AND blood IS NOT NULL AND born_from IS NOT NULL"
+_CARE = "if(doctor IS NULL OR hospital IS NULL, NULL, xxhash64(doctor, hospital))"
 
 
 def identify_patients(admissions: DataFrame, age: str = "age") -> DataFrame:
@@ -35,14 +37,17 @@ def identify_patients(admissions: DataFrame, age: str = "age") -> DataFrame:
 
     - ``traits``: by the name, whatever its case, spacing and accents, and the traits as given
     - ``partial_traits``: a trait is missing, and one person of that name fits the others
-    - ``similar_name``: the traits fit a better-known person whose name differs by one slip
+    - ``similar_name``: the traits fit a better-known person whose name differs by one slip,
+      and the name as written is otherwise next to unknown
     - ``unidentified``: the name is missing or a placeholder, so the admission stands alone
     """
     rows = staged(_with_profile(admissions, age))
-    profiles = rows.where("spelling IS NOT NULL").groupBy(*_PROFILE).agg(F.count("*").alias("n"))
-    placed = staged(_fill_missing_traits(staged(_separate_namesakes(profiles))))
+    figures = F.count("*").alias("n"), F.expr(f"max({_CARE})").alias("care")
+    profiles = staged(rows.where("spelling IS NOT NULL").groupBy(*_PROFILE).agg(*figures))
+    placed = staged(_fill_missing_traits(staged(_separate_namesakes(_without_notes(profiles)))))
     ids = look_up(placed, staged(_misspelt_people(placed)), ["person_id"], "left").selectExpr(
-        *_PROFILE,
+        "written AS spelling",
+        *_TRAITS,
         "coalesce(meant_id, person_id) AS patient_id",
         "if(meant_id IS NULL, matched_by, 'similar_name') AS matched_by",
     )
@@ -86,6 +91,28 @@ def _with_profile(admissions: DataFrame, age: str) -> DataFrame:
     return dated.withColumns(profile).drop("_day")
 
 
+def _without_notes(profiles: DataFrame) -> DataFrame:
+    """Shorten a ``spelling`` at its dash if someone with fitting traits goes by the shorter name.
+
+    The spelling as it was is kept in ``written``. A name's list of traits is bounded.
+    """
+    written = profiles.withColumn("written", F.col("spelling"))
+    dashed = written.where("contains(written, ' - ')")
+    dashed = dashed.withColumn("spelling", before_dash(F.col("written")))
+    bearers = (
+        profiles.join(dashed, "spelling", "left_semi")
+        .groupBy("spelling")
+        .agg(F.collect_list(F.struct(*_TRAITS)).alias("bearers"))
+    )
+    is_known = (
+        "exists(bearers, b -> (b.sex = sex AND b.blood = blood"
+        f" AND abs(b.born - born) < {BIRTH_YEARS_PER_PERSON}) IS NOT FALSE)"
+    )
+    judged = dashed.join(bearers, "spelling", "left")
+    judged = judged.withColumn("spelling", F.expr(f"if({is_known}, spelling, written)"))
+    return written.where("NOT contains(written, ' - ')").unionByName(judged.drop("bearers"))
+
+
 def _separate_namesakes(profiles: DataFrame) -> DataFrame:
     """Cut each run of consecutive birth years into people, each starting at ``born_from``."""
     by_year = Window.partitionBy("spelling", "sex", "blood").orderBy("born")
@@ -122,8 +149,10 @@ def _fill_missing_traits(profiles: DataFrame) -> DataFrame:
     return (
         complete.unionByName(adopted, allowMissingColumns=True)
         .select(
-            *_PROFILE,
+            "written",
+            *_TRAITS,
             "n",
+            "care",
             F.coalesce("fit", itself).alias("person"),
             F.expr("if(fit IS NULL, 'traits', 'partial_traits')").alias("matched_by"),
         )
@@ -137,29 +166,50 @@ def _misspelt_people(placed: DataFrame) -> DataFrame:
 
     Names with a letter dropped, added, changed or moved become equal once at most one letter is
     left out of each. People meet under these shortened names and their traits, which bounds each
-    window, and a rare spelling follows the best-known one born within a year of it.
+    window, and each is held against the best-known one born within a year.
+
+    Slips are rare, so a misspelling has at most half the admissions of the right one, rounded up.
+    It also has a word that nobody else bears, or far rarer words than the right one. Where both
+    have a single admission, it takes those rarer words, or the same doctor in the same hospital.
     """
-    people = (
+    people = staged(
         placed.groupBy("person_id", "person")
-        .agg(F.sum("n").alias("n"))
-        .select("person_id", "n", "person.*")
+        .agg(F.sum("n").alias("n"), F.max("care").alias("care"))
+        .select("person_id", "n", "care", "person.*")
         .where(_IS_COMPLETE)
     )
     shortened = "concat(left(spelling, cut), substring(spelling, cut + 2))"
-    seats = people.selectExpr("*", "explode(sequence(0, length(spelling))) AS cut").selectExpr(
-        f"xxhash64({shortened}, sex, blood) AS meeting",
-        "born_from",
-        "struct(n, length(spelling) AS letters, person_id) AS standing",
+    seats = (
+        _with_familiarity(people)
+        .selectExpr("*", "explode(sequence(0, length(spelling))) AS cut")
+        .selectExpr(
+            f"xxhash64({shortened}, sex, blood) AS meeting",
+            "born_from",
+            "is_unheard_of",
+            "struct(n, familiarity, length(spelling) AS letters, person_id, care) AS own",
+        )
     )
     peers = Window.partitionBy("meeting").orderBy("born_from").rangeBetween(-1, 1)
+    rarer_words = f"best.familiarity - own.familiarity >= ln({RARER_WORDS})"
     return (
-        seats.withColumn("best", F.max("standing").over(peers))
-        .where(f"best > standing AND standing.n <= {MOST_REPEATS_OF_A_TYPO}")
-        .groupBy(F.col("standing.person_id").alias("person_id"))
+        seats.withColumn("best", F.max("own").over(peers))
+        .where(f"best > own AND 2 * own.n <= best.n + 1 AND (is_unheard_of OR {rarer_words})")
+        .where(f"own.n < best.n OR own.care = best.care OR {rarer_words}")
+        .groupBy(F.col("own.person_id").alias("person_id"))
         .agg(F.max("best")["person_id"].alias("meant_id"))
     )
 
 
+def _with_familiarity(people: DataFrame) -> DataFrame:
+    """Add the summed logarithms of how many people bear each word, and whether one has no other."""
+    words = people.selectExpr("*", "explode(array_distinct(split(spelling, ' '))) AS word")
+    bearers = staged(words.groupBy("word").agg(F.count("*").alias("bearers")))
+    return look_up(words, bearers, ["word"]).groupBy(*people.columns).agg(
+        F.expr("round(sum(ln(bearers)), 9) AS familiarity"),
+        F.expr("min(bearers) = 1 AS is_unheard_of"),
+    )
+
+
 def resolve_patient_identities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every admission key of the two exports, once, with the id of its patient."""
     return identify_across(dataset.admissions(spark, data_dir), dataset.extract(spark, data_dir))
