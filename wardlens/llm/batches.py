@@ -15,7 +15,7 @@ from wardlens.llm.corpus import spread, whole_text
 
 BATCH_BYTES = 512 * 1024
 
-Judge = Callable[[list[str]], Iterable[tuple]]
+Annotator = Callable[[list[str]], Iterable[tuple]]
 
 
 def slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
@@ -29,22 +29,22 @@ def slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
         start = stop
 
 
-def annotate(docs: DataFrame, make_judge: Callable[[], Judge], columns: str) -> DataFrame:
+def annotate(docs: DataFrame, make_annotator: Callable[[], Annotator], columns: str) -> DataFrame:
     """Add ``columns``, given as DDL, to each row without a shuffle.
 
-    ``make_judge`` is called once in each task. The judge takes a list of texts and gives a tuple
-    for each. Only the text leaves the JVM, so the other columns may be of any name and type.
+    ``make_annotator`` is called once in each task. The annotator takes a list of texts and gives a
+    tuple for each. Only the text leaves the JVM, so the other columns may be of any name and type.
     """
     fields = StructType.fromDDL(columns)
     arrow_type = to_arrow_type(fields)
 
-    def judged(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        judge = make_judge()
+    def annotated(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        annotator = make_annotator()
         for texts in batches:
-            rows = [row for part in slices(texts) for row in judge(texts[part].to_pylist())]
+            rows = [row for part in slices(texts) for row in annotator(texts[part].to_pylist())]
             yield pa.array(rows, arrow_type)
 
-    result = F.arrow_udf(judged, fields)(F.make_valid_utf8(whole_text()))
+    result = F.arrow_udf(annotated, fields)(F.make_valid_utf8(whole_text()))
     return spread(docs).drop(*fields.names).select("*", F.inline(F.array(result)))
 
 

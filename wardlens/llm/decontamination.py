@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.columns import spare_name
 from wardlens.llm.corpus import spread, text_key, whole_text
-from wardlens.operators.joins import KeySet, look_up
+from wardlens.operators.joins import KeySet, fits_broadcast, look_up
 from wardlens.scratch import staged
 
 SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
@@ -123,6 +123,8 @@ def _signatures(item_sets: DataFrame, rule: Containment) -> DataFrame:
 def _candidates(texts: DataFrame, signatures: DataFrame, rule: Containment) -> DataFrame:
     """The pairs of text and item in which the text has enough values of the item's signature."""
     hashed = _shingle_hashes(_with_words(texts), "text_key", rule.width)
+    if not fits_broadcast(signatures):
+        hashed = staged(KeySet(signatures, ["hash"]).members(hashed))
     hits = look_up(hashed, signatures, ["hash"]).distinct()
     counted = hits.groupBy("text_key", "item_key", "needs").count()
     return counted.where("count >= needs").select("text_key", "item_key")

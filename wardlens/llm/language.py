@@ -65,13 +65,15 @@ def fit_languages(
     """Learn from ``text`` and ``lang``, on a sample of ``sample_characters`` for each language.
 
     Rows without a language or without a letter are no examples, and a repeated text counts once.
+    Very many languages get fewer ``clusters`` each, so that the model stays within its bound.
     """
     usable = examples.select(F.make_valid_utf8("text").alias("text"), F.col("lang").cast("string"))
     usable = usable.where(F.col("text").rlike(r"\p{L}"))
     sample = staged(sample_by_label(usable, "lang", sample_characters))
     n_examples, n_languages = sample.agg(F.count("*"), F.count_distinct("lang")).first()
-    if n_languages * clusters > MAX_CENTROIDS:
+    if n_languages > MAX_CENTROIDS:
         raise ValueError(f"{n_languages} languages would need over {MAX_CENTROIDS} centroids")
+    clusters = min(clusters, MAX_CENTROIDS // max(n_languages, 1))
 
     counted = sample.select("text").mapInArrow(_document_frequencies, "gram long, n long")
     seen = counted.groupBy("gram").agg(F.sum("n").alias("n")).toArrow()

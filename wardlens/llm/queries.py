@@ -15,8 +15,7 @@ from wardlens.llm.shingles import Resemblance
 from wardlens.llm.substring_dedup import remove_repeats
 from wardlens.llm.token_counts import count_tokens
 from wardlens.llm.token_files import read_token_files, write_token_files
-from wardlens.llm.toxicity import fit_toxicity, score_toxicity
-from wardlens.operators.joins import look_up
+from wardlens.llm.toxicity import fit_toxicity, labelled_texts, score_toxicity
 from wardlens.scratch import result_folder
 
 BYTE_LEVEL_TOKENIZER = "byte_bpe_50k.json"
@@ -74,8 +73,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and offending spans. A third of the labels are held out."""
     docs, held_out = corpus.documents(spark, data_dir), corpus.in_fold(1, 3)
-    taught = corpus.labels(spark, data_dir).where(~held_out).select("doc_id", "toxic")
-    model = fit_toxicity(look_up(docs.select("doc_id", "text"), taught, ["doc_id"]))
+    model = fit_toxicity(labelled_texts(docs, corpus.labels(spark, data_dir).where(~held_out)))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
     return score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "toxic_spans"

@@ -21,11 +21,14 @@ WITH worded AS (
         SELECT false AS is_item, doc_id AS id, text FROM documents
         UNION ALL SELECT true, item_id, text FROM benchmark
     )
+), placed AS (
+    SELECT is_item, id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM worded
 ), shingles AS (
-    SELECT DISTINCT is_item, id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
-    )) AS shingle
-    FROM worded WHERE len(words) > 0
+    SELECT DISTINCT is_item, id, string_agg(word, ' ') OVER (
+        PARTITION BY is_item, id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM placed QUALIFY place = 0 OR place + 5 <= n
 ), items AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS n_shingles
     FROM shingles WHERE is_item
@@ -74,11 +77,14 @@ WITH RECURSIVE worded AS (
         '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
+), placed AS (
+    SELECT doc_id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place
+    FROM worded
 ), shingles AS (
-    SELECT DISTINCT doc_id, unnest(list_transform(
-        range(1, greatest(len(words) - 3, 2)), lambda i: array_to_string(words[i:i + 4], ' ')
-    )) AS shingle
-    FROM worded WHERE len(words) > 0
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM placed QUALIFY place = 0 OR place + 5 <= n
 ), sizes AS (
     SELECT doc_id, count(shingle) AS n_shingles
     FROM worded LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

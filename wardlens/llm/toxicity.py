@@ -23,10 +23,15 @@ from wardlens.llm.batches import annotate, slices
 from wardlens.llm.crf import SLOT_BITS, ChainTagger
 from wardlens.llm.hashing import GOLDEN, RangeHashes, code_points, folding_table, scramble
 from wardlens.llm.training import sample_by_label
+from wardlens.operators.joins import look_up
+from wardlens.scratch import staged
 
 # The toxic examples hold about this many characters, and so do the clean ones.
 SAMPLE_CHARACTERS = 10_000_000
 
+# They are drawn from about this many labelled documents of each kind.
+LABELLED_ROWS = 200_000
+
 BEGINNINGS = (4, 5, 6)
 
 # A cue is taken to be this many times as frequent in toxic as in clean documents.
@@ -51,6 +56,18 @@ class ToxicityModel:
     slope: float
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, per_label: int = LABELLED_ROWS) -> DataFrame:
+    """``text`` and ``toxic`` of about ``per_label`` documents of each kind at most, drawn by hash.
+
+    Thinning the labels first lets them be broadcast, so the corpus is not shuffled for a sample.
+    """
+    judged = labels.select("doc_id", "toxic").dropna().distinct()
+    counts = staged(judged.groupBy("toxic").count())
+    is_drawn = F.pmod(F.xxhash64("doc_id"), F.col("count")) < per_label
+    drawn = staged(look_up(judged, counts, ["toxic"]).where(is_drawn).drop("count"))
+    return look_up(docs.select("doc_id", "text"), drawn, ["doc_id"]).drop("doc_id")
+
+
 def fit_toxicity(
     examples: DataFrame,
     spans: str | None = None,
