@@ -6,6 +6,8 @@ stage treats nulls, ties and repeated rows as the operator that it calls, and pa
 on.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.llm import corpus
@@ -17,6 +19,9 @@ from wardlens.llm.near_dedup import drop_near_copies
 from wardlens.llm.queries import BYTE_LEVEL_TOKENIZER, token_index
 from wardlens.llm.token_files import write_token_files
 from wardlens.scratch import result_folder, staged
+from wardlens.session import build_session
+
+TOKEN_FOLDER_SETTING = "spark.wardlens.tokenFolder"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +52,7 @@ def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
     The files go to the folder in ``spark.wardlens.tokenFolder``, or else to a new shared one.
     """
-    folder = spark.conf.get("spark.wardlens.tokenFolder", None) or result_folder(spark, "tokens")
+    folder = spark.conf.get(TOKEN_FOLDER_SETTING, None) or result_folder(spark, "tokens")
     write_token_files(docs, folder, vocabulary_file(BYTE_LEVEL_TOKENIZER), sort_by_id=False)
     return token_index(spark, folder)
 
@@ -67,3 +72,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into shuffled token files.")
+    parser.add_argument("corpus", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("tokens", help="a new folder for the token files")
+    arguments, spark = parser.parse_args(), build_session("corpus-pipeline")
+    spark.conf.set(TOKEN_FOLDER_SETTING, arguments.tokens)
+    totals = run(spark, arguments.corpus).selectExpr("count(*)", "ifnull(sum(n_tokens), 0)").first()
+    print("{} documents, {} tokens".format(*totals))
+
+
+if __name__ == "__main__":
+    main()
