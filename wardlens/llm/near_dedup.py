@@ -1,9 +1,9 @@
 """Grouping near duplicates with an LSH forest.
 
-Identical texts are one node. The forest proposes each node's nearest neighbours, which are confirmed
-on their full shingle sets and joined into components. In a crowded region that leaves most pairs
-unseen, which does not matter if the region has become one component. The nodes of the other crowded
-regions go through an exact prefix filter, so that no link between components is lost.
+Identical texts are one node. The forest proposes each node's nearest neighbours, which are
+confirmed on their full shingle sets and joined into components. In a crowded region that leaves
+most pairs unseen, which does not matter if the region has become one component. The nodes of the
+other crowded regions go through an exact prefix filter, so that no link between components is lost.
 """
 
 from collections.abc import Iterator
@@ -60,13 +60,14 @@ def drop_near_copies(docs: DataFrame, rule: Resemblance = Resemblance()) -> Data
 def _grouped(docs: DataFrame, rule: Resemblance) -> tuple[DataFrame, DataFrame]:
     """Each row's sketch, and ``component`` and ``first_id`` of each ``node`` that is not alone."""
     rows = spread(docs.select(F.col("doc_id").cast("long"), "text"))
-    rows = rows.select("doc_id", text_key().alias("node"), whole_text().cast("binary").alias("text"))
+    as_bytes = whole_text().cast("binary")
+    rows = rows.select("doc_id", text_key().alias("node"), as_bytes.alias("text"))
     columns = "doc_id long, node binary, n_shingles long, signature binary"
     sketches = staged(rows.mapInArrow(partial(_sketches, rule), columns))
     worded = sketches.where("n_shingles > 0")
     components = _components_of_nodes(rows, worded.drop("doc_id").distinct(), rule)
 
-    nodes = worded.groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
+    nodes = worded.groupBy("node").agg(F.expr("min(doc_id) doc_id"), F.expr("count(*) copies"))
     members = nodes.join(components, "node", "left").where("copies > 1 OR component IS NOT NULL")
     members = staged(members.withColumn("component", F.coalesce("component", "node")))
     firsts = staged(members.groupBy("component").agg(F.min("doc_id").alias("first_id")))
@@ -88,11 +89,13 @@ def _components_of_nodes(rows: DataFrame, signed: DataFrame, rule: Resemblance)
     if texts.isEmpty():
         return components
 
-    shingles = texts.mapInArrow(partial(_shingle_rows, rule), "node binary, size long, shingle long")
+    columns = "node binary, size long, shingle long"
+    shingles = texts.mapInArrow(partial(_shingle_rows, rule), columns)
     postings = staged(prefix_filter.prefix_postings(shingles, rule.percent))
     # Trying the likeliest member first spares most strays the comparison with a whole component.
     for pairs_of in (prefix_filter.likeliest_pairs, prefix_filter.possible_pairs):
-        more = _confirmed(pairs_of(_with_component(postings, components)), texts, rule)
+        pairs = pairs_of(_with_component(postings, components), rule.percent)
+        more = _confirmed(pairs, texts, rule)
         if not more.isEmpty():
             components = _components(more.union(components))
     return components
@@ -108,7 +111,7 @@ def _first_tries(candidates: DataFrame) -> DataFrame:
     closest_first = Window.partitionBy("node").orderBy(F.desc("closeness"), "other")
     ranked = pairs.withColumn("place", F.row_number().over(closest_first))
     tried = ranked.where(f"NOT crowded OR place <= {FIRST_TRIES}")
-    return tried.selectExpr("least(node, other) AS node", "greatest(node, other) AS other").distinct()
+    return tried.selectExpr("least(node, other) node", "greatest(node, other) other").distinct()
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:

@@ -1,10 +1,15 @@
-"""Every pair of sets from different components that could be linked, by an exact filter.
+"""Every pair of sets from different components that could be linked, by exact filters.
 
 With shingles ordered from rare to common, two sets can share no more than what each has left from
 their first shared shingle on (Xiao et al., "Efficient Similarity Joins", 2008). So only a short
-prefix of each set needs comparing, and its own edits fill the prefix of a distant copy. A shingle's
-sets are summed up by component before anything is joined, so that a large group of linked copies is
-never paired with itself.
+prefix of each set needs comparing, and its own edits fill the prefix of a distant copy. Shingles
+that occur in just the same sets, such as those that one edit makes, count as one *token*.
+
+Each set also has a bitmap in which every shingle flips one bit (Sandes et al., "Bitmap Filter",
+2017). Two sets differ in at least as many shingles as their bitmaps do in bits.
+
+A token's sets are summed up by component before anything is joined, so that a large group of linked
+copies is never paired with itself.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,57 +18,77 @@ from pyspark.sql import functions as F
 from wardlens.operators.joins import look_up
 from wardlens.scratch import staged
 
+_WORDS = range(8)
+
 
 def prefix_postings(shingles: DataFrame, percent: int) -> DataFrame:
-    """Of rows (``node``, ``size``, ``shingle``), those that can be a link's first shared shingle.
+    """From rows of ``node``, ``size`` and ``shingle``, each ``token`` that a link may share first.
 
-    Each gets ``affords``: the size of the largest set that it could then still be linked with.
+    Each has its set's bitmap, and ``affords``: the size of the largest set that it could link with.
     """
     shingles = staged(shingles)
-    shared = staged(shingles.groupBy("shingle").count().where("count > 1"))
-    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    holders = F.count("*").alias("count"), F.bit_xor(F.xxhash64("node")).alias("token")
+    shared = staged(shingles.groupBy("shingle").agg(*holders).where("count > 1"))
+    flip = f"if(pmod(shingle >> 6, {len(_WORDS)}) = {{}}, 1L << int(shingle & 63), 0)"
+    tokens = (
+        look_up(shingles, shared, ["shingle"], "left")
+        .groupBy("node", "size", "count", "token")
+        .agg(
+            F.count("*").alias("weight"),
+            *(F.bit_xor(F.expr(flip.format(i))).alias(f"bits_{i}") for i in _WORDS),
+        )
+    )
+    of_set = Window.partitionBy("node")
     return (
-        look_up(shingles, shared, ["shingle"])
-        .withColumn("left", F.row_number().over(commonest_first).cast("long"))
-        .withColumn("affords", F.expr(f"({100 + percent} * `left`) DIV {percent} - size"))
-        .where(f"100 * affords >= {percent} * size")
-        .select("shingle", "node", "size", "affords")
+        tokens.withColumn("rest", F.sum("weight").over(of_set.orderBy(F.desc("count"), "token")))
+        .withColumns({f"bits_{i}": F.bit_xor(f"bits_{i}").over(of_set) for i in _WORDS})
+        .withColumn("affords", F.expr(f"({100 + percent} * rest) DIV {percent} - size"))
+        .where(f"token IS NOT NULL AND 100 * affords >= {percent} * size")
+        .drop("count", "weight", "rest")
     )
 
 
-def likeliest_pairs(postings: DataFrame) -> DataFrame:
+def likeliest_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """Each set with the most promising member of each other ``component`` that it could join."""
-    return _prospects(postings).select("node", F.col("likeliest").alias("other")).distinct()
+    return _prospects(postings, percent).selectExpr("node", "likeliest AS other").distinct()
 
 
-def possible_pairs(postings: DataFrame) -> DataFrame:
+def possible_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """Each set with every member of another ``component`` that it could be linked with."""
-    members = _as_smaller(postings)
-    pairs = _prospects(postings).join(members, ["shingle", "other_component"]).where(_could_link())
-    return pairs.select("node", "other").distinct()
+    pairs = _prospects(postings, percent).join(_as_smaller(postings), ["token", "other_component"])
+    return pairs.where(_could_link(percent)).select("node", "other").distinct()
 
 
 def _as_smaller(postings: DataFrame) -> DataFrame:
     """The postings that can serve the smaller set of a pair, which needs the shorter prefix."""
     return postings.where("affords >= size").selectExpr(
-        "shingle",
+        "token",
         "node AS other",
         "component AS other_component",
         "size AS other_size",
         "affords AS other_affords",
+        *(f"bits_{i} AS {side}_{i}" for side in ("always", "ever") for i in _WORDS),
     )
 
 
-def _could_link() -> Column:
-    return F.expr("other_size <= least(size, affords) AND size <= other_affords")
+def _could_link(percent: int) -> Column:
+    """Whether a set passes both filters against sets whose bits are ``always`` or ``ever`` on."""
+    apart = " + ".join(f"bit_count(bits_{i} & ~ever_{i} | ~bits_{i} & always_{i})" for i in _WORDS)
+    return F.expr(
+        "other_size <= least(size, affords) AND size <= other_affords"
+        f" AND {100 + percent} * ({apart}) <= {100 - percent} * (size + other_size)"
+    )
 
 
-def _prospects(postings: DataFrame) -> DataFrame:
-    """Each posting with each other component whose best figures would pass the filter."""
-    at_best = _as_smaller(postings).groupBy("shingle", "other_component").agg(
-        F.min("other_size").alias("other_size"),
-        F.max("other_affords").alias("other_affords"),
-        F.expr("max(struct(other_affords - other_size, other)).other").alias("likeliest"),
+def _prospects(postings: DataFrame, percent: int) -> DataFrame:
+    """Each posting with each other component whose best figures would pass the filters."""
+    at_best = _as_smaller(postings).groupBy("token", "other_component").agg(
+        F.expr("max(struct(other_affords - other_size, other)).other AS likeliest"),
+        F.expr("min(other_size) AS other_size"),
+        F.expr("max(other_affords) AS other_affords"),
+        *(F.expr(f"bit_and(always_{i}) AS always_{i}") for i in _WORDS),
+        *(F.expr(f"bit_or(ever_{i}) AS ever_{i}") for i in _WORDS),
     )
-    joined = postings.join(at_best, "shingle").where("component <> other_component")
-    return joined.where(_could_link()).drop("other_size", "other_affords")
+    joined = postings.join(at_best, "token").where("component <> other_component")
+    passing = joined.where(_could_link(percent))
+    return passing.select(*postings.columns, "other_component", "likeliest")
