@@ -2,12 +2,12 @@
 
 Each pass replaces every run of equal symbols by one symbol. It then sorts the symbols into left and
 right ones, and replaces every left one that a right one follows by a symbol for the pair. A symbol
-is named by a hash of its parts, and its side is a bit of its name. Names and sides thus agree across
-the whole corpus, with no dictionary to shuffle between passes.
+is named by a hash of its parts, and its side is a bit of its name. Names and sides thus agree
+across the whole corpus, with no dictionary to shuffle between passes.
 
 What becomes of a symbol depends only on its neighbours. Its *reach* is the range of words that were
-looked at to make it; wherever those words recur, so does the symbol. The symbols whose reach lies in
-a window are therefore fixed by the window's words, and so is the highest of them: its anchor.
+looked at to make it; wherever those words recur, so does the symbol. The symbols whose reach lies
+in a window are therefore fixed by the window's words, and so is the highest of them: its anchor.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ import numpy as np
 from wardlens.llm.hashing import GOLDEN, scramble
 
 # Wider anchors recur less often by chance, but each of them serves fewer windows.
-ANCHOR_SHARE_OF_WINDOW = 0.6
+ANCHOR_SHARE_OF_WINDOW = 0.5
 
 # The fields of a rank, from its lowest bit: where the reach starts, a hash, its width, the level.
 _HASH_AT, _WIDTH_AT, _LEVEL_AT = 32, 50, 58

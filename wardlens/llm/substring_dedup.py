@@ -4,8 +4,8 @@ Shuffling a name for every window would move several times the corpus. Instead:
 
 1. Recompression gives each window an anchor, and equal windows the same one. Neighbouring windows
    mostly share theirs and form a *segment*, so about one word in six yields a row.
-2. Segments meet by anchor. One whose anchor occurs nowhere else repeats nothing. One whose words are
-   those of an earlier segment is a repeat in all its windows.
+2. Segments meet by anchor. One whose anchor occurs nowhere else repeats nothing. One whose words
+   are those of an earlier segment is a repeat in all its windows.
 3. Where different segments share an anchor, as at the edges of a repeated passage, their windows
    are verified one by one.
 
@@ -28,7 +28,7 @@ from wardlens.llm.batches import slices
 from wardlens.llm.corpus import spread, whole_text
 from wardlens.llm.hashing import RangeHashes, scramble, word_hashes
 from wardlens.llm.recompression import window_anchors
-from wardlens.operators.joins import look_up
+from wardlens.operators.joins import KeySet, look_up
 from wardlens.scratch import staged
 
 WINDOW = 20
@@ -59,8 +59,10 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     if window < 1:
         raise ValueError("a window needs at least one word")
     keys, removed = [spare_name(docs, key) for key in _DOCUMENT], spare_name(docs, "cuts")
-    cuts = repeated_ranges(docs, window).toDF(*keys, removed)
-    joined = look_up(spread(docs).withColumns(dict(zip(keys, _identity()))), cuts, keys, "left")
+    keyed = spread(docs).withColumns(dict(zip(keys, _identity(docs))))
+    cuts = _repeated_ranges(keyed.select(*keys, _text()).toDF(*_DOCUMENT, "text"), window)
+    cuts = cuts.toDF(*keys, removed)
+    joined = look_up(keyed, cuts, keys, "left")
 
     outcome = spare_name(joined, "outcome")
     cut = F.arrow_udf(_cut_texts, "text string, n_words long, n_removed long")
@@ -75,15 +77,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     return applied.withColumns(results).drop(*keys, removed, outcome)
 
 
-def repeated_ranges(docs: DataFrame, window: int) -> DataFrame:
+def _repeated_ranges(texts: DataFrame, window: int) -> DataFrame:
     """The ranges of words to remove, for the documents that have any."""
-    rank, tie = _identity()
-    texts = spread(docs.select(rank.alias("rank"), tie.alias("tie"), _text().alias("text")))
     segments = texts.mapInArrow(partial(_segments, window), _SEGMENT_COLUMNS)
     marks = staged(_marks_by_document(segments))
 
     unsure = marks.where(F.size("unsure") > 0).select(*_DOCUMENT, "unsure")
-    windows = look_up(texts, unsure, _DOCUMENT).mapInArrow(
+    needed = KeySet(unsure, _DOCUMENT).members(texts).dropDuplicates(_DOCUMENT)
+    windows = needed.join(unsure.hint("merge"), _DOCUMENT).mapInArrow(
         partial(_unsure_windows, window), "digest binary, rank long, tie long, start long"
     )
     # Only a window's first occurrence is sent back, so nothing is joined on a frequent window.
@@ -103,10 +104,14 @@ def _text() -> Column:
     return F.make_valid_utf8(whole_text())
 
 
-def _identity() -> list[Column]:
-    """Two numbers that tell the documents apart and put them in order."""
-    last = F.lit(np.iinfo(np.int64).max)
-    return [F.coalesce(F.col("doc_id").cast("long"), last), F.xxhash64(whole_text())]
+def _identity(docs: DataFrame) -> list[Column]:
+    """Two numbers that tell the documents apart and put them in order.
+
+    Where the ids do that alone, the second is 0 and takes no room in a compressed shuffle.
+    """
+    rank = F.coalesce(F.col("doc_id").cast("long"), F.lit(np.iinfo(np.int64).max))
+    are_unique = docs.groupBy(rank).count().where("count > 1").isEmpty()
+    return [rank, F.lit(0).cast("long") if are_unique else F.xxhash64(whole_text())]
 
 
 def _utf8(texts: pa.Array) -> list[bytes]:
@@ -190,7 +195,8 @@ def _marks_by_document(segments: DataFrame) -> DataFrame:
 
 def _window_starts(segments: pa.ListScalar) -> np.ndarray:
     firsts, n_windows = np.divmod(segments.values.to_numpy(), 2**32)
-    return np.repeat(firsts - np.cumsum(n_windows) + n_windows, n_windows) + np.arange(n_windows.sum())
+    before = np.cumsum(n_windows) - n_windows
+    return np.repeat(firsts - before, n_windows) + np.arange(n_windows.sum())
 
 
 def _unsure_windows(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -211,7 +217,9 @@ def _merged_ranges(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[p
     for batch in batches:
         removed = []
         for repeated, unsure, firsts in zip(batch["repeated"], batch["unsure"], batch["firsts"]):
-            verified = np.setdiff1d(_window_starts(unsure), firsts.as_py() or [])
+            verified = _window_starts(unsure)
+            if firsts.is_valid:
+                verified = verified[~np.isin(verified, firsts.values.to_numpy(), kind="table")]
             starts = np.sort(np.append(_window_starts(repeated), verified))
             gaps = np.flatnonzero(np.diff(starts) > window)
             firsts, lasts = [*starts[:1], *starts[gaps + 1]], [*starts[gaps], *starts[-1:]]
