@@ -68,7 +68,7 @@ def test_headers_that_become_equal_are_refused(spark, inbox, extra):
 
 def test_both_readers_take_only_plain_numbers(spark, inbox):
     bills = ["12d", "5f", "0x1p4", " 1e2 ", "-.5"]
-    lines = [csv_line(billing_amount=bill, age="1.0", room_number=i) for i, bill in enumerate(bills)]
+    lines = [csv_line(billing_amount=b, age="1.0", room_number=i) for i, b in enumerate(bills)]
     (inbox / "1.csv").write_text("\n".join([HEADER, *lines]))
     for rows in (read_admissions(spark, inbox), csv_exports.read_folder(spark, inbox)):
         found = tuples(rows.select("room_number", "billing_amount", "age"))
@@ -89,7 +89,8 @@ def test_split_files_are_parsed_in_the_scan_and_only_headers_are_staged(spark, i
         records = csv_exports.read_folder(spark, inbox)
         assert sorted(values(records, "room_number")) == list(range(300))
     copies = [path for path in records.inputFiles() if path.endswith(".parquet")]
-    assert spark.read.parquet(*copies).count() == 1
+    texts = spark.read.schema("line_text string, header_text string").parquet(*copies)
+    assert set(tuples(texts.selectExpr("coalesce(line_text, header_text)"))) == {(HEADER,)}
 
 
 def test_extra_columns_are_numeric_only_if_they_are_in_every_file(spark, inbox):

@@ -35,7 +35,8 @@ _TALLY_OF = {
     **dict.fromkeys(("stay_trend", "stay_steps"), "days"),
 }
 _CELL = ("tally", "label", "day", "value")
-_TOTALS = ("weight", "n_amounts", "cents", *(f"n_{rate}" for rate in RATES))
+_COUNTS = ("weight", *(f"n_{rate}" for rate in RATES))
+_TOTALS = (*_COUNTS, "n_amounts", "cents")
 _MEAN = "try_divide(cents, n_amounts * 100D)"
 
 
@@ -59,11 +60,11 @@ class Charts:
         self._keep = keep or (lambda name, chart: staged(chart) if name == "statistics" else chart)
 
         def tallies() -> DataFrame:
-            weighted = rows.withColumn("_weight", F.lit(1)) if cohorts else with_blank_row(rows, "_weight")
-            cells = _tally(weighted, rows, dict.fromkeys(map(_TALLY_OF.get, names)), facets)
-            if cohorts:
-                cells = cohorts(cells).groupBy(*self._by, *_CELL).agg(*_sums(_TOTALS))
-            return staged(cells)
+            needed = list(dict.fromkeys(map(_TALLY_OF.get, names)))
+            if cohorts is None:
+                return staged(_tally(with_blank_row(rows, "_weight"), needed, ()))
+            cells = cohorts(_tally(rows.withColumn("_weight", F.lit(1)), needed, facets))
+            return staged(cells.groupBy(*self._by, *_CELL).agg(*_sums(_TOTALS)))
 
         self._tallies = once(tallies)
         self._plotted = once(lambda: self["statistics"].where(F.col("column_name").isin(*MEASURES)))
@@ -73,10 +74,6 @@ class Charts:
         """One chart. Each is made once, however many threads ask for it."""
         return self.jobs[name]()
 
-    def row_count(self) -> DataFrame:
-        """The number of rows ``n``, if the missing values are among the charts."""
-        return self._read("gaps").groupBy(*self._by).agg(F.sum("weight").alias("n"))
-
     def _job(self, name: str) -> Callable[[], DataFrame]:
         return lambda: self._keep(name, getattr(self, f"_{name}")())
 
@@ -89,8 +86,9 @@ class Charts:
             name: F.expr(f"if(substring(label, {place}, 1) = '1', weight, 0)")
             for place, name in enumerate(self._columns, start=1)
         }
-        each = self._read("gaps").select(*self._by, stack(counts, "column_name", "n_missing"))
-        return each.groupBy(*self._by, "column_name").agg(*_sums(["n_missing"]))
+        gaps = self._read("gaps").withColumn("n_rows", F.col("weight"))
+        each = gaps.select(*self._by, stack(counts, "column_name", "n_missing"), "n_rows")
+        return each.groupBy(*self._by, "column_name").agg(*_sums(["n_missing", "n_rows"]))
 
     def _frequencies(self) -> Frequencies:
         keys = (*self._by, "column_name")
@@ -112,7 +110,7 @@ class Charts:
     def _condition_outcomes(self) -> DataFrame:
         return self._by_condition().agg(
             F.expr("sum(weight) AS n"),
-            F.expr("sum(value * weight) / sum(weight) FILTER (WHERE value IS NOT NULL) AS avg_stay"),
+            F.expr("sum(value * weight) / sum(if(value IS NULL, NULL, weight)) AS avg_stay"),
             *(F.expr(f"sum(n_{rate}) / sum(weight) AS {rate}") for rate in RATES),
             F.expr("sum(n_survival_rate) AS survivors"),
         )
@@ -141,14 +139,16 @@ class Charts:
         return self._read("genders").selectExpr(*self._by, "label gender", f"{_MEAN} avg_stay")
 
     def _billing_by_insurer(self) -> DataFrame:
-        return self._read("insurers").selectExpr(*self._by, f"label {INSURER}", f"{_MEAN} avg_billing")
+        insurers = self._read("insurers", INSURER)
+        return insurers.selectExpr(*self._by, INSURER, f"{_MEAN} AS avg_billing")
 
     def _daily(self) -> DataFrame:
         days = self._read("days", CONDITION).where("day IS NOT NULL")
         return days.selectExpr("day", *self._by, CONDITION, f"{_MEAN} AS avg_stay")
 
     def _stay_trend(self) -> DataFrame:
-        return self._daily().withColumn("day", midnight(F.col("day"))).withColumnRenamed("day", "admission_day")
+        day = midnight(F.col("day")).alias("admission_day")
+        return self._daily().select(day, *self._by, CONDITION, "avg_stay")
 
     def _stay_steps(self) -> DataFrame:
         return trends.step_intervals(self._daily(), [*self._by, CONDITION], "day")
@@ -158,10 +158,9 @@ def _sums(names: Sequence[str]) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
-def _tally(
-    weighted: DataFrame, rows: DataFrame, tallies: Sequence[str], facets: Sequence[str]
-) -> DataFrame:
+def _tally(weighted: DataFrame, tallies: Sequence[str], facets: Sequence[str]) -> DataFrame:
     """Enter each row in every tally, and add up the entries of each cell."""
+    rows = weighted.drop("_weight")
     no_day, no_number = F.expr("date(NULL)"), F.expr("double(NULL)")
 
     def entry(label: Column | str, day=no_day, value=no_number, amount=no_number) -> list[Column]:
@@ -185,6 +184,6 @@ def _tally(
         .agg(
             F.count("amount").alias("n_amounts"),
             F.sum(hundredths("amount")).alias("cents"),
-            *_sums([name for name in _TOTALS if name not in ("n_amounts", "cents")]),
+            *_sums(_COUNTS),
         )
     )

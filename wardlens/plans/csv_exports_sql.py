@@ -98,7 +98,7 @@ SELECT file_id, count(sighting) AS n_records, count(*) FILTER (sighting = 1) AS
 FROM (SELECT DISTINCT file_id FROM export_lines) LEFT JOIN records USING (file_id)
 GROUP BY file_id"""
 
-_KNOWN_VALUES = " UNION ALL ".join(f"SELECT '{name}', {name} FROM clean" for name in NUMERIC_COLUMNS)
+_KNOWN_VALUES = " UNION ALL ".join(f"SELECT '{n}', {n} FROM clean" for n in NUMERIC_COLUMNS)
 
 CSV_FOLDER_STATISTICS = f"""{_FIELDS},
 extras AS (
@@ -107,7 +107,8 @@ extras AS (
 records AS (
     SELECT DISTINCT {_COLUMNS}, list((gives, text, amount) ORDER BY gives)
                FILTER (text IS NOT NULL OR amount IS NOT NULL) AS others
-    FROM (SELECT *, if(NOT is_numeric, field, NULL) AS text, if(is_numeric, {_AMOUNT}, NULL) AS amount
+    FROM (SELECT *, if(NOT is_numeric, field, NULL) AS text,
+                 if(is_numeric, {_AMOUNT}, NULL) AS amount
           FROM body LEFT JOIN extras USING (gives))
     GROUP BY file_id, line_no),
 clean AS ({cleaned("FROM records")}),

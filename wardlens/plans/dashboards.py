@@ -184,7 +184,8 @@ def _detail_jobs(commit: Commit, chosen: DataFrame, charts: Charts, filter_id: i
         found = outside(chosen, fences(own, [CONDITION]), [CONDITION], STAY)
         return commit.replace("stay_outliers", found.drop("fence_lo", "fence_hi"))
 
-    return {"cohort_rows": partial(commit.replace, "cohort_rows", chosen), "stay_outliers": outliers}
+    all_rows = partial(commit.replace, "cohort_rows", chosen)
+    return {"cohort_rows": all_rows, "stay_outliers": outliers}
 
 
 def saved_selections(

@@ -37,7 +37,8 @@ def monthly_drift(raw: DataFrame, messages: DataFrame) -> DataFrame:
         F.expr("sum((before + 0.5D) * ln(2 * before + 1)) AS old_a"),
         F.expr("sum(0.5D * ln(2 * before + 1)) AS old_b"),
     )
-    bins = join_on(_bin_counts(arrived, deciles, "now", "sent_month"), usual, ["column_name", "bin"], "left")
+    monthly = _bin_counts(arrived, deciles, "now", "sent_month")
+    bins = join_on(monthly, usual, ["column_name", "bin"], "left")
     months = (
         bins.selectExpr("*", "ifnull(before, 0) + 0.5D AS a", "now + 0.5D AS b")
         .groupBy("sent_month", "column_name")

@@ -4,14 +4,17 @@ from wardlens.plans.cleaning_sql import CLEAN_DISPLAY, cleaned
 from wardlens.plans.drift import TEXT_COLUMNS
 from wardlens.schema import MEASURES
 
-_TEXTS = [f"SELECT sent_month, '{name}' AS column_name, {name} AS bin FROM sides" for name in TEXT_COLUMNS]
+_TEXTS = [
+    f"SELECT sent_month, '{name}' AS column_name, {name} AS bin FROM sides" for name in TEXT_COLUMNS
+]
 _NUMBERS = [
     f"""
     SELECT sent_month, '{name}', if({name} IS NULL, NULL,
         len(list_filter(cuts, lambda cut: cut < {name}))::VARCHAR)
     FROM sides, (
         SELECT list_transform(range(1, 10), lambda k: ordered[(k * len(ordered) + 9) // 10]) AS cuts
-        FROM (SELECT list({name} ORDER BY {name}) AS ordered FROM history WHERE {name} IS NOT NULL))"""
+        FROM (SELECT list({name} ORDER BY {name}) AS ordered
+              FROM history WHERE {name} IS NOT NULL))"""
     for name in MEASURES
 ]
 

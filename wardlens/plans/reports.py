@@ -83,8 +83,9 @@ def write_report(raw: DataFrame, report: Report, store: Store) -> DataFrame:
 def report_table(rows: DataFrame, tables: tuple[str, ...], charts: Charts) -> DataFrame:
     """Grouped tables, summary and missing values as (``report``, ``key1``, ``key2``, ``value``)."""
     grouped = tabulate(rows, tables)
-    count = charts.row_count().selectExpr("'summary'", "'count'", "NULL", "double(n)")
     missing = charts["missing"].selectExpr("'missing'", "column_name", "NULL", "double(n_missing)")
+    ages = charts["missing"].where("column_name = 'age'")
+    count = ages.selectExpr("'summary'", "'count'", "NULL", "double(n_rows)")
     measures = charts["statistics"].where(F.col("column_name").isin(*MEASURES))
     moments = "stack(2, 'mean', column_name, round(mean, 2), 'stddev', column_name, round(std, 2))"
     return grouped.union(count).union(missing).union(measures.selectExpr("'summary'", moments))

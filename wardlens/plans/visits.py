@@ -21,7 +21,7 @@ _PATIENT = ["patient_name", "gender", "blood_type"]
 
 
 def traced_visits(raw: DataFrame, within_days: int = 30) -> DataFrame:
-    """Each visit's ``hospital``, whether it is ``flagged`` (0 or 1), and whether it is ``followed``.
+    """Each visit's ``hospital``, and whether it is ``flagged`` (0 or 1) and ``followed``.
 
     A visit is followed if the patient is admitted anywhere on a later day, at most ``within_days``
     after the discharge. Admission days are filed under the blocks of discharge days that they could
@@ -61,24 +61,27 @@ def episodes(raw: DataFrame, within_days: int = 30) -> DataFrame:
     """Each named patient's chains of visits, with their whole length, cost and outcome.
 
     A visit opens an episode if it begins more than ``within_days`` after all earlier ones have
-    ended. Overlapping nights count once. The chaining runs on one row per patient and admission day.
+    ended. Overlapping nights count once. The chaining runs on one row per patient and admission
+    day.
     """
     billed = clamp_min(round_amount(raw))
     visits = _visits(billed, _PATIENT, bill=F.col(BILL), died=DIED.flag())
     visits = staged(visits.where("patient_name NOT IN ('', 'unknown patient')"))
 
     by_day = Window.partitionBy(*_PATIENT).orderBy("came")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     days = (
         visits.groupBy(*_PATIENT, "came")
         .agg(F.max("left").alias("until"))
-        .withColumn("covered", F.max("until").over(by_day.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("covered", F.max("until").over(earlier))
         .withColumn("opened", F.expr(f"if(came - covered <= {within_days}, NULL, came)"))
         .withColumn("opened", F.max("opened").over(by_day))
     )
     new_nights = F.expr("greatest(until - greatest(came, covered), 0)")
     nights = F.sum(new_nights).over(Window.partitionBy(*_PATIENT, "opened")).alias("nights")
+    chained = staged(days.select(*_PATIENT, "came", "opened", nights))
     return (
-        look_up(visits, staged(days.select(*_PATIENT, "came", "opened", nights)), [*_PATIENT, "came"])
+        look_up(visits, chained, [*_PATIENT, "came"])
         .groupBy(*_PATIENT, F.date_from_unix_date("opened").alias("first_admission"))
         .agg(
             F.date_from_unix_date(F.max("left")).alias("last_discharge"),
@@ -92,7 +95,7 @@ def episodes(raw: DataFrame, within_days: int = 30) -> DataFrame:
 
 
 def _visits(raw: DataFrame, patient: list, **highest: Column) -> DataFrame:
-    """One row per patient, hospital and days ``came`` and ``left``, with its rows' highest figures."""
+    """A row per patient, hospital and days ``came`` and ``left``, with the highest figures."""
     named = having_values(raw, "name").withColumn("patient_name", plain_name(F.col("name")))
     days = F.unix_date(ADMITTED).alias("came"), F.unix_date(DISCHARGED).alias("left")
     return (

@@ -31,9 +31,10 @@ def read_admissions(
 
     Headers such as ``Blood Type`` become ``blood_type``. ``schema`` may give the types of any
     columns by name. Other unknown columns pass through; from CSV they are text unless
-    ``infer_schema`` spends a further pass on them. Text that is no plain number of its column's type
-    is null; only NaN and the infinities stay, so that a table and its CSV copy have the same repeats.
-    The files of a CSV folder must share one header: ``sources.csv_folder`` reads other folders.
+    ``infer_schema`` spends a further pass on them. Text that is no plain number of its column's
+    type is null; only NaN and the infinities stay, so that a table and its CSV copy have the same
+    repeats. The files of a CSV folder must share one header: ``sources.csv_folder`` reads other
+    folders.
 
     Raises ``SchemaError`` if required columns are absent or two headers give one name.
     """
@@ -65,10 +66,11 @@ def _holds_csv(spark: SparkSession, path: str) -> bool:
 
 def _read_as_text(spark: SparkSession, path: str) -> DataFrame:
     """The header is checked as it is written, since Spark would number clashing names apart."""
-    first_line = spark.read.csv(path, escape='"').first() or ()
+    first_line = tuple(spark.read.csv(path, escape='"').first() or ())
     headers = [header or f"_c{i}" for i, header in enumerate(first_line)]
     renamed(headers, "canonical")
     as_text = T.StructType([T.StructField(header, T.StringType()) for header in headers])
+    # Spark holds every file's header against these names, which it cannot do for a blank one.
     return spark.read.csv(path, as_text, header=True, escape='"', enforceSchema=None in first_line)
 
 
