@@ -29,7 +29,9 @@ def box_stats(
     return counted_boxes(counts, keys, reach)
 
 
-def counted_boxes(counts: DataFrame, keys: Sequence[str], reach: float = WHISKER_REACH) -> DataFrame:
+def counted_boxes(
+    counts: DataFrame, keys: Sequence[str], reach: float = WHISKER_REACH
+) -> DataFrame:
     """The same figures from one row per group and distinct ``value``, with its ``weight``."""
     return _boxes(_fenced(counts, keys, reach), keys)
 

@@ -39,8 +39,10 @@ def inferred_types(rows: DataFrame, names: Sequence[str]) -> dict[str, DataType]
     """For each named text column, the narrowest type that fits all its values; text without any."""
     if not names:
         return {}
-    rungs = (F.max(F.when(column(n).isNotNull(), csv_fields.narrowest_type(column(n)))) for n in names)
-    found = (csv_fields.TYPE_LADDER[-1 if rung is None else rung] for rung in rows.agg(*rungs).first())
+    texts = map(column, names)
+    rungs = (F.max(F.when(text.isNotNull(), csv_fields.narrowest_type(text))) for text in texts)
+    widest = rows.agg(*rungs).first()
+    found = (csv_fields.TYPE_LADDER[-1 if rung is None else rung] for rung in widest)
     return dict(zip(names, map(DataType.fromDDL, found)))
 
 
@@ -82,7 +84,8 @@ class CsvFiles:
         names = sorted({name for (name,) in found} - set(RECORD_COLUMNS))
         extras = {f"extra_{i}": name for i, name in enumerate(names)}
         layouts = self.layouts.drop("positions").select("*", _positions([*RECORD_COLUMNS, *names]))
-        texts = (F.get("aligned", i).alias(name) for i, name in enumerate(extras, len(RECORD_COLUMNS)))
+        places = enumerate(extras, len(RECORD_COLUMNS))
+        texts = (F.get("aligned", place).alias(name) for place, name in places)
         rows = self._aligned(layouts).select(*_typed_fields(), *texts)
         for name, kind in inferred_types(rows, list(extras)).items():
             rows = rows.withColumn(name, csv_fields.read_field(F.col(name), kind))

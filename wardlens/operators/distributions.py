@@ -29,8 +29,7 @@ class Frequencies:
     """How often each ``value`` occurs (``weight``), per group and ``column_name``.
 
     Counting first leaves one row per distinct value, however many admissions share it, and lets
-    every statistic below work from the same single scan. If ``table`` is part of a staged one,
-    that is ``sized_by``.
+    every statistic below work from the same single scan. ``sized_by`` is as in ``Sequences.of``.
     """
 
     table: DataFrame

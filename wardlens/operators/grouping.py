@@ -91,7 +91,7 @@ def rank_shares(
 ) -> DataFrame:
     """Add to counts their ``position``, by ``n`` descending and then value, and their ``pct``.
 
-    The counts are staged, unless ``sized_by`` is a staged table that they are drawn from.
+    The counts are staged, unless ``sized_by`` is given as for ``Sequences.of``.
     """
     counts = counts.withColumn("_rarity", -F.col("n"))
     counts = staged(counts) if sized_by is None else counts

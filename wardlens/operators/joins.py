@@ -54,7 +54,8 @@ class KeySet:
     def members(self, rows: DataFrame) -> DataFrame:
         """The rows that have one of the keys.
 
-        If the keys are too many to broadcast, a Bloom filter keeps most other rows from the shuffle.
+        If the keys are too many to broadcast, a Bloom filter keeps most other rows from the
+        shuffle.
         """
         narrowed = rows if fits_broadcast(self._prints) else self._likely_members(rows)
         return self._joined(narrowed, "left_semi")

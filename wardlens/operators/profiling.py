@@ -28,10 +28,11 @@ def summary_stats(
 
 def is_missing(rows: DataFrame) -> dict[str, str]:
     """For each column, the SQL test of whether its value is missing. NaN counts as missing."""
-    return {
-        name: f"{quoted(name)} IS NULL" + f" OR isnan({quoted(name)})" * (kind in ("float", "double"))
-        for name, kind in rows.dtypes
-    }
+    tests = {}
+    for name, data_type in rows.dtypes:
+        or_nan = f" OR isnan({quoted(name)})" if data_type in ("float", "double") else ""
+        tests[name] = f"{quoted(name)} IS NULL{or_nan}"
+    return tests
 
 
 def null_counts(rows: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -18,6 +18,7 @@ from wardlens.operators import boxes, trends
 from wardlens.operators.distributions import Frequencies
 from wardlens.operators.grouping import rank_shares, with_blank_row
 from wardlens.operators.profiling import is_missing
+from wardlens.operators.skew import fits_one_task
 from wardlens.schema import ADMITTED, BILL, CONDITION, INSURER, MEASURES, STAY, numeric_columns
 from wardlens.scratch import staged
 from wardlens.session import once
@@ -81,6 +82,10 @@ class Charts:
         cells = self._tallies().where(f"tally = '{tally}' AND label IS NOT NULL")
         return cells.withColumnRenamed("label", label)
 
+    def _if_few(self) -> DataFrame | None:
+        """The tallies, if there are so few that no chart needs to look for oversized groups."""
+        return self._tallies() if fits_one_task(self._tallies()) else None
+
     def _missing(self) -> DataFrame:
         counts = {
             name: F.expr(f"if(substring(label, {place}, 1) = '1', weight, 0)")
@@ -93,7 +98,7 @@ class Charts:
     def _frequencies(self) -> Frequencies:
         keys = (*self._by, "column_name")
         counts = self._read("values", "column_name").select(*keys, "value", "weight")
-        return Frequencies(counts, keys, sized_by=self._tallies())
+        return Frequencies(counts, keys, self._if_few())
 
     def _statistics(self) -> DataFrame:
         return self._frequencies().describe()
@@ -117,7 +122,7 @@ class Charts:
 
     def _condition_shares(self) -> DataFrame:
         counts = self._by_condition().agg(F.sum("weight").alias("n"))
-        ranked = rank_shares(counts, CONDITION, self._by, sized_by=self._tallies())
+        ranked = rank_shares(counts, CONDITION, self._by, self._if_few())
         return ranked.select(*self._by, "position", CONDITION, "n", "pct")
 
     def _by_condition(self):

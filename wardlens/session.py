@@ -15,6 +15,10 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A report generates more classes than the 100 that Spark keeps, and the next needs them again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # With a class loader for each session, generated code is compiled anew for tasks and streams.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 Result = TypeVar("Result")
