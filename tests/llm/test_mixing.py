@@ -60,6 +60,13 @@ def test_a_hot_source_gives_the_same_mix_without_a_broadcast(lopsided, request):
     assert tuples(mix_sources(lopsided)) == expected
 
 
+def test_every_partition_draws_on_the_whole_input_even_if_a_row_dominates(lopsided, as_if_huge):
+    repeated = lopsided.withColumn("doc_id", F.least("doc_id", F.lit(8000))).repartition(32)
+    parts = mix_sources(repeated, temperature=1, epochs=2).groupBy(F.spark_partition_id())
+    _, sizes, lowest = zip(*tuples(parts.agg(F.count("*"), F.min("doc_id"))))
+    assert len(sizes) == 8 and max(sizes) < sum(sizes) / 5 and max(lowest) < 100
+
+
 def test_rates_follow_the_temperature_and_skip_sources_without_text(spark):
     rows = [(1, "x" * 90, None, "a"), (2, "x" * 10, None, None), (3, None, None, "blank")]
     expected = [("a", 90, 0.75, 75 / 90), (None, 10, 0.25, 2.5), ("blank", 0, 0.0, 0.0)]

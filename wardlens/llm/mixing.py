@@ -52,8 +52,10 @@ def mix_sources(
     )
     is_steep = not rates.where(F.col(rate) > COPIES_PER_STEP).isEmpty()
     copies = _replicate(drawn, count, copy, is_steep).withColumn(key, F.xxhash64(*identity, copy))
-    # The rows of one key, which are repeats of one row, may be dealt to several tasks.
-    return copies.hint("rebalance", key).sortWithinPartitions(key)
+    # Repeats of one row share their keys, and are kept apart by the partition that they come from.
+    origin = spare_name(copies, "origin")
+    dealt = copies.withColumn(origin, F.spark_partition_id()).repartition(key, origin)
+    return dealt.sortWithinPartitions(key).drop(origin)
 
 
 def mixed_rows(
