@@ -92,9 +92,9 @@ def _components_of_nodes(rows: DataFrame, signed: DataFrame, rule: Resemblance)
     columns = "node binary, size long, shingle long"
     shingles = texts.mapInArrow(partial(_shingle_rows, rule), columns)
     postings = staged(prefix_filter.prefix_postings(shingles, rule.percent))
-    # Trying the likeliest member first spares most strays the comparison with a whole component.
+    # Trying the likeliest partners first spares most strays the comparison with a whole component.
     for pairs_of in (prefix_filter.likeliest_pairs, prefix_filter.possible_pairs):
-        pairs = pairs_of(_with_component(postings, components), rule.percent)
+        pairs = pairs_of(staged(_with_component(postings, components)), rule.percent)
         more = _confirmed(pairs, texts, rule)
         if not more.isEmpty():
             components = _components(more.union(components))

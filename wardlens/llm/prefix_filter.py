@@ -12,7 +12,7 @@ A token's sets are summed up by component before anything is joined, so that a l
 copies is never paired with itself.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.operators.joins import look_up
@@ -49,14 +49,29 @@ def prefix_postings(shingles: DataFrame, percent: int) -> DataFrame:
 
 
 def likeliest_pairs(postings: DataFrame, percent: int) -> DataFrame:
-    """Each set with the most promising member of each other ``component`` that it could join."""
-    return _prospects(postings, percent).selectExpr("node", "likeliest AS other").distinct()
+    """Each set with the most promising holder of each of its tokens, if of another ``component``.
+
+    That is at most one pair for each posting, and gathers most of a group around its centre.
+    """
+    smaller = _as_smaller(postings)
+    promise = F.struct(F.expr("other_affords - other_size"), *smaller.drop("token").columns)
+    best = smaller.groupBy("token").agg(F.max(promise).alias("best")).select("token", "best.*")
+    pairs = look_up(postings, staged(best), ["token"])
+    return _passing(pairs, percent).select("node", "other").distinct()
 
 
 def possible_pairs(postings: DataFrame, percent: int) -> DataFrame:
     """Each set with every member of another ``component`` that it could be linked with."""
-    pairs = _prospects(postings, percent).join(_as_smaller(postings), ["token", "other_component"])
-    return pairs.where(_could_link(percent)).select("node", "other").distinct()
+    members, group = _as_smaller(postings), ["token", "other_component"]
+    at_best = members.groupBy(*group).agg(
+        F.expr("min(other_size) AS other_size"),
+        F.expr("max(other_affords) AS other_affords"),
+        *(F.expr(f"bit_and(always_{i}) AS always_{i}") for i in _WORDS),
+        *(F.expr(f"bit_or(ever_{i}) AS ever_{i}") for i in _WORDS),
+    )
+    prospects = _passing(look_up(postings, staged(at_best), ["token"]), percent)
+    pairs = look_up(members, staged(prospects.select(*postings.columns, "other_component")), group)
+    return _passing(pairs, percent).select("node", "other").distinct()
 
 
 def _as_smaller(postings: DataFrame) -> DataFrame:
@@ -71,24 +86,11 @@ def _as_smaller(postings: DataFrame) -> DataFrame:
     )
 
 
-def _could_link(percent: int) -> Column:
-    """Whether a set passes both filters against sets whose bits are ``always`` or ``ever`` on."""
+def _passing(pairs: DataFrame, percent: int) -> DataFrame:
+    """The pairs that both filters allow, where the other's bits are ``always`` or ``ever`` on."""
     apart = " + ".join(f"bit_count(bits_{i} & ~ever_{i} | ~bits_{i} & always_{i})" for i in _WORDS)
-    return F.expr(
-        "other_size <= least(size, affords) AND size <= other_affords"
-        f" AND {100 + percent} * ({apart}) <= {100 - percent} * (size + other_size)"
-    )
-
-
-def _prospects(postings: DataFrame, percent: int) -> DataFrame:
-    """Each posting with each other component whose best figures would pass the filters."""
-    at_best = _as_smaller(postings).groupBy("token", "other_component").agg(
-        F.expr("max(struct(other_affords - other_size, other)).other AS likeliest"),
-        F.expr("min(other_size) AS other_size"),
-        F.expr("max(other_affords) AS other_affords"),
-        *(F.expr(f"bit_and(always_{i}) AS always_{i}") for i in _WORDS),
-        *(F.expr(f"bit_or(ever_{i}) AS ever_{i}") for i in _WORDS),
+    return (
+        pairs.where("component <> other_component")
+        .where("other_size <= least(size, affords) AND size <= other_affords")
+        .where(f"{100 + percent} * ({apart}) <= {100 - percent} * (size + other_size)")
     )
-    joined = postings.join(at_best, "token").where("component <> other_component")
-    passing = joined.where(_could_link(percent))
-    return passing.select(*postings.columns, "other_component", "likeliest")
