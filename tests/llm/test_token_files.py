@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_TEXTS, by_id, frame, prose, table
 from tests.support import tuples, values
-from wardlens.llm import corpus, queries
+from wardlens.llm import corpus, queries, token_encoder
 from wardlens.llm.batches import vocabulary_file
 from wardlens.llm.elias_fano import EliasFano
 from wardlens.llm.token_encoder import TokenEncoder
@@ -78,6 +78,12 @@ def test_encoding_by_pieces_gives_the_ids_of_whole_texts(encoder, ids_of, texts)
     assert found == list(map(ids_of, texts))
 
 
+def test_forgetting_pieces_changes_no_id(encoder, ids_of, monkeypatch):
+    monkeypatch.setattr(token_encoder, "REMEMBERED_BYTES", 2000)
+    for text in (prose(random.Random(seed), 100) for seed in range(10)):
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+
+
 def test_documents_come_back_in_order_across_many_shards(spark, path, ids_of, tmp_path, as_if_huge):
     draw = random.Random(1)
     texts = [*ODD_TEXTS, prose(draw, 200_000), *(prose(draw, n) for n in range(120))]

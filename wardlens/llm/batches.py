@@ -2,11 +2,12 @@
 
 import os
 from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -16,6 +17,7 @@ from wardlens.llm.corpus import spread, whole_text
 BATCH_BYTES = 512 * 1024
 
 Annotator = Callable[[list[str]], Iterable[tuple]]
+Tool = TypeVar("Tool")
 
 
 def slices(texts: pa.Array, limit: int = BATCH_BYTES) -> Iterator[slice]:
@@ -48,6 +50,21 @@ def annotate(docs: DataFrame, make_annotator: Callable[[], Annotator], columns:
     return spread(docs).drop(*fields.names).select("*", F.inline(F.array(result)))
 
 
+def per_worker(spark: SparkSession, make: Callable[[], Tool]) -> Callable[[], Tool]:
+    """A function that calls ``make`` once in each Python worker, so its tasks share the result.
+
+    A worker has a copy of its own of a broadcast value, and drops it when another job comes.
+    """
+    slot = spark.sparkContext.broadcast([])
+
+    def get() -> Tool:
+        if not slot.value:
+            slot.value.append(make())
+        return slot.value[0]
+
+    return get
+
+
 def vocabulary_file(name: str) -> str:
     """The path of a tokenizer's file in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)

@@ -12,10 +12,14 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer, models, pre_tokenizers
 
 from wardlens.llm.batches import slices
 
+# An encoder forgets the pieces that it has seen once their text takes more room than this.
+REMEMBERED_BYTES = 24 * 1024 * 1024
+
 _PUNCTUATION = ".,;:!?"
 
 # The first bytes of the white space characters beyond ASCII, in UTF-8.
@@ -44,6 +48,7 @@ class TokenEncoder:
         unsafe = _MAY_START_A_BLANK + bytes(token.content.encode()[0] for token in added.values())
         self._starts_word = ~_byte_set(bytes(range(ord(" ") + 1)) + unsafe)
         self._is_alphanumeric = _byte_set((string.ascii_letters + string.digits).encode())
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of one or more non-null texts in a row, and how many belong to each."""
@@ -68,10 +73,28 @@ class TokenEncoder:
             pieces.append(_divided_anew(texts[part], cuts))
             counts.append(np.diff(np.searchsorted(cuts, bounds)))
         coded = pa.chunked_array(pieces).dictionary_encode().combine_chunks()
-        encoded = self._encode_distinct(coded.dictionary).take(coded.indices)
+        encoded = self._recall(coded.dictionary).take(coded.indices)
         ends = encoded.offsets.to_numpy()[np.cumsum(np.concatenate(counts))]
         return encoded.values.to_numpy(), ends
 
+    def _forget(self) -> None:
+        self._seen = pa.array([], pa.string())
+        self._seen_ids = pa.array([], pa.list_(pa.from_numpy_dtype(self.id_type)))
+
+    def _recall(self, pieces: pa.Array) -> pa.ListArray:
+        """The ids of distinct pieces, of which only those not seen before are encoded."""
+        places, found = np.full(len(pieces), -1), pc.index_in(self._seen, pieces)
+        places[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new = np.flatnonzero(places < 0)
+        if len(new):
+            places[new], unseen = len(self._seen) + np.arange(len(new)), pieces.take(new)
+            self._seen_ids = pa.concat_arrays([self._seen_ids, self._encode_distinct(unseen)])
+            self._seen = pa.concat_arrays([self._seen, unseen])
+        ids = self._seen_ids.take(places)
+        if self._seen.nbytes > REMEMBERED_BYTES:
+            self._forget()
+        return ids
+
     def _encode_distinct(self, pieces: pa.Array) -> pa.ListArray:
         """Each piece's ids. Pieces that meet at a safe cut are encoded as one string."""
         bounds, is_safe = self._safe_cuts(pieces)

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.llm.batches import slices
+from wardlens.llm.batches import per_worker, slices
 from wardlens.llm.corpus import spread, whole_text
 from wardlens.llm.elias_fano import EliasFano
 from wardlens.llm.token_encoder import TokenEncoder
@@ -37,7 +37,7 @@ from wardlens.sources import files
 SHARD_IDS = 2**27
 SHARD_DOCUMENTS = 2**20
 
-_TEXT_BYTES_AT_ONCE = 24 * 1024 * 1024
+_TEXT_BYTES_AT_ONCE = 8 * 1024 * 1024
 _IDS_AT_ONCE = 2**20
 _SHARD_COLUMNS = "task int, sequence int, name string, id_bytes int, n_documents long, n_ids long"
 
@@ -62,7 +62,8 @@ def write_token_files(
     if files.exists(spark, f"{folder}/manifest"):
         raise FileExistsError(f"{folder} already holds token files")
     rows = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8(whole_text()).alias("text"))
-    encoder = partial(TokenEncoder, Path(tokenizer_path).read_text("utf-8"), end_id)
+    definition = Path(tokenizer_path).read_text("utf-8")
+    encoder = per_worker(spark, partial(TokenEncoder, definition, end_id))
     write = partial(_write_shards, files.full_uri(spark, f"{folder}/shards"), encoder, shard_ids)
     ordered = _in_id_order(rows) if sort_by_id else spread(rows)
     shards = staged(ordered.mapInArrow(write, _SHARD_COLUMNS))
