@@ -71,7 +71,8 @@ def test_a_choice_is_answered_without_the_export(spark, run, tmp_path):
     main(["clean", "display", f"{tmp_path}/export.csv", f"{tmp_path}/clean"], spark)
     (tmp_path / "export.csv").unlink()
     for chosen, rooms in (('["Surgery", null]', [0, 1]), ("[]", [])):
-        store = run("choose", "--values", f'{{"treatment": {chosen}}}', "facility", tmp_path / "clean")
+        choice = f'{{"treatment": {chosen}}}'
+        store = run("choose", "--values", choice, "facility", tmp_path / "clean")
         assert sorted(values(store.read("cohort_rows"), "room_number")) == rooms
         assert values(store.read("condition_outcomes"), "n") == [2] * bool(rooms)
 

@@ -82,21 +82,23 @@ def test_long_keys_are_broadcast_as_fingerprints(spark):
 
 
 def test_keys_too_many_to_broadcast_still_select_exactly(lopsided, as_if_huge):
-    keys = KeySet(staged(lopsided.where("k IS NULL OR k BETWEEN 5 AND 9")), ["k"])
+    batch = staged(lopsided.where("k IS NULL OR k BETWEEN 5 AND 9"))
+    keys = KeySet(batch, ["k"])
     assert "bit_or" in plan_of(keys.members(lopsided))
-    assert tuples(keys.members(lopsided)) == tuples(lopsided.where("k IS NULL OR k BETWEEN 5 AND 9"))
+    assert tuples(keys.members(lopsided)) == tuples(batch)
     assert tuples(keys.others(lopsided)) == tuples(lopsided.where("k NOT BETWEEN 5 AND 9"))
 
 
 def test_a_tiny_file_with_a_huge_group_is_cut(spark):
-    rows = spark.range(0, 2_000_000, 1, 1).selectExpr("0 AS k", "id DIV 1000 AS a", "id % 1000 AS b")
+    rows = spark.range(0, 2_000_000, 1, 1).selectExpr("0 k", "id DIV 1000 a", "id % 1000 b")
     cut = Sequences.of(staged(rows), ["k"], ["a", "b"])
     assert max(values(cut.blocks.groupBy("_block").count(), "count")) <= 250_000
 
 
 def test_no_oversized_group_is_skipped(spark):
     with settings(spark, {ROWS_PER_TASK_SETTING: "2"}):
-        assert heavy_groups(spark.range(90_000).selectExpr("id DIV 3 AS k"), ["k"]).count() == 30_000
+        heavy = heavy_groups(spark.range(90_000).selectExpr("id DIV 3 AS k"), ["k"])
+        assert heavy.count() == 30_000
 
 
 def test_the_visits_of_a_placeholder_are_spread_over_tasks(spark, request):

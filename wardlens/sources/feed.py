@@ -62,9 +62,9 @@ def apply_new_files(
 ) -> None:
     """Call ``apply`` on the messages of the feed files that the table ``applied_files`` lacks.
 
-    The files are taken ``max_files`` at a time and applied in ``batches`` spans of arrival. They are
-    logged afterwards, so after a stop ``apply`` may see messages again, which must do no harm. A
-    file whose length has changed counts as new.
+    The files are taken ``max_files`` at a time and applied in ``batches`` spans of arrival. They
+    are logged afterwards, so after a stop ``apply`` may see messages again, which must do no harm.
+    A file whose length has changed counts as new.
     """
     spark, logged = store.spark, StructType.fromDDL("path string, length long")
     store.create_if_absent(_APPLIED, logged)

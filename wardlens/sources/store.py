@@ -109,7 +109,7 @@ class Commit(Snapshot):
         return self.read(table, [added])
 
     def extend(self, table: str, rows: DataFrame) -> DataFrame:
-        """Append ``rows`` and return the written copy, merging the latest folders when they pile up.
+        """Append ``rows`` and return the written copy, merging folders when they pile up.
 
         A folder is merged only once the later ones outweigh it, so large ones are seldom rewritten.
         """
