@@ -2,8 +2,8 @@
 
 Shuffling a name for every window would move several times the corpus. Instead:
 
-1. Recompression gives each window an anchor, and equal windows the same one. Neighbouring windows
-   mostly share theirs and form a *segment*, so about one word in six yields a row.
+1. Recompression gives each window an anchor, and equal windows the same one. The windows from the
+   first to the last that an anchor serves form a *segment*, so about one word in six yields a row.
 2. Segments meet by anchor. One whose anchor occurs nowhere else repeats nothing. One whose words
    are those of an earlier segment is a repeat in all its windows.
 3. Where different segments share an anchor, as at the edges of a repeated passage, their windows
@@ -35,6 +35,10 @@ WINDOW = 20
 
 _DOCUMENT = ["rank", "tie"]
 _OPEN, _UNSURE, _REPEAT = 0, 1, 2
+
+# Stands in for the hash of a segment that its own task has decided on.
+_SETTLED = 0
+
 _SEGMENT = np.dtype(
     [(name, "i8") for name in ("anchor", "segment", *_DOCUMENT)]
     + [("start", "i4"), ("n_windows", "i4"), ("state", "i1")]
@@ -133,9 +137,11 @@ def _segments_of(docs: pa.RecordBatch, window: int) -> np.ndarray:
 
     reach_starts, reach_ends = window_anchors(words, window)
     starts = np.flatnonzero(document[: len(reach_starts)] == document[window - 1 :])
-    moves = np.diff(reach_starts[starts], prepend=-1) | np.diff(reach_ends[starts], prepend=-1)
-    breaks = np.flatnonzero(moves)
-    firsts, n_windows = starts[breaks], np.diff(breaks, append=len(starts))
+    anchors = (reach_starts * window + reach_ends)[starts]
+    by_anchor = np.argsort(anchors, kind="stable")
+    breaks = np.flatnonzero(np.diff(anchors[by_anchor], prepend=-1, append=-1))
+    firsts = starts[by_anchor[breaks[:-1]]]
+    n_windows = starts[by_anchor[breaks[1:] - 1]] - firsts + 1
 
     hash_of, found = RangeHashes(words), np.zeros(len(firsts), _SEGMENT)
     found["anchor"] = hash_of(reach_starts[firsts], reach_ends[firsts]).view(np.int64)
@@ -165,22 +171,24 @@ def _settle_locally(segments: np.ndarray) -> np.ndarray:
     shared["state"][new_place & ~new_segment] = _REPEAT
     elsewhere = scramble((shared["tie"] + shared["rank"]).view(np.uint64)).view(np.int64)
     shared["anchor"] = np.where(new_anchor, shared["anchor"], elsewhere + shared["start"])
-    shared["segment"][~new_anchor] = 0
+    shared["segment"][~new_anchor] = _SETTLED
     segments[places] = shared
     return np.delete(segments, places[~new_place])
 
 
 def _marks_by_document(segments: DataFrame) -> DataFrame:
     """Each document's ``repeated`` and ``unsure`` segments, as start and number of windows."""
-    place = F.struct(*_DOCUMENT, "start")
-    in_order = Window.partitionBy("anchor").orderBy("segment", *_DOCUMENT, "start")
+    place, segment = [*_DOCUMENT, "start"], F.col("segment")
+    in_order = Window.partitionBy("anchor").orderBy(segment, *place)
     everywhere = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    follows_its_equal = (F.lag("segment").over(in_order) == F.col("segment")) & (
-        F.struct(*(F.lag(key).over(in_order).alias(key) for key in (*_DOCUMENT, "start"))) != place
-    )
-    is_mixed = (F.min("segment").over(everywhere) != F.max("segment").over(everywhere)) | (
-        F.max("state").over(everywhere) != _OPEN
+    place_before = F.struct(*(F.lag(name).over(in_order).alias(name) for name in place))
+    follows_its_equal = (
+        (segment != _SETTLED)
+        & (segment == F.lag(segment).over(in_order))
+        & (F.struct(*place) != place_before)
     )
+    is_mixed = F.min(segment).over(everywhere) != F.max(segment).over(everywhere)
+    is_mixed |= F.max("state").over(everywhere) != _OPEN
     state = F.when(follows_its_equal | (F.col("state") == _REPEAT), _REPEAT).when(is_mixed, _UNSURE)
     marked = segments.withColumn("state", state).where("state IS NOT NULL")
 
