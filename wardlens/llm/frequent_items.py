@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 def misra_gries(rows: DataFrame, item: str, counters: int) -> DataFrame:
     """At most ``counters`` values of ``item``, each with a lower bound ``at_least`` of its count.
 
-    Of n rows, a bound is short by at most n / (counters + 1). Every value that fills more rows than
-    that is therefore listed. Each partition is summarised alone, and the summaries are merged.
+    Each partition is summarised alone, and the summaries are merged. Of n rows, a bound is short by
+    at most n / (counters + 1), and by one more for each partition with no more rows than counters.
+    Every value that fills more rows than that is therefore listed.
     """
     counted = rows.groupBy(F.spark_partition_id().alias("summary"), item).agg(
         F.count("*").alias("at_least")
     )
-    merged = _decrement(counted, counters).groupBy(item).agg(F.sum("at_least").alias("at_least"))
+    # A full summary takes at least one off every counter, so single values need not be ranked.
+    summaries = _decrement(counted.where("at_least > 1"), counters)
+    merged = summaries.groupBy(item).agg(F.sum("at_least").alias("at_least"))
     largest = merged.orderBy(F.desc("at_least"), item).limit(counters + 1)
     return _decrement(largest.withColumn("summary", F.spark_partition_id()), counters)
 
