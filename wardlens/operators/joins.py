@@ -93,11 +93,20 @@ def look_up(
 ) -> DataFrame:
     """Join many rows to a staged or stored table of figures per key.
 
-    The table is broadcast if its measured size allows. Otherwise the rows of heavy keys are
-    salted over several tasks, each of which gets a copy of that key's figures.
+    The table is broadcast if its measured size allows, and the join is salted if not.
     """
     if fits_broadcast(table):
         return join_on(rows, F.broadcast(table), keys, how)
+    return salted_join(rows, table, keys, how)
+
+
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Join many rows to a table of figures per key, by a shuffle of both.
+
+    The rows of a heavy key are spread over several tasks, each with a copy of that key's figures.
+    """
     heavy = None if rows.isStreaming else heavy_groups(rows, keys)
     if heavy is None and not rows.isStreaming:
         return join_on(rows, table.hint("merge"), keys, how)
