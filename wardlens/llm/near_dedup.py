@@ -21,7 +21,7 @@ from wardlens.llm.corpus import first_of_each, spread, text_key, whole_text
 from wardlens.llm.lsh_forest import MinHasher, forest_neighbours
 from wardlens.llm.shingles import Resemblance
 from wardlens.operators.components import connected_components
-from wardlens.operators.joins import KeySet, look_up
+from wardlens.operators.joins import KeySet, look_up, salted_join
 from wardlens.operators.skew import rows_per_task
 from wardlens.scratch import staged
 
@@ -115,7 +115,9 @@ def _first_tries(candidates: DataFrame) -> DataFrame:
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    with_texts = pairs.join(texts, "node").join(texts.toDF("other", "other_text"), "other")
+    """The pairs that are linked. Either end may be in very many, as a large group's centre is."""
+    with_text = salted_join(staged(pairs), texts, ["node"])
+    with_texts = salted_join(with_text, texts.toDF("other", "other_text"), ["other"])
     return staged(with_texts.mapInArrow(partial(_links, rule), "node binary, other binary"))
 
 
