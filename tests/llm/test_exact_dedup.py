@@ -22,6 +22,19 @@ def test_the_summary_keeps_its_guarantee(spark, counters):
     assert all(n - slack <= bounds.get(item, 0) <= n for item, n in Counter(items).items())
 
 
+@pytest.mark.parametrize("partitions", [1, 9])
+def test_a_frequent_digest_is_found_although_it_comes_last(spark, partitions):
+    late = "cast(if(id < 2600, string(id), 'hot') AS binary) AS item"
+    rows = spark.range(3000, numPartitions=partitions).selectExpr(late)
+    assert dict(tuples(misra_gries(rows, "item", 7)))[b"hot"] == 400
+
+
+@pytest.mark.parametrize("counters", [0, 10_000])
+def test_an_impossible_number_of_counters_is_refused(spark, counters):
+    with pytest.raises(ValueError, match="counters"):
+        misra_gries(spark.range(3), "id", counters)
+
+
 def test_only_runs_of_ascii_white_space_are_evened_out(spark):
     texts = ["a b", "a \t\n\v\f\r b", "a b", " a b", "\na  b", "A b", None, "", " "]
     result = exact_copies(frame(spark, texts)).select("keep_id", "doc_id")

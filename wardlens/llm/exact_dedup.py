@@ -60,10 +60,6 @@ def drop_exact_copies(docs: DataFrame, counters: int = COUNTERS) -> DataFrame:
 
 def frequent_winners(digests: DataFrame, counters: int) -> DataFrame:
     """The exact ``keep_id`` and ``group_size`` of at most ``counters`` frequent digests."""
-    suspects = misra_gries(digests, "digest", counters).select("digest")
-    verified = (
-        digests.join(F.broadcast(suspects), "digest", "left_semi")
-        .groupBy("digest")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    )
-    return staged(verified.where("group_size > 1"))
+    verified = misra_gries(digests, "digest", counters, F.min("doc_id").alias("keep_id"))
+    copied = verified.where("count > 1")
+    return staged(copied.select("digest", "keep_id", F.col("count").alias("group_size")))

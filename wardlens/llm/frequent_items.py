@@ -1,34 +1,34 @@
-"""Misra-Gries summaries in DataFrame operations.
+"""Frequent values by the two passes of Misra and Gries, "Finding Repeated Elements" (1982).
 
-This is the mergeable form of Agarwal et al., "Mergeable Summaries" (2012): add counters up, take
-the (k+1)-th largest off all of them, and keep those that stay positive.
+The first pass keeps a fixed number of counters. A value that finds none free takes one off all of
+them, so only a frequent value is sure to hold on to its own. Spark's ``freqItems`` does this in
+each task and merges the summaries. The second pass counts the surviving values exactly. Neither
+pass shuffles the rows.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Spark keeps no more counters than this.
+MOST_COUNTERS = 9999
 
-def misra_gries(rows: DataFrame, item: str, counters: int) -> DataFrame:
-    """At most ``counters`` values of ``item``, each with a lower bound ``at_least`` of its count.
+# One task merges the summaries, so larger tables get longer passes instead of more summaries.
+SUMMARIES = 2048
 
-    Each partition is summarised alone, and the summaries are merged. Of n rows, a bound is short by
-    at most n / (counters + 1), and by one more for each partition with no more rows than counters.
-    Every value that fills more rows than that is therefore listed.
-    """
-    counted = rows.groupBy(F.spark_partition_id().alias("summary"), item).agg(
-        F.count("*").alias("at_least")
-    )
-    # A full summary takes at least one off every counter, so single values need not be ranked.
-    summaries = _decrement(counted.where("at_least > 1"), counters)
-    merged = summaries.groupBy(item).agg(F.sum("at_least").alias("at_least"))
-    largest = merged.orderBy(F.desc("at_least"), item).limit(counters + 1)
-    return _decrement(largest.withColumn("summary", F.spark_partition_id()), counters)
 
+def misra_gries(rows: DataFrame, item: str, counters: int, *figures: Column) -> DataFrame:
+    """At most ``counters`` values of ``item``, each with its exact ``count`` and ``figures``.
 
-def _decrement(counted: DataFrame, counters: int) -> DataFrame:
-    """Cut each summary down to its number of counters."""
-    ranked = Window.partitionBy("summary").orderBy(F.desc("at_least"))
-    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    surplus = F.coalesce(F.nth_value("at_least", counters + 1).over(whole), F.lit(0))
-    lowered = counted.withColumn("at_least", F.col("at_least") - surplus)
-    return lowered.where("at_least > 0").drop("summary")
+    Every value that fills more than 1 / (``counters`` + 1) of the rows is listed. Which others are
+    depends on the order of the rows. Null is a value like any other.
+    """
+    if not 1 <= counters <= MOST_COUNTERS:
+        raise ValueError(f"counters must be from 1 to {MOST_COUNTERS}")
+    # Hashes keep the summaries small, and unlike binary values are compared by their content there.
+    hashed = F.xxhash64(item)
+    hashes = rows.select(hashed.alias("hash")).coalesce(SUMMARIES)
+    summary = hashes.freqItems(["hash"], support=1 / (counters + 0.5))
+    suspects = summary.select(F.explode("hash_freqItems").alias("suspect"))
+    suspected = rows.join(F.broadcast(suspects), hashed == suspects["suspect"], "left_semi")
+    counted = suspected.groupBy(item).agg(F.count("*").alias("count"), *figures)
+    return counted.orderBy(F.desc("count"), item).limit(counters)
