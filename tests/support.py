@@ -1,7 +1,7 @@
 """Building small inputs and comparing results. All patient data here is made up."""
 
 import math
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -123,6 +123,21 @@ def plan_of(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_bytes(spark, job):
+    """The size of the shuffle files that a job writes."""
+    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def sizes():
+        for folder in blocks.localDirsString():
+            for path in Path(folder).glob("*/shuffle_*.data"):
+                with suppress(FileNotFoundError):
+                    yield path, path.stat().st_size
+
+    earlier = dict(sizes())
+    job()
+    return sum(size for path, size in sizes() if path not in earlier)
+
+
 @contextmanager
 def settings(spark, changes):
     earlier = {name: spark.conf.get(name, None) for name in changes}

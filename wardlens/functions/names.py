@@ -28,12 +28,22 @@ def plain_name(name: Column) -> Column:
     return F.trim(F.regexp_replace(F.lower(name), "[_ ]+", " "))
 
 
-def comparable_name(name: Column) -> Column:
-    """The plain name without accents; null for a placeholder, even with a note after it."""
+def unaccented_name(name: Column) -> Column:
+    """The plain name without accents."""
     spaced = F.regexp_replace(F.lower(name), r"[_\s\p{Z}]+", " ")
     bare = F.regexp_replace(spaced, r"\p{M}+", "")
-    plain = F.trim(F.translate(bare, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())))
-    return F.when(~before_dash(plain).isin("", *PLACEHOLDER_NAMES), plain)
+    return F.trim(F.translate(bare, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values())))
+
+
+def is_placeholder(plain: Column) -> Column:
+    """Whether a plain name stands for nobody in particular."""
+    return plain.isin("", *PLACEHOLDER_NAMES)
+
+
+def comparable_name(name: Column) -> Column:
+    """The plain name without accents; null for a placeholder, even with a note after it."""
+    plain = unaccented_name(name)
+    return F.when(~is_placeholder(before_dash(plain)), plain)
 
 
 def before_dash(name: Column) -> Column:

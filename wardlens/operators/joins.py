@@ -57,13 +57,17 @@ class KeySet:
         If the keys are too many to broadcast, a Bloom filter keeps most other rows from the
         shuffle.
         """
-        narrowed = rows if fits_broadcast(self._prints) else self._likely_members(rows)
+        narrowed = rows if fits_broadcast(self._prints) else self._filtered(rows, "left_semi")
         return self._joined(narrowed, "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows that have none of the keys."""
         return self._joined(rows, "left_anti")
 
+    def sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that may have one of the keys, and those that surely don't, neither shuffled."""
+        return self._filtered(rows, "left_semi"), self._filtered(rows, "left_anti")
+
     def fits_broadcast(self) -> bool:
         """Whether both tests work without shuffling the rows."""
         return fits_broadcast(self._prints)
@@ -73,7 +77,7 @@ class KeySet:
         equal = [own == F.col(name) for own, name in zip(fingerprint(self._keys), names)]
         return rows.join(hinted(self._prints).toDF(*names), equal, how)
 
-    def _likely_members(self, rows: DataFrame) -> DataFrame:
+    def _filtered(self, rows: DataFrame, how: str) -> DataFrame:
         def cell(first: Column, second: Column) -> tuple[Column, Column]:
             one = F.lit(1).cast("long")
             places = (F.shiftright(second, 6 * i).bitwiseAND(63).cast("int") for i in range(3))
@@ -85,7 +89,7 @@ class KeySet:
         words = self._prints.groupBy(word).agg(F.bit_or(bits)).toDF(*names)
         word, bits = cell(*fingerprint(self._keys))
         passes = [word == F.col(names[0]), bits.bitwiseAND(F.col(names[1])) == bits]
-        return rows.join(F.broadcast(words), passes, "left_semi")
+        return rows.join(F.broadcast(words), passes, how)
 
 
 def look_up(
@@ -100,6 +104,14 @@ def look_up(
     return salted_join(rows, table, keys, how)
 
 
+def look_up_rare(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A left ``look_up`` of staged rows, few of which match: most others are never shuffled."""
+    if fits_broadcast(table):
+        return look_up(rows, table, keys, "left")
+    likely, others = KeySet(table, keys).sift(rows)
+    return look_up(likely, table, keys, "left").unionByName(others, allowMissingColumns=True)
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

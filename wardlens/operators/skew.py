@@ -18,6 +18,11 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, str(DEFAULT_ROWS_PER_TASK)))
 
 
+def tasks_for(spark: SparkSession, n_rows: int) -> int:
+    """How many tasks keep every core busy, and each task's share of the rows in memory."""
+    return max(spark.sparkContext.defaultParallelism, -(-n_rows // rows_per_task(spark)))
+
+
 def fits_one_task(table: DataFrame) -> bool:
     """Whether a staged or stored table has so few rows that none of its groups is oversized."""
     size = decoded_size(table)

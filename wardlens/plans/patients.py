@@ -1,17 +1,20 @@
 """One id per patient across both exports, which carry none.
 
 A person is a name together with the traits that don't change: sex, blood type and year of birth.
-The work runs on distinct profiles, not on admissions, and never compares pairs. Where the evidence
-fits several people nothing is merged, since a wrong merge does more harm than a missed one.
+Admissions are shuffled once, by name, and pairs are never compared. Where the evidence fits several
+people nothing is merged, since a wrong merge does more harm than a missed one.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import fingerprint_text
-from wardlens.functions.names import before_dash, comparable_name
+from wardlens.functions.columns import fingerprint_text, quoted, row_hash
+from wardlens.functions.names import before_dash, comparable_name, is_placeholder, unaccented_name
 from wardlens.operators.cleaning import parse_dates
-from wardlens.operators.joins import look_up
+from wardlens.operators.joins import hinted, look_up, look_up_rare
+from wardlens.operators.skew import heavy_groups, tasks_for
 from wardlens.plans.tables import merge
 from wardlens.schema import ADMISSION_KEY, ADMITTED, CONDITION
 from wardlens.scratch import staged
@@ -25,6 +28,13 @@ BIRTH_YEARS_PER_PERSON = 3
 # A name is no name in its own right if its words are this many times rarer than a similar one's.
 RARER_WORDS = 10
 
+# Buckets of names reach their tasks by hash, so many small ones spread more evenly than a few.
+BUCKETS_PER_TASK = 32
+
+# About this many shortened names take the memory of one admission.
+SHORT_NAMES_PER_ROW = 4
+
+_BUCKET = "_name_bucket"
 _TRAITS = ["sex", "blood", "born"]
 _PROFILE = ["spelling", *_TRAITS]
 _PERSON = ["spelling", "sex", "blood", "born_from"]
@@ -41,27 +51,25 @@ def identify_patients(admissions: DataFrame, age: str = "age") -> DataFrame:
       and the name as written is otherwise next to unknown
     - ``unidentified``: the name is missing or a placeholder, so the admission stands alone
     """
-    rows = staged(_with_profile(admissions, age))
-    figures = F.count("*").alias("n"), F.expr(f"max({_CARE})").alias("care")
-    profiles = staged(rows.where("spelling IS NOT NULL").groupBy(*_PROFILE).agg(*figures))
-    placed = staged(_fill_missing_traits(staged(_separate_namesakes(_without_notes(profiles)))))
-    ids = look_up(placed, staged(_misspelt_people(placed)), ["person_id"], "left").selectExpr(
-        "written AS spelling",
-        *_TRAITS,
-        "coalesce(meant_id, person_id) AS patient_id",
+    gathered = admissions if _BUCKET in admissions.columns else _gather_namesakes(admissions)
+    rows, people = _find_people(gathered, age)
+    rows = look_up_rare(_with_person_id(rows), staged(_misspelt_people(people)), ["person_id"])
+    found = rows.selectExpr(
+        "admission.*",
+        "if(matched_by IS NULL, NULL, coalesce(meant_id, person_id)) AS patient_id",
         "if(meant_id IS NULL, matched_by, 'similar_name') AS matched_by",
     )
     unidentified = {
         "patient_id": F.coalesce("patient_id", fingerprint_text(ADMISSION_KEY)),
         "matched_by": F.coalesce("matched_by", F.lit("unidentified")),
     }
-    return look_up(rows, staged(ids), _PROFILE, "left").withColumns(unidentified).drop(*_PROFILE)
+    return found.withColumns(unidentified)
 
 
 def identify_across(admissions: DataFrame, extract: DataFrame) -> DataFrame:
     """Merge two exports and identify the patients. An age that a key's rows dispute is not used."""
     agreed = F.expr("if(bigint(max(age)) - min(age) <= 1, min(age), NULL)")
-    merged = merge(admissions, extract, agreed_age=agreed)
+    merged = merge(admissions, extract, partial(_gather_namesakes, merging=True), agreed_age=agreed)
     return identify_patients(merged, "agreed_age").drop("agreed_age")
 
 
@@ -75,93 +83,167 @@ def count_patients(identified: DataFrame, by: str = CONDITION) -> DataFrame:
     )
 
 
+def _gather_namesakes(admissions: DataFrame, merging: bool = False) -> DataFrame:
+    """Partition admissions by a bucket that holds all of a name, with or without notes after it.
+
+    Those without a name are spread by their key. So are those of a bucket too crowded for one task,
+    over buckets with negative numbers. A key's copies are spread too, unless the rows are for
+    ``merging``: then they must stay together, and a crowded bucket keeps only one of each.
+    """
+    tasks = tasks_for(admissions.sparkSession, admissions.count())
+    buckets, key = F.lit(BUCKETS_PER_TASK * tasks), row_hash(ADMISSION_KEY)
+    named = admissions.withColumn(_BUCKET, before_dash(unaccented_name(F.col("name"))))
+    label = F.when(~is_placeholder(F.col(_BUCKET)), F.xxhash64(_BUCKET)).otherwise(key)
+    rows = named.withColumn(_BUCKET, F.pmod(label, buckets))
+    heavy = heavy_groups(rows, [_BUCKET])
+    if heavy is not None:
+        listed = hinted(heavy), row_hash([_BUCKET]) == heavy["group_hash"]
+        crowded = rows.join(*listed, "left_semi")
+        if merging:
+            crowded = crowded.distinct()
+        else:
+            key = F.xxhash64(key, F.spark_partition_id())
+        spread = crowded.withColumn(_BUCKET, -1 - F.pmod(key, buckets))
+        rows = rows.join(*listed, "left_anti").unionByName(spread)
+    return rows.repartition(tasks, _BUCKET)
+
+
+def _find_people(gathered: DataFrame, age: str) -> tuple[DataFrame, DataFrame]:
+    """Each ``admission`` with its ``person``, and each complete person with their admissions ``n``.
+
+    A name is settled where its admissions lie. One that was spread over several tasks is settled
+    again from its distinct profiles.
+    """
+    placed = _fill_missing_traits(_separate_namesakes(_without_notes(_with_profile(gathered, age))))
+    figures = {"n": F.count("*"), "care": F.max("care")}
+    in_turn = Window.partitionBy("spelling", _BUCKET, "person").orderBy(F.lit(0))
+    together = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    is_first = F.row_number().over(in_turn) == 1
+    once = (F.when(is_first, figure.over(together)).alias(name) for name, figure in figures.items())
+    kept = ["admission", "person", "matched_by"]
+    stored = staged(placed.select(_BUCKET, *kept, *once))
+
+    settled, spread = stored.where(f"{_BUCKET} >= 0"), stored.where(f"{_BUCKET} < 0")
+    rows, people = settled.select(*kept), settled.where("n IS NOT NULL").select("person", *figures)
+    if not spread.isEmpty():
+        crowded = _with_profile(spread.select("admission.*", F.lit(0).alias(_BUCKET)), age)
+        crowded = _place_by_profiles(staged(crowded))
+        totals = crowded.groupBy("person").agg(*(f.alias(name) for name, f in figures.items()))
+        rows, people = rows.union(crowded.select(*kept)), people.union(staged(totals))
+    people = people.select("person.*", *figures)
+    return rows, people.where(f"spelling IS NOT NULL AND {_IS_COMPLETE}")
+
+
+def _place_by_profiles(rows: DataFrame) -> DataFrame:
+    """Give staged admissions their ``person``, however many admissions and notes a name has.
+
+    Windows see a name's traits only once with a note and once without, or in two written forms.
+    """
+    written = ["written", *_TRAITS]
+    profiles = staged(rows.select(_BUCKET, "stem", "has_note", *written).distinct())
+    case = [_BUCKET, "stem", "has_note", *_TRAITS]
+    judged = look_up(profiles, staged(_judge_notes(profiles.select(*case).distinct())), case)
+    spelt = staged(_with_spelling(judged))
+    forms = spelt.groupBy(_BUCKET, *_PROFILE).agg(
+        F.explode(F.array(F.min("written"), F.max("written"))).alias("written")
+    )
+    placed = _fill_missing_traits(_separate_namesakes(forms))
+    placed = staged(placed.select(*_PROFILE, "person", "matched_by").distinct())
+    found = look_up(spelt, placed, _PROFILE).select(*written, "person", "matched_by")
+    return look_up(rows, staged(found), written)
+
+
 def _with_profile(admissions: DataFrame, age: str) -> DataFrame:
-    """Add the comparable name and the traits.
+    """Each ``admission`` with its comparable name as ``written``, and its traits.
 
     A trait counts only in its standard spelling. Stray ones such as ``A +`` too often contradict
     the patient's other records, and are treated as missing.
     """
     profile = {
-        "spelling": comparable_name(F.col("name")),
+        "written": comparable_name(F.col("name")),
         "sex": F.expr("if(gender IN ('Female', 'Male', 'Other'), gender, NULL)"),
         "blood": F.expr("if(blood_type RLIKE '^(A|B|AB|O)[+-]$', blood_type, NULL)"),
         "born": F.expr(f"if({age} BETWEEN 0 AND {OLDEST_AGE}, year(_day) - {age}, NULL)"),
+        "care": F.expr(_CARE),
+        "admission": F.struct(*(quoted(name) for name in admissions.columns if name != _BUCKET)),
     }
     dated = parse_dates(admissions.withColumn("_day", F.col(ADMITTED)), ["_day"])
-    return dated.withColumns(profile).drop("_day")
+    rows = dated.select(_BUCKET, *(value.alias(name) for name, value in profile.items()))
+    written = F.col("written")
+    return rows.withColumns({"stem": before_dash(written), "has_note": written.contains(" - ")})
 
 
-def _without_notes(profiles: DataFrame) -> DataFrame:
-    """Shorten a ``spelling`` at its dash if someone with fitting traits goes by the shorter name.
+def _traits_of_others(name: str, asks: Column, traits: list[str]) -> Column:
+    """For a row that ``asks``, the distinct traits of those rows of its name that don't.
 
-    The spelling as it was is kept in ``written``. A name's list of traits is bounded.
+    The list is bounded by the combinations of the traits. All other rows get an empty one.
     """
-    written = profiles.withColumn("written", F.col("spelling"))
-    dashed = written.where("contains(written, ' - ')")
-    dashed = dashed.withColumn("spelling", before_dash(F.col("written")))
-    bearers = (
-        profiles.join(dashed, "spelling", "left_semi")
-        .groupBy("spelling")
-        .agg(F.collect_list(F.struct(*_TRAITS)).alias("bearers"))
-    )
-    is_known = (
+    namesakes = Window.partitionBy(name, _BUCKET).orderBy(F.when(asks, 1).otherwise(0))
+    others = namesakes.rangeBetween(Window.unboundedPreceding, -1)
+    return F.collect_set(F.struct(*traits)).over(others)
+
+
+def _without_notes(rows: DataFrame) -> DataFrame:
+    """Add the ``spelling``: the name cut at its dash if someone with fitting traits goes by it."""
+    return _with_spelling(_judge_notes(rows))
+
+
+def _judge_notes(rows: DataFrame) -> DataFrame:
+    is_known = F.expr(
         "exists(bearers, b -> (b.sex = sex AND b.blood = blood"
         f" AND abs(b.born - born) < {BIRTH_YEARS_PER_PERSON}) IS NOT FALSE)"
     )
-    judged = dashed.join(bearers, "spelling", "left")
-    judged = judged.withColumn("spelling", F.expr(f"if({is_known}, spelling, written)"))
-    return written.where("NOT contains(written, ' - ')").unionByName(judged.drop("bearers"))
+    bearers = _traits_of_others("stem", F.col("has_note"), _TRAITS)
+    return rows.withColumn("bearers", bearers).withColumn("is_known", is_known).drop("bearers")
+
 
+def _with_spelling(judged: DataFrame) -> DataFrame:
+    spelling = F.expr("if(is_known, stem, written)")
+    return judged.withColumn("spelling", spelling).drop("stem", "has_note", "is_known")
 
-def _separate_namesakes(profiles: DataFrame) -> DataFrame:
-    """Cut each run of consecutive birth years into people, each starting at ``born_from``."""
-    by_year = Window.partitionBy("spelling", "sex", "blood").orderBy("born")
-    continues = F.lag("born").over(by_year).eqNullSafe(F.col("born") - 1)
+
+def _separate_namesakes(rows: DataFrame) -> DataFrame:
+    """Cut each run of consecutive birth years into people, each starting at ``born_from``.
+
+    A year in which the name is written in several ways starts a new run.
+    """
+    namesakes = Window.partitionBy("spelling", _BUCKET, "sex", "blood")
+    born, written = F.col("born"), F.col("written")
+    in_order = namesakes.orderBy(born, written)
+    gap = born - F.lag(born).over(in_order)
+    continues = (gap == 1) | ((gap == 0) & (F.lag(written).over(in_order) == written))
     return (
-        profiles.withColumn("start", F.when(~continues, F.col("born")))
-        .withColumn("start", F.max("start").over(by_year))
+        rows.withColumn("start", F.when(continues, None).otherwise(born))
+        .withColumn("start", F.max("start").over(namesakes.orderBy(born)))
         .withColumn("born_from", F.expr(f"born - (born - start) % {BIRTH_YEARS_PER_PERSON}"))
         .drop("start")
     )
 
 
-def _fill_missing_traits(profiles: DataFrame) -> DataFrame:
-    """Give each profile its ``person``: itself, or the one complete namesake that it fits.
-
-    A name's list of people is bounded by the combinations of sex, blood type and birth year.
-    """
-    itself = F.struct(*_PERSON)
-    complete, partial = profiles.where(_IS_COMPLETE), profiles.where(f"NOT ({_IS_COMPLETE})")
-    namesakes = (
-        complete.join(partial, "spelling", "left_semi")
-        .groupBy("spelling")
-        .agg(F.collect_set(itself).alias("people"))
-    )
+def _fill_missing_traits(rows: DataFrame) -> DataFrame:
+    """Give each row its ``person``: its own, or the one complete namesake that it fits."""
+    is_partial = F.expr(f"spelling IS NOT NULL AND NOT ({_IS_COMPLETE})")
     fitting = F.expr(
         "filter(people, p -> (p.sex = sex AND p.blood = blood"
         f" AND born - p.born_from BETWEEN -1 AND {BIRTH_YEARS_PER_PERSON - 1}) IS NOT FALSE)"
     )
-    adopted = (
-        partial.join(namesakes, "spelling", "left")
+    matched_by = F.expr("if(fit IS NULL, 'traits', 'partial_traits')")
+    return (
+        rows.withColumn("people", _traits_of_others("spelling", is_partial, _PERSON))
         .withColumn("people", fitting)
         .withColumn("fit", F.expr("if(size(people) = 1, people[0], NULL)"))
+        .withColumn("person", F.coalesce("fit", F.struct(*_PERSON)))
+        .withColumn("matched_by", F.when(F.col("spelling").isNotNull(), matched_by))
+        .drop("people", "fit")
     )
-    return (
-        complete.unionByName(adopted, allowMissingColumns=True)
-        .select(
-            "written",
-            *_TRAITS,
-            "n",
-            "care",
-            F.coalesce("fit", itself).alias("person"),
-            F.expr("if(fit IS NULL, 'traits', 'partial_traits')").alias("matched_by"),
-        )
-        .withColumn("person_id", F.to_json("person"))
-        .withColumn("person_id", fingerprint_text(["person_id"]))
-    )
 
 
-def _misspelt_people(placed: DataFrame) -> DataFrame:
+def _with_person_id(rows: DataFrame) -> DataFrame:
+    described = rows.withColumn("person_id", F.to_json("person"))
+    return described.withColumn("person_id", fingerprint_text(["person_id"]))
+
+
+def _misspelt_people(people: DataFrame) -> DataFrame:
     """Each ``person_id`` that is a misspelling, with the ``meant_id``.
 
     Names with a letter dropped, added, changed or moved become equal once at most one letter is
@@ -172,41 +254,81 @@ def _misspelt_people(placed: DataFrame) -> DataFrame:
     It also has a word that nobody else bears, or far rarer words than the right one. Where both
     have a single admission, it takes those rarer words, or the same doctor in the same hospital.
     """
-    people = staged(
-        placed.groupBy("person_id", "person")
-        .agg(F.sum("n").alias("n"), F.max("care").alias("care"))
-        .select("person_id", "n", "care", "person.*")
-        .where(_IS_COMPLETE)
+    seats = _seats(people)
+    meeting = Window.partitionBy("meeting", "room", "part")
+    peers = meeting.orderBy("born_from").rangeBetween(-1, 1)
+    rarer_words = f"best.familiarity - own.familiarity >= ln({RARER_WORDS})"
+    return (
+        seats.withColumn("best", F.max("own").over(peers))
+        .where("NOT is_guest")
+        .where(f"best > own AND 2 * own.n <= best.n + 1 AND (is_unheard_of OR {rarer_words})")
+        .where(f"own.n < best.n OR own.care = best.care OR {rarer_words}")
+        .groupBy(F.col("own.person_id").alias("person_id"))
+        .agg(F.max("best")["person_id"].alias("meant_id"))
     )
-    shortened = "concat(left(spelling, cut), substring(spelling, cut + 2))"
-    seats = (
-        _with_familiarity(people)
-        .selectExpr("*", "explode(sequence(0, length(spelling))) AS cut")
+
+
+def _seats(people: DataFrame) -> DataFrame:
+    """Each person once per shortened name, in the task that holds all whom they can meet there.
+
+    People are shuffled to their rooms first and their names are shortened afterwards, so the many
+    shortened names cross no shuffle. A room too large for one task is divided by shortened name.
+    """
+    meeting = "xxhash64(concat(left(spelling, cut), substring(spelling, cut + 2)), sex, blood)"
+    cuts = "if(keeps_initial, sequence(1, length(spelling)), array(0))"
+    rooms = _in_rooms(_with_familiarity(people))
+    heavy = heavy_groups(_in_rooms(people), ["room"])
+    if heavy is None:
+        rooms = rooms.withColumn("tasks", F.lit(1))
+    else:
+        rooms = rooms.join(hinted(heavy), row_hash(["room"]) == F.col("group_hash"), "left")
+        rooms = rooms.drop("group_hash").fillna({"tasks": 1})
+    parts = f"array_distinct(transform({cuts}, cut -> pmod({meeting}, tasks)))"
+    rooms = rooms.selectExpr("*", f"explode(if(tasks = 1, array(0L), {parts})) AS part")
+    (letters,) = people.selectExpr("ifnull(sum(length(spelling)), 0)").first()
+    tasks = tasks_for(people.sparkSession, letters // SHORT_NAMES_PER_ROW)
+    arrived = rooms.repartition(tasks, "room", "part").withColumn("person", F.struct(*_PERSON))
+    return (
+        _with_person_id(arrived)
+        .selectExpr("*", f"explode({cuts}) AS cut")
+        .withColumn("meeting", F.expr(meeting))
+        .where("tasks = 1 OR pmod(meeting, tasks) = part")
         .selectExpr(
-            f"xxhash64({shortened}, sex, blood) AS meeting",
+            "meeting",
+            "room",
+            "part",
             "born_from",
+            "is_guest",
             "is_unheard_of",
             "struct(n, familiarity, length(spelling) AS letters, person_id, care) AS own",
         )
     )
-    peers = Window.partitionBy("meeting").orderBy("born_from").rangeBetween(-1, 1)
-    rarer_words = f"best.familiarity - own.familiarity >= ln({RARER_WORDS})"
+
+
+def _in_rooms(people: DataFrame) -> DataFrame:
+    """Each person once per ``room``: sex, blood type, decade of birth and a short name's initial.
+
+    That initial is the name's first letter or its second. Those born in the first or last year of
+    a decade are also guests of the adjoining one, where they can be found but are not judged.
+    """
+    decades = "sequence(floor((born_from - 1) / 10), floor((born_from + 1) / 10))"
+    initial = "substring(spelling, if(keeps_initial, 1, 2), 1)"
     return (
-        seats.withColumn("best", F.max("own").over(peers))
-        .where(f"best > own AND 2 * own.n <= best.n + 1 AND (is_unheard_of OR {rarer_words})")
-        .where(f"own.n < best.n OR own.care = best.care OR {rarer_words}")
-        .groupBy(F.col("own.person_id").alias("person_id"))
-        .agg(F.max("best")["person_id"].alias("meant_id"))
+        people.selectExpr("*", f"explode({decades}) AS decade")
+        .selectExpr("*", "explode(array(true, false)) AS keeps_initial")
+        .withColumn("room", F.expr(f"hash(sex, blood, decade, {initial})"))
+        .withColumn("is_guest", F.expr("decade <> floor(born_from / 10)"))
+        .drop("decade")
     )
 
 
 def _with_familiarity(people: DataFrame) -> DataFrame:
     """Add the summed logarithms of how many people bear each word, and whether one has no other."""
     words = people.selectExpr("*", "explode(array_distinct(split(spelling, ' '))) AS word")
-    bearers = staged(words.groupBy("word").agg(F.count("*").alias("bearers")))
-    return look_up(words, bearers, ["word"]).groupBy(*people.columns).agg(
-        F.expr("round(sum(ln(bearers)), 9) AS familiarity"),
-        F.expr("min(bearers) = 1 AS is_unheard_of"),
+    shared = staged(words.groupBy("word").agg(F.count("*").alias("bearers")).where("bearers > 1"))
+    return look_up(words, shared, ["word"], "left").groupBy(*people.columns).agg(
+        F.expr("round(sum(ln(ifnull(bearers, 1))), 9) AS familiarity"),
+        F.expr("bool_or(bearers IS NULL) AS is_unheard_of"),
     )
 
 

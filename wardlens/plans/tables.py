@@ -1,5 +1,7 @@
 """Tables built once from the exports for later work to read."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,18 +35,28 @@ def yearly_totals(stored: DataFrame) -> DataFrame:
     )
 
 
-def merge(admissions: DataFrame, extract: DataFrame, **figures: Column) -> DataFrame:
+def merge(
+    admissions: DataFrame,
+    extract: DataFrame,
+    arrange: Callable[[DataFrame], DataFrame] | None = None,
+    **figures: Column,
+) -> DataFrame:
     """One raw row per admission key of either export, the main one's where both have it.
 
     Columns are aligned by name. ``found_in`` is ``both``, ``admissions`` or ``extract``. Any
     ``figures`` are aggregates over all of a key's rows, added as further columns.
+
+    ``arrange`` may first partition the rows of both exports by new columns that follow from the
+    key. These are kept, so that the merge and the caller's next steps share that one shuffle.
     """
     both = admissions.withColumn("_side", F.lit("admissions")).unionByName(
         extract.withColumn("_side", F.lit("extract")), allowMissingColumns=True
     )
     columns = both.drop("_side").columns
     first = nulls_last(["_side", *version_columns(columns)])
-    merged = both.groupBy(*ADMISSION_KEY).agg(
+    arranged = both if arrange is None else arrange(both)
+    places = [quoted(name) for name in arranged.columns if name not in both.columns]
+    merged = arranged.groupBy(*ADMISSION_KEY, *places).agg(
         F.min(first).alias("first"),
         F.max("_side").alias("last_side"),
         *(figure.alias(name) for name, figure in figures.items()),
@@ -53,6 +65,7 @@ def merge(admissions: DataFrame, extract: DataFrame, **figures: Column) -> DataF
         *(name if name in ADMISSION_KEY else f"first.{quoted(name)}" for name in columns),
         "if(first._side = last_side, last_side, 'both') AS found_in",
         *figures,
+        *places,
     )
 
 
