@@ -1,7 +1,7 @@
 """Building small inputs and comparing results. All patient data here is made up."""
 
 import math
-from contextlib import contextmanager, suppress
+from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -124,18 +124,13 @@ def plan_of(rows):
 
 
 def shuffled_bytes(spark, job):
-    """The size of the shuffle files that a job writes."""
-    blocks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
-
-    def sizes():
-        for folder in blocks.localDirsString():
-            for path in Path(folder).glob("*/shuffle_*.data"):
-                with suppress(FileNotFoundError):
-                    yield path, path.stat().st_size
-
-    earlier = dict(sizes())
+    """How many bytes a job writes to shuffles."""
+    metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
+    executor = metrics.getSourcesByName("executor").head()
+    written = executor.metricRegistry().counter("shuffleBytesWritten")
+    earlier = written.getCount()
     job()
-    return sum(size for path, size in sizes() if path not in earlier)
+    return written.getCount() - earlier
 
 
 @contextmanager

@@ -37,6 +37,11 @@ def test_identifying_shuffles_only_a_few_times_what_merging_does(spark, populati
     assert 0 < shuffled_by(patients.resolve_patient_identities, spark, population_dir) < 4 * merging
 
 
+def test_counting_patients_shuffles_only_a_few_times_what_merging_does(spark, population_dir):
+    merging = shuffled_by(merge_exports, spark, population_dir)
+    assert 0 < shuffled_by(patients.patients_by_condition, spark, population_dir) < 4 * merging
+
+
 def test_typos_are_found_across_decades_and_in_the_first_letter(spark):
     cases = [
         ("Dorna Vell", 1939, "Xorna Vell", 1940, 1),

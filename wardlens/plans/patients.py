@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from wardlens.functions.columns import fingerprint_text, quoted, row_hash
+from wardlens.functions.columns import fingerprint, fingerprint_text, quoted, row_hash
 from wardlens.functions.names import before_dash, comparable_name, is_placeholder, unaccented_name
 from wardlens.operators.cleaning import parse_dates
 from wardlens.operators.joins import hinted, look_up, look_up_rare
@@ -75,7 +75,7 @@ def identify_across(admissions: DataFrame, extract: DataFrame) -> DataFrame:
 
 def count_patients(identified: DataFrame, by: str = CONDITION) -> DataFrame:
     """Per group: admissions, the patients behind them, and those admitted more than once."""
-    per_patient = identified.groupBy(by, "patient_id").agg(F.count("*").alias("n"))
+    per_patient = identified.groupBy(by, *fingerprint(["patient_id"])).agg(F.count("*").alias("n"))
     return per_patient.groupBy(by).agg(
         F.sum("n").alias("n_admissions"),
         F.count("*").alias("n_patients"),
