Chain and total care_episodes in one shuffle by patient

Symptom: care_episodes shuffled nearly ten times the size of its input.
Evidence: On 1.6 million admissions (51 MB) it wrote and read 487 MB of shuffle: visits were regrouped by day and by patient, joined back to their days, and grouped twice more.
Fix: Send a patient's rows to one task, and chain and total them there with windows. Patients with too many rows for a task are counted first and keep the chaining by day and the join.
Effect: at 1 GB of input CPU 791 -> 481 s, shuffle 5.02 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 0.60 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 369 -> 436 MB; at 6 GB of input CPU 3198 -> 1892 s, shuffle 30.18 -> 6.04 GB, spill 0.00 -> 0.00 GB, read 8.89 -> 3.57 GB, longest task 27 -> 23 s, peak JVM execution memory of a task 537 -> 503 MB; with hot keys, at 1 GB of input CPU 801 -> 478 s, shuffle 5.04 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.41 -> 0.59 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 369 -> 436 MB.

@@ -137,6 +137,15 @@ def salted_join(
     return join_on(spread, copied.drop(tasks).hint("merge"), [*keys, salt], how).drop(salt)
 
 
+def split_oversized(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose group fits one task, and the others. Counting the groups reads the keys."""
+    heavy = heavy_groups(rows, keys)
+    if heavy is None:
+        return rows, rows.limit(0)
+    listed = hinted(heavy), row_hash(keys) == heavy["group_hash"]
+    return rows.join(*listed, "left_anti"), rows.join(*listed, "left_semi")
+
+
 def with_group_sums(cells: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
     """Give aggregated cells the sums over their group; ``sums`` maps new names to cell columns.
 

@@ -9,15 +9,17 @@ from pyspark.sql import functions as F
 from wardlens.functions.columns import FINGERPRINT, fingerprint
 from wardlens.functions.measures import DIED, READMITTED, exact_sum
 from wardlens.functions.names import plain_name
+from wardlens.functions.numbers import hundredths
 from wardlens.operators.cleaning import clamp_min, parse_dates, round_amount
 from wardlens.operators.grouping import having_values
-from wardlens.operators.joins import look_up
+from wardlens.operators.joins import look_up, split_oversized
 from wardlens.operators.near_duplicates import one_change_groups
 from wardlens.schema import ADMISSION_KEY, ADMITTED, BILL, DISCHARGED
 from wardlens.scratch import staged
 from wardlens.sources import dataset
 
 _PATIENT = ["patient_name", "gender", "blood_type"]
+_VISIT = ["hospital", "came", "left"]
 
 
 def traced_visits(raw: DataFrame, within_days: int = 30) -> DataFrame:
@@ -29,7 +31,7 @@ def traced_visits(raw: DataFrame, within_days: int = 30) -> DataFrame:
     are spread over many tasks.
     """
     span = within_days + 1
-    visits = staged(_visits(raw, fingerprint(_PATIENT), flagged=READMITTED.flag()))
+    visits = staged(_visits(_named(raw), fingerprint(_PATIENT), flagged=READMITTED.flag()))
     blocks = f"sequence(floor((came - {within_days}) / {span}), floor(came / {span}))"
     returns = (
         visits.selectExpr(*FINGERPRINT, "came", f"explode({blocks}) AS block")
@@ -61,24 +63,56 @@ def episodes(raw: DataFrame, within_days: int = 30) -> DataFrame:
     """Each named patient's chains of visits, with their whole length, cost and outcome.
 
     A visit opens an episode if it begins more than ``within_days`` after all earlier ones have
-    ended. Overlapping nights count once. The chaining runs on one row per patient and admission
-    day.
+    ended. Overlapping nights count once. A patient's rows cross a single shuffle, unless they are
+    too many for one task, as those of a placeholder name can be.
     """
     billed = clamp_min(round_amount(raw))
-    visits = _visits(billed, _PATIENT, bill=F.col(BILL), died=DIED.flag())
-    visits = staged(visits.where("patient_name NOT IN ('', 'unknown patient')"))
+    named = _named(billed).where("patient_name NOT IN ('', 'unknown patient')")
+    named = named.withColumns({"bill": F.col(BILL), "died": DIED.flag()})
+    usual, oversized = split_oversized(named, _PATIENT)
+    return _episodes_by_patient(usual, within_days).union(_episodes_by_day(oversized, within_days))
 
-    by_day = Window.partitionBy(*_PATIENT).orderBy("came")
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    days = (
-        visits.groupBy(*_PATIENT, "came")
-        .agg(F.max("left").alias("until"))
-        .withColumn("covered", F.max("until").over(earlier))
-        .withColumn("opened", F.expr(f"if(came - covered <= {within_days}, NULL, came)"))
-        .withColumn("opened", F.max("opened").over(by_day))
+
+def _episodes_by_patient(named: DataFrame, within_days: int) -> DataFrame:
+    """Chain and total each patient's rows in the one task that gets them.
+
+    The totals are windows over the sorted rows. A grouping would hash them all again, since there
+    can be nearly as many episodes as rows.
+    """
+    rows = _dated(named).select(*_PATIENT, *_VISIT, "bill", "died")
+    in_order = Window.partitionBy(*_PATIENT, "opened").orderBy(*_VISIT, F.desc_nulls_last("bill"))
+    episode = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def changed(name: str) -> Column:
+        return ~F.col(name).eqNullSafe(F.lag(name).over(in_order))
+
+    marked = _chained(rows, within_days).withColumns(
+        {
+            "place": F.row_number().over(in_order),
+            "new_hospital": changed("hospital") & F.col("hospital").isNotNull(),
+            "new_visit": changed("hospital") | changed("came") | changed("left"),
+        }
+    )
+    cents = F.when(F.col("new_visit"), hundredths("bill"))
+    totals = marked.select(
+        *_PATIENT,
+        F.date_from_unix_date("opened").alias("first_admission"),
+        F.date_from_unix_date(F.max("left").over(episode)).alias("last_discharge"),
+        F.count_if("new_visit").over(episode).alias("n_visits"),
+        F.count_if("new_hospital").over(episode).alias("n_hospitals"),
+        F.sum("new_nights").over(episode).alias("nights"),
+        (F.sum(cents).over(episode) / 100).alias("total_billing"),
+        (F.max("died").over(episode) == 1).alias("died"),
+        "place",
     )
-    new_nights = F.expr("greatest(until - greatest(came, covered), 0)")
-    nights = F.sum(new_nights).over(Window.partitionBy(*_PATIENT, "opened")).alias("nights")
+    return totals.where("place = 1").drop("place")
+
+
+def _episodes_by_day(named: DataFrame, within_days: int) -> DataFrame:
+    """Chain one row per patient and admission day, so that the visits stay spread over tasks."""
+    visits = staged(_visits(named, _PATIENT, bill=F.col("bill"), died=F.col("died")))
+    days = _chained(visits.groupBy(*_PATIENT, "came").agg(F.max("left").alias("left")), within_days)
+    nights = F.sum("new_nights").over(Window.partitionBy(*_PATIENT, "opened")).alias("nights")
     chained = staged(days.select(*_PATIENT, "came", "opened", nights))
     return (
         look_up(visits, chained, [*_PATIENT, "came"])
@@ -94,18 +128,35 @@ def episodes(raw: DataFrame, within_days: int = 30) -> DataFrame:
     )
 
 
-def _visits(raw: DataFrame, patient: list, **highest: Column) -> DataFrame:
-    """A row per patient, hospital and days ``came`` and ``left``, with the highest figures."""
-    named = having_values(raw, "name").withColumn("patient_name", plain_name(F.col("name")))
-    days = F.unix_date(ADMITTED).alias("came"), F.unix_date(DISCHARGED).alias("left")
+def _chained(stays: DataFrame, within_days: int) -> DataFrame:
+    """Add the day on which each stay's episode ``opened``, and the ``new_nights`` it adds to it."""
+    by_day = Window.partitionBy(*_PATIENT).orderBy("came")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     return (
-        parse_dates(named)
-        .where(f"{DISCHARGED} >= {ADMITTED}")
-        .groupBy(*patient, "hospital", *days)
-        .agg(*(F.max(figure).alias(name) for name, figure in highest.items()))
+        stays.withColumn("covered", F.max("left").over(earlier))
+        .withColumn("opened", F.expr(f"if(came - covered <= {within_days}, NULL, came)"))
+        .withColumn("opened", F.max("opened").over(by_day))
+        .withColumn("new_nights", F.expr("greatest(left - greatest(came, covered), 0)"))
+        .drop("covered")
     )
 
 
+def _named(raw: DataFrame) -> DataFrame:
+    return having_values(raw, "name").withColumn("patient_name", plain_name(F.col("name")))
+
+
+def _dated(rows: DataFrame) -> DataFrame:
+    """The rows whose dates are readable and in order, with these as days ``came`` and ``left``."""
+    days = {"came": F.unix_date(ADMITTED), "left": F.unix_date(DISCHARGED)}
+    return parse_dates(rows).where(f"{DISCHARGED} >= {ADMITTED}").withColumns(days)
+
+
+def _visits(named: DataFrame, patient: list, **highest: Column) -> DataFrame:
+    """A row per patient, hospital and days ``came`` and ``left``, with the highest figures."""
+    figures = (F.max(figure).alias(name) for name, figure in highest.items())
+    return _dated(named).groupBy(*patient, *_VISIT).agg(*figures)
+
+
 def repeat_visit_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hospitals' own readmission flags against patients seen to return within 30 days."""
     return follow_ups(dataset.admissions(spark, data_dir))
