@@ -125,12 +125,21 @@ def plan_of(rows):
 
 def shuffled_bytes(spark, job):
     """How many bytes a job writes to shuffles."""
+    return _counted(spark, "shuffleBytesWritten", job)
+
+
+def rows_read(spark, job):
+    """How many rows a job reads from tables."""
+    return _counted(spark, "recordsRead", job)
+
+
+def _counted(spark, name, job):
     metrics = spark._jvm.org.apache.spark.SparkEnv.get().metricsSystem()
     executor = metrics.getSourcesByName("executor").head()
-    written = executor.metricRegistry().counter("shuffleBytesWritten")
-    earlier = written.getCount()
+    counter = executor.metricRegistry().counter(name)
+    earlier = counter.getCount()
     job()
-    return written.getCount() - earlier
+    return counter.getCount() - earlier
 
 
 @contextmanager

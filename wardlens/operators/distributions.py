@@ -48,8 +48,11 @@ class Frequencies:
         """The counts of some of the columns."""
         return replace(self, table=self.table.where(F.col("column_name").isin(*names)))
 
-    def describe(self) -> DataFrame:
-        """``n``, ``mean``, sample ``std``, ``min``, interpolated quartiles and ``max``."""
+    def describe(self, with_median: bool = False) -> DataFrame:
+        """``n``, ``mean``, sample ``std``, ``min``, interpolated quartiles and ``max``.
+
+        ``with_median`` adds the ``median`` of ``observed_medians``, from the same sort.
+        """
         ranked = self._ranked().withColumn("centre", F.expr("try_divide(total, 100 * size)"))
         squares = "sum(weight * (value - centre) * (value - centre))"
         return ranked.groupBy(*self.keys).agg(
@@ -59,6 +62,7 @@ class Frequencies:
             F.min("value").alias("min"),
             *(_quantile(percent / 100).alias(f"p{percent}") for percent in (25, 50, 75)),
             F.max("value").alias("max"),
+            *([_observed_at(1, 2).alias("median")] if with_median else []),
         )
 
     def cut_points(self, parts: int) -> DataFrame:
@@ -66,10 +70,13 @@ class Frequencies:
         cuts = F.array(*(_observed_at(k, parts) for k in range(1, parts)))
         return self._ranked().groupBy(*self.keys).agg(F.array_compact(cuts).alias("cuts"))
 
-    def observed_medians(self) -> DataFrame:
-        """``n`` and ``median``, which of two middle values is the lower."""
-        figures = F.max("size").alias("n"), _observed_at(1, 2).alias("median")
-        return self._ranked().groupBy(*self.keys).agg(*figures)
+    def observed_medians(self, summary: DataFrame | None = None) -> DataFrame:
+        """``n`` and ``median``, which of two middle values is the lower.
+
+        ``summary`` is a stored result of ``describe`` with the median, if one is at hand.
+        """
+        summary = self.describe(with_median=True) if summary is None else summary
+        return summary.select(*self.keys, "n", "median")
 
     def _ranked(self) -> DataFrame:
         """Each value with the count ``up_to`` it, and its group's ``size`` and ``total``."""

@@ -3,6 +3,9 @@
 The scan folds the rows into *tallies*: counts and sums that can be added up again. A dashboard
 tallies by the columns that it filters on and applies its filters to those tallies, not to the rows.
 Each chart is then read off the tallies.
+
+The tally of values has a row for every distinct bill, and so can dwarf the others. It is measured
+and sorted once, and when it is large, the charts that don't need it read a copy of the others.
 """
 
 from collections.abc import Callable, Sequence
@@ -59,16 +62,28 @@ class Charts:
     ):
         self._columns, self._by = rows.columns, ["filter_id"] if cohorts else []
         self._keep = keep or (lambda name, chart: staged(chart) if name == "statistics" else chart)
+        needed = list(dict.fromkeys(map(_TALLY_OF.get, names)))
 
         def tallies() -> DataFrame:
-            needed = list(dict.fromkeys(map(_TALLY_OF.get, names)))
             if cohorts is None:
                 return staged(_tally(with_blank_row(rows, "_weight"), needed, ()))
             cells = cohorts(_tally(rows.withColumn("_weight", F.lit(1)), needed, facets))
             return staged(cells.groupBy(*self._by, *_CELL).agg(*_sums(_TOTALS)))
 
-        self._tallies = once(tallies)
-        self._plotted = once(lambda: self["statistics"].where(F.col("column_name").isin(*MEASURES)))
+        def other_tallies() -> DataFrame:
+            if "values" in needed and self._if_few() is None:
+                return staged(self._tallies().where("tally != 'values'"))
+            return self._tallies()
+
+        def summary() -> DataFrame:
+            if "medians" in names:
+                return staged(self._frequencies().describe(with_median=True))
+            return self._frequencies().describe()
+
+        self._tallies, self._other_tallies = once(tallies), once(other_tallies)
+        self._sized_by = once(lambda: self._tallies().withColumnRenamed("label", "column_name"))
+        self._summary = once(summary)
+        self._plotted = once(lambda: _of_measures(self["statistics"]))
         self.jobs = {name: once(self._job(name)) for name in names}
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -79,12 +94,13 @@ class Charts:
         return lambda: self._keep(name, getattr(self, f"_{name}")())
 
     def _read(self, tally: str, label: str = "label") -> DataFrame:
-        cells = self._tallies().where(f"tally = '{tally}' AND label IS NOT NULL")
+        stored = self._tallies() if tally == "values" else self._other_tallies()
+        cells = stored.where(f"tally = '{tally}' AND label IS NOT NULL")
         return cells.withColumnRenamed("label", label)
 
     def _if_few(self) -> DataFrame | None:
         """The tallies, if there are so few that no chart needs to look for oversized groups."""
-        return self._tallies() if fits_one_task(self._tallies()) else None
+        return self._sized_by() if fits_one_task(self._sized_by()) else None
 
     def _missing(self) -> DataFrame:
         counts = {
@@ -98,13 +114,13 @@ class Charts:
     def _frequencies(self) -> Frequencies:
         keys = (*self._by, "column_name")
         counts = self._read("values", "column_name").select(*keys, "value", "weight")
-        return Frequencies(counts, keys, self._if_few())
+        return Frequencies(counts, keys, self._sized_by())
 
     def _statistics(self) -> DataFrame:
-        return self._frequencies().describe()
+        return self._summary().drop("median")
 
     def _medians(self) -> DataFrame:
-        return self._frequencies().only(MEASURES).observed_medians()
+        return self._frequencies().only(MEASURES).observed_medians(_of_measures(self._summary()))
 
     def _histograms(self) -> DataFrame:
         return self._frequencies().only(MEASURES).histogram(summary=self._plotted())
@@ -159,6 +175,10 @@ class Charts:
         return trends.step_intervals(self._daily(), [*self._by, CONDITION], "day")
 
 
+def _of_measures(summary: DataFrame) -> DataFrame:
+    return summary.where(F.col("column_name").isin(*MEASURES))
+
+
 def _sums(names: Sequence[str]) -> list[Column]:
     return [F.expr(f"sum({name}) AS {name}") for name in names]
 
