@@ -2,12 +2,14 @@
 
 import pytest
 
-from tests.support import assert_rows, frame, record, rows_read, settings, tuples
-from wardlens import clean
+from tests.support import assert_rows, frame, record, rows_read, settings, tuples, values
+from wardlens import Store, clean
 from wardlens.operators.cleaning import BASIC
 from wardlens.operators.skew import ROWS_PER_TASK_SETTING
 from wardlens.plans.chart_data import Charts
+from wardlens.plans.dashboards import FACILITY, answer_choice
 from wardlens.plans.reports import MAIN_REPORT
+from wardlens.plans.tables import materialize
 
 N_ROWS = 500
 
@@ -45,3 +47,30 @@ def test_charts_of_no_rows(spark):
     charts = Charts(clean(frame(spark, []), BASIC), MAIN_REPORT.charts)
     assert tuples(charts["medians"].drop("column_name")) == [(0, None)] * 3
     assert charts["outlier_points"].isEmpty()
+
+
+def test_a_choice_scans_the_clean_table_once(spark, tmp_path):
+    treatments = ["Surgery"] * 5 + ["Medication", "Therapy"] * (N_ROWS // 2)
+    rows = [record(room_number=i, treatment=name) for i, name in enumerate(treatments)]
+    source, store = Store(spark, tmp_path / "clean"), Store(spark, tmp_path / "choice")
+    source.replace("clean", clean(frame(spark, rows), FACILITY.rules).coalesce(1))
+    choice = {"treatment": ["Surgery"]}
+    assert rows_read(spark, lambda: answer_choice(source, FACILITY, choice, store)) < 2 * len(rows)
+    assert values(store.read("condition_outcomes"), "n") == [5]
+
+
+def test_a_choice_among_nulls_and_repeats_and_a_choice_of_nothing(spark, tmp_path):
+    rows = [record(room_number=i, hospital=None) for i in (1, 1, 2, 3, 4)]
+    rows += [record(room_number=5, hospital=None, discharge_date="03/06/2022")]
+    rows += [record(discharge_date="04/01/2022"), dict.fromkeys(record())]
+    source, store = Store(spark, tmp_path / "clean"), Store(spark, tmp_path / "choice")
+    materialize(frame(spark, rows), source, FACILITY.rules)
+
+    tables = answer_choice(source, FACILITY, {"hospital": [None]}, store)
+    assert_rows(tables["cohort_rows"].select("room_number"), zip([1, 2, 3, 4, 5, None]))
+    assert values(tables["stay_outliers"], "room_number") == [5]
+    assert_rows(tables["condition_outcomes"].select("n", "avg_stay"), [(5, 14.4)])
+
+    tables = answer_choice(source, FACILITY, {"hospital": []}, store)
+    assert store.snapshot().tables() == sorted([*FACILITY.panels, "cohort_rows", "stay_outliers"])
+    assert all(store.read(name).isEmpty() for name in tables)

@@ -1,6 +1,6 @@
 """The data behind the facility and outcome dashboards."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -26,7 +26,7 @@ from wardlens.schema import (
     STAY,
     require_columns,
 )
-from wardlens.session import side_by_side
+from wardlens.session import once, side_by_side
 from wardlens.sources import dataset
 from wardlens.sources.store import Commit, Store
 
@@ -152,7 +152,8 @@ def write_dashboard(
         rows = commit.replace("clean", clean(raw, dashboard.rules))
         charts = Charts(rows, list(dashboard.panels), commit.replace, dashboard.facets, by_filter)
         options = partial(commit.replace, "options", cohorts.facet_values(rows, dashboard.facets))
-        details = _detail_jobs(commit, cohort(rows, selections), charts, opened)
+        cohort_rows = once(partial(commit.replace, "cohort_rows", cohort(rows, selections)))
+        details = _detail_jobs(commit, cohort_rows, charts, opened)
         jobs = {"options": options, **charts.jobs, **details}
         return {"clean": rows, **side_by_side(store.spark, jobs)}
 
@@ -163,7 +164,8 @@ def answer_choice(
     """Publish one unsaved choice's rows and charts, as a saved filter with this id would get them.
 
     Only the table ``clean`` of the ``source`` is read, which ``write_dashboard`` or ``materialize``
-    has stored, so the export is not needed and nothing is cleaned again.
+    has stored, so the export is not needed and nothing is cleaned again. It is scanned once: the
+    charts and outliers are drawn from the cohort's written rows.
     """
     chosen = cohort(source.read("clean").drop(YEAR), selections)
 
@@ -171,21 +173,23 @@ def answer_choice(
         return tallies.withColumn("filter_id", F.lit(filter_id).cast("long"))
 
     with store.commit() as commit:
-        charts = Charts(chosen, list(dashboard.panels), commit.replace, cohorts=as_one_cohort)
-        details = _detail_jobs(commit, chosen, charts, filter_id)
+        rows = commit.replace("cohort_rows", chosen)
+        charts = Charts(rows, list(dashboard.panels), commit.replace, cohorts=as_one_cohort)
+        details = _detail_jobs(commit, lambda: rows, charts, filter_id)
         return side_by_side(store.spark, {**charts.jobs, **details})
 
 
-def _detail_jobs(commit: Commit, chosen: DataFrame, charts: Charts, filter_id: int | None) -> dict:
-    """The jobs that write a cohort's rows, and those of them that lie beyond its boxes' fences."""
+def _detail_jobs(
+    commit: Commit, cohort_rows: Callable[[], DataFrame], charts: Charts, filter_id: int | None
+) -> dict:
+    """The job that gives a cohort's written rows, and one that writes those beyond its fences."""
 
     def outliers() -> DataFrame:
         own = charts["stay_boxes"].where(F.col("filter_id") == filter_id)
-        found = outside(chosen, fences(own, [CONDITION]), [CONDITION], STAY)
+        found = outside(cohort_rows(), fences(own, [CONDITION]), [CONDITION], STAY)
         return commit.replace("stay_outliers", found.drop("fence_lo", "fence_hi"))
 
-    all_rows = partial(commit.replace, "cohort_rows", chosen)
-    return {"cohort_rows": all_rows, "stay_outliers": outliers}
+    return {"cohort_rows": cohort_rows, "stay_outliers": outliers}
 
 
 def saved_selections(
